@@ -2,17 +2,17 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from spotwatt.settings import CONCURRENT_JOBS
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS_SETTING = "spark.spotwatt.concurrentJobs"
-CONCURRENT_JOBS = 6
-
 
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], jobs_each: int = 1
@@ -23,10 +23,14 @@ def concurrently(
     gaps. Work that itself runs ``jobs_each`` jobs at once gets that many fewer threads. The threads inherit
     the caller's job group and tags, so cancelling reaches them.
     """
-    jobs = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(CONCURRENT_JOBS)))
-    with ThreadPoolExecutor(max(1, jobs // jobs_each)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(max(1, CONCURRENT_JOBS.of(spark) // jobs_each)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that don't depend on each other at the same time, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -1,30 +1,4 @@
-"""Scalar and aggregate building blocks.
+"""Column expressions: scalar and aggregate building blocks made of Spark's built-in functions.
 
-Each helper takes and returns Spark SQL text, for use in ``selectExpr``, ``where`` or ``expr``. A whole
-expression then reaches the JVM in one call, which keeps plans over wide tables quick to build. None of them
-depends on the session's time zone or ANSI mode. Pass column names and constants only, never values from data.
+None of them depends on the session's time zone or ANSI mode.
 """
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def aliased(expressions: Mapping[str, str]) -> list[Column]:
-    """Turn ``{name: SQL}`` into named columns for ``select`` or ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
-def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace the columns ``{name: SQL}``."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
-def computed_once(sql: str) -> str:
-    """Mark a costly projection so that a later filter on it reads its result.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, which would parse
-    each text twice. It does not push a filter below the generator that makes the value.
-    """
-    return f"explode(array({sql}))"

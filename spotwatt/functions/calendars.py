@@ -1,59 +1,56 @@
-"""Local calendar fields and public holidays, computed per row so that no calendar table has to be joined."""
+"""Public holidays and weekends, computed per row so that no calendar table has to be joined or kept up."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from spotwatt.functions.times import local_date, local_hour
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import ColumnOrName, as_column
 from spotwatt.market import MARKET_TZ
 
+_SATURDAY = 5
+
 
-def easter_sunday(year: str) -> str:
+def easter_sunday(year: Column) -> Column:
     """Gregorian Easter: the Sunday after the first ecclesiastical full moon from 21 March on."""
-    lunar_year, century = f"({year} % 19)", f"({year} div 100)"
-    moon = f"(({century} - {century} div 4 - (8 * {century} + 13) div 25 + 19 * {lunar_year} + 15) % 30)"
-    days_to_full_moon = f"int({moon} - ({moon} + {lunar_year} div 11) div 29)"
-    return f"next_day(date_add(make_date({year}, 3, 21), {days_to_full_moon}), 'SUN')"
+    lunar_year, century = year % 19, F.floor(year / 100)
+    century_shift = century - F.floor(century / 4) - F.floor((8 * century + 13) / 25)
+    moon_age = (century_shift + 19 * lunar_year + 15) % 30
+    days_to_full_moon = moon_age - F.floor((moon_age + F.floor(lunar_year / 11)) / 29)
+    equinox = F.make_date(year, F.lit(3), F.lit(21))
+    return F.next_day(F.date_add(equinox, days_to_full_moon.cast("int")), "Sunday")
 
 
-def _is_any(value: str, choices: list[int]) -> str:
-    return f"{value} IN ({', '.join(map(str, choices))})" if choices else "false"
+def is_weekend(day: ColumnOrName) -> Column:
+    """Whether the date is a Saturday or a Sunday."""
+    return F.weekday(day) >= _SATURDAY
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """A time zone and its public holidays: fixed (month, day) pairs, and days counted from Easter Sunday."""
+    """A market's time zone and its public holidays.
+
+    Holidays are yearly (month, day) pairs, days counted from Easter Sunday, and single dates.
+    """
 
     tz: str
     fixed_holidays: tuple[tuple[int, int], ...] = ()
     days_after_easter: tuple[int, ...] = ()
-
-    def is_holiday(self, ts: str) -> str:
-        """Whether the instant falls on a local public holiday."""
-        day = local_date(ts, self.tz)
-        fixed = _is_any(f"month({day}) * 100 + day({day})", [m * 100 + d for m, d in self.fixed_holidays])
-        movable = _is_any(f"datediff({day}, {easter_sunday(f'year({day})')})", list(self.days_after_easter))
-        return f"({fixed} OR {movable})"
-
-    def is_weekend(self, ts: str) -> str:
-        """Whether the instant falls on a local Saturday or Sunday."""
-        return f"(weekday({local_date(ts, self.tz)}) >= 5)"
-
-    def day_kind(self, ts: str) -> str:
-        """``holiday``, else ``weekend``, else ``workday``."""
-        return f"""CASE WHEN {self.is_holiday(ts)} THEN 'holiday'
-            WHEN {self.is_weekend(ts)} THEN 'weekend' ELSE 'workday' END"""
-
-    def fields(self, ts: str) -> dict[str, str]:
-        """All calendar columns of an instant. Monday is day 0; the hour is also given as a point on a circle."""
-        day, hour = local_date(ts, self.tz), local_hour(ts, self.tz)
-        return {
-            "local_hour": hour,
-            "day_of_week": f"weekday({day})",
-            "local_month": f"month({day})",
-            "is_weekend": f"int({self.is_weekend(ts)})",
-            "is_holiday": f"int({self.is_holiday(ts)})",
-            "hour_sin": f"sin(2 * pi() * {hour} / 24)",
-            "hour_cos": f"cos(2 * pi() * {hour} / 24)",
-        }
+    single_holidays: tuple[date, ...] = ()
+
+    def is_holiday(self, day: ColumnOrName) -> Column:
+        """Whether the local date is a public holiday."""
+        fixed = [100 * month + day_of_month for month, day_of_month in self.fixed_holidays]
+        return (
+            (100 * F.month(day) + F.dayofmonth(day)).isin(fixed)
+            | F.datediff(day, easter_sunday(F.year(day))).isin(list(self.days_after_easter))
+            | as_column(day).isin(list(self.single_holidays))
+        )
+
+    def day_kind(self, day: ColumnOrName) -> Column:
+        """The local date as ``holiday``, else ``weekend``, else ``workday``."""
+        return F.when(self.is_holiday(day), "holiday").when(is_weekend(day), "weekend").otherwise("workday")
 
 
 # Belgian public holidays. Fixed: New Year, Labour Day, National Day, Assumption, All Saints, Armistice and

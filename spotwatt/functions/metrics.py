@@ -1,29 +1,48 @@
 """Forecast accuracy as mergeable aggregates, so that any group is reduced before the shuffle."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import ColumnOrName, as_column
 from spotwatt.market import EPSILON
 
 
-def mae(actual: str, predicted: str) -> str:
+def mae(error: ColumnOrName) -> Column:
     """Mean absolute error."""
-    return f"avg(abs({predicted} - {actual}))"
+    return F.avg(F.abs(error))
 
 
-def mse(actual: str, predicted: str) -> str:
+def mse(error: ColumnOrName) -> Column:
     """Mean squared error."""
-    return f"avg(({predicted} - {actual}) * ({predicted} - {actual}))"
+    error = as_column(error)
+    return F.avg(error * error)
 
 
-def rmse(actual: str, predicted: str) -> str:
+def rmse(error: ColumnOrName) -> Column:
     """Root mean squared error."""
-    return f"sqrt({mse(actual, predicted)})"
+    return F.sqrt(mse(error))
 
 
-def r2(actual: str, predicted: str) -> str:
+def r2(actual: ColumnOrName, error: ColumnOrName) -> Column:
     """The share of variance explained. Constant actuals have none: 1 for an exact forecast, else 0."""
-    return f"""CASE WHEN min({actual}) = max({actual}) THEN if({rmse(actual, predicted)} < {EPSILON}, 1D, 0D)
-        ELSE 1 - try_divide({mse(actual, predicted)}, var_pop({actual})) END"""
+    is_exact = rmse(error) < EPSILON
+    explained = 1 - F.try_divide(mse(error), F.var_pop(actual))
+    return F.when(F.min(actual) == F.max(actual), is_exact.cast("double")).otherwise(explained)
 
 
-def accuracy(actual: str, predicted: str) -> dict[str, str]:
+def accuracy(actual: ColumnOrName, predicted: ColumnOrName) -> list[Column]:
     """The columns ``mae``, ``rmse`` and ``r2``, for rows that have both values."""
-    return {"mae": mae(actual, predicted), "rmse": rmse(actual, predicted), "r2": r2(actual, predicted)}
+    error = as_column(predicted) - as_column(actual)
+    return [mae(error).alias("mae"), rmse(error).alias("rmse"), r2(actual, error).alias("r2")]
+
+
+def rmse_of_constant(constant: Column, mean: Column, variance: Column) -> Column:
+    """The RMSE of always predicting the constant, for actuals of that mean and population variance."""
+    return F.sqrt(variance + F.pow(mean - constant, 2))
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Pearson's correlation; null where either column is constant, for which ``corr`` divides by zero."""
+    both_vary = F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)) >= EPSILON
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))

@@ -1,34 +1,45 @@
 """Strict readings of numbers, JSON and zone codes. Bad input gives null and never fails a task."""
 
-_DECIMAL = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'corrupt')"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from spotwatt.functions.columns import ColumnOrName, as_column
 
-def nan_to_null(value: str) -> str:
+_DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def nan_to_null(value: ColumnOrName) -> Column:
     """The value, with NaN turned into the one marker for a missing value: null."""
-    return f"nanvl({value}, double(NULL))"
+    return F.nanvl(value, F.lit(None))
 
 
-def finite_number(text: str) -> str:
+def finite_number(text: ColumnOrName) -> Column:
     """The finite number that the text holds in decimal notation, outer white space aside; else null."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN abs({number}) < double('Infinity') AND {text} RLIKE r'{_DECIMAL}' THEN {number} END"
+    text = as_column(text)
+    number = text.try_cast("double")
+    # The cast alone would also take Java's literals, such as "1d" and "0x1p3".
+    return F.when((F.abs(number) < float("inf")) & text.rlike(_DECIMAL), number)
 
 
-def json_object(text: str, fields: str) -> str:
+def json_object(text: ColumnOrName, fields: str) -> Column:
     """The text as a struct of the DDL ``fields``; null unless it is exactly one JSON object that fits them.
 
-    ``from_json`` stops reading after the first value and so overlooks whatever follows it. Parsing the text
-    inside an envelope forces the parser through to its end.
+    ``from_json`` stops after the first value and overlooks whatever follows it. Here the text is parsed as the
+    first item of a list, so the parser has to get through all of it to reach the closing item.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    schema = f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING"
-    return f"""transform(
-        array(from_json({envelope}, '{schema}', {_STRICT_JSON})),
-        e -> CASE WHEN e.closed AND e.corrupt IS NULL AND size(e.items) = 1 THEN e.items[0] END)[0]"""
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
+    schema = f"items ARRAY<STRUCT<{fields}, _end_of_text BOOLEAN>>, corrupt STRING"
+
+    def sole_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = F.isnull(parsed["corrupt"]) & (F.array_size(items) == 2) & F.get(items, 1)["_end_of_text"]
+        return F.when(is_whole, F.get(items, 0).dropFields("_end_of_text"))
+
+    # The lambda binds the parsed envelope, which would otherwise be parsed again for each of its uses.
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), sole_item)[0]
 
 
-def zone_suffix(zone: str) -> str:
+def zone_suffix(zone: ColumnOrName) -> Column:
     """The short name under which a zone appears in column names: ``DE_LU`` gives ``de``."""
-    return f"lower(substring_index({zone}, '_', 1))"
+    return F.lower(F.substring_index(zone, "_", 1))

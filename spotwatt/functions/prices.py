@@ -1,23 +1,29 @@
 """Clipping of prices, and the log scale on which models learn them."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import ColumnOrName, as_column
 from spotwatt.market import PRICE_FLOOR, TARGET_OFFSET
 
 
-def clip(price: str, cap: str, floor: float = PRICE_FLOOR) -> str:
-    """The price held between the floor and the cap, whichever is lower.
+def clip_bounds(cap: ColumnOrName, floor: float = PRICE_FLOOR) -> tuple[Column, Column]:
+    """The floor and the cap in ascending order. With a null cap there is no upper bound."""
+    lowest = F.lit(float(floor))
+    return F.least(lowest, cap), F.when(F.isnotnull(cap), F.greatest(lowest, cap))
+
 
-    A null price stays null. With a null cap, only the floor applies.
-    """
-    low, high = f"least({floor}D, {cap})", f"greatest({floor}D, {cap})"
-    return f"""CASE WHEN {price} < {low} THEN {low}
-        WHEN {cap} IS NOT NULL AND {price} > {high} THEN {high} ELSE {price} END"""
+def clip(price: ColumnOrName, cap: ColumnOrName, floor: float = PRICE_FLOOR) -> Column:
+    """The price held within :func:`clip_bounds`. A null price stays null."""
+    price, (low, high) = as_column(price), clip_bounds(cap, floor)
+    return F.when(price < low, low).when(price > high, high).otherwise(price)
 
 
-def to_log_scale(target: str, offset: float = TARGET_OFFSET) -> str:
+def to_log_scale(target: ColumnOrName, offset: float = TARGET_OFFSET) -> Column:
     """The label ``ln(target + offset + 1)``, null where that is undefined."""
-    return f"log1p({target} + {offset}D)"
+    return F.log1p(as_column(target) + offset)
 
 
-def from_log_scale(label: str, offset: float = TARGET_OFFSET) -> str:
+def from_log_scale(label: ColumnOrName, offset: float = TARGET_OFFSET) -> Column:
     """The price that a label or a model's prediction stands for."""
-    return f"(expm1({label}) - {offset}D)"
+    return F.expm1(label) - offset

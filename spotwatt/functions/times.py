@@ -8,83 +8,101 @@ from collections.abc import Iterable
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import ColumnOrName, any_of, as_column
 from spotwatt.market import MARKET_TZ
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
+WEEK_SECONDS = 7 * DAY_SECONDS
 
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_READABLE_TIME = rf"^\d\d\d\d-\d\d-\d\d[ T]{_CLOCK}(?::[0-5]\d)?(?:Z|[+-]{_CLOCK})?\z"
+_MICROS = 1_000_000
+_READABLE_TIME = r"^\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d)?(?:[+-]\d\d:\d\d|Z)?\z"
+_SUB_SECOND_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}[+-]\d\d:\d\d\z"
+_FULL_LENGTH = len("2024-10-27 02:00:00+02:00")
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: ColumnOrName) -> Column:
     """The instant in ``YYYY-MM-DD[ T]HH:MM[:SS][Z|±HH:MM]``, else null. No offset means UTC."""
+    text = as_column(text)
+    # A bare cast would take looser forms too, and would read a time without offset in the session's zone.
+    seconds = F.when(F.substring(text, 17, 1) == ":", F.substring(text, 17, 3)).otherwise(":00")
+    offset = F.when(F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6)).otherwise("Z")
+    completed = F.concat(F.substring(text, 1, 16), seconds, offset)
+    in_full = F.when(F.octet_length(text) == _FULL_LENGTH, text).otherwise(completed)
+    return F.when(text.rlike(_READABLE_TIME), in_full.try_cast("timestamp"))
 
-    def clock_seconds(position: int) -> str:
-        return f"(int(substr({text}, {position}, 2)) * 3600 + int(substr({text}, {position + 3}, 2)) * 60)"
 
-    midnight = f"unix_date(try_cast(substr({text}, 1, 10) AS DATE)) * {DAY_SECONDS}L"
-    seconds = f"if(substr({text}, 17, 1) = ':', int(substr({text}, 18, 2)), 0)"
-    offset = f"""CASE substr({text}, -6, 1)
-        WHEN '+' THEN {clock_seconds(-5)} WHEN '-' THEN -{clock_seconds(-5)} ELSE 0 END"""
-    return f"""CASE WHEN {text} RLIKE r'{_READABLE_TIME}'
-        THEN timestamp_seconds({midnight} + {clock_seconds(12)} + {seconds} - {offset}) END"""
+def parse_exported_instant(text: ColumnOrName) -> Column:
+    """Like :func:`parse_instant`, but also reads the fractions of a second that :func:`local_text` keeps."""
+    text = as_column(text)
+    return F.coalesce(parse_instant(text), F.when(text.rlike(_SUB_SECOND_TIME), text.try_cast("timestamp")))
 
 
-def time_slot(ts: str, seconds: int) -> str:
+def time_slot(ts: ColumnOrName, seconds: int) -> Column:
     """The number of the UTC slot of that many seconds in which the instant lies."""
-    return f"floor(unix_seconds({ts}) / {seconds}D)"
+    return F.floor(F.unix_seconds(ts) / seconds)
 
 
-def slot_start(slot: str, seconds: int) -> str:
+def slot_start(slot: ColumnOrName, seconds: int) -> Column:
     """The first instant of a slot numbered by :func:`time_slot`."""
-    return f"timestamp_seconds(({slot}) * {seconds}L)"
+    return F.timestamp_seconds(as_column(slot).cast("long") * seconds)
 
 
-def is_whole_hour(ts: str) -> str:
-    """Whether the instant starts a UTC hour."""
-    return f"(unix_micros({ts}) % {HOUR_SECONDS * 1_000_000}L = 0)"
+def shifted(ts: ColumnOrName, seconds: int) -> Column:
+    """The instant that many seconds of elapsed time later, whatever the clocks do in between."""
+    return F.timestamp_micros(F.unix_micros(ts) + seconds * _MICROS)
 
 
-def _wall_clock(ts: str, tz: str) -> str:
-    return f"from_utc_timestamp({ts}, '{ZoneInfo(tz).key}')"
+def is_whole_hour(ts: ColumnOrName) -> Column:
+    """Whether the instant starts a UTC hour."""
+    return F.unix_micros(ts) % (HOUR_SECONDS * _MICROS) == 0
 
 
-def local_date(ts: str, tz: str = MARKET_TZ) -> str:
+def local_date(ts: ColumnOrName, tz: str = MARKET_TZ) -> Column:
     """The date of the instant in the time zone."""
-    return f"date_from_unix_date(int({time_slot(_wall_clock(ts, tz), DAY_SECONDS)}))"
+    return F.date_from_unix_date(time_slot(F.from_utc_timestamp(ts, tz), DAY_SECONDS).cast("int"))
 
 
-def local_hour(ts: str, tz: str = MARKET_TZ) -> str:
+def local_hour(ts: ColumnOrName, tz: str = MARKET_TZ) -> Column:
     """The hour of the day, 0 to 23, in the time zone."""
-    return f"int(pmod({time_slot(_wall_clock(ts, tz), HOUR_SECONDS)}, 24))"
+    return F.pmod(time_slot(F.from_utc_timestamp(ts, tz), HOUR_SECONDS), 24).cast("int")
 
 
-def local_month_start(ts: str, tz: str = MARKET_TZ) -> str:
+def local_month_start(ts: ColumnOrName, tz: str = MARKET_TZ) -> Column:
     """The first date of the instant's month in the time zone."""
-    return f"trunc({local_date(ts, tz)}, 'MONTH')"
+    return F.trunc(local_date(ts, tz), "month")
 
 
-def local_year(ts: str, tz: str = MARKET_TZ) -> str:
+def local_year(ts: ColumnOrName, tz: str = MARKET_TZ) -> Column:
     """The year of the instant in the time zone."""
-    return f"year({local_date(ts, tz)})"
+    return F.year(local_date(ts, tz))
 
 
-def local_text(ts: str, tz: str = MARKET_TZ) -> str:
+def local_text(ts: ColumnOrName, tz: str = MARKET_TZ) -> Column:
     """Local time with its offset, as in ``2024-10-27 02:00:00+02:00``; fractions of a second are kept."""
-    wall = f"unix_micros({_wall_clock(ts, tz)})"
-    minutes = f"(({wall} - unix_micros({ts})) div 60000000)"
-    return f"""concat(
-        string(timestampadd(MICROSECOND, {wall}, TIMESTAMP_NTZ '1970-01-01 00:00:00')),
-        if({minutes} < 0, '-', '+'),
-        lpad(string(abs({minutes}) div 60), 2, '0'), ':', lpad(string(abs({minutes}) % 60), 2, '0'))"""
+    wall_micros = F.unix_micros(F.from_utc_timestamp(ts, tz))
+    wall_clock = F.timestamp_add("microsecond", wall_micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    offset_minutes = (wall_micros - F.unix_micros(ts)) / (60 * _MICROS)
+    return F.concat(
+        wall_clock.cast("string"),
+        F.when(offset_minutes < 0, "-").otherwise("+"),
+        _two_digits(F.abs(offset_minutes) / 60),
+        F.lit(":"),
+        _two_digits(F.abs(offset_minutes) % 60),
+    )
 
 
-def in_local_years(ts: str, years: Iterable[int], tz: str = MARKET_TZ) -> str:
-    """Whether the instant lies in one of the local years. The bounds are literals, so scans can use them."""
+def _two_digits(number: Column) -> Column:
+    return F.lpad(F.floor(number).cast("string"), 2, "0")
 
-    def new_year(year: int) -> str:
-        return f"timestamp_seconds({int(datetime(year, 1, 1, tzinfo=ZoneInfo(tz)).timestamp())}L)"
 
-    spans = [f"({ts} >= {new_year(year)} AND {ts} < {new_year(year + 1)})" for year in sorted(set(years))]
-    return f"({' OR '.join(spans) or 'false'})"
+def in_local_years(ts: ColumnOrName, years: Iterable[int], tz: str = MARKET_TZ) -> Column:
+    """Whether the instant lies in one of the local years. The bounds are literals, so scans can use them."""
+    ts, zone = as_column(ts), ZoneInfo(tz)
+    return any_of(
+        (ts >= datetime(year, 1, 1, tzinfo=zone)) & (ts < datetime(year + 1, 1, 1, tzinfo=zone))
+        for year in sorted(set(years))
+    )

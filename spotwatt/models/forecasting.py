@@ -1,26 +1,29 @@
 """Forecasts for hours whose price is not known, or is treated as not known."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.functions import with_columns
+from spotwatt.functions.columns import count_missing
 from spotwatt.market import FEATURES, KEY, present
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.scoring import score
-from spotwatt.operators.features import DAY, LOOKBACK, carry_supply, is_complete, with_features
-from spotwatt.operators.series import Series
+from spotwatt.operators import features
+from spotwatt.operators.features import DAY, LOOKBACK
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
 
 
 def forecast_unpriced(deliveries: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Score the rows after each zone's last known price. One that lacks features is ``incomplete``."""
-    series = Series.of(deliveries, lookback=LOOKBACK).with_nearest(before={}, after={"next_price": "price"})
-    unpriced = with_features(series).where("next_price IS NULL").rows()
-    n_missing = " + ".join(f"int({name} IS NULL)" for name in present(unpriced.columns, FEATURES))
-    return with_columns(score(unpriced, model), {"n_missing": n_missing}).selectExpr(
+    series = ZoneSeries.of(features.market_inputs(deliveries), lookback=LOOKBACK)
+    series = features.with_features(series.with_nearest(after={"next_price": "price"}))
+    unpriced = series.where(F.isnull("next_price")).rows()
+    n_missing = count_missing(present(unpriced.columns, FEATURES))
+    return score(unpriced, model).select(
         *KEY,
-        "if(n_missing = 0, 'scored', 'incomplete') AS status",
-        "n_missing",
-        "if(n_missing = 0, predicted_price, NULL) AS predicted_price",
+        F.when(n_missing == 0, "scored").otherwise("incomplete").alias("status"),
+        n_missing.alias("n_missing"),
+        F.when(n_missing == 0, F.col("predicted_price")).alias("predicted_price"),
     )
 
 
@@ -30,11 +33,17 @@ def backtest_recursively(deliveries: DataFrame, model: TreeEnsemble, days: int =
     ``round_no`` counts the days from 1. Only a zone's last rows can reach a hidden day's features, so after
     one pass over the history every further step works on a few hundred rows per zone.
     """
-    recent = latest_rows(carry_supply(Series.of(deliveries)).rows(), days * DAY + LOOKBACK)
-    recent = with_columns(recent, {"round_no": f"int({days} - (rows_back - 1) div {DAY})", "actual": "price"})
-    rows = with_columns(recent, {"price": "if(round_no < 1, price, NULL)"})
-    for round_no in range(1, days + 1):
-        scored = score(with_features(Series.of_bounded(rows, lookback=LOOKBACK)).rows(), model)
-        is_due = f"round_no = {round_no} AND {is_complete(present(scored.columns, FEATURES))}"
-        rows = with_columns(scored, {"price": f"if({is_due}, predicted_price, price)"}).selectExpr(*rows.columns)
-    return rows.where("round_no >= 1").selectExpr(*KEY, "round_no", "actual AS price", "price AS predicted_price")
+    history = features.carry_supply(ZoneSeries.of(features.market_inputs(deliveries))).rows()
+    recent = features.with_calendar(latest_rows(history, days * DAY + LOOKBACK))
+    recent = recent.withColumn("round_no", (days - F.floor((F.col("rows_back") - 1) / DAY)).cast("int"))
+    round_no, price = F.col("round_no"), F.col("price")
+    series = ZoneSeries.of_bounded(recent, lookback=LOOKBACK)
+    series = series.with_columns(features.supply_demand(series))
+    series = series.with_columns({"actual": price, "price": F.when(round_no < 1, price)})
+    from_prices = features.neighbor_history(series) | features.price_history(series)
+    for day in range(1, days + 1):
+        series = series.with_columns(from_prices).transform(lambda rows: score(rows, model))
+        is_due = (round_no == day) & features.is_complete(series.columns)
+        series = series.with_columns({"price": F.when(is_due, F.col("predicted_price")).otherwise(price)})
+    hidden = series.where(round_no >= 1).rows()
+    return hidden.select(*KEY, "round_no", F.col("actual").alias("price"), price.alias("predicted_price"))

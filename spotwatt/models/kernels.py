@@ -78,6 +78,11 @@ def predict(trees: Trees, matrix: np.ndarray) -> pa.Array:
     return pa.array(prediction, mask=np.isnan(matrix).any(axis=0))
 
 
+def staged_squared_errors(trees: Trees, matrix: np.ndarray, labels: np.ndarray) -> list[float]:
+    """The summed squared error over the rows after each further tree."""
+    return [np.square(prediction - labels).sum() for prediction in staged_predictions(trees, matrix)]
+
+
 def boost(matrix: np.ndarray, labels: np.ndarray, names: list[str], params: dict) -> list[dict]:
     """Fit boosted regression trees to one small zone, and return their nodes.
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.metrics import accuracy
+from spotwatt.functions.metrics import accuracy, rmse_of_constant
 from spotwatt.market import KEY
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.scoring import score, score_with_each
@@ -15,6 +15,8 @@ from spotwatt.operators.splits import Span, latest_rows
 # How many features the importance report lists, and how many rows per zone the close-up shows.
 TOP_FEATURES = 15
 CLOSE_UP_ROWS = 100
+# The side, in EUR/MWh, of a cell of the scatter chart.
+SCATTER_CELL = 5.0
 
 
 class MeanBaseline(NamedTuple):
@@ -28,17 +30,17 @@ class MeanBaseline(NamedTuple):
 def mean_baselines(numbered: DataFrame, splits: Sequence[tuple[Span, Span]]) -> list[MeanBaseline]:
     """The baseline of each (training, test) split, all from one pass."""
 
-    def baseline(training: Span, test: Span) -> str:
-        trained, tested = (f"if({span.condition}, target, NULL)" for span in (training, test))
-        rmse = f"sqrt(var_pop({tested}) + pow(avg({tested}) - avg({trained}), 2))"
-        return f"struct(count({trained}), count({tested}), {rmse})"
+    def baseline(training: Span, test: Span) -> Column:
+        trained, tested = (F.when(span.condition, F.col("target")) for span in (training, test))
+        rmse = rmse_of_constant(F.avg(trained), F.avg(tested), F.var_pop(tested))
+        return F.struct(F.count(trained), F.count(tested), rmse).alias("baseline")
 
-    return [MeanBaseline(*found) for found in numbered.selectExpr(*[baseline(*split) for split in splits]).first()]
+    return [MeanBaseline(*found) for found in numbered.agg(*[baseline(*split) for split in splits]).first()]
 
 
 def overall_accuracy(scored: DataFrame) -> dict[str, float | None]:
     """MAE, RMSE and R² of ``predicted_price`` against ``target`` over all rows; None without rows."""
-    return scored.agg(*aliased(accuracy("target", "predicted_price"))).first().asDict()
+    return scored.agg(*accuracy("target", "predicted_price")).first().asDict()
 
 
 def measure(rows: DataFrame, model: TreeEnsemble) -> dict[str, float | None]:
@@ -46,29 +48,34 @@ def measure(rows: DataFrame, model: TreeEnsemble) -> dict[str, float | None]:
     return overall_accuracy(score(rows, model))
 
 
+def holdout_predictions(numbered: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The ``target`` and ``predicted_price`` of every holdout row."""
+    return score(Span.holdout().of(numbered), model).select(*KEY, "target", "predicted_price")
+
+
 def accuracy_by_model(rows: DataFrame, models: Sequence[TreeEnsemble], by: Sequence[str] = ()) -> DataFrame:
     """MAE, RMSE and R² per model, and per further columns if given."""
-    scores = {"n_rows": "count(1)", **accuracy("target", "predicted_price")}
-    return score_with_each(rows, models).groupBy("model_id", *by).agg(*aliased(scores))
+    groups = score_with_each(rows, models).groupBy("model_id", *by)
+    return groups.agg(F.count("*").alias("n_rows"), *accuracy("target", "predicted_price"))
 
 
 def rank_models(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Each model's accuracy per zone, and its ``rank_no`` there by RMSE; the newer model wins a tie."""
-    rank = "row_number() OVER (PARTITION BY zone ORDER BY rmse, model_id DESC)"
-    return with_columns(accuracy_by_model(rows, models, ["zone"]), {"rank_no": rank})
+    best_first = Window.partitionBy("zone").orderBy("rmse", F.desc("model_id"))
+    return accuracy_by_model(rows, models, ["zone"]).withColumn("rank_no", F.row_number().over(best_first))
 
 
 def gain_importance(models: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
     """From a table of saved models, each one's features with the highest mean gain per split."""
-    gains = (
-        models.selectExpr("model_id", "inline(nodes)")
-        .where("feature IS NOT NULL")
+    best_first = Window.partitionBy("model_id").orderBy(F.desc("mean_gain"), "feature")
+    return (
+        models.select("model_id", F.inline("nodes"))
+        .where(F.isnotnull("feature"))
         .groupBy("model_id", "feature")
-        .agg(*aliased({"n_splits": "count(1)", "mean_gain": "avg(gain)"}))
+        .agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
+        .select("model_id", "feature", F.row_number().over(best_first).alias("rank_no"), "n_splits", "mean_gain")
+        .where(F.col("rank_no") <= top)
     )
-    rank = "row_number() OVER (PARTITION BY model_id ORDER BY mean_gain DESC, feature)"
-    ranked = gains.selectExpr("model_id", "feature", f"{rank} AS rank_no", "n_splits", "mean_gain")
-    return ranked.where(f"rank_no <= {top}")
 
 
 def close_up(scored: DataFrame, count: int = CLOSE_UP_ROWS) -> DataFrame:
@@ -76,12 +83,21 @@ def close_up(scored: DataFrame, count: int = CLOSE_UP_ROWS) -> DataFrame:
 
     The rows are read twice, so pass a stored table.
     """
-    extremes = {
-        "n_points": f"int(least(count(1), {count}))",
-        "range_low": "min(least(target, predicted_price))",
-        "range_high": "max(greatest(target, predicted_price))",
-    }
-    points = latest_rows(scored, count).join(scored.groupBy("zone").agg(*aliased(extremes)), "zone")
-    return points.selectExpr(
-        *KEY, "n_points - rows_back AS point_no", "target", "predicted_price", "range_low", "range_high"
+    extents = scored.groupBy("zone").agg(
+        F.least(F.count("*"), F.lit(count)).alias("n_points"),
+        F.min(F.least("target", "predicted_price")).alias("range_low"),
+        F.max(F.greatest("target", "predicted_price")).alias("range_high"),
     )
+    point_no = (F.col("n_points") - F.col("rows_back")).cast("int").alias("point_no")
+    points = latest_rows(scored, count).join(extents, "zone")
+    return points.select(*KEY, point_no, "target", "predicted_price", "range_low", "range_high")
+
+
+def scatter_density(scored: DataFrame, cell: float = SCATTER_CELL) -> DataFrame:
+    """How many rows fall in each square of the actual-against-predicted chart, named by its lower corner.
+
+    This is the scatter chart for more points than can be drawn one by one.
+    """
+    actual_from, predicted_from = (F.floor(F.col(name) / cell) * cell for name in ("target", "predicted_price"))
+    squares = scored.groupBy(actual_from.alias("actual_from"), predicted_from.alias("predicted_from"))
+    return squares.agg(F.count("*").alias("n_rows"))

@@ -5,10 +5,9 @@ from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
 from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import FEATURES, KEY
 from spotwatt.models import kernels
@@ -17,57 +16,30 @@ from spotwatt.models.ensemble import TreeEnsemble
 logger = logging.getLogger(__name__)
 
 
-def _absent(names: Sequence[str], columns: Collection[str]) -> list[str]:
-    # Only standard features are ever read, so a model can't reach the target or the row's own price.
-    return [name for name in names if name not in FEATURES or name not in columns]
-
-
-def feature_vector(names: Sequence[str], columns: Collection[str]) -> str:
-    """SQL for an array of doubles with the named features in order; one that the columns lack is 0."""
+def feature_vector(names: Sequence[str], columns: Collection[str]) -> Column:
+    """An array of doubles with the named features in order; one that the columns lack is 0."""
     absent = _absent(names, columns)
-    values = ", ".join("0D" if name in absent else f"double({name})" for name in names)
-    return f"CAST(array({values}) AS ARRAY<DOUBLE>)"
+    return F.array(*[F.lit(0.0) if name in absent else name for name in names]).cast("array<double>")
 
 
 def design(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature row as the ordered ``features`` and the log-scale ``label`` that a learner takes."""
     vector = feature_vector(names, features.columns)
-    return features.selectExpr(*KEY, f"{vector} AS features", "target", f"{to_log_scale('target')} AS label")
-
-
-def _shared_inputs(rows: DataFrame, models: Sequence[TreeEnsemble]) -> list[str]:
-    """All features that the models name, after a warning for each model that names absent ones."""
-    for model in models:
-        if absent := _absent(model.feature_names, rows.columns):
-            logger.warning("model %d: absent features are filled with 0: %s", model.model_id, ", ".join(absent))
-    return list(dict.fromkeys(name for model in models for name in model.feature_names))
+    return features.select(*KEY, vector.alias("features"), "target", to_log_scale("target").alias("label"))
 
 
 def align(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Per model and row, the ``features`` in that model's order, and how many were filled with 0."""
-    _shared_inputs(rows, models)
+    _warn_of_absent_features(rows, models)
     views = [
-        f"""struct({model.model_id}L AS model_id,
-            {feature_vector(model.feature_names, rows.columns)} AS features,
-            {len(_absent(model.feature_names, rows.columns))} AS n_absent)"""
+        F.struct(
+            _id_of(model),
+            feature_vector(model.feature_names, rows.columns).alias("features"),
+            F.lit(len(_absent(model.feature_names, rows.columns))).alias("n_absent"),
+        )
         for model in models
     ]
-    aligned = rows.selectExpr(*KEY, f"inline(array({', '.join(views)}))")
-    return aligned.select("model_id", *KEY, "features", "n_absent")
-
-
-def _with_predictions(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
-    """Add a struct ``_log`` with each model's log prediction as ``m0``, ``m1`` and so on."""
-    inputs = _shared_inputs(rows, models)
-    flattened = {f"m{index}": model.flattened(inputs) for index, model in enumerate(models)}
-
-    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in flattened))
-    def predict_log_price(vectors: pa.Array) -> pa.Array:
-        matrix = kernels.as_matrix(vectors, len(inputs))
-        predictions = [kernels.predict(trees, matrix) for trees in flattened.values()]
-        return pa.StructArray.from_arrays(predictions, list(flattened))
-
-    return rows.withColumn("_log", predict_log_price(F.expr(feature_vector(inputs, rows.columns))))
+    return rows.select(*KEY, F.inline(F.array(*views))).select("model_id", *KEY, "features", "n_absent")
 
 
 def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -75,24 +47,24 @@ def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     Features are matched by name, so column order and extra columns don't matter. Works on streams too.
     """
-    outputs = {"prediction_log": "_log.m0", "predicted_price": from_log_scale("_log.m0", model.target_offset)}
-    return with_columns(_with_predictions(rows, [model]), outputs).drop("_log")
+    scored = rows.withColumn("prediction_log", _log_predictions(rows, [model])["model_0"])
+    return scored.withColumn("predicted_price", from_log_scale("prediction_log", model.target_offset))
 
 
 def score_with_each(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Repeat each row per model, with ``model_id`` and ``predicted_price``. The features are read once."""
     answers = [
-        f"""struct({model.model_id}L AS model_id,
-            {from_log_scale(f"_log.m{index}", model.target_offset)} AS predicted_price)"""
+        F.struct(_id_of(model), from_log_scale(f"_logs.model_{index}", model.target_offset).alias("predicted_price"))
         for index, model in enumerate(models)
     ]
-    return _with_predictions(rows, models).selectExpr("*", f"inline(array({', '.join(answers)}))").drop("_log")
+    scored = rows.withColumn("_logs", _log_predictions(rows, models))
+    return scored.select("*", F.inline(F.array(*answers))).drop("_logs")
 
 
 def loss_curves(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Per model and ``round_no``, the log-scale RMSE of that many trees over the rows that have a label.
 
-    Each task sums its squared errors per round, so rows are never repeated per tree.
+    Each task sums its squared errors per boosting round, so rows are never repeated per tree.
     """
     inputs = _shared_inputs(rows, models)
     flattened = [(model.model_id, model.flattened(inputs)) for model in models]
@@ -102,16 +74,50 @@ def loss_curves(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
             matrix = kernels.as_matrix(batch["features"], len(inputs))
             for (model_id, trees), labels in zip(flattened, kernels.as_matrix(batch["labels"], len(flattened))):
                 known = ~np.isnan(labels)
-                labels, stages = labels[known], kernels.staged_predictions(trees, matrix.compress(known, axis=1))
-                errors = [np.square(prediction - labels).sum() for prediction in stages]
-                yield pa.record_batch({"model_id": [model_id], "n": [len(labels)], "errors": [errors]})
+                errors = kernels.staged_squared_errors(trees, matrix.compress(known, axis=1), labels[known])
+                yield pa.record_batch({"model_id": [model_id], "n": [known.sum()], "errors": [errors]})
 
-    labels = ", ".join(to_log_scale("target", model.target_offset) for model in models)
+    labels = F.array(*[to_log_scale("target", model.target_offset) for model in models])
     return (
-        rows.selectExpr(f"{feature_vector(inputs, rows.columns)} AS features", f"array({labels}) AS labels")
+        rows.select(feature_vector(inputs, rows.columns).alias("features"), labels.alias("labels"))
         .mapInArrow(sum_squared_errors, "model_id BIGINT, n BIGINT, errors ARRAY<DOUBLE>")
-        .where("n > 0")
-        .selectExpr("model_id", "n", "posexplode(errors) AS (tree_no, error)")
-        .groupBy("model_id", *aliased({"round_no": "tree_no + 1"}))
-        .agg(*aliased({"loss": "sqrt(sum(error) / sum(n))"}))
+        .where(F.col("n") > 0)
+        .select("model_id", "n", F.posexplode("errors").alias("tree_no", "error"))
+        .groupBy("model_id", (F.col("tree_no") + 1).alias("round_no"))
+        .agg(F.sqrt(F.sum("error") / F.sum("n")).alias("loss"))
     )
+
+
+def _log_predictions(rows: DataFrame, models: Sequence[TreeEnsemble]) -> Column:
+    """A struct of the models' log predictions, as ``model_0``, ``model_1`` and so on."""
+    inputs = _shared_inputs(rows, models)
+    flattened = {f"model_{index}": model.flattened(inputs) for index, model in enumerate(models)}
+
+    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in flattened))
+    def predict_log_price(vectors: pa.Array) -> pa.Array:
+        matrix = kernels.as_matrix(vectors, len(inputs))
+        predictions = [kernels.predict(trees, matrix) for trees in flattened.values()]
+        return pa.StructArray.from_arrays(predictions, list(flattened))
+
+    return predict_log_price(feature_vector(inputs, rows.columns))
+
+
+def _shared_inputs(rows: DataFrame, models: Sequence[TreeEnsemble]) -> list[str]:
+    """All features that the models name, each once."""
+    _warn_of_absent_features(rows, models)
+    return list(dict.fromkeys(name for model in models for name in model.feature_names))
+
+
+def _warn_of_absent_features(rows: DataFrame, models: Sequence[TreeEnsemble]) -> None:
+    for model in models:
+        if absent := _absent(model.feature_names, rows.columns):
+            logger.warning("model %d: absent features are filled with 0: %s", model.model_id, ", ".join(absent))
+
+
+def _absent(names: Sequence[str], columns: Collection[str]) -> list[str]:
+    # Only standard features are ever read, so a model can't reach the target or the row's own price.
+    return [name for name in names if name not in FEATURES or name not in columns]
+
+
+def _id_of(model: TreeEnsemble) -> Column:
+    return F.lit(model.model_id).cast("long").alias("model_id")

@@ -48,7 +48,7 @@ def load_models(spark: SparkSession, path: str) -> list[TreeEnsemble]:
 
 
 def _fetch(models: DataFrame) -> list[TreeEnsemble]:
-    n_nodes = models.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
+    n_nodes = models.agg(F.sum(F.array_size("nodes"))).first()[0] or 0
     if n_nodes > MAX_NODES:
         raise ValueError(f"models of {n_nodes} nodes are too large to load at once; the limit is {MAX_NODES}")
     table = models.drop("saved_at").fillna({"target_offset": TARGET_OFFSET}).toArrow()

@@ -3,40 +3,40 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from spotwatt.concurrency import concurrently
-from spotwatt.functions import aliased, with_columns
 from spotwatt.functions.times import in_local_years, local_year
 from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY
 from spotwatt.models.fitting import BoostParams, fit_boosted, training_set
 from spotwatt.models.reports import mean_baselines, measure
 from spotwatt.models.scoring import score
-from spotwatt.operators.splits import HOLDOUT, TRAINING
+from spotwatt.operators.splits import Span
 from spotwatt.sources.storage import small_table
 
 _WALK_FORWARD_SCHEMA = """zone STRING, ts TIMESTAMP, local_year INT, target DOUBLE, n_train BIGINT,
     baseline_price DOUBLE, predicted_price DOUBLE"""
-_ABLATION_SCHEMA = """left_out STRING, n_features INT, n_holdout BIGINT, baseline_rmse DOUBLE, rmse DOUBLE,
-    rmse_change DOUBLE"""
+_ABLATION_SCHEMA = "left_out STRING, n_features INT, n_holdout BIGINT, baseline_rmse DOUBLE, rmse DOUBLE"
 
 
 def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
     """Predict each local year but the first with a model, and a mean, learned from the earlier years only."""
-    totals = aliased({"n": "count(1)", "total": "sum(target)"})
-    years = sorted(features.groupBy(*aliased({"year": local_year("ts")})).agg(*totals).collect())
+    by_year = features.groupBy(local_year("ts").alias("year"))
+    years = sorted(by_year.agg(F.count("*").alias("n_rows"), F.sum("target").alias("total")).collect())
 
     def predict_year(current: Row) -> DataFrame:
         earlier = [past for past in years if past.year < current.year]
         with training_set(features.where(in_local_years("ts", [past.year for past in earlier]))) as data:
             model = fit_boosted(data, params)
-        n_train = sum(past.n for past in earlier)
-        facts = {
-            "local_year": str(current.year),
-            "n_train": f"{n_train}L",
-            "baseline_price": f"{sum(past.total for past in earlier) / n_train}D",
-        }
-        scored = with_columns(score(features.where(in_local_years("ts", [current.year])), model), facts)
-        return scored.select(*KEY, "target", "predicted_price", *facts)
+        n_train = sum(past.n_rows for past in earlier)
+        return score(features.where(in_local_years("ts", [current.year])), model).select(
+            *KEY,
+            F.lit(current.year).alias("local_year"),
+            "target",
+            F.lit(n_train).alias("n_train"),
+            F.lit(sum(past.total for past in earlier) / n_train).alias("baseline_price"),
+            "predicted_price",
+        )
 
     spark = features.sparkSession
     predicted = concurrently(spark, predict_year, years[1:])
@@ -46,16 +46,20 @@ def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
 def ablate_groups(numbered: DataFrame, params: BoostParams) -> DataFrame:
     """The holdout RMSE with all features and without each group: what a failed feed would cost."""
     spark = numbered.sparkSession
+    training, holdout = Span.everything().split()
+    [baseline] = mean_baselines(numbered, [(training, holdout)])
 
     def fit_without(group: str) -> dict:
         names = [name for name in FEATURES if name not in FEATURE_GROUPS.get(group, ())]
-        with training_set(TRAINING.of(numbered), names) as data:
+        with training_set(training.of(numbered), names) as data:
             model = fit_boosted(data, params)
-        rmse = measure(HOLDOUT.of(numbered), model)["rmse"]
-        return {"left_out": group, "n_features": len(model.feature_names), "rmse": rmse}
+        return {
+            "left_out": group,
+            "n_features": len(model.feature_names),
+            "n_holdout": baseline.n_test,
+            "baseline_rmse": baseline.rmse,
+            "rmse": measure(holdout.of(numbered), model)["rmse"],
+        }
 
-    [baseline] = mean_baselines(numbered, [(TRAINING, HOLDOUT)])
     fits = concurrently(spark, fit_without, ["none", *FEATURE_GROUPS])
-    shared = {"n_holdout": baseline.n_test, "baseline_rmse": baseline.rmse}
-    records = [fit | shared | {"rmse_change": fit["rmse"] - fits[0]["rmse"]} for fit in fits]
-    return small_table(spark, records, _ABLATION_SCHEMA)
+    return small_table(spark, fits, _ABLATION_SCHEMA).withColumn("rmse_change", F.col("rmse") - fits[0]["rmse"])

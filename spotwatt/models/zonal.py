@@ -15,14 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spotwatt.concurrency import concurrently
-from spotwatt.functions import with_columns
-from spotwatt.functions.prices import from_log_scale
+from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import FEATURES, TARGET_OFFSET, present
 from spotwatt.models import kernels
 from spotwatt.models.fitting import BoostParams, fit_boosted, training_set
 from spotwatt.models.scoring import design, feature_vector
 from spotwatt.models.store import as_table
-from spotwatt.operators.series import segment_rows, split_by_length
+from spotwatt.operators.series import split_by_length
+from spotwatt.settings import TASK_ROWS
 from spotwatt.sources.tables import NODE_FIELDS
 
 # The models of this many long zones are held in memory before they are written.
@@ -53,7 +53,7 @@ def fit_zone_models(rows: DataFrame, params: BoostParams, path: str) -> DataFram
         }
         return pa.Table.from_pylist([model], arrow_schema)
 
-    short, long = split_by_length(rows.where(f"target + {TARGET_OFFSET}D > -1"), segment_rows(spark))
+    short, long = split_by_length(rows.where(to_log_scale("target").isNotNull()))
     design(short, names).groupBy("zone").applyInArrow(fit_in_task, schema).write.parquet(path, mode="overwrite")
 
     def fit_on_cluster(zone: str) -> DataFrame:
@@ -74,12 +74,10 @@ def score_by_zone(numbered: DataFrame, models: DataFrame) -> DataFrame:
     """
     kept = [name for name in numbered.columns if name not in FEATURES]
     inputs = list(FEATURES)
-    rows = numbered.selectExpr(
-        *kept,
-        f"row_no div {segment_rows(numbered.sparkSession)} AS slice_no",
-        f"{feature_vector(inputs, numbered.columns)} AS features",
-    )
-    copies = rows.selectExpr("zone AS model_zone", "slice_no AS model_slice").distinct()
+    slice_no = F.floor(F.col("row_no") / TASK_ROWS.of(numbered.sparkSession))
+    vector = feature_vector(inputs, numbered.columns)
+    rows = numbered.select(*kept, slice_no.alias("slice_no"), vector.alias("features"))
+    copies = numbered.select(F.col("zone").alias("model_zone"), slice_no.alias("model_slice")).distinct()
     copies = copies.join(models.withColumnRenamed("zone", "model_zone"), "model_zone")
 
     def predict_slice(slice_rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -90,7 +88,7 @@ def score_by_zone(numbered: DataFrame, models: DataFrame) -> DataFrame:
             predictions = kernels.predict(trees, kernels.as_matrix(slice_rows["features"], len(inputs)))
         return slice_rows.select(kept).append_column("prediction_log", predictions)
 
-    schema = with_columns(numbered.select(*kept), {"prediction_log": "double(NULL)"}).schema
+    schema = numbered.select(*kept).schema.add("prediction_log", "double")
     pairs = rows.groupBy("zone", "slice_no").cogroup(copies.groupBy("model_zone", "model_slice"))
     scored = pairs.applyInArrow(predict_slice, schema)
-    return with_columns(scored, {"predicted_price": from_log_scale("prediction_log")}).drop("prediction_log")
+    return scored.withColumn("predicted_price", from_log_scale("prediction_log")).drop("prediction_log")

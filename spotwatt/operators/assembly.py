@@ -7,22 +7,15 @@ Each side is first reduced to one row per zone and instant, which also leaves it
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased
 from spotwatt.market import KEY, MEASURES, NEIGHBORS, WEATHER, present
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.operators.lookup import attach
 from spotwatt.sources.feeds import GENERATION_FEED
 from spotwatt.sources.weather import READING_ORDER
 
-# How a technology's name marks it as wind or solar. Case matters, and wind is tested first.
-_TECHNOLOGY_KINDS = {
-    "solar": "contains(technology, 'Solar') AND NOT contains(technology, 'Wind')",
-    "wind": "contains(technology, 'Wind')",
-}
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -34,48 +27,63 @@ class Deliveries:
     weather: DataFrame | None = None
 
 
+def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
+    """The raw market table: one row per priced zone and instant. A failed feed's columns are left out."""
+    market = own_prices(feeds.prices, neighbors)
+    if feeds.load is not None:
+        market = add_load(market, feeds.load)
+    if feeds.generation is not None:
+        market = add_generation(market, feeds.generation)
+    if feeds.weather is not None:
+        market = add_weather(market, feeds.weather)
+    # The neighbours come last: theirs is the only join that could change the partitioning.
+    market = add_neighbor_prices(market, feeds.prices, neighbors)
+    return market.select(*present(market.columns, [*KEY, "price", *neighbors.values(), *MEASURES]))
+
+
 def own_prices(prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
     """The first-delivered price per instant of every zone but the neighbours."""
     return first_per_key(prices.where(~F.col("zone").isin(*neighbors))).select(*KEY, "price")
 
 
-def add_neighbor_prices(
-    market: DataFrame, prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS
-) -> DataFrame:
+def add_neighbor_prices(market: DataFrame, prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
     """Add a price column for each of ``{zone: column}``, all through one join on the instant."""
-    firsts = [
-        F.min_by("price", F.when(F.col("zone") == zone, F.col("seq"))).alias(column)
-        for zone, column in neighbors.items()
-    ]
-    return attach(market, prices.where(F.col("zone").isin(*neighbors)).groupBy("ts").agg(*firsts), ["ts"])
+    theirs = prices.where(F.col("zone").isin(*neighbors))
+    by_instant = theirs.groupBy("ts").agg(*_first_of_each("price", "zone", neighbors))
+    return attach(market, by_instant, ["ts"], salt_by="zone")
 
 
 def add_load(market: DataFrame, load: DataFrame) -> DataFrame:
     """Add ``load_forecast``, and ``matched`` to tell a delivered null from no delivery."""
-    firsts = first_per_key(load).selectExpr(*KEY, "load_forecast", "true AS matched")
+    firsts = first_per_key(load).select(*KEY, "load_forecast", F.lit(True).alias("matched"))
     return market.join(firsts, list(KEY), "left").fillna({"matched": False})
 
 
 def generation_by_kind(generation: DataFrame) -> DataFrame:
     """Solar and wind output per zone and instant, and how many technologies each sums.
 
-    Among several technologies a null counts as 0; a lone technology passes through, even as null.
+    A technology is wind if its name contains ``Wind``, and otherwise solar if it contains ``Solar``. Among
+    several technologies a null counts as 0; a lone technology passes through, even as null.
     """
-    totals, counts = {}, {}
-    for kind, test in _TECHNOLOGY_KINDS.items():
-        total = f"sum(if({test}, forecast_mw, NULL))"
-        totals[f"{kind}_forecast"] = f"if(count_if({test}) > 1, coalesce({total}, 0D), {total})"
-        counts[f"n_{kind}"] = f"int(count_if({test}))"
-    return first_per_key(generation, GENERATION_FEED.keys).groupBy(*KEY).agg(*aliased(totals | counts))
+    is_wind = F.col("technology").contains("Wind")
+    is_solar = F.col("technology").contains("Solar") & ~is_wind
+
+    def total(of_kind: Column) -> Column:
+        known = F.sum(F.when(of_kind, F.col("forecast_mw")))
+        return F.coalesce(known, F.when(F.count_if(of_kind) > 1, 0.0))
+
+    firsts = first_per_key(generation, GENERATION_FEED.keys)
+    return firsts.groupBy(*KEY).agg(
+        total(is_solar).alias("solar_forecast"),
+        total(is_wind).alias("wind_forecast"),
+        F.count_if(is_solar).cast("int").alias("n_solar"),
+        F.count_if(is_wind).cast("int").alias("n_wind"),
+    )
 
 
 def generation_by_technology(generation: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The first-delivered output per zone and instant, with a column for each of ``{technology: column}``."""
-    firsts = [
-        F.min_by("forecast_mw", F.when(F.col("technology") == technology, F.col("seq"))).alias(column)
-        for technology, column in columns.items()
-    ]
-    return generation.groupBy(*KEY).agg(*firsts)
+    return generation.groupBy(*KEY).agg(*_first_of_each("forecast_mw", "technology", columns))
 
 
 def add_generation(market: DataFrame, generation: DataFrame) -> DataFrame:
@@ -93,17 +101,6 @@ def add_every_reading(market: DataFrame, readings: DataFrame) -> DataFrame:
     return market.join(readings.withColumnRenamed("seq", "payload_seq"), list(KEY), "left")
 
 
-def add_feeds(market: DataFrame, feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """Join all feeds onto rows of zone, instant and price. A failed feed's columns are left out."""
-    optional = ((add_load, feeds.load), (add_generation, feeds.generation), (add_weather, feeds.weather))
-    for add, deliveries in optional:
-        if deliveries is not None:
-            market = add(market, deliveries)
-    # The neighbours come last: theirs is the only join that could change the partitioning.
-    market = add_neighbor_prices(market, feeds.prices, neighbors)
-    return market.select(*present(market.columns, [*KEY, "price", *neighbors.values(), *MEASURES]))
-
-
-def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """The raw market table: one row per priced zone and instant."""
-    return add_feeds(own_prices(feeds.prices, neighbors), feeds, neighbors)
+def _first_of_each(value: str, label: str, columns: Mapping[str, str]) -> list[Column]:
+    """Aggregates that pivot the value by ``{label: column}`` and drop its repeats in the same step."""
+    return [F.min_by(value, F.when(F.col(label) == key, F.col("seq"))).alias(name) for key, name in columns.items()]

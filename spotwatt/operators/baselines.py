@@ -2,61 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.metrics import accuracy, rmse
-from spotwatt.market import EPSILON, FEATURES
-from spotwatt.operators.splits import EVERYTHING, N_FOLDS
+from spotwatt.functions.metrics import accuracy, correlation, rmse, rmse_of_constant
+from spotwatt.market import FEATURES, present
+from spotwatt.operators.splits import N_FOLDS, Span
+from spotwatt.operators.summaries import summarize_each
 
 # The features that can stand as a forecast by themselves.
 NAIVE_FORECASTS = ("price_lag_24", "price_lag_48", "price_lag_168", "price_mean_24h")
 
 
-def _per_zone_records(features: DataFrame, records: Sequence[dict[str, str]]) -> DataFrame:
-    """One row per zone and record of aggregates. Rows are reduced first and only the results are unpivoted."""
-    structs = [f"struct({', '.join(f'{sql} AS {name}' for name, sql in record.items())})" for record in records]
-    per_zone = features.groupBy("zone").agg(*aliased({"records": f"array({', '.join(structs)})"}))
-    return per_zone.selectExpr("zone", "inline(records)")
-
-
 def naive_accuracy(features: DataFrame, baselines: Sequence[str] = NAIVE_FORECASTS) -> DataFrame:
     """MAE, RMSE and R² per zone of taking each ``baseline`` feature as the forecast."""
-    records = [{"baseline": f"'{name}'", "n_rows": "count(1)", **accuracy("target", name)} for name in baselines]
-    return _per_zone_records(features, records)
+    scores = {name: [F.count("*").alias("n_rows"), *accuracy("target", name)] for name in baselines}
+    return summarize_each(features, "baseline", scores)
 
 
 def naive_cross_validation(numbered: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Per zone, the mean fold RMSE of predicting the training mean and of predicting yesterday's price.
 
-    No row is repeated per fold: a constant's squared error is the variance of the validation rows plus the
-    squared distance of their mean from it, so one summary per stretch of rows is enough.
+    No row is repeated per fold: the error of a constant follows from the mean and variance of the validation
+    rows, so one summary per stretch of rows is enough.
     """
-    rows = with_columns(numbered, {"fold_rows": EVERYTHING.fold_length(n_folds)}).where("fold_rows > 0")
+    rows = numbered.withColumn("fold_rows", Span.everything().fold_length(n_folds)).where(F.col("fold_rows") > 0)
     # Stretch -1 holds the rows that only ever train; every other is validated by the fold of its number.
-    rows = with_columns(rows, {"stretch": f"greatest({n_folds - 1} - (n_rows - row_no) div fold_rows, -1)"})
-    summary = {
-        "n": "count(1)",
-        "total": "sum(target)",
-        "variance": "var_pop(target)",
-        "lag_rmse": rmse("target", "price_lag_24"),
-    }
-    earlier = "OVER (PARTITION BY zone ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    stretches = with_columns(
-        rows.groupBy("zone", "fold_rows", "stretch").agg(*aliased(summary)),
-        {"mean_rmse": f"sqrt(variance + pow(total / n - sum(total) {earlier} / sum(n) {earlier}, 2))"},
+    stretches_from_end = F.floor((F.col("n_rows") - F.col("row_no")) / F.col("fold_rows"))
+    stretch = F.greatest(n_folds - 1 - stretches_from_end, F.lit(-1))
+    stretches = rows.groupBy("zone", "fold_rows", stretch.alias("stretch")).agg(
+        F.count("*").alias("n"),
+        F.sum("target").alias("total"),
+        F.var_pop("target").alias("variance"),
+        rmse(F.col("price_lag_24") - F.col("target")).alias("lag_rmse"),
+    )
+    earlier = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    training_mean = F.sum("total").over(earlier) / F.sum("n").over(earlier)
+    mean_rmse = rmse_of_constant(training_mean, F.col("total") / F.col("n"), F.col("variance"))
+    return (
+        stretches.withColumn("mean_rmse", mean_rmse)
+        .where(F.col("stretch") >= 0)
+        .groupBy("zone", "fold_rows")
+        .agg(F.avg("mean_rmse").alias("cv_rmse_mean"), F.avg("lag_rmse").alias("cv_rmse_lag_24"))
     )
-    scores = {"cv_rmse_mean": "avg(mean_rmse)", "cv_rmse_lag_24": "avg(lag_rmse)"}
-    return stretches.where("stretch >= 0").groupBy("zone", "fold_rows").agg(*aliased(scores))
 
 
-def target_correlation(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+def target_correlation(features: DataFrame) -> DataFrame:
     """Per zone and feature, the Pearson correlation with the target; null where either is constant."""
-
-    def correlation(name: str) -> str:
-        varies = " AND ".join(f"max({column}) - min({column}) >= {EPSILON}" for column in (name, "target"))
-        ratio = f"try_divide(covar_pop({name}, target), stddev_pop({name}) * stddev_pop(target))"
-        return f"if({varies}, greatest(-1D, least(1D, {ratio})), NULL)"
-
-    records = [{"feature": f"'{name}'", "n_rows": "count(1)", "correlation": correlation(name)} for name in names]
-    return _per_zone_records(features, records)
+    return (
+        features.unpivot(["zone", "target"], present(features.columns, FEATURES), "feature", "value")
+        .groupBy("zone", "feature")
+        .agg(F.count("*").alias("n_rows"), correlation("value", "target").alias("correlation"))
+    )

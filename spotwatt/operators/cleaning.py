@@ -2,85 +2,88 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased
-from spotwatt.functions.prices import clip
+from spotwatt.functions.columns import any_of
+from spotwatt.functions.prices import clip, clip_bounds
 from spotwatt.market import CLEANING_QUANTILE, EPSILON, KEY, MEASURES, PRICE_FLOOR, PRICES, present
-from spotwatt.operators.series import Series
+from spotwatt.operators.series import ZoneSeries
+from spotwatt.operators.summaries import summarize_each
 
 
-def _with_gap_edges(series: Series, measures: Sequence[str]) -> Series:
-    """Add, per measure, the position and value of the nearest known cell on each side."""
-    known = {m: f"if({m} IS NULL, NULL, named_struct('row_no', row_no, 'value', {m}))" for m in measures}
-    return series.numbered().with_nearest(
-        before={f"_before_{m}": cell for m, cell in known.items()},
-        after={f"_after_{m}": cell for m, cell in known.items()},
-    )
-
-
-def _filled(measure: str) -> str:
-    before, after = f"_before_{measure}", f"_after_{measure}"
-    slope = f"try_divide({after}.value - {before}.value, {after}.row_no - {before}.row_no)"
-    on_line = f"{before}.value + {slope} * (row_no - {before}.row_no)"
-    return f"coalesce({measure}, {on_line}, {before}.value, {after}.value)"
-
-
-def interpolate(series: Series, measures: Sequence[str] = MEASURES) -> Series:
+def interpolate(series: ZoneSeries, measures: Sequence[str] = MEASURES) -> ZoneSeries:
     """Fill nulls linearly by row position; at either end of a zone, with the nearest value."""
-    columns = series.columns
-    measures = present(columns, measures)
-    return _with_gap_edges(series, measures).with_columns({m: _filled(m) for m in measures}).select(*columns)
-
+    measures = present(series.columns, measures)
+    filled = {name: F.coalesce(name, _on_line(f"_before_{name}", f"_after_{name}")) for name in measures}
+    return _with_gap_edges(series, measures).with_columns(filled).select(*series.columns)
 
-def _with_caps(series: Series, prices: Sequence[str], level: float) -> Series:
-    return series.with_quantile({f"_cap_{price}": price for price in prices}, level)
 
-
-def clip_prices(series: Series, level: float = CLEANING_QUANTILE, floor: float = PRICE_FLOOR) -> Series:
+def clip_prices(series: ZoneSeries, level: float = CLEANING_QUANTILE, floor: float = PRICE_FLOOR) -> ZoneSeries:
     """Clip each price column between the floor and its own quantile in the zone."""
-    columns = series.columns
-    prices = present(columns, PRICES)
-    clipped = {price: clip(price, f"_cap_{price}", floor) for price in prices}
-    return _with_caps(series, prices, level).with_columns(clipped).select(*columns)
+    clipped = {name: clip(name, f"_cap_{name}", floor) for name in present(series.columns, PRICES)}
+    return _with_caps(series, level).with_columns(clipped).select(*series.columns)
 
 
-def clean(series: Series) -> Series:
+def clean(series: ZoneSeries) -> ZoneSeries:
     """Fill all measures, then clip the prices at quantiles of the filled values."""
-    return clip_prices(interpolate(series))
+    return clip_prices(interpolate(series).settled())
 
 
-def filled_cells(series: Series) -> DataFrame:
+def filled_cells(series: ZoneSeries) -> DataFrame:
     """Every null cell with the value that :func:`interpolate` gives it and the kind and length of its gap."""
     measures = present(series.columns, MEASURES)
-
-    def describe(m: str) -> str:
-        kind = f"""CASE WHEN _before_{m} IS NULL THEN if(_after_{m} IS NULL, 'empty', 'leading')
-            ELSE if(_after_{m} IS NULL, 'trailing', 'inner') END"""
-        length = f"coalesce(_after_{m}.row_no, n_rows + 1) - coalesce(_before_{m}.row_no, 0) - 1"
-        cell = f"struct('{m}' AS measure, {kind} AS kind, {length} AS gap_rows, {_filled(m)} AS filled)"
-        return f"if({m} IS NULL, {cell}, NULL)"
-
+    rows = _with_gap_edges(series, measures).where(any_of(F.isnull(name) for name in measures)).rows()
+    entries = [entry for name in measures for entry in (F.lit(name), name, f"_before_{name}", f"_after_{name}")]
+    cells = F.stack(F.lit(len(measures)), *entries).alias("measure", "value", "before", "after")
+    has_before, has_after = F.isnotnull("before"), F.isnotnull("after")
+    kind = F.when(has_before & has_after, "inner").when(has_after, "leading").when(has_before, "trailing")
+    gap_rows = F.coalesce("after.row_no", F.col("n_rows") + 1) - F.coalesce("before.row_no", F.lit(0)) - 1
     return (
-        _with_gap_edges(series, measures)
-        .where(" OR ".join(f"{m} IS NULL" for m in measures))
-        .rows()
-        .selectExpr(*KEY, f"explode(array({', '.join(map(describe, measures))})) AS cell")
-        .where("cell IS NOT NULL")
-        .select(*KEY, "cell.*")
+        rows.select(*KEY, "row_no", "n_rows", cells)
+        .where(F.isnull("value"))
+        .select(
+            *KEY,
+            "measure",
+            kind.otherwise("empty").alias("kind"),
+            gap_rows.alias("gap_rows"),
+            _on_line("before", "after").alias("filled"),
+        )
     )
 
 
-def clipping_effect(series: Series, level: float = CLEANING_QUANTILE, floor: float = PRICE_FLOOR) -> DataFrame:
+def clipping_effect(series: ZoneSeries, level: float = CLEANING_QUANTILE, floor: float = PRICE_FLOOR) -> DataFrame:
     """Per zone and price column, the bounds of :func:`clip_prices` and how many values each one changes."""
-    prices = present(series.columns, PRICES)
 
-    def effect(price: str) -> str:
-        low, high = (f"nvl2(_cap_{price}, {pick}({floor}D, _cap_{price}), NULL)" for pick in ("least", "greatest"))
-        return f"""struct('{price}' AS measure, max({low}) AS lower_bound, max({high}) AS upper_bound,
-            count_if({price} < {low} - {EPSILON}) AS n_raised,
-            count_if({price} > {high} + {EPSILON}) AS n_lowered)"""
+    def effect(name: str) -> list[Column]:
+        price, (low, high) = F.col(name), clip_bounds(f"_cap_{name}", floor)
+        return [
+            F.max(F.when(F.isnotnull(price), low)).alias("lower_bound"),
+            F.max(high).alias("upper_bound"),
+            F.count_if(price < low - EPSILON).alias("n_raised"),
+            F.count_if(price > high + EPSILON).alias("n_lowered"),
+        ]
+
+    effects = {name: effect(name) for name in present(series.columns, PRICES)}
+    return summarize_each(_with_caps(series, level).rows(), "measure", effects)
+
+
+def _with_gap_edges(series: ZoneSeries, measures: Sequence[str]) -> ZoneSeries:
+    """Add, per measure, the ``row_no`` and ``value`` of the nearest known cell on each side."""
+    known = {
+        f"_known_{name}": F.when(F.isnotnull(name), F.struct("row_no", F.col(name).alias("value"))) for name in measures
+    }
+    before, after = ({f"_{side}_{name}": f"_known_{name}" for name in measures} for side in ("before", "after"))
+    return series.numbered().with_columns(known).with_nearest(before=before, after=after)
+
+
+def _on_line(before: str, after: str) -> Column:
+    """The value at ``row_no`` on the line between two known cells, or that of the only one there is."""
+    start_row, start = F.col(f"{before}.row_no"), F.col(f"{before}.value")
+    end_row, end = F.col(f"{after}.row_no"), F.col(f"{after}.value")
+    slope = F.try_divide(end - start, end_row - start_row)
+    return F.coalesce(start + slope * (F.col("row_no") - start_row), start, end)
+
 
-    effects = {"effects": f"array({', '.join(map(effect, prices))})"}
-    per_zone = _with_caps(series, prices, level).rows().groupBy("zone").agg(*aliased(effects))
-    return per_zone.selectExpr("zone", "inline(effects)")
+def _with_caps(series: ZoneSeries, level: float) -> ZoneSeries:
+    return series.with_quantile({f"_cap_{name}": name for name in present(series.columns, PRICES)}, level)

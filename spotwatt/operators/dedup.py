@@ -1,32 +1,38 @@
 """Choosing one whole row among repeated deliveries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased
+from spotwatt.functions.columns import computed_once
 from spotwatt.market import KEY
 
 
+def drop_unreadable(rows: DataFrame) -> DataFrame:
+    """The rows that have an instant."""
+    return rows.withColumn("ts", computed_once("ts")).where(F.isnotnull("ts"))
+
+
 def first_per_key(
     rows: DataFrame,
     keys: Sequence[str] = KEY,
     order: Sequence[str] = ("seq",),
     *,
     descending: bool = False,
-    also: Mapping[str, str] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Keep, per key, the row that comes first by ``order``: whole, with its nulls.
 
-    Rows of a key that tie on ``order`` must be copies. ``also`` adds aggregates over all rows of the key.
+    Rows of a key that tie on ``order`` must be copies. ``count_as`` names a column for the key's number of rows.
     This is an aggregation and not a window, so copies collapse before the shuffle however many there are.
     """
-    pick = "max" if descending else "min"
     values = [name for name in rows.columns if name not in keys]
-    groups, extras = rows.groupBy(*keys), dict(also or {})
+    counts = [F.count("*").alias(count_as)] if count_as else []
     if len(order) == 1:
         # Fixed-width buffers keep this a hash aggregation; a struct would force a sort.
-        return groups.agg(*aliased({name: f"{pick}_by(`{name}`, {order[0]})" for name in values} | extras))
-    fields = ", ".join(f"`{name}`" for name in dict.fromkeys([*order, *values]))
-    winners = groups.agg(*aliased({"_winner": f"{pick}(struct({fields}))"} | extras))
-    return winners.selectExpr(*keys, *[f"_winner.`{name}` AS `{name}`" for name in values], *extras)
+        pick_by = F.max_by if descending else F.min_by
+        return rows.groupBy(*keys).agg(*[pick_by(name, order[0]).alias(name) for name in values], *counts)
+    pick = F.max if descending else F.min
+    winners = rows.groupBy(*keys).agg(pick(F.struct(*dict.fromkeys([*order, *values]))).alias("_winner"), *counts)
+    return winners.select(*keys, *[f"_winner.{name}" for name in values], *([count_as] if count_as else []))

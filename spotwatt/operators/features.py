@@ -4,95 +4,117 @@ Offsets count rows, not hours; put a series on the hourly grid first where the t
 feature looks at least a day back, because that is all a day-ahead forecast can know.
 """
 
+import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.calendars import BELGIUM, Calendar
+from spotwatt.functions.calendars import BELGIUM, Calendar, is_weekend
+from spotwatt.functions.columns import any_of
 from spotwatt.functions.prices import clip
-from spotwatt.market import FEATURES, NEIGHBORS, SUPPLY, TARGET_QUANTILE, present
+from spotwatt.functions.times import local_date, local_hour
+from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, MEASURES, NEIGHBORS, SUPPLY, TARGET_QUANTILE, present
 from spotwatt.operators.cleaning import clean
 from spotwatt.operators.grid import on_hourly_grid
 from spotwatt.operators.lookup import attach
-from spotwatt.operators.quantiles import estimate
-from spotwatt.operators.series import Series
+from spotwatt.operators.quantiles import estimates
+from spotwatt.operators.series import ZoneSeries
 
 # Row offsets: a day, and the own price one day, two days and one week back.
 DAY = 24
 PRICE_LAGS = (24, 48, 168)
 LOOKBACK = max(PRICE_LAGS)
 
+# The columns that can keep a row out of the feature table. Calendar fields and carried values always exist.
+_MAY_BE_MISSING = ("target", *FEATURE_GROUPS["neighbors"], *FEATURE_GROUPS["weather"], *FEATURE_GROUPS["price_history"])
 
-def with_target(series: Series, level: float = TARGET_QUANTILE) -> Series:
+
+def with_target(series: ZoneSeries, level: float = TARGET_QUANTILE) -> ZoneSeries:
     """Add ``cap``, the zone's exact price quantile, and ``target``, the price clipped at it."""
     return series.with_quantile({"cap": "price"}, level).with_columns({"target": clip("price", "cap")})
 
 
 def with_given_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
     """Add ``cap`` and ``target`` from a table of ``zone`` and ``cap`` that was fixed or estimated elsewhere."""
-    return with_columns(attach(rows, caps, ["zone"], salt_by="ts"), {"target": clip("price", "cap")})
+    return attach(rows, caps, ["zone"], salt_by="ts").withColumn("target", clip("price", "cap"))
 
 
 def estimated_caps(rows: DataFrame, level: float = TARGET_QUANTILE) -> DataFrame:
     """Each zone's ``cap`` from a sketch, which needs neither a sort nor a second pass."""
-    return rows.groupBy("zone").agg(*aliased({"cap": f"{estimate('price', [level])}[0]"}))
+    return rows.groupBy("zone").agg(*estimates("price", {"cap": level}))
+
+
+def with_calendar(rows: DataFrame, calendar: Calendar = BELGIUM) -> DataFrame:
+    """Add the local calendar fields of ``ts``. Monday is day 0; the hour is also given as a point on a circle."""
+    local = rows.withColumns({"_day": local_date("ts", calendar.tz), "local_hour": local_hour("ts", calendar.tz)})
+    angle = 2 * math.pi * F.col("local_hour") / 24
+    fields = {
+        "day_of_week": F.weekday("_day"),
+        "local_month": F.month("_day"),
+        "is_weekend": is_weekend("_day").cast("int"),
+        "is_holiday": calendar.is_holiday("_day").cast("int"),
+        "hour_sin": F.sin(angle),
+        "hour_cos": F.cos(angle),
+    }
+    return local.withColumns(fields).drop("_day")
 
 
-def carry_supply(series: Series) -> Series:
+def carry_supply(series: ZoneSeries) -> ZoneSeries:
     """Carry load, solar and wind forward over gaps; before a zone's first value they are 0."""
-    carried = series.with_nearest(before={m: m for m in SUPPLY})
-    return carried.with_columns({m: f"coalesce({m}, 0D)" for m in SUPPLY})
+    carried = series.with_nearest(before={name: name for name in SUPPLY})
+    return carried.with_columns({name: F.coalesce(name, F.lit(0.0)) for name in SUPPLY})
 
 
-def load_trend(series: Series) -> dict[str, str]:
+def load_trend(series: ZoneSeries) -> dict[str, Column]:
     """The change in load since the day before."""
-    return {"load_trend_24h": f"load_forecast - {series.lag('load_forecast', DAY)}"}
+    return {"load_trend_24h": F.col("load_forecast") - series.lag("load_forecast", DAY)}
 
 
-def supply_demand(series: Series) -> dict[str, str]:
+def supply_demand(series: ZoneSeries) -> dict[str, Column]:
     """What renewables bring, what is left for other plants, and the load trend, from carried values."""
-    renewables = "(solar_forecast + wind_forecast)"
+    renewables = F.col("solar_forecast") + F.col("wind_forecast")
+    remainder = F.col("load_forecast") - renewables
     return {
         "renewable_total": renewables,
-        "net_load_forecast": f"load_forecast - {renewables}",
-        "non_renewable_needed": f"load_forecast - {renewables}",
+        "net_load_forecast": remainder,
+        "non_renewable_needed": remainder,
         **load_trend(series),
     }
 
 
-def neighbor_history(series: Series) -> dict[str, str]:
+def neighbor_history(series: ZoneSeries) -> dict[str, Column]:
     """Yesterday's price of each neighbour that the series has, and the zone's own spread over it."""
-    lagged = {column: series.lag(column, DAY) for column in present(series.columns, NEIGHBORS.values())}
-    own = series.lag("price", DAY)
-    return {f"{column}_lag_{DAY}": sql for column, sql in lagged.items()} | {
-        f"spread_be_{column.removeprefix('price_')}_lag_{DAY}": f"{own} - {sql}" for column, sql in lagged.items()
+    own, columns = series.lag("price", DAY), present(series.columns, NEIGHBORS.values())
+    theirs = {name.removeprefix("price_"): series.lag(name, DAY) for name in columns}
+    return {
+        **{f"price_{market}_lag_{DAY}": price for market, price in theirs.items()},
+        **{f"spread_be_{market}_lag_{DAY}": own - price for market, price in theirs.items()},
     }
 
 
-def price_history(series: Series) -> dict[str, str]:
+def price_history(series: ZoneSeries) -> dict[str, Column]:
     """Lags of the unclipped price, and its mean and sample deviation over the day that ended a day ago."""
     return {
         **{f"price_lag_{rows}": series.lag("price", rows) for rows in PRICE_LAGS},
-        "price_mean_24h": series.rolling("avg", "price", 2 * DAY - 1, DAY),
-        "price_std_24h": series.rolling("stddev_samp", "price", 2 * DAY - 1, DAY),
+        "price_mean_24h": series.rolling(F.avg, "price", oldest=2 * DAY - 1, newest=DAY),
+        "price_std_24h": series.rolling(F.stddev_samp, "price", oldest=2 * DAY - 1, newest=DAY),
     }
 
 
-def require_inputs(columns: Collection[str]) -> None:
-    """Fail unless the columns include those that no feature table can do without."""
-    absent = [name for name in ("price", *SUPPLY) if name not in columns]
+def market_inputs(rows: DataFrame) -> DataFrame:
+    """The columns of a market table that features are built from. Price, load, solar and wind are required."""
+    absent = [name for name in ("price", *SUPPLY) if name not in rows.columns]
     if absent:
         raise ValueError(f"features need the columns {', '.join(absent)}, which the market table lacks")
+    return rows.select(*present(rows.columns, [*KEY, "seq", *MEASURES]))
 
 
-def with_features(series: Series, calendar: Calendar = BELGIUM) -> Series:
+def with_features(series: ZoneSeries, calendar: Calendar = BELGIUM) -> ZoneSeries:
     """Add the features to every row, warm-up included. Those of an absent neighbour are left out."""
-    require_inputs(series.columns)
     series = carry_supply(series)
-    return series.with_columns(
-        calendar.fields("ts") | supply_demand(series) | neighbor_history(series) | price_history(series)
-    )
+    series = series.with_columns(supply_demand(series) | neighbor_history(series) | price_history(series))
+    return series.transform(lambda rows: with_calendar(rows, calendar))
 
 
 def table_columns(columns: Collection[str]) -> list[str]:
@@ -100,23 +122,22 @@ def table_columns(columns: Collection[str]) -> list[str]:
     return present(columns, ["zone", "target", "ts", *FEATURES])
 
 
-def is_complete(columns: Collection[str]) -> str:
-    """SQL for whether none of the columns is null."""
-    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+def is_complete(columns: Collection[str]) -> Column:
+    """Whether a row from :func:`with_features` has all the features, and the target, that are among the columns."""
+    return ~any_of(F.isnull(name) for name in present(columns, _MAY_BE_MISSING))
 
 
-def feature_series(deliveries: DataFrame, *, regularize: bool = False, calendar: Calendar = BELGIUM) -> Series:
+def feature_series(deliveries: DataFrame, *, regularize: bool = False, calendar: Calendar = BELGIUM) -> ZoneSeries:
     """The feature table of raw rows: zone, target, instant and features, without the incomplete rows.
 
     With ``regularize``, zones are first put on the hourly grid, filled and clipped, so that lags are true
     hours and outages lose no rows. Filling looks ahead, which can flatter a backtest.
     """
-    require_inputs(deliveries.columns)
+    deliveries = market_inputs(deliveries)
     if regularize:
-        series = clean(Series.of_bounded(on_hourly_grid(deliveries)))
-        series = Series.of_bounded(series.rows(), lookback=LOOKBACK)
+        hourly = clean(ZoneSeries.of_bounded(on_hourly_grid(deliveries)))
+        series = ZoneSeries.of_bounded(hourly.rows(), lookback=LOOKBACK)
     else:
-        series = Series.of(deliveries, lookback=LOOKBACK)
+        series = ZoneSeries.of(deliveries, lookback=LOOKBACK)
     series = with_features(with_target(series), calendar)
-    columns = table_columns(series.columns)
-    return series.where(is_complete(columns)).select(*columns)
+    return series.where(is_complete(series.columns)).select(*table_columns(series.columns))

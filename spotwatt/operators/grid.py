@@ -4,18 +4,12 @@ Both operators first reduce a zone to one row per UTC hour. The windows that fol
 calendar, at under 9,000 rows a year, however dense or repetitive the zone is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.times import HOUR_SECONDS, is_whole_hour, slot_start, time_slot
+from spotwatt.functions.times import HOUR_SECONDS, is_whole_hour, shifted, slot_start, time_slot
 from spotwatt.market import MEASURES, present
-
-_BY_HOUR = "PARTITION BY zone ORDER BY hour_no"
-
-
-def _per_hour(deliveries: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    rows = with_columns(deliveries.where("ts IS NOT NULL"), {"hour_no": time_slot("ts", HOUR_SECONDS)})
-    return rows.groupBy("zone", "hour_no").agg(*aliased(aggregates))
+from spotwatt.operators.dedup import drop_unreadable
 
 
 def on_hourly_grid(deliveries: DataFrame) -> DataFrame:
@@ -25,35 +19,38 @@ def on_hourly_grid(deliveries: DataFrame) -> DataFrame:
     """
     measures = present(deliveries.columns, MEASURES)
     on_the_hour = is_whole_hour("ts")
-    firsts = {m: f"min_by({m}, if({on_the_hour}, seq, NULL))" for m in measures}
-    hours = _per_hour(deliveries, {"has_row": f"bool_or({on_the_hour})", **firsts})
-    # Each hour with data stands in for the empty ones after it. A zone that starts mid-hour skips that hour.
-    spans = with_columns(
-        hours,
-        {
-            "last_no": f"coalesce(lead(hour_no) OVER ({_BY_HOUR}) - 1, hour_no)",
-            "starts_late": f"NOT has_row AND lag(hour_no) OVER ({_BY_HOUR}) IS NULL",
-        },
-    )
+    landing_order = F.when(on_the_hour, F.col("seq"))
+    firsts = [F.min_by(name, landing_order).alias(name) for name in measures]
+    hours = _by_hour(deliveries).agg(F.bool_or(on_the_hour).alias("has_row"), *firsts)
+
+    # Each hour with data brings the empty ones after it. A zone that starts mid-hour skips that hour.
+    hour_no, has_row, in_order = F.col("hour_no"), F.col("has_row"), Window.partitionBy("zone").orderBy("hour_no")
+    starts_late = ~has_row & F.lag(hour_no).over(in_order).isNull()
+    last_no = F.coalesce(F.lead(hour_no).over(in_order) - 1, hour_no)
+    observed = has_row & (F.col("grid_no") == hour_no)
     return (
-        spans.selectExpr("*", "explode(sequence(hour_no, last_no)) AS grid_no")
-        .where("NOT starts_late OR grid_no > hour_no")
-        .selectExpr("*", "has_row AND grid_no = hour_no AS observed")
-        .selectExpr(
+        hours.withColumns({"first_no": hour_no + starts_late.cast("int"), "last_no": last_no})
+        .where(F.col("first_no") <= F.col("last_no"))
+        .withColumn("grid_no", F.explode(F.sequence("first_no", "last_no")))
+        .select(
             "zone",
-            f"{slot_start('grid_no', HOUR_SECONDS)} AS ts",
-            "observed",
-            *[f"if(observed, {m}, NULL) AS {m}" for m in measures],
+            slot_start("grid_no", HOUR_SECONDS).alias("ts"),
+            observed.alias("observed"),
+            *[F.when(observed, F.col(name)).alias(name) for name in measures],
         )
     )
 
 
 def gaps(deliveries: DataFrame) -> DataFrame:
     """Consecutive instants of a zone that lie over an hour apart, with the whole hours strictly between."""
-    hours = _per_hour(deliveries, {"after_ts": "min(ts)", "last_ts": "max(ts)"})
-    between = f"hour_no - {time_slot('before_ts', HOUR_SECONDS)} - int({is_whole_hour('after_ts')})"
+    hours = _by_hour(deliveries).agg(F.min("ts").alias("after_ts"), F.max("ts").alias("last_ts"))
+    hours_between = F.col("hour_no") - time_slot("before_ts", HOUR_SECONDS) - is_whole_hour("after_ts").cast("int")
     return (
-        with_columns(hours, {"before_ts": f"lag(last_ts) OVER ({_BY_HOUR})"})
-        .where(f"unix_micros(after_ts) - unix_micros(before_ts) > {HOUR_SECONDS * 1_000_000}")
-        .selectExpr("zone", "before_ts", "after_ts", f"{between} AS missing_hours")
+        hours.withColumn("before_ts", F.lag("last_ts").over(Window.partitionBy("zone").orderBy("hour_no")))
+        .where(F.col("after_ts") > shifted("before_ts", HOUR_SECONDS))
+        .select("zone", "before_ts", "after_ts", hours_between.alias("missing_hours"))
     )
+
+
+def _by_hour(deliveries: DataFrame) -> GroupedData:
+    return drop_unreadable(deliveries).groupBy("zone", time_slot("ts", HOUR_SECONDS).alias("hour_no"))

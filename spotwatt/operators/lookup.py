@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions import with_columns
+from spotwatt.settings import BROADCAST_CELLS, TASK_ROWS
 from spotwatt.sources.storage import materialize
 
-# The largest table that is broadcast. Cells are numbers and zone codes, so this is some tens of megabytes.
-BROADCAST_CELLS = 4_000_000
-SALTS = 64
+# Only this many keys can each hold more than 0.001 percent of the rows, so no further key needs a salt.
+_MAX_SALTED_KEYS = 100_000
 
 
-def fits_broadcast(n_rows: int, table: DataFrame) -> bool:
-    """Whether a table of that many rows is small enough to copy to every executor."""
-    return n_rows * len(table.columns) <= BROADCAST_CELLS
+def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
+    """Whether the table, with that many rows, is small enough to copy to every executor."""
+    return n_rows * len(table.columns) <= BROADCAST_CELLS.of(table.sparkSession)
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str | None = None) -> DataFrame:
@@ -26,10 +25,19 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str
     ``salt_by`` to spread that key over many tasks.
     """
     summary = materialize(summary, "summary")
-    if fits_broadcast(summary.count(), summary):
+    if fits_broadcast(summary, summary.count()):
         return rows.join(F.broadcast(summary), list(on), "left")
     if salt_by is None:
         return rows.join(summary, list(on), "left")
-    salted = with_columns(rows, {"_salt": f"pmod(hash({salt_by}), {SALTS})"})
-    copies = with_columns(summary, {"_salt": f"explode(sequence(0, {SALTS - 1}))"})
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return _join_salted(rows, summary, list(on), salt_by)
+
+
+def _join_salted(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: str) -> DataFrame:
+    """Give each hot key one salt per task's worth of its rows. Only those keys' summaries are copied."""
+    salts_needed = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession))
+    hot_keys = rows.groupBy(*on).agg(salts_needed.alias("_n_salts")).where(F.col("_n_salts") > 1)
+    hot_keys = F.broadcast(materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS), "hot-keys"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
+    copies = summary.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*on, "_salt"], "left").drop("_salt")

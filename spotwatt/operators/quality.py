@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
+from spotwatt.functions.columns import any_of, count_missing
 from spotwatt.functions.times import local_month_start, local_year
 from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, MEASURES, present
-from spotwatt.operators.features import LOOKBACK, is_complete, with_features
-from spotwatt.operators.series import Series
+from spotwatt.operators.features import LOOKBACK, market_inputs, neighbor_history, price_history
+from spotwatt.operators.series import ZoneSeries
+from spotwatt.operators.summaries import summarize_each
 from spotwatt.sources.feeds import Feed
 
 # 2**14 sketch buckets estimate a distinct count with a standard error of 0.8 percent.
@@ -22,35 +23,61 @@ _RANGE_SLACK = 1e-6
 def missing_cells(rows: DataFrame) -> DataFrame:
     """Cells and null cells per zone and ``measure``, and in total as the measure ``all``."""
     measures = present(rows.columns, MEASURES)
-    counts = rows.groupBy("zone").agg(*aliased({"n": "count(1)"} | {m: f"count_if({m} IS NULL)" for m in measures}))
-    lines = [f"'{m}', n, {m}" for m in measures] + [f"'all', n * {len(measures)}, {' + '.join(measures)}"]
-    return counts.selectExpr("zone", f"stack({len(lines)}, {', '.join(lines)}) AS (measure, n_cells, n_missing)")
+
+    def census(names: list[str]) -> list[Column]:
+        return [(F.count("*") * len(names)).alias("n_cells"), F.sum(count_missing(names)).alias("n_missing")]
+
+    return summarize_each(rows, "measure", {name: census([name]) for name in measures} | {"all": census(measures)})
+
+
+def table_extent(features: DataFrame) -> DataFrame:
+    """Per zone, the rows, features and time span of a feature table, and the range of its target."""
+    return features.groupBy("zone").agg(
+        F.count("*").alias("n_rows"),
+        F.lit(len(present(features.columns, FEATURES))).alias("n_features"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min("target").alias("min_target"),
+        F.max("target").alias("max_target"),
+    )
+
+
+def yearly_extent(market: DataFrame) -> DataFrame:
+    """Per zone and ``local_year``, the rows, time span, mean price and null cells of a market table."""
+    return market.groupBy("zone", "local_year").agg(
+        F.count("*").alias("n_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.avg("price").alias("mean_price"),
+        F.sum(count_missing(MEASURES)).alias("missing_cells"),
+    )
 
 
 def revisions(deliveries: DataFrame, value: str) -> DataFrame:
     """The instants whose deliveries disagree on the value, with null counting as one value."""
     per_value = deliveries.groupBy(*KEY, value).agg(
-        *aliased({"n": "count(1)", "first_seq": "min(seq)", "last_seq": "max(seq)"})
+        F.count("*").alias("n"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    summary = {
-        "n_deliveries": "sum(n)",
-        "n_distinct": "count(1)",
-        f"kept_{value}": f"min_by({value}, first_seq)",
-        f"latest_{value}": f"max_by({value}, last_seq)",
-        f"min_{value}": f"min({value})",
-        f"max_{value}": f"max({value})",
-    }
-    return per_value.groupBy(*KEY).agg(*aliased(summary)).where("n_distinct > 1")
+    per_instant = per_value.groupBy(*KEY).agg(
+        F.sum("n").alias("n_deliveries"),
+        F.count("*").alias("n_distinct"),
+        F.min_by(value, "first_seq").alias(f"kept_{value}"),
+        F.max_by(value, "last_seq").alias(f"latest_{value}"),
+        F.min(value).alias(f"min_{value}"),
+        F.max(value).alias(f"max_{value}"),
+    )
+    return per_instant.where(F.col("n_distinct") > 1)
 
 
 def coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per zone and local year, each named feed's distinct instants, and ``n_all``: those that all feeds have."""
     bits = {name: 1 << position for position, name in enumerate(feeds)}
-    tagged = [rows.selectExpr(*KEY, f"{bits[name]} AS feed") for name, rows in feeds.items()]
-    instants = reduce(DataFrame.unionByName, tagged).groupBy(*KEY).agg(*aliased({"feeds": "bit_or(feed)"}))
-    counts = {f"n_{name}": f"count_if(feeds & {bit} > 0)" for name, bit in bits.items()}
-    counts["n_all"] = f"count_if(feeds = {sum(bits.values())})"
-    return instants.groupBy("zone", *aliased({"local_year": local_year("ts")})).agg(*aliased(counts))
+    tagged = [rows.select(*KEY, F.lit(bits[name]).alias("feed")) for name, rows in feeds.items()]
+    instants = reduce(DataFrame.unionByName, tagged).groupBy(*KEY).agg(F.bit_or("feed").alias("feeds"))
+    return instants.groupBy("zone", local_year("ts").alias("local_year")).agg(
+        *[F.count_if(F.col("feeds").bitwiseAND(bit) > 0).alias(f"n_{name}") for name, bit in bits.items()],
+        F.count_if(F.col("feeds") == sum(bits.values())).alias("n_all"),
+    )
 
 
 def repeat_census(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -59,62 +86,61 @@ def repeat_census(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     Only fixed-size sketches are shuffled, never the keys.
     """
     hashed = [
-        rows.selectExpr(
-            f"'{feed.table}' AS feed",
-            f"{local_month_start('ts')} AS month_start",
-            f"xxhash64({', '.join(feed.keys)}) AS key",
-        )
+        rows.select(F.lit(feed.table).alias("feed"), "ts", F.xxhash64(*feed.keys).alias("key"))
         for feed, rows in feeds.items()
     ]
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(key, {_SKETCH_BITS}))"
-    counts = {"n_rows": "count(1)", "n_keys": f"greatest(1, least(count(1), {estimate}))"}
-    months = reduce(DataFrame.unionByName, hashed).groupBy("feed", "month_start").agg(*aliased(counts))
-    return with_columns(months, {"repeat_share": "1 - n_keys / n_rows"})
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("key", _SKETCH_BITS))
+    return (
+        reduce(DataFrame.unionByName, hashed)
+        .groupBy("feed", local_month_start("ts").alias("month_start"))
+        .agg(F.count("*").alias("n_rows"), F.least(F.count("*"), estimate).alias("n_keys"))
+        .withColumn("repeat_share", 1 - F.col("n_keys") / F.col("n_rows"))
+    )
 
 
 def row_fates(deliveries: DataFrame) -> DataFrame:
     """Count each zone's raw rows by the first reason that keeps them out of the feature table, if any."""
-    series = with_features(Series.of(deliveries, lookback=LOOKBACK, count_copies=True))
+    series = ZoneSeries.of(market_inputs(deliveries), lookback=LOOKBACK, count_as="copies")
+    in_warm_up = series.lag("ts", LOOKBACK).isNull()
+    rows = series.with_columns(price_history(series) | neighbor_history(series) | {"in_warm_up": in_warm_up}).rows()
 
-    def lacks(group: str) -> str:
-        return f"NOT ({is_complete(present(series.columns, ['ts', *FEATURE_GROUPS[group]]))})"
+    def lacks(group: str) -> Column:
+        return any_of(F.isnull(name) for name in present(rows.columns, FEATURE_GROUPS[group]))
 
     fates = {
-        "warm_up": f"{series.lag('ts', LOOKBACK)} IS NULL",
-        "no_price": "price IS NULL",
+        "warm_up": F.col("in_warm_up"),
+        "no_price": F.isnull("price"),
         "no_history": lacks("price_history"),
         "no_neighbor": lacks("neighbors"),
         "no_weather": lacks("weather"),
-        "kept": "true",
+        "kept": F.lit(True),
     }
-    fate = f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(fates.values()))} END"
-    counts = {"n_readable": "sum(copies)", "n_repeated": "sum(copies - 1)"}
-    counts |= {f"n_{name}": f"count_if(fate = {number})" for number, name in enumerate(fates)}
-    readable = series.with_columns({"fate": fate}).rows().groupBy("zone").agg(*aliased(counts))
-    raw = deliveries.groupBy("zone").agg(*aliased({"n_raw": "count(1)"}))
-    return (
-        raw.join(readable, "zone", "left")
-        .fillna(0)
-        .selectExpr("zone", "n_raw", "n_raw - n_readable AS n_unreadable", *list(counts)[1:])
+    rows = rows.withColumn("fate", F.coalesce(*[F.when(applies, fate) for fate, applies in fates.items()]))
+    readable = rows.groupBy("zone").agg(
+        F.sum("copies").alias("n_readable"),
+        F.sum(F.col("copies") - 1).alias("n_repeated"),
+        *[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in fates],
     )
+    counts = deliveries.groupBy("zone").agg(F.count("*").alias("n_raw")).join(readable, "zone", "left").fillna(0)
+    n_unreadable = (F.col("n_raw") - F.col("n_readable")).alias("n_unreadable")
+    return counts.select("zone", "n_raw", n_unreadable, "n_repeated", *[f"n_{fate}" for fate in fates])
 
 
 def out_of_range_requests(valid_requests: DataFrame, features: DataFrame) -> DataFrame:
     """Per caller and feature, how many requests lie below or above all that the feature table has seen."""
-    extremes = {f"{pick}_{name}": f"double({pick}({name}))" for name in FEATURES for pick in ("min", "max")}
-    ranges = ", ".join(f"'{name}', min_{name}, max_{name}" for name in FEATURES)
-    seen = features.agg(*aliased(extremes)).selectExpr(
-        f"stack({len(FEATURES)}, {ranges}) AS (feature, seen_min, seen_max)"
-    )
-    counts = {
-        "n_requests": "count(1)",
-        "n_below": f"count_if(value < seen_min - {_RANGE_SLACK})",
-        "n_above": f"count_if(value > seen_max + {_RANGE_SLACK})",
+    extremes = {
+        name: [F.min(name).cast("double").alias("seen_min"), F.max(name).cast("double").alias("seen_max")]
+        for name in FEATURES
     }
-    # The broadcast side has exactly one row per feature.
+    # This side has exactly one row per feature.
+    seen = F.broadcast(summarize_each(features, "feature", extremes, by=()))
     return (
         valid_requests.unpivot("caller", list(FEATURES), "feature", "value")
-        .join(F.broadcast(seen), "feature")
+        .join(seen, "feature")
         .groupBy("caller", "feature", "seen_min", "seen_max")
-        .agg(*aliased(counts))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(F.col("value") < F.col("seen_min") - _RANGE_SLACK).alias("n_below"),
+            F.count_if(F.col("value") > F.col("seen_max") + _RANGE_SLACK).alias("n_above"),
+        )
     )

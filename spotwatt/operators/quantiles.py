@@ -1,89 +1,87 @@
-"""Per-zone quantiles of columns that may be too long for one task, exact or estimated."""
+"""Per-zone quantiles of columns that may be too long for one task, exact or estimated.
 
-from collections.abc import Mapping, Sequence
+All three operators return one row per zone and ``measure``, with the exact ``n_values`` and a column for each
+entry of ``{name: level}``.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping, Sequence
 
-from spotwatt.functions import aliased, with_columns
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import ColumnOrName
 from spotwatt.market import KEY
 from spotwatt.operators.lookup import attach
+from spotwatt.operators.summaries import summarize_each
 
 # A sketch misses the wanted rank by at most this share of the values.
 RANK_ERROR = 1e-4
 
-
-def estimate(column: str, levels: Sequence[float], rank_error: float = RANK_ERROR) -> str:
-    """An aggregate that estimates the quantiles, as an array, with a mergeable sketch of bounded size."""
-    wanted = ", ".join(f"{level}D" for level in levels)
-    return f"percentile_approx({column}, array({wanted}), {round(1 / rank_error)})"
+_QUANTILE_KEY = ("zone", "measure", "n_values", "level")
 
 
-def _per_column(rows: DataFrame, aggregates: Mapping[str, str], names: Sequence[str]) -> DataFrame:
-    counts = {f"_n_{column}": f"count({column})" for column in aggregates}
-    wide = rows.groupBy("zone").agg(*aliased({**aggregates, **counts}))
-    records = [
-        f"""struct('{column}' AS measure, _n_{column} AS n_values,
-            {", ".join(f"{column}[{index}] AS {name}" for index, name in enumerate(names))})"""
-        for column in aggregates
-    ]
-    return wide.selectExpr("zone", f"inline(array({', '.join(records)}))")
+def estimates(value: ColumnOrName, levels: Mapping[str, float], rank_error: float = RANK_ERROR) -> list[Column]:
+    """Aggregates that estimate the quantiles ``{name: level}`` from one mergeable sketch of bounded size."""
+    return _entries(F.percentile_approx(value, list(levels.values()), round(1 / rank_error)), levels)
 
 
 def estimated_quantiles(
     rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Per zone and ``measure``: the exact ``n_values``, and an estimate for each of ``{name: level}``."""
-    return _per_column(rows, {c: estimate(c, list(levels.values()), rank_error) for c in columns}, list(levels))
+    """Quantiles within ``rank_error`` of the true rank, in one pass over zones of any length."""
+    found = {name: [F.count(name).alias("n_values"), *estimates(name, levels, rank_error)] for name in columns}
+    return summarize_each(rows, "measure", found)
 
 
 def in_memory_quantiles(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """The result of :func:`exact_quantiles` in one pass, for zones known to fit in a task's memory."""
-    wanted = ", ".join(f"{level}D" for level in levels.values())
-    return _per_column(rows, {c: f"percentile({c}, array({wanted}))" for c in columns}, list(levels))
+    """Exact, linearly interpolated quantiles in one pass, for zones known to fit in a task's memory."""
+    found = {
+        name: [F.count(name).alias("n_values"), *_entries(F.percentile(name, list(levels.values())), levels)]
+        for name in columns
+    }
+    return summarize_each(rows, "measure", found)
 
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Per zone and ``measure``: ``n_values``, and the linearly interpolated quantiles ``{name: level}``.
+    """Exact, linearly interpolated quantiles in two passes, without sorting a zone or holding it in memory.
 
-    No zone is sorted or held in memory. A first pass sketches a narrow bracket of values around each level. A
-    second counts the values below it, above it and at each value inside it. The two ranks that the quantile
-    lies between are then among those few counts, whatever the distribution.
+    The first pass sketches a narrow bracket of values around each level. The second counts the values below
+    it, above it and at each value inside it. The two ranks that the quantile lies between are then among those
+    few counts, whatever the distribution.
     """
-    edges = {f"_low_{name}": max(0.0, level - 2 * rank_error) for name, level in levels.items()}
-    edges |= {f"_high_{name}": min(1.0, level + 2 * rank_error) for name, level in levels.items()}
-    brackets = estimated_quantiles(rows, columns, edges, rank_error)
+    edges = {f"low_{name}": max(0.0, level - 2 * rank_error) for name, level in levels.items()}
+    edges |= {f"high_{name}": min(1.0, level + 2 * rank_error) for name, level in levels.items()}
     cells = rows.unpivot(list(KEY), list(columns), "measure", "value")
-    bracketed = attach(cells, brackets, ["zone", "measure"], salt_by="ts")
-    per_level = ", ".join(
-        f"struct({index} AS level_no, {level}D AS level, _low_{name} AS low, _high_{name} AS high)"
-        for index, (name, level) in enumerate(levels.items())
-    )
-    # All values on one side of the bracket form one step, which stands at the value nearest the bracket.
-    steps = (
-        bracketed.selectExpr("zone", "measure", "n_values", "value", f"inline(array({per_level}))")
-        .selectExpr(
-            "*",
-            "CASE WHEN value < low THEN -1 WHEN value > high THEN 1 ELSE 0 END AS side",
-            "if(value BETWEEN low AND high, value, NULL) AS inside",
-        )
-        .groupBy("zone", "measure", "n_values", "level_no", "level", "side", "inside")
-        .agg(*aliased({"n": "count(value)", "value": "if(side < 0, max(value), min(value))"}))
-    )
-    ranked = with_columns(
-        steps,
-        {
-            "position": "level * (n_values - 1)",
-            "n_through": "sum(n) OVER (PARTITION BY zone, measure, level_no ORDER BY value)",
-        },
+    cells = attach(cells, estimated_quantiles(rows, columns, edges, rank_error), ["zone", "measure"], salt_by="ts")
+    brackets = {
+        level: F.struct(F.lit(level), F.col(f"low_{name}").alias("low"), F.col(f"high_{name}").alias("high"))
+        for name, level in levels.items()
+    }
+    cells = cells.select("*", F.inline(F.array(*brackets.values())).alias("level", "low", "high"))
+    wide = [F.max(F.when(F.col("level") == level, F.col("quantile"))).alias(name) for name, level in levels.items()]
+    return _interpolate(_count_steps(cells)).groupBy("zone", "measure", "n_values").agg(*wide)
+
+
+def _entries(array: Column, names: Iterable[str]) -> list[Column]:
+    return [array[index].alias(name) for index, name in enumerate(names)]
+
+
+def _count_steps(cells: DataFrame) -> DataFrame:
+    """Count each value inside a bracket. All values on one side of it count as the one nearest to it."""
+    value = F.col("value")
+    side = F.when(value < F.col("low"), -1).when(value > F.col("high"), 1).otherwise(0)
+    return cells.groupBy(*_QUANTILE_KEY, side.alias("side"), F.when(side == 0, value).alias("inside")).agg(
+        F.count(value).alias("n"), F.min(value).alias("smallest"), F.max(value).alias("largest")
     )
-    quantiles = {name: _interpolated(f"level_no = {index}") for index, name in enumerate(levels)}
-    return ranked.groupBy("zone", "measure", "n_values").agg(*aliased(quantiles))
 
 
-def _interpolated(of_level: str) -> str:
-    below = f"min(value) FILTER (WHERE {of_level} AND n_through > floor(position))"
-    above = f"min(value) FILTER (WHERE {of_level} AND n_through > ceil(position))"
-    weight = f"max(position - floor(position)) FILTER (WHERE {of_level})"
-    return f"{below} + ({above} - {below}) * {weight}"
+def _interpolate(steps: DataFrame) -> DataFrame:
+    """Read each ``quantile`` off the running counts of its steps."""
+    position = F.col("level") * (F.col("n_values") - 1)
+    ranked = steps.withColumn("n_through", F.sum("n").over(Window.partitionBy(*_QUANTILE_KEY).orderBy("smallest")))
+    value = F.when(F.col("side") < 0, F.col("largest")).otherwise(F.col("smallest"))
+    below, above = (F.min(F.when(F.col("n_through") > rank, value)) for rank in (F.floor(position), F.ceil(position)))
+    quantile = below + (above - below) * (position - F.floor(position))
+    return ranked.groupBy(*_QUANTILE_KEY).agg(quantile.alias("quantile"))

@@ -1,7 +1,7 @@
 """Row-order operations (lags, rolling figures, fills, positions, caps) for zones of any length.
 
 A window partitioned by zone puts a zone's whole history in one task, which one busy hub turns into the
-bottleneck of a job. A :class:`Series` therefore counts the rows of each zone first and treats two kinds apart:
+bottleneck of a job. A :class:`ZoneSeries` therefore counts the rows of each zone first and treats two kinds apart:
 
 * A **short** zone fits in one task. It is shuffled once; dropping repeats and all later steps share one sort.
 * A **long** zone is deduplicated by aggregation and cut, at hour borders, into segments of about equal row
@@ -13,29 +13,25 @@ Both kinds give the same results as a window over the whole zone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
+from spotwatt.functions.columns import ColumnOrName
 from spotwatt.functions.times import HOUR_SECONDS, time_slot
-from spotwatt.operators.dedup import first_per_key
+from spotwatt.operators.dedup import drop_unreadable, first_per_key
 from spotwatt.operators.lookup import attach
 from spotwatt.operators.quantiles import exact_quantiles, in_memory_quantiles
+from spotwatt.settings import TASK_ROWS
 from spotwatt.sources.storage import materialize
 
-# Rows per segment, unless the session sets another number. Three years of quarter-hours still fit in one.
-SEGMENT_ROWS_SETTING = "spark.spotwatt.segmentRows"
-SEGMENT_ROWS = 120_000
-
 # Up to this many long zones are picked out by a filter that reaches the scan; more are picked by a join.
 MAX_LISTED_ZONES = 1000
-
-_SEGMENT = "PARTITION BY zone, _segment"
-_IN_ORDER = f"{_SEGMENT} ORDER BY ts"
-_WHOLE = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Segments are hashed to tasks, which evens out only if a task's worth of rows is several segments.
+_SEGMENTS_PER_TASK = 8
 
 # A row of a long zone belongs to segment _home and is lent to all later ones up to _reach. Rows that agree
 # in both form a piece: a stretch of time that every window sees either whole or not at all.
@@ -44,7 +40,7 @@ _LAYOUT_COLUMNS = ("_segment", "_home", "_reach")
 
 
 @dataclass(frozen=True)
-class Series:
+class ZoneSeries:
     """Many zones' rows, one per instant, laid out for operations in time order."""
 
     short: DataFrame
@@ -52,30 +48,28 @@ class Series:
     lookback: int
 
     @classmethod
-    def of(cls, deliveries: DataFrame, *, lookback: int = 0, count_copies: bool = False) -> Series:
+    def of(cls, deliveries: DataFrame, *, lookback: int = 0, count_as: str | None = None) -> ZoneSeries:
         """Order rows by ``zone`` and ``ts``, keeping the lowest ``seq`` per instant.
 
         Rows without an instant are dropped, and a table without ``seq`` must be free of repeats. ``lookback``
-        is the furthest that :meth:`lag` and :meth:`rolling` will reach. With ``count_copies``, a column
-        ``copies`` tells how often each instant was delivered.
+        is the furthest that :meth:`lag` and :meth:`rolling` will reach. ``count_as`` names a column for how
+        often each instant was delivered.
         """
-        max_rows = segment_rows(deliveries.sparkSession)
         may_repeat = "seq" in deliveries.columns
-        short, long = split_by_length(deliveries, max_rows)
-        short = with_columns(short.where("ts IS NOT NULL"), {"_segment": "0L"})
-        if may_repeat:
-            short = _drop_repeats(short, count_copies)
+        short, long = split_by_length(deliveries)
+        short = short.withColumn("_segment", F.lit(0))
+        short = _drop_repeats(short, count_as) if may_repeat else drop_unreadable(short)
         if long is None:
             return cls(short, None, lookback)
-        long = long.where("ts IS NOT NULL")
+        long = drop_unreadable(long)
         if may_repeat:
-            long = first_per_key(long, also={"copies": "count(1)"} if count_copies else None)
-        return cls(short, _cut(materialize(long, "long-zones"), max_rows, lookback), lookback)
+            long = first_per_key(long, count_as=count_as)
+        return cls(short, _cut_into_segments(materialize(long, "long-zones"), lookback), lookback)
 
     @classmethod
-    def of_bounded(cls, rows: DataFrame, *, lookback: int = 0) -> Series:
+    def of_bounded(cls, rows: DataFrame, *, lookback: int = 0) -> ZoneSeries:
         """Wrap distinct rows whose number per zone is bounded by construction, such as one per hour."""
-        return cls(with_columns(rows, {"_segment": "0L"}), None, lookback)
+        return cls(rows.withColumn("_segment", F.lit(0)), None, lookback)
 
     @property
     def columns(self) -> list[str]:
@@ -84,69 +78,82 @@ class Series:
 
     def rows(self) -> DataFrame:
         """The series as a plain DataFrame."""
-        own = self._without_margins()._map(lambda part: part.drop(*_LAYOUT_COLUMNS))
+        own = self._without_margins().transform(lambda part: part.drop(*_LAYOUT_COLUMNS))
         return own.short if own.long is None else own.short.unionByName(own.long)
 
-    def with_columns(self, expressions: Mapping[str, str]) -> Series:
-        """Add or replace the columns ``{name: SQL}``, which may use :meth:`lag` and :meth:`rolling`.
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> ZoneSeries:
+        """Apply a step that keeps every row, and every column that it does not know."""
+        return replace(self, short=step(self.short), long=None if self.long is None else step(self.long))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> ZoneSeries:
+        """Add or replace columns, which may use :meth:`lag` and :meth:`rolling`.
 
         The margins cover ``lookback`` rows in total, so a lag of a lagged column counts both distances.
         """
-        return self._map(lambda part: with_columns(part, expressions))
+        return self.transform(lambda part: part.withColumns(dict(columns)))
 
-    def select(self, *names: str) -> Series:
+    def select(self, *names: str) -> ZoneSeries:
         """Keep these data columns, in this order. They must include ``zone`` and ``ts``."""
-        return self._map(lambda part: part.selectExpr(*names, *[c for c in _LAYOUT_COLUMNS if c in part.columns]))
+        return self.transform(lambda part: part.select(*names, *[c for c in _LAYOUT_COLUMNS if c in part.columns]))
 
-    def where(self, condition: str) -> Series:
+    def where(self, condition: Column) -> ZoneSeries:
         """Keep the matching rows. This ends lags, since the margins no longer hold enough rows."""
-        return self._without_margins()._map(lambda part: part.where(condition))
+        return self._without_margins().transform(lambda part: part.where(condition))
+
+    def settled(self) -> ZoneSeries:
+        """Store the long zones as they stand, before a step that makes several passes over costly rows."""
+        return self if self.long is None else replace(self, long=materialize(self.long, "long-zones"))
 
-    def lag(self, value: str, rows: int) -> str:
-        """SQL for the value that many rows earlier in the zone; null if there is no such row."""
+    def lag(self, value: ColumnOrName, rows: int) -> Column:
+        """The value that many rows earlier in the zone; null if there is no such row."""
         self._check_reach(rows)
-        return f"lag({value}, {rows}) OVER ({_IN_ORDER})"
+        return F.lag(value, rows).over(_in_time_order())
 
-    def rolling(self, aggregate: str, value: str, oldest: int, newest: int) -> str:
-        """SQL for an aggregate over the rows ``oldest`` to ``newest`` back; null unless all have a value."""
+    def rolling(self, aggregate: Callable[[str], Column], name: str, oldest: int, newest: int) -> Column:
+        """An aggregate of a column over the rows ``oldest`` to ``newest`` back; null unless all have a value."""
         self._check_reach(oldest)
-        frame = f"OVER ({_IN_ORDER} ROWS BETWEEN {oldest} PRECEDING AND {newest} PRECEDING)"
-        return f"if(count({value}) {frame} = {oldest - newest + 1}, {aggregate}({value}) {frame}, NULL)"
+        frame = _in_time_order().rowsBetween(-oldest, -newest)
+        return F.when(F.count(name).over(frame) == oldest - newest + 1, aggregate(name).over(frame))
 
-    def numbered(self) -> Series:
+    def numbered(self) -> ZoneSeries:
         """Add ``row_no``, the position in the zone from 1, and ``n_rows``, the zone's length."""
         own = self._without_margins()
-        position = f"bigint(row_number() OVER ({_IN_ORDER}))"
-        short = with_columns(own.short, {"row_no": position, "n_rows": f"count(1) OVER ({_WHOLE})"})
+        position = F.row_number().over(_in_time_order()).cast("long")
+        short = own.short.withColumns({"row_no": position, "n_rows": F.count("*").over(_whole_segment())})
         if own.long is None:
             return replace(own, short=short)
-        offsets = own.long.groupBy("zone", "_segment").count().selectExpr(
+        zone = Window.partitionBy("zone")
+        sizes = own.long.groupBy("zone", "_segment").count()
+        offsets = sizes.select(
             "zone",
             "_segment",
-            "sum(count) OVER (PARTITION BY zone ORDER BY _segment) - count AS _rows_before",
-            "sum(count) OVER (PARTITION BY zone) AS _rows_in_zone",
+            (F.sum("count").over(zone.orderBy("_segment")) - F.col("count")).alias("_rows_before"),
+            F.sum("count").over(zone).alias("_rows_in_zone"),
         )
         long = attach(own.long, offsets, ["zone", "_segment"])
-        long = with_columns(long, {"row_no": f"_rows_before + {position}", "n_rows": "_rows_in_zone"})
+        long = long.withColumns({"row_no": F.col("_rows_before") + position, "n_rows": F.col("_rows_in_zone")})
         return replace(own, short=short, long=long.drop("_rows_before", "_rows_in_zone"))
 
-    def with_nearest(self, before: Mapping[str, str], after: Mapping[str, str] | None = None) -> Series:
-        """Set each column of ``{name: SQL}`` to the nearest non-null value of its SQL, however far away.
+    def with_nearest(
+        self, *, before: Mapping[str, str] | None = None, after: Mapping[str, str] | None = None
+    ) -> ZoneSeries:
+        """Set each column of ``{name: source}`` to the source column's nearest value, however far away.
 
         ``before`` looks at the row and earlier ones, ``after`` at the row and later ones.
         """
-        after = after or {}
-        nearest = {
-            name: f"last({sql}) IGNORE NULLS OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING)"
-            for name, sql in before.items()
-        } | {
-            name: f"coalesce({sql}, lead({sql}) IGNORE NULLS OVER ({_IN_ORDER}))" for name, sql in after.items()
+        before, after, in_order = before or {}, after or {}, _in_time_order()
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        nearest = {name: F.last(source, ignorenulls=True).over(so_far) for name, source in before.items()}
+        # This lead takes linear time in the existing order. A frame to the end would take quadratic time.
+        nearest |= {
+            name: F.coalesce(source, F.expr(f"lead(`{source}`) IGNORE NULLS").over(in_order))
+            for name, source in after.items()
         }
-        short = with_columns(self.short, nearest)
+        short = self.short.withColumns(nearest)
         if self.long is None:
             return replace(self, short=short)
         long = attach(self.long, _values_beyond_pieces(self.long, before, after), _PIECE)
-        long = with_columns(long, {name: f"coalesce({sql}, `_far_{name}`)" for name, sql in nearest.items()})
+        long = long.withColumns({name: F.coalesce(value, f"_far_{name}") for name, value in nearest.items()})
         return replace(self, short=short, long=long.drop(*[f"_far_{name}" for name in nearest]))
 
     def quantiles(self, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
@@ -155,75 +162,80 @@ class Series:
         short = in_memory_quantiles(own.short, columns, levels)
         return short if own.long is None else short.unionByName(exact_quantiles(own.long, columns, levels))
 
-    def with_quantile(self, columns: Mapping[str, str], level: float) -> Series:
-        """Put, for each of ``{name: column}``, the column's exact quantile in the zone on every row."""
-        in_task = {name: f"percentile({column}, {level}D) OVER ({_WHOLE})" for name, column in columns.items()}
-        short = with_columns(self.short, in_task)
+    def with_quantile(self, columns: Mapping[str, str], level: float) -> ZoneSeries:
+        """Set each column of ``{name: source}`` to the source column's exact quantile in the zone."""
+        whole = _whole_segment()
+        short = self.short.withColumns({name: F.percentile(c, level).over(whole) for name, c in columns.items()})
         if self.long is None:
             return replace(self, short=short)
         found = exact_quantiles(self._without_margins().long, list(columns.values()), {"quantile": level})
-        wide = {name: f"max(if(measure = '{column}', quantile, NULL))" for name, column in columns.items()}
-        long = attach(self.long, found.groupBy("zone").agg(*aliased(wide)), ["zone"], salt_by="ts")
+        wide = [F.max(F.when(F.col("measure") == c, F.col("quantile"))).alias(name) for name, c in columns.items()]
+        long = attach(self.long, found.groupBy("zone").agg(*wide), ["zone"], salt_by="ts")
         return replace(self, short=short, long=long)
 
-    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        return replace(self, short=step(self.short), long=None if self.long is None else step(self.long))
-
-    def _without_margins(self) -> Series:
-        has_margins = self.long is not None and self.lookback > 0
-        return Series(self.short, self.long.where("_segment = _home") if has_margins else self.long, 0)
+    def _without_margins(self) -> ZoneSeries:
+        if self.long is None or self.lookback == 0:
+            return replace(self, lookback=0)
+        return ZoneSeries(self.short, self.long.where(F.col("_segment") == F.col("_home")), 0)
 
     def _check_reach(self, rows: int) -> None:
         if not 0 <= rows <= self.lookback:
             raise ValueError(f"can't look {rows} rows back in a series laid out for {self.lookback}")
 
 
-def segment_rows(spark: SparkSession) -> int:
-    """How many rows of one zone a task is given."""
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(SEGMENT_ROWS)))
-
-
-def split_by_length(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of zones with at most ``max_rows`` rows, and those of the other zones if there are any."""
-    long_zones = rows.groupBy("zone").count().where(f"count > {max_rows}").select("zone")
+def split_by_length(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of zones that fit in one task, and those of the other zones if there are any."""
+    sizes = rows.groupBy("zone").count()
+    long_zones = sizes.where(F.col("count") > TASK_ROWS.of(rows.sparkSession)).select("zone")
     listed = [row.zone for row in long_zones.take(MAX_LISTED_ZONES + 1)]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_ZONES:
         is_long = F.col("zone").isin(listed)
         return rows.where(~is_long), rows.where(is_long)
-    marked = attach(rows, long_zones.selectExpr("zone", "true AS _long"), ["zone"], salt_by="ts")
-    return marked.where("_long IS NULL").drop("_long"), marked.where("_long").drop("_long")
+    marked = attach(rows, long_zones.withColumn("_is_long", F.lit(True)), ["zone"], salt_by="ts")
+    return marked.where(F.isnull("_is_long")).drop("_is_long"), marked.where("_is_long").drop("_is_long")
+
+
+def _in_time_order(*tie_breakers: str) -> WindowSpec:
+    return Window.partitionBy("zone", "_segment").orderBy("ts", *tie_breakers)
+
+
+def _whole_segment() -> WindowSpec:
+    # The order is kept so that the frame shares its window operator with the ordered functions.
+    return _in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _drop_repeats(deliveries: DataFrame, count_copies: bool) -> DataFrame:
-    rows = with_columns(deliveries, {"_is_repeat": f"ts <=> lag(ts) OVER ({_IN_ORDER}, seq)"})
-    if count_copies:
-        rows = with_columns(rows, {"copies": f"count(_is_repeat) OVER ({_IN_ORDER} RANGE CURRENT ROW)"})
-    return rows.where("NOT _is_repeat").drop("_is_repeat")
+def _drop_repeats(deliveries: DataFrame, count_as: str | None) -> DataFrame:
+    ts = F.col("ts")
+    is_first = ts.isNotNull() & ~ts.eqNullSafe(F.lag(ts).over(_in_time_order("seq")))
+    rows = deliveries.withColumn("_is_first", is_first)
+    if count_as:
+        same_instant = _in_time_order().rangeBetween(Window.currentRow, Window.currentRow)
+        rows = rows.withColumn(count_as, F.count("*").over(same_instant))
+    return rows.where("_is_first").drop("_is_first")
 
 
-def _cut(rows: DataFrame, max_rows: int, lookback: int) -> DataFrame:
+def _cut_into_segments(rows: DataFrame, lookback: int) -> DataFrame:
     """Give each row its home segment, and copy it into every later segment that starts within the lookback."""
-    rows = with_columns(rows, {"_hour": time_slot("ts", HOUR_SECONDS)})
+    segment_rows = math.ceil(TASK_ROWS.of(rows.sparkSession) / _SEGMENTS_PER_TASK)
+    rows = rows.withColumn("_hour", time_slot("ts", HOUR_SECONDS))
     # This window sees one row per hour of a zone, so the calendar bounds it.
-    hours = with_columns(
-        rows.groupBy("zone", "_hour").count(), {"through": "sum(count) OVER (PARTITION BY zone ORDER BY _hour)"}
-    )
-    home = f"(through - count) div {max_rows}"
-    reach = f"(through + {lookback - 1}) div {max_rows}" if lookback else home
-    layout = hours.selectExpr("zone", "_hour", f"{home} AS _home", f"{reach} AS _reach")
+    rows_through = F.sum("count").over(Window.partitionBy("zone").orderBy("_hour"))
+    home = F.floor((rows_through - F.col("count")) / segment_rows)
+    reach = F.floor((rows_through + (lookback - 1)) / segment_rows) if lookback else home
+    layout = rows.groupBy("zone", "_hour").count().select("zone", "_hour", home.alias("_home"), reach.alias("_reach"))
     placed = attach(rows, layout, ["zone", "_hour"]).drop("_hour")
-    return with_columns(placed, {"_segment": "explode(sequence(_home, _reach))" if lookback else "_home"})
+    return placed.withColumn("_segment", F.explode(F.sequence("_home", "_reach")) if lookback else F.col("_home"))
 
 
 def _values_beyond_pieces(long: DataFrame, before: Mapping[str, str], after: Mapping[str, str]) -> DataFrame:
     """Per piece, the nearest non-null values in the zone's earlier and later pieces, as ``_far_<name>``."""
-    edges, beyond = {}, {}
-    for pick, direction, values in (("max_by", "ASC", before), ("min_by", "DESC", after)):
-        passed = f"""PARTITION BY zone ORDER BY _home {direction}, _reach {direction}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-        for name, sql in values.items():
-            edges[f"_edge_{name}"] = f"{pick}({sql}, if({sql} IS NULL, NULL, ts))"
-            beyond[f"_far_{name}"] = f"last(`_edge_{name}`) IGNORE NULLS OVER ({passed})"
-    return long.groupBy(*_PIECE).agg(*aliased(edges)).select(*_PIECE, *aliased(beyond))
+    edges, beyond = [], []
+    for sources, pick_by, direction in ((before, F.max_by, F.asc), (after, F.min_by, F.desc)):
+        in_order = Window.partitionBy("zone").orderBy(direction("_home"), direction("_reach"))
+        passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        for name, source in sources.items():
+            edges.append(pick_by(source, F.when(F.isnotnull(source), F.col("ts"))).alias(name))
+            beyond.append(F.last(name, ignorenulls=True).over(passed).alias(f"_far_{name}"))
+    return long.groupBy(*_PIECE).agg(*edges).select(*_PIECE, *beyond)

@@ -8,30 +8,45 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
-
-from spotwatt.functions import with_columns
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 TRAIN_SHARE = Fraction(4, 5)
 N_FOLDS = 5
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Span:
-    """The rows of each zone after position ``start`` up to and including ``end``; both are SQL."""
+    """The rows of each zone after position ``start``, up to and including position ``end``."""
+
+    start: Column
+    end: Column
+
+    @classmethod
+    def everything(cls) -> Span:
+        """All rows."""
+        return cls(F.lit(0), F.col("n_rows"))
 
-    start: str = "0"
-    end: str = "n_rows"
+    @classmethod
+    def training(cls) -> Span:
+        """The earliest four fifths of each zone."""
+        return cls.everything().split()[0]
+
+    @classmethod
+    def holdout(cls) -> Span:
+        """The rows after :meth:`training`."""
+        return cls.everything().split()[1]
 
     @property
-    def condition(self) -> str:
-        """SQL for whether a row lies in the span."""
-        return f"(row_no > {self.start} AND row_no <= {self.end})"
+    def condition(self) -> Column:
+        """Whether a row lies in the span."""
+        row_no = F.col("row_no")
+        return (row_no > self.start) & (row_no <= self.end)
 
     @property
-    def length(self) -> str:
-        """SQL for the number of rows of the zone in the span."""
-        return f"({self.end} - {self.start})"
+    def length(self) -> Column:
+        """The number of the zone's rows in the span."""
+        return self.end - self.start
 
     def of(self, numbered: DataFrame) -> DataFrame:
         """The rows in the span."""
@@ -39,39 +54,35 @@ class Span:
 
     def split(self, share: Fraction = TRAIN_SHARE) -> tuple[Span, Span]:
         """The earliest share of the span, rounded down, and the rest."""
-        cut = f"({self.start} + {self.length} * {share.numerator} div {share.denominator})"
+        cut = self.start + F.floor(self.length * share.numerator / share.denominator)
         return Span(self.start, cut), Span(cut, self.end)
 
-    def fold_length(self, n_folds: int = N_FOLDS) -> str:
-        """SQL for the number of rows that each fold validates."""
-        return f"({self.length} div {n_folds + 1})"
+    def fold_length(self, n_folds: int = N_FOLDS) -> Column:
+        """The number of rows that each fold validates."""
+        return F.floor(self.length / (n_folds + 1))
 
-    def fold(self, fold_no: int | str, n_folds: int = N_FOLDS) -> tuple[Span, Span]:
+    def fold(self, fold_no: int | Column, n_folds: int = N_FOLDS) -> tuple[Span, Span]:
         """The training and validation spans of an expanding fold, counted from 0.
 
-        The last folds' validation spans tile the end of the span, and each fold trains on all that comes
-        before its own. Both are empty in a zone too short to give every fold a row.
+        The folds' validation spans tile the end of the span, and each fold trains on all that comes before
+        its own. Both are empty in a zone too short to give every fold a row.
         """
         length = self.fold_length(n_folds)
-        cut = f"if({length} = 0, {self.start}, {self.end} - ({n_folds} - {fold_no}) * {length})"
-        return Span(self.start, cut), Span(cut, f"({cut} + {length})")
-
-
-EVERYTHING = Span()
-TRAINING, HOLDOUT = EVERYTHING.split()
+        cut = F.when(length == 0, self.start).otherwise(self.end - length * (n_folds - fold_no))
+        return Span(self.start, cut), Span(cut, cut + length)
 
 
 def holdout_roles(numbered: DataFrame) -> DataFrame:
     """Add each row's ``role``: ``train`` or ``holdout``."""
-    return with_columns(numbered, {"role": f"if({TRAINING.condition}, 'train', 'holdout')"})
+    return numbered.withColumn("role", F.when(Span.training().condition, "train").otherwise("holdout"))
 
 
 def fold_roles(numbered: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Repeat each row for every ``fold_no`` that uses it, with its ``role``: ``train`` or ``validate``."""
-    training, validation = EVERYTHING.fold("fold_no", n_folds)
-    copies = with_columns(numbered, {"fold_no": f"explode(sequence(0, {n_folds - 1}))"})
+    training, validation = Span.everything().fold(F.col("fold_no"), n_folds)
+    copies = numbered.withColumn("fold_no", F.explode(F.lit(list(range(n_folds)))))
     used = Span(training.start, validation.end).of(copies)
-    return with_columns(used, {"role": f"if({training.condition}, 'train', 'validate')"})
+    return used.withColumn("role", F.when(training.condition, "train").otherwise("validate"))
 
 
 def latest_rows(rows: DataFrame, count: int) -> DataFrame:
@@ -79,5 +90,5 @@ def latest_rows(rows: DataFrame, count: int) -> DataFrame:
 
     For counts up to 1000, Spark applies the limit before the shuffle too, so a zone's size does not matter.
     """
-    ranked = with_columns(rows, {"rows_back": "row_number() OVER (PARTITION BY zone ORDER BY ts DESC)"})
-    return ranked.where(f"rows_back <= {count}")
+    rows_back = F.row_number().over(Window.partitionBy("zone").orderBy(F.desc("ts")))
+    return rows.withColumn("rows_back", rows_back).where(F.col("rows_back") <= count)

@@ -1,39 +1,39 @@
 """Scores and winners of logged parameter searches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
 from spotwatt.functions.parsing import nan_to_null
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.operators.splits import N_FOLDS
-
-# The running minimum of a study is taken in blocks of this many trial numbers.
-_BLOCK_TRIALS = 65_536
+from spotwatt.settings import TASK_ROWS
 
 
 def scored_trials(trials: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Each trial once, with ``cv_rmse``: the plain mean of its fold scores, null unless it has them all."""
-    total = " + ".join(f"fold_rmse[{fold_no}]" for fold_no in range(n_folds))
-    mean = f"CASE WHEN array_size(fold_rmse) = {n_folds} THEN {nan_to_null(f'({total}) / {n_folds}')} END"
-    return with_columns(trials, {"cv_rmse": mean}).drop("fold_rmse").distinct()
+    total = F.aggregate("fold_rmse", F.lit(0.0), lambda so_far, score: so_far + score)
+    mean = F.when(F.array_size("fold_rmse") == n_folds, nan_to_null(total / n_folds))
+    return trials.withColumn("cv_rmse", mean).drop("fold_rmse").distinct()
 
 
 def with_best_so_far(scored: DataFrame) -> DataFrame:
-    """Add ``best_so_far``: the study's lowest score among trials up to the same ``trial_no``."""
-    steps = scored.groupBy("study_id", "trial_no").agg(*aliased({"score": "min(cv_rmse)"}))
-    steps = with_columns(steps, {"block": f"floor(trial_no / {_BLOCK_TRIALS})"})
-    earlier = "PARTITION BY study_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    blocks = steps.groupBy("study_id", "block").agg(*aliased({"score": "min(score)"}))
-    blocks = blocks.selectExpr("study_id", "block", f"min(score) OVER ({earlier}) AS best_before")
-    best = steps.join(blocks, ["study_id", "block"]).selectExpr(
-        "study_id",
-        "trial_no",
-        "least(best_before, min(score) OVER (PARTITION BY study_id, block ORDER BY trial_no)) AS best_so_far",
+    """Add ``best_so_far``: the study's lowest score among trials up to the same ``trial_no``.
+
+    The running minimum is taken within blocks of trial numbers and then across blocks, so that no task has to
+    hold a whole study.
+    """
+    steps = scored.groupBy("study_id", "trial_no").agg(F.min("cv_rmse").alias("score"))
+    steps = steps.withColumn("block", F.floor(F.col("trial_no") / TASK_ROWS.of(scored.sparkSession)))
+    earlier_blocks = Window.partitionBy("study_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = steps.groupBy("study_id", "block").agg(F.min(F.min("score")).over(earlier_blocks).alias("best_before"))
+    best_in_block = F.min("score").over(Window.partitionBy("study_id", "block").orderBy("trial_no"))
+    progress = steps.join(blocks, ["study_id", "block"]).select(
+        "study_id", "trial_no", F.least("best_before", best_in_block).alias("best_so_far")
     )
-    return scored.join(best, ["study_id", "trial_no"])
+    return scored.join(progress, ["study_id", "trial_no"])
 
 
 def winners(scored: DataFrame) -> DataFrame:
     """Each study's best complete trial, the earliest on a tie, with its number of complete trials."""
-    complete = scored.where("cv_rmse IS NOT NULL")
-    return first_per_key(complete, ["study_id"], ["cv_rmse", "trial_no", "trial_id"], also={"n_complete": "count(1)"})
+    complete = scored.where(F.isnotnull("cv_rmse"))
+    return first_per_key(complete, ["study_id"], ["cv_rmse", "trial_no", "trial_id"], count_as="n_complete")

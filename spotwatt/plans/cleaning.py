@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
+from spotwatt.concurrency import together
+from spotwatt.functions.columns import count_missing
 from spotwatt.market import KEY, MEASURES, present
 from spotwatt.operators.cleaning import clean
-from spotwatt.operators.series import Series
+from spotwatt.operators.dedup import drop_unreadable
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.files import Format, read_market_rows, rejects_path, write_rows
 from spotwatt.sources.keyed_table import KeyedTable
 
@@ -30,16 +33,17 @@ class CleaningReport:
 def clean_table(spark: SparkSession, source: str | Sequence[str], output: str, fmt: Format = "csv") -> CleaningReport:
     """Overwrite ``output`` with the raw table at ``source``, deduplicated, filled and clipped.
 
-    ``source`` may list candidate paths. Rows with unreadable times go to the output's folder of rejects.
+    ``source`` may list candidate paths. Rows with unreadable times go to the table of rejects beside the output.
     """
     raw = read_market_rows(spark, source)
     measures = present(raw.columns, MEASURES)
-    series = Series.of(raw).with_columns({"n_missing": " + ".join(f"int({m} IS NULL)" for m in measures)})
+    series = ZoneSeries.of(raw.select(*KEY, "seq", *measures)).with_columns({"n_missing": count_missing(measures)})
     found = Observation()
-    cleaned = clean(series).rows().observe(found, *aliased({"n_missing": "coalesce(sum(n_missing), 0)"}))
-    n_rows = write_rows(cleaned.selectExpr(*KEY, *measures), output, fmt)
-    n_unreadable = write_rows(raw.where("ts IS NULL").drop("ts"), rejects_path(output), "parquet")
-    report = CleaningReport(n_rows, found.get["n_missing"], n_unreadable)
+    cleaned = clean(series).rows().observe(found, F.sum("n_missing").alias("n_missing")).select(*KEY, *measures)
+    n_rows, n_unreadable = together(
+        spark, lambda: write_rows(cleaned, output, fmt), lambda: _set_aside_unreadable(raw, rejects_path(output))
+    )
+    report = CleaningReport(n_rows, found.get["n_missing"] or 0, n_unreadable)
     logger.info("cleaned into %s: %s", output, report)
     return report
 
@@ -54,8 +58,16 @@ def merge_raw_rows(batch: DataFrame, folder: str) -> None:
 
     Batches may come in any order and more than once. Rows with unreadable times are set aside per merge.
     """
-    table = market_table(batch.sparkSession, folder)
+    spark = batch.sparkSession
+    table = market_table(spark, folder)
     commit = table.next_commit()
-    write_rows(batch.where("ts IS NULL").drop("ts"), f"{rejects_path(folder)}/commit={commit}", "parquet")
-    absent = {m: "double(NULL)" for m in MEASURES if m not in batch.columns}
-    table.merge(with_columns(batch.where("ts IS NOT NULL"), absent), commit)
+    absent = {name: F.lit(None).cast("double") for name in MEASURES if name not in batch.columns}
+    together(
+        spark,
+        lambda: table.merge(drop_unreadable(batch).withColumns(absent), commit),
+        lambda: _set_aside_unreadable(batch, f"{rejects_path(folder)}/commit={commit}"),
+    )
+
+
+def _set_aside_unreadable(raw: DataFrame, path: str) -> int:
+    return write_rows(raw.where(F.isnull("ts")).drop("ts"), path, "parquet")

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import with_columns
-from spotwatt.market import FEATURES, KEY, MEASURES, TARGET_QUANTILE, present
+from spotwatt.market import FEATURES, present
 from spotwatt.operators import features
+from spotwatt.operators.dedup import drop_unreadable
 from spotwatt.operators.lookup import attach
-from spotwatt.operators.series import Series
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
-from spotwatt.sources.files import Format, read_market_rows, read_rows, write_rows
+from spotwatt.sources.files import Format, read_market_rows, read_rows, write_rows, write_table
 from spotwatt.sources.storage import glob, materialize, write_marker
 
 logger = logging.getLogger(__name__)
@@ -42,11 +43,11 @@ def build_features(
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A stored feature table, CSV or Parquet, with its columns in the standard order."""
     rows = read_rows(spark, path, "feature table")
-    return rows.selectExpr(*features.table_columns(rows.columns))
+    return rows.select(*features.table_columns(rows.columns))
 
 
 class FeatureStore:
-    """A feature table that grows by runs, each of which reads and writes only its new rows.
+    """A feature table that grows by runs, each of which computes and writes only its new rows.
 
     The first run fixes each zone's target cap, so that stored targets never go out of date. Every run leaves
     a tail of each zone's last rows, with carried values filled in, from which the next takes its lags.
@@ -58,7 +59,7 @@ class FeatureStore:
 
     def finished_runs(self) -> int:
         """How many runs have been stored whole."""
-        return len(glob(self.spark, f"{self.folder}/finished/*"))
+        return len(glob(self.spark, f"{self.folder}/finished/run_no=*"))
 
     def caps(self) -> DataFrame:
         """The ``cap`` of each zone of the first run."""
@@ -66,41 +67,45 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The feature rows of all finished runs, with their ``run_no``."""
-        runs = [self._part("features", run_no + 1) for run_no in range(self.finished_runs())]
+        runs = [self._part("rows", run_no + 1) for run_no in range(self.finished_runs())]
         if not runs:
             raise FileNotFoundError(f"no feature table at {self.folder}")
-        return self.spark.read.option("basePath", f"{self.folder}/features").parquet(*runs)
+        rows = self.spark.read.option("basePath", f"{self.folder}/rows").parquet(*runs)
+        return rows.where("is_feature_row").select(*features.table_columns(rows.columns), "run_no")
 
     def extend(self, raw: DataFrame) -> int:
         """Add the raw rows that lie after their zone's last stored instant; return the feature rows added."""
-        features.require_inputs(raw.columns)
+        raw = features.market_inputs(raw)
         run_no = self.finished_runs() + 1
-        columns = [*KEY, "seq", *present(raw.columns, MEASURES)]
-        rows = raw.selectExpr(*columns, "true AS is_new")
-        if run_no > 1:
-            tail = self.spark.read.parquet(self._part("tails", run_no - 1))
-            ends = tail.where("rows_back = 1").selectExpr("zone", "ts AS stored_until")
-            later = attach(rows, ends, ["zone"], salt_by="ts").where("coalesce(ts > stored_until, ts IS NOT NULL)")
-            rows = materialize(later.drop("stored_until"), "new-rows")
-            if rows.isEmpty():
-                return 0
-            context = with_columns(tail.drop("rows_back"), {"is_new": "false"})
-            rows = rows.unionByName(context, allowMissingColumns=True)
-        return self._store_run(Series.of(rows, lookback=features.LOOKBACK), run_no)
-
-    def _store_run(self, series: Series, run_no: int) -> int:
         if run_no == 1:
-            caps = series.quantiles(["price"], {"cap": TARGET_QUANTILE}).select("zone", "cap")
-            write_rows(caps, f"{self.folder}/caps", "parquet")
-        rows = features.with_given_caps(features.with_features(series).where("is_new").rows(), self.caps())
-        columns = features.table_columns(rows.columns)
-        complete = rows.where(features.is_complete(columns)).selectExpr(*columns)
-        n_rows = write_rows(complete, self._part("features", run_no), "parquet")
-        tail = latest_rows(features.carry_supply(series).rows().drop("is_new"), features.LOOKBACK)
-        write_rows(tail, self._part("tails", run_no), "parquet")
+            series = ZoneSeries.of(raw.withColumn("is_new", F.lit(True)), lookback=features.LOOKBACK)
+            return self._store_run(features.with_features(features.with_target(series)).rows(), raw.columns, run_no)
+        tail = self.spark.read.parquet(self._part("tails", run_no - 1))
+        new = materialize(_rows_after(raw, tail), "new-rows")
+        if new.isEmpty():
+            return 0
+        context = tail.drop("rows_back").withColumn("is_new", F.lit(False))
+        rows = new.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
+        featured = features.with_features(ZoneSeries.of(rows, lookback=features.LOOKBACK)).rows()
+        return self._store_run(features.with_given_caps(featured, self.caps()), rows.drop("is_new").columns, run_no)
+
+    def _store_run(self, rows: DataFrame, raw_columns: list[str], run_no: int) -> int:
+        """Store the computed rows once, incomplete ones included, and take the caps and the tail from them."""
+        flagged = rows.withColumn("is_feature_row", F.col("is_new") & features.is_complete(rows.columns))
+        stored = write_table(flagged.drop("is_new"), self._part("rows", run_no))
+        if run_no == 1:
+            write_table(stored.select("zone", "cap").distinct(), f"{self.folder}/caps")
+        write_table(latest_rows(stored.select(*raw_columns), features.LOOKBACK), self._part("tails", run_no))
         write_marker(self.spark, self._part("finished", run_no))
+        n_rows = stored.where("is_feature_row").count()
         logger.info("run %d added %d feature rows to %s", run_no, n_rows, self.folder)
         return n_rows
 
     def _part(self, name: str, run_no: int) -> str:
         return f"{self.folder}/{name}/run_no={run_no}"
+
+
+def _rows_after(raw: DataFrame, tail: DataFrame) -> DataFrame:
+    ends = tail.where(F.col("rows_back") == 1).select("zone", F.col("ts").alias("stored_until"))
+    compared = attach(drop_unreadable(raw), ends, ["zone"], salt_by="seq")
+    return compared.where(F.isnull("stored_until") | (F.col("ts") > F.col("stored_until"))).drop("stored_until")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import with_columns
+from spotwatt.concurrency import together
 from spotwatt.functions.parsing import zone_suffix
 from spotwatt.functions.times import in_local_years, local_year
 from spotwatt.market import KEY, MEASURES, YEARS
@@ -14,7 +15,7 @@ from spotwatt.operators.assembly import Deliveries, assemble
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.sources import exports, weather
 from spotwatt.sources.feeds import GENERATION_FEED, LOAD_FEED, PRICE_FEED
-from spotwatt.sources.files import Format, rejects_path, write_rows
+from spotwatt.sources.files import Format, rejects_path, write_rows, write_table, write_with_quarantine
 from spotwatt.sources.storage import exists, glob, materialize, small_table, write_marker
 from spotwatt.sources.tables import has_table, read_table
 
@@ -22,7 +23,6 @@ logger = logging.getLogger(__name__)
 
 _YEAR_MARKER = "_FINISHED"
 _BACKFILL_SCHEMA = f"zone STRING, ts TIMESTAMP, {', '.join(f'{m} DOUBLE' for m in MEASURES)}, local_year INT"
-_LANDED_PRICES_SCHEMA = "zone STRING, ts TIMESTAMP, column_suffix STRING, price DOUBLE, local_year INT"
 
 
 @dataclass(frozen=True)
@@ -34,56 +34,34 @@ class IngestReport:
     absent_measures: tuple[str, ...]
 
 
-def _has_feed(spark: SparkSession, data_dir: str, table: str) -> bool:
-    found = has_table(spark, data_dir, table)
-    if not found:
-        logger.warning("%s is absent; carrying on without its columns", table)
-    return found
-
-
-def _parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The weather payloads, parsed once for all that read them."""
-    if not _has_feed(spark, data_dir, "weather_payloads"):
-        return None
-    return materialize(weather.read_payloads(spark, data_dir), "payloads")
-
-
-def _deliveries(spark: SparkSession, data_dir: str, years: Sequence[int], payloads: DataFrame | None) -> Deliveries:
-    load, generation = (
-        feed.read(spark, data_dir, years=years) if _has_feed(spark, data_dir, feed.table) else None
-        for feed in (LOAD_FEED, GENERATION_FEED)
-    )
-    readings = None if payloads is None else weather.readings(payloads).where(in_local_years("ts", years))
-    return Deliveries(PRICE_FEED.read(spark, data_dir, years=years), load, generation, readings)
-
-
 def ingest(
     spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS, fmt: Format = "csv"
 ) -> IngestReport:
     """Overwrite ``output`` with the raw market table of the local years.
 
     Only the price feed is required, and a zone's year without prices gives no rows. Unusable weather payloads
-    are skipped and listed in the table's folder of rejects.
+    are skipped and listed in the table of rejects beside the output.
     """
     payloads = _parsed_payloads(spark, data_dir)
     market = assemble(_deliveries(spark, data_dir, years, payloads))
-    n_rows = write_rows(market, output, fmt)
-    n_unusable = 0 if payloads is None else write_rows(weather.unusable(payloads), rejects_path(output), "parquet")
-    report = IngestReport(n_rows, n_unusable, tuple(m for m in MEASURES if m not in market.columns))
+    n_rows, n_unusable = together(
+        spark, lambda: write_rows(market, output, fmt), lambda: _set_aside_unusable(payloads, rejects_path(output))
+    )
+    report = IngestReport(n_rows, n_unusable, tuple(name for name in MEASURES if name not in market.columns))
     logger.info("ingested into %s: %s", output, report)
     return report
 
 
-def backfill(spark: SparkSession, data_dir: str, folder: str, years: Sequence[int] = YEARS) -> list[int]:
+def backfill(spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS) -> list[int]:
     """Store the raw market table one local year at a time, and return the years that this run stored.
 
     A year is marked once all of it is written. Marked years are skipped and others are invisible to
     :func:`read_backfill`, so a stopped run is continued by starting it again.
     """
-    pending = [year for year in years if not exists(spark, f"{folder}/local_year={year}/{_YEAR_MARKER}")]
+    pending = [year for year in years if not exists(spark, f"{output}/local_year={year}/{_YEAR_MARKER}")]
     payloads = _parsed_payloads(spark, data_dir) if pending else None
     for year in pending:
-        path = f"{folder}/local_year={year}"
+        path = f"{output}/local_year={year}"
         n_rows = write_rows(assemble(_deliveries(spark, data_dir, [year], payloads)), path, "parquet")
         write_marker(spark, f"{path}/{_YEAR_MARKER}", str(n_rows))
         logger.info("stored %d rows of %d", n_rows, year)
@@ -98,33 +76,51 @@ def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BACKFILL_SCHEMA).option("basePath", folder).parquet(*finished)
 
 
-def land_prices(spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS) -> None:
+def land_prices(spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Overwrite ``output`` with the first-delivered prices, laid out for reading by zone and period.
 
     Years are folders. Within one, zones are clustered and sorted, so that Parquet's statistics skip the other
-    zones; a folder per zone would mean a tiny file for each.
+    zones; a folder per zone would mean a tiny file for each. The stored table is returned.
     """
     prices = first_per_key(PRICE_FEED.read(spark, data_dir, years=years)).drop("seq")
-    landed = with_columns(prices, {"local_year": local_year("ts"), "column_suffix": zone_suffix("zone")})
+    landed = prices.withColumns({"local_year": local_year("ts"), "column_suffix": zone_suffix("zone")})
     clustered = landed.repartitionByRange("local_year", *KEY).sortWithinPartitions("local_year", *KEY)
-    clustered.write.option("partitionOverwriteMode", "static").parquet(output, "overwrite", "local_year")
+    return write_table(clustered, output, "local_year").select(*KEY, "local_year", "column_suffix", "price")
 
 
-def read_landed_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The table of :func:`land_prices`. Filters on ``local_year`` and ``zone`` reach the scan."""
-    return spark.read.schema(_LANDED_PRICES_SCHEMA).parquet(path).select(*KEY, "local_year", "column_suffix", "price")
+def unpack_weather(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the parsed weather payloads, the unusable ones in quarantine, and return the readings."""
+    return weather.readings(write_with_quarantine(weather.read_payloads(spark, data_dir), weather.is_usable(), output))
 
 
-def unpack_weather(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
-    """The readings of all usable payloads, after overwriting ``quarantine`` with the other payloads."""
-    payloads = materialize(weather.read_payloads(spark, data_dir), "payloads")
-    logger.info("set aside %d payloads", write_rows(weather.unusable(payloads), quarantine, "parquet"))
-    return weather.readings(payloads)
+def import_exports(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the lines of each zone's newest CSV exports, the bad ones in quarantine, and return the good ones."""
+    lines = exports.parse_lines(exports.newest_layout(read_table(spark, data_dir, "csv_exports")))
+    return exports.good_lines(write_with_quarantine(lines, F.isnull("problem"), output))
 
 
-def import_exports(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
-    """The good lines of each zone's newest CSV exports, after overwriting ``quarantine`` with the bad ones."""
-    files = exports.newest_layout(read_table(spark, data_dir, "csv_exports"))
-    lines = materialize(exports.parse_lines(files), "export-lines")
-    logger.info("set aside %d lines", write_rows(exports.bad_lines(lines), quarantine, "parquet"))
-    return exports.good_lines(lines)
+def _has_feed(spark: SparkSession, data_dir: str, table: str) -> bool:
+    found = has_table(spark, data_dir, table)
+    if not found:
+        logger.warning("%s is absent; carrying on without its columns", table)
+    return found
+
+
+def _parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The weather payloads, parsed once for all that read them."""
+    if not _has_feed(spark, data_dir, "weather_payloads"):
+        return None
+    return materialize(weather.read_payloads(spark, data_dir), "payloads")
+
+
+def _set_aside_unusable(payloads: DataFrame | None, path: str) -> int:
+    return 0 if payloads is None else write_rows(weather.unusable(payloads), path, "parquet")
+
+
+def _deliveries(spark: SparkSession, data_dir: str, years: Sequence[int], payloads: DataFrame | None) -> Deliveries:
+    load, generation = (
+        feed.read(spark, data_dir, years=years) if _has_feed(spark, data_dir, feed.table) else None
+        for feed in (LOAD_FEED, GENERATION_FEED)
+    )
+    readings = None if payloads is None else weather.readings(payloads).where(in_local_years("ts", years))
+    return Deliveries(PRICE_FEED.read(spark, data_dir, years=years), load, generation, readings)

@@ -1,11 +1,10 @@
-"""Jobs that apply saved models."""
+"""Jobs that apply saved models, and the check of the requests sent to them."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.functions import with_columns
 from spotwatt.market import KEY
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.reports import accuracy_by_model
@@ -14,7 +13,7 @@ from spotwatt.models.store import load_model
 from spotwatt.operators.splits import latest_rows
 from spotwatt.plans.features import read_features
 from spotwatt.sources import requests
-from spotwatt.sources.files import write_rows
+from spotwatt.sources.files import write_rows, write_table, write_with_quarantine
 from spotwatt.sources.run_log import Run, append_run
 from spotwatt.sources.storage import materialize
 
@@ -28,27 +27,26 @@ _PREDICTIONS = (*KEY, "prediction_log", "predicted_price")
 def forecast(
     spark: SparkSession, features_path: str, model_path: str, output: str, count: int = FORECAST_ROWS
 ) -> DataFrame:
-    """Run :func:`write_forecast` on a stored feature table and the model in service."""
+    """Forecast each zone's latest rows of a stored feature table with the model in service."""
     return write_forecast(read_features(spark, features_path), load_model(spark, model_path), output, count)
 
 
 def write_forecast(features: DataFrame, model: TreeEnsemble, output: str, count: int = FORECAST_ROWS) -> DataFrame:
     """Score each zone's latest feature rows, overwrite ``output`` with a CSV of them, and return them."""
     scored = materialize(score(latest_rows(features, count), model).select(*_PREDICTIONS), "forecast")
-    logger.info("wrote %d forecasts to %s", write_rows(scored.drop("prediction_log"), output), output)
+    n_rows = write_rows(scored.drop("prediction_log"), output)
+    logger.info("wrote %d forecasts to %s", n_rows, output)
     return scored
 
 
 def score_table(spark: SparkSession, features_path: str, model_path: str, output: str) -> DataFrame:
-    """Run :func:`write_scores` on a stored feature table and the model in service."""
+    """Score every row of a stored feature table with the model in service."""
     return write_scores(read_features(spark, features_path), load_model(spark, model_path), output)
 
 
 def write_scores(features: DataFrame, model: TreeEnsemble, output: str) -> DataFrame:
     """Score every feature row, overwrite ``output`` with a Parquet table of them, and return that table."""
-    scored = score(features, model).select(*_PREDICTIONS)
-    logger.info("wrote %d scores to %s", write_rows(scored, output, "parquet"), output)
-    return features.sparkSession.read.schema(scored.schema).parquet(output)
+    return write_table(score(features, model).select(*_PREDICTIONS), output)
 
 
 def log_evaluations(
@@ -64,10 +62,6 @@ def log_evaluations(
 
 
 def sort_requests(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Overwrite ``accepted`` and ``quarantine`` under ``output`` with the requests; return all verdicts."""
-    validated = requests.validate(requests.read_requests(spark, data_dir))
-    validated = materialize(with_columns(validated, {"body": "if(status = 'valid', NULL, body)"}), "requests")
-    n_accepted = write_rows(requests.accepted(validated), f"{output}/accepted", "parquet")
-    n_rejected = write_rows(requests.rejected(validated), f"{output}/quarantine", "parquet")
-    logger.info("accepted %d requests and rejected %d", n_accepted, n_rejected)
-    return validated.select("request_id", "status", "missing_fields", "mistyped_fields")
+    """Store the valid requests as 26 typed columns and quarantine the others with body and reason; return all."""
+    validated = requests.with_declared_types(requests.read_requests(spark, data_dir))
+    return write_with_quarantine(validated, requests.is_valid(), output)

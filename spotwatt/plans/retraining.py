@@ -4,15 +4,17 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.models.fitting import BoostParams, training_set
+from spotwatt.models.fitting import BoostParams
 from spotwatt.models.reports import mean_baselines, measure
-from spotwatt.models.stopping import FINAL_PATIENCE, fit_until_stop
+from spotwatt.models.stopping import FINAL_PATIENCE, fit_on_span
 from spotwatt.models.store import publish_model
 from spotwatt.operators.features import feature_series
-from spotwatt.operators.splits import HOLDOUT, TRAINING
+from spotwatt.operators.splits import Span
 from spotwatt.plans.training import numbered_table
 from spotwatt.sources.run_log import Run, append_run, has_run
+from spotwatt.sources.storage import temporary_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -32,17 +34,17 @@ def retrain(
     withholds a model that does not beat the training mean on the holdout.
     """
     spark = history.sparkSession
-    n_rows, last_seq = history.selectExpr("count(1)", "max(seq)").first()
+    n_rows, last_seq = history.agg(F.count("*"), F.max("seq")).first()
     run_name = f"{n_rows}-rows-to-seq-{last_seq}"
     if has_run(spark, log_path, EXPERIMENT, run_name):
         logger.info("the history has not grown since the last retraining")
         return None
-    numbered = numbered_table(feature_series(history))
-    fitting, stopping = TRAINING.split()
-    with training_set(fitting.of(numbered)) as data:
-        model = fit_until_stop(data, stopping.of(numbered), params, patience).model
-    [baseline] = mean_baselines(numbered, [(TRAINING, HOLDOUT)])
-    metrics = measure(HOLDOUT.of(numbered), model) | {"baseline_rmse": baseline.rmse}
+    training, holdout = Span.everything().split()
+    with temporary_scratch(spark):
+        numbered = numbered_table(feature_series(history))
+        model = fit_on_span(numbered, training, params, patience).model
+        [baseline] = mean_baselines(numbered, [(training, holdout)])
+        metrics = measure(holdout.of(numbered), model) | {"baseline_rmse": baseline.rmse}
     model_id = publish_model(spark, model, model_path).model_id if metrics["rmse"] < baseline.rmse else None
     append_run(spark, log_path, Run(EXPERIMENT, run_name, model_id, asdict(params), metrics))
     logger.info("retrained with %s; published as model %s", metrics, model_id)

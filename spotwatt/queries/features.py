@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.calendars import BELGIUM
 from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import KEY, PRICES, SUPPLY
 from spotwatt.models.scoring import design
@@ -15,94 +13,98 @@ from spotwatt.sources.storage import materialize, scratch_folder
 from spotwatt.sources.tables import table_path
 
 
-def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the history, as a plan."""
-    return features.feature_series(read_history(spark, sf_dir)).rows()
+    return features.feature_series(read_history(spark, data_dir)).rows()
 
 
-def numbered_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def numbered_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with the row positions that splits are made from."""
-    return features.feature_series(read_history(spark, sf_dir)).numbered().rows()
+    return features.feature_series(read_history(spark, data_dir)).numbered().rows()
 
 
-def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job and return the training table from the CSV that it wrote."""
     output = scratch_folder(spark, "features")
-    build_features(spark, table_path(sf_dir, "market_history"), output)
+    build_features(spark, table_path(data_dir, "market_history"), output)
     return read_features(spark, output)
 
 
-def clean_grid_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, time span and target range of each zone's part of the feature table."""
+    return quality.table_extent(feature_rows(spark, data_dir))
+
+
+def clean_grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of hourly, filled and clipped series: lags are true hours and outages lose no rows."""
-    return features.feature_series(read_history(spark, sf_dir), regularize=True).rows()
+    return features.feature_series(read_history(spark, data_dir), regularize=True).rows()
 
 
-def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local calendar fields, the weekend and holiday flags and the cyclic hour of every row."""
-    return distinct_history(spark, sf_dir).select(*KEY, *aliased(BELGIUM.fields("ts")))
+    return features.with_calendar(distinct_history(spark, data_dir).select(*KEY))
 
 
-def supply_demand_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def supply_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, solar and wind carried over gaps, with net load, renewable total and the load trend."""
-    series = features.carry_supply(history_series(spark, sf_dir, *SUPPLY, lookback=features.DAY))
+    series = features.carry_supply(history_series(spark, data_dir, *SUPPLY, lookback=features.DAY))
     return series.with_columns(features.supply_demand(series)).rows().drop("seq")
 
 
-def price_history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def price_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price lags and the previous day's rolling mean and deviation of every row, warm-up included."""
-    series = history_series(spark, sf_dir, "price", lookback=features.LOOKBACK)
+    series = history_series(spark, data_dir, "price", lookback=features.LOOKBACK)
     return series.with_columns(features.price_history(series)).rows().drop("seq", "price")
 
 
-def neighbor_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def neighbor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous day's neighbour prices and cross-border spreads of every row."""
-    series = history_series(spark, sf_dir, *PRICES, lookback=features.DAY)
+    series = history_series(spark, data_dir, *PRICES, lookback=features.DAY)
     return series.with_columns(features.neighbor_history(series)).rows().drop("seq", *PRICES)
 
 
-def log_target(spark: SparkSession, sf_dir: str) -> DataFrame:
+def log_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price as the clipped target, as the label that models learn, and restored from that label."""
-    rows = features.with_target(history_series(spark, sf_dir, "price")).rows().drop("seq", "cap")
-    label = to_log_scale("target")
-    return with_columns(rows, {"label": label, "restored": from_log_scale(label)})
+    rows = features.with_target(history_series(spark, data_dir, "price")).rows().drop("seq", "cap")
+    return rows.withColumn("label", to_log_scale("target")).withColumn("restored", from_log_scale("label"))
 
 
-def approx_clip_target(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_clip_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target clipped at an estimated cap, which needs no sort of any zone."""
-    prices = materialize(distinct_history(spark, sf_dir).select(*KEY, "price"), "prices")
+    prices = materialize(distinct_history(spark, data_dir).select(*KEY, "price"), "prices")
     return features.with_given_caps(prices, features.estimated_caps(prices))
 
 
-def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as ordered feature vectors and labels."""
-    return design(feature_rows(spark, sf_dir))
+    return design(feature_rows(spark, data_dir))
 
 
-def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's feature rows in time order: four fifths to train and the rest held out."""
-    return splits.holdout_roles(numbered_feature_rows(spark, sf_dir)).select(*KEY, "row_no", "role")
+    return splits.holdout_roles(numbered_feature_rows(spark, data_dir)).select(*KEY, "row_no", "role")
 
 
-def expanding_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's feature rows in five cross-validation folds that never train on the future."""
-    return splits.fold_roles(numbered_feature_rows(spark, sf_dir)).select("zone", "fold_no", "ts", "role")
+    return splits.fold_roles(numbered_feature_rows(spark, data_dir)).select("zone", "fold_no", "ts", "role")
 
 
-def naive_baseline_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off earlier prices are as forecasts in each zone: the bar that a model must clear."""
-    return baselines.naive_accuracy(feature_rows(spark, sf_dir))
+    return baselines.naive_accuracy(feature_rows(spark, data_dir))
 
 
-def baseline_cv(spark: SparkSession, sf_dir: str) -> DataFrame:
+def baseline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold time-ordered scores of two model-free forecasts, to compare tuned models against."""
-    return baselines.naive_cross_validation(numbered_feature_rows(spark, sf_dir))
+    return baselines.naive_cross_validation(numbered_feature_rows(spark, data_dir))
 
 
-def feature_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each feature moves with the target in each zone."""
-    return baselines.target_correlation(feature_rows(spark, sf_dir))
+    return baselines.target_correlation(feature_rows(spark, data_dir))
 
 
-def feature_drop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each zone's raw rows on the way to the feature table: kept, or lost and why."""
-    return quality.row_fates(read_history(spark, sf_dir))
+    return quality.row_fates(read_history(spark, data_dir))

@@ -56,6 +56,11 @@ EVERY_ROW = with_features(SERIES)
 FEATURE_TABLE = complete_rows(SERIES)
 GRID_FEATURE_TABLE = complete_rows(cleaned(HOURLY_GRID))
 
+TABLE_EXTENT = f"""
+SELECT zone, count(*) AS n_rows, 26 AS n_features, min(ts) AS first_ts, max(ts) AS last_ts,
+    min(target) AS min_target, max(target) AS max_target
+FROM ({FEATURE_TABLE}) GROUP BY zone"""
+
 CALENDAR_FIELDS = f"""
 SELECT zone, ts, local_hour, day_of_week, local_month, is_weekend, is_holiday, hour_sin, hour_cos
 FROM ({EVERY_ROW})"""

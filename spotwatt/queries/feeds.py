@@ -1,104 +1,109 @@
 """From landed feeds, payloads and exports to market rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
 from spotwatt.market import KEY, MEASURES, PRICES, YEARS
 from spotwatt.operators import assembly, quality
+from spotwatt.operators.dedup import first_per_key
 from spotwatt.plans import ingest
 from spotwatt.sources import weather
 from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED
 from spotwatt.sources.files import read_rows
 from spotwatt.sources.storage import scratch_folder
 
+# The technologies that most zones report, and their columns in the wide form of the generation feed.
+MAIN_TECHNOLOGIES = {"Solar": "solar", "Wind Onshore": "wind_onshore", "Wind Offshore": "wind_offshore"}
 
-def assemble_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+
+def assemble_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job and return the raw market table from the CSV that it wrote."""
     output = scratch_folder(spark, "raw")
-    report = ingest.ingest(spark, sf_dir, output)
-    market = with_columns(read_rows(spark, output), dict.fromkeys(report.absent_measures, "double(NULL)"))
-    return market.selectExpr(*KEY, *MEASURES)
+    report = ingest.ingest(spark, data_dir, output)
+    absent = dict.fromkeys(report.absent_measures, F.lit(None).cast("double"))
+    return read_rows(spark, output).withColumns(absent).select(*KEY, *MEASURES)
 
 
-def yearly_ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def yearly_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the first year, continue with a second run, and describe the stored table per zone and year."""
     folder = scratch_folder(spark, "backfill")
-    ingest.backfill(spark, sf_dir, folder, YEARS[:1])
-    ingest.backfill(spark, sf_dir, folder, YEARS)
-    summary = {
-        "n_rows": "count(1)",
-        "first_ts": "min(ts)",
-        "last_ts": "max(ts)",
-        "mean_price": "avg(price)",
-        "missing_cells": f"sum({' + '.join(f'int({m} IS NULL)' for m in MEASURES)})",
-    }
-    return ingest.read_backfill(spark, folder).groupBy("zone", "local_year").agg(*aliased(summary))
-
-
-def price_feed_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ingest.backfill(spark, data_dir, folder, YEARS[:1])
+    ingest.backfill(spark, data_dir, folder, YEARS)
+    return quality.yearly_extent(ingest.read_backfill(spark, folder))
+
+
+def price_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the first-delivered prices by year and zone, and return the stored table."""
-    output = scratch_folder(spark, "prices")
-    ingest.land_prices(spark, sf_dir, output)
-    return ingest.read_landed_prices(spark, output)
+    return ingest.land_prices(spark, data_dir, scratch_folder(spark, "prices"))
+
+
+def load_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-delivered load forecast of every zone and instant, at the feed's own resolution."""
+    return first_per_key(LOAD_FEED.read(spark, data_dir)).drop("seq")
+
+
+def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-delivered generation forecasts of every zone and instant, one column per main technology."""
+    return assembly.generation_by_technology(GENERATION_FEED.read(spark, data_dir), MAIN_TECHNOLOGIES)
 
 
-def generation_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One solar and one wind figure per zone and instant, from the per-technology forecasts."""
-    return assembly.generation_by_kind(GENERATION_FEED.read(spark, sf_dir))
+    return assembly.generation_by_kind(GENERATION_FEED.read(spark, data_dir))
 
 
-def weather_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weather_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of every usable weather payload; the other payloads are set aside."""
-    return ingest.unpack_weather(spark, sf_dir, scratch_folder(spark, "unusable-payloads"))
+    return ingest.unpack_weather(spark, data_dir, scratch_folder(spark, "payloads"))
 
 
-def weather_payload_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weather payload is usable and why not, so that failed calls can be made again."""
-    return weather.audit(weather.read_payloads(spark, sf_dir))
+    return weather.audit(weather.read_payloads(spark, data_dir))
 
 
-def csv_export_union(spark: SparkSession, sf_dir: str) -> DataFrame:
+def csv_export_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's newest CSV exports stacked by column name; bad lines are set aside."""
-    return ingest.import_exports(spark, sf_dir, scratch_folder(spark, "bad-lines"))
+    return ingest.import_exports(spark, data_dir, scratch_folder(spark, "export-lines"))
 
 
-def _own_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return assembly.own_prices(PRICE_FEED.read(spark, sf_dir))
+def _own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.own_prices(PRICE_FEED.read(spark, data_dir))
 
 
-def join_neighbor_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def join_neighbor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's price beside the three neighbours' prices at the same instant."""
-    prices = PRICE_FEED.read(spark, sf_dir)
+    prices = PRICE_FEED.read(spark, data_dir)
     return assembly.add_neighbor_prices(assembly.own_prices(prices), prices).select(*KEY, *PRICES)
 
 
-def join_load_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def join_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the load forecast of its instant, and whether one was delivered."""
-    return assembly.add_load(_own_prices(spark, sf_dir), LOAD_FEED.read(spark, sf_dir))
+    return assembly.add_load(_own_prices(spark, data_dir), LOAD_FEED.read(spark, data_dir))
 
 
-def join_generation_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def join_generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the solar and wind forecasts of its instant."""
-    return assembly.add_generation(_own_prices(spark, sf_dir), GENERATION_FEED.read(spark, sf_dir))
+    return assembly.add_generation(_own_prices(spark, data_dir), GENERATION_FEED.read(spark, data_dir))
 
 
-def join_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
+def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with each weather reading of its instant, overlapping payloads side by side."""
-    readings = weather.readings(weather.read_payloads(spark, sf_dir))
-    return assembly.add_every_reading(_own_prices(spark, sf_dir), readings)
+    readings = weather.readings(weather.read_payloads(spark, data_dir))
+    return assembly.add_every_reading(_own_prices(spark, data_dir), readings)
 
 
-def feed_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many instants each feed covers per zone and year, so that failed fetches can be repeated."""
-    feeds = {feed.table.removesuffix("_feed"): feed.read(spark, sf_dir) for feed in FEEDS}
-    return quality.coverage(feeds | {"weather": weather.readings(weather.read_payloads(spark, sf_dir))})
+    feeds = {feed.table.removesuffix("_feed"): feed.read(spark, data_dir) for feed in FEEDS}
+    return quality.coverage(feeds | {"weather": weather.readings(weather.read_payloads(spark, data_dir))})
 
 
-def price_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants whose price deliveries disagree: what keeping the first one discards."""
-    return quality.revisions(PRICE_FEED.read(spark, sf_dir), "price")
+    return quality.revisions(PRICE_FEED.read(spark, data_dir), "price")
 
 
-def approx_feed_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_feed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much of each feed is repeats, per month."""
-    return quality.repeat_census({feed: feed.read(spark, sf_dir) for feed in FEEDS})
+    return quality.repeat_census({feed: feed.read(spark, data_dir) for feed in FEEDS})

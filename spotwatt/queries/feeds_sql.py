@@ -33,6 +33,14 @@ LANDED_PRICES = f"""
 SELECT zone, ts, year({LOCAL})::INT AS local_year, lower(split_part(zone, '_', 1)) AS column_suffix, price
 FROM ({FIRST_PRICES}) WHERE year({LOCAL}) BETWEEN 2022 AND 2024"""
 
+LOAD_FORECASTS = f"SELECT zone, ts, load_forecast FROM ({FIRST_LOAD})"
+
+GENERATION_BY_TECHNOLOGY = f"""
+SELECT zone, ts, max(forecast_mw) FILTER (technology = 'Solar') AS solar,
+    max(forecast_mw) FILTER (technology = 'Wind Onshore') AS wind_onshore,
+    max(forecast_mw) FILTER (technology = 'Wind Offshore') AS wind_offshore
+FROM ({FIRST_GENERATION}) GROUP BY zone, ts"""
+
 GENERATION_TOTALS = f"""
 WITH kinds AS (
     SELECT *, CASE WHEN technology LIKE '%Wind%' THEN 'wind' WHEN technology LIKE '%Solar%' THEN 'solar' END AS kind

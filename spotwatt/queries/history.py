@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.market import CLEANING_QUANTILE, KEY, MEASURES, PRICES, TARGET_QUANTILE
 from spotwatt.operators import cleaning, grid, quality
-from spotwatt.operators.dedup import first_per_key
+from spotwatt.operators.dedup import drop_unreadable, first_per_key
 from spotwatt.operators.quantiles import estimated_quantiles
-from spotwatt.operators.series import Series
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.plans.cleaning import clean_table
 from spotwatt.sources.files import read_history, read_rows, write_rows
 from spotwatt.sources.storage import scratch_folder
@@ -15,66 +15,66 @@ from spotwatt.sources.tables import table_path
 _CAP_LEVELS = {"q99": TARGET_QUANTILE, "q995": CLEANING_QUANTILE}
 
 
-def distinct_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def distinct_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-landed row per zone and readable instant, for work that needs no row order."""
-    return first_per_key(read_history(spark, sf_dir).where("ts IS NOT NULL").drop("ts_text"))
+    return first_per_key(drop_unreadable(read_history(spark, data_dir)).drop("ts_text"))
 
 
-def history_series(spark: SparkSession, sf_dir: str, *measures: str, **layout: int | bool) -> Series:
-    """The same rows in time order, with the given measures. ``layout`` goes to :meth:`Series.of`."""
-    return Series.of(read_history(spark, sf_dir).selectExpr(*KEY, "seq", *measures), **layout)
+def history_series(spark: SparkSession, data_dir: str, *measures: str, lookback: int = 0) -> ZoneSeries:
+    """The same rows in time order, with the given measures."""
+    return ZoneSeries.of(read_history(spark, data_dir).select(*KEY, "seq", *measures), lookback=lookback)
 
 
-def clean_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clean_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and return the cleaned table from the CSV that it wrote."""
     output = scratch_folder(spark, "cleaned")
-    clean_table(spark, table_path(sf_dir, "market_history"), output)
+    clean_table(spark, table_path(data_dir, "market_history"), output)
     return read_rows(spark, output).drop("ts_text")
 
 
-def market_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def market_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the market table as CSV and read it back, with each time also as it stands in the file."""
     output = scratch_folder(spark, "export")
-    write_rows(distinct_history(spark, sf_dir).drop("seq"), output)
-    return read_rows(spark, [output]).selectExpr(*KEY, "ts_text AS written_time", *MEASURES)
+    write_rows(distinct_history(spark, data_dir).drop("seq"), output)
+    return read_rows(spark, [output]).select(*KEY, "ts_text", *MEASURES).withColumnRenamed("ts_text", "written_time")
 
 
-def ordered_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's rows numbered in time order, with how often each instant was delivered."""
-    series = history_series(spark, sf_dir, "price", count_copies=True)
-    return series.numbered().rows().selectExpr(*KEY, "row_no", "seq", "price", "copies")
+    series = ZoneSeries.of(read_history(spark, data_dir).select(*KEY, "seq", "price"), count_as="copies")
+    return series.numbered().rows().select(*KEY, "row_no", "seq", "price", "copies")
 
 
-def missing_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+def missing_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per zone and measure, and in total, before any filling."""
-    return quality.missing_cells(distinct_history(spark, sf_dir))
+    return quality.missing_cells(distinct_history(spark, data_dir))
 
 
-def price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quantiles that serve as price caps, per zone and price column."""
-    return history_series(spark, sf_dir, *PRICES).quantiles(PRICES, _CAP_LEVELS)
+    return history_series(spark, data_dir, *PRICES).quantiles(PRICES, _CAP_LEVELS)
 
 
-def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price caps as estimated by a one-pass sketch."""
-    return estimated_quantiles(distinct_history(spark, sf_dir), PRICES, _CAP_LEVELS)
+    return estimated_quantiles(distinct_history(spark, data_dir), PRICES, _CAP_LEVELS)
 
 
-def interpolated_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def interpolated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleaning makes up, with the length of the outage it lies in."""
-    return cleaning.filled_cells(history_series(spark, sf_dir, *MEASURES))
+    return cleaning.filled_cells(history_series(spark, data_dir, *MEASURES))
 
 
-def clip_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds that cleaning puts on each price column, and how many values they change."""
-    return cleaning.clipping_effect(cleaning.interpolate(history_series(spark, sf_dir, *PRICES)))
+    return cleaning.clipping_effect(cleaning.interpolate(history_series(spark, data_dir, *PRICES)).settled())
 
 
-def hourly_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone on a gapless hourly grid."""
-    return grid.on_hourly_grid(read_history(spark, sf_dir))
+    return grid.on_hourly_grid(read_history(spark, data_dir))
 
 
-def series_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes that make row lags differ from hour lags."""
-    return grid.gaps(read_history(spark, sf_dir))
+    return grid.gaps(read_history(spark, data_dir))

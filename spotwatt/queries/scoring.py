@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.market import KEY
 from spotwatt.models import forecasting, reports, scoring, store
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.stopping import FOLD_PATIENCE, until_stop
-from spotwatt.operators.splits import HOLDOUT
+from spotwatt.operators.splits import Span
 from spotwatt.plans import prediction
 from spotwatt.queries.features import feature_rows, numbered_feature_rows
 from spotwatt.sources.files import read_history
@@ -18,69 +17,77 @@ from spotwatt.sources.tables import read_table, table_path
 _REPLAY_TOLERANCE = 1e-12
 
 
-def _model_in_service(spark: SparkSession, sf_dir: str) -> TreeEnsemble:
-    return store.load_model(spark, table_path(sf_dir, "saved_models"))
+def _model_in_service(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    return store.load_model(spark, table_path(data_dir, "saved_models"))
 
 
-def _all_models(spark: SparkSession, sf_dir: str) -> list[TreeEnsemble]:
-    return store.load_models(spark, table_path(sf_dir, "saved_models"))
+def _all_models(spark: SparkSession, data_dir: str) -> list[TreeEnsemble]:
+    return store.load_models(spark, table_path(data_dir, "saved_models"))
 
 
-def _holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return HOLDOUT.of(numbered_feature_rows(spark, sf_dir))
+def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Span.holdout().of(numbered_feature_rows(spark, data_dir))
 
 
-def latest_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.holdout_predictions(numbered_feature_rows(spark, data_dir), _model_in_service(spark, data_dir))
+
+
+def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each zone's five latest feature rows with the model in service and write the forecast file."""
-    model = _model_in_service(spark, sf_dir)
-    return prediction.write_forecast(feature_rows(spark, sf_dir), model, scratch_folder(spark, "forecast"))
+    model = _model_in_service(spark, data_dir)
+    return prediction.write_forecast(feature_rows(spark, data_dir), model, scratch_folder(spark, "forecast"))
 
 
-def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with the model in service and return the written table."""
-    model = _model_in_service(spark, sf_dir)
-    return prediction.write_scores(feature_rows(spark, sf_dir), model, scratch_folder(spark, "scores"))
+    model = _model_in_service(spark, data_dir)
+    return prediction.write_scores(feature_rows(spark, data_dir), model, scratch_folder(spark, "scores"))
 
 
-def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row as each saved model expects it, with features that the table lacks as 0."""
-    return scoring.align(feature_rows(spark, sf_dir), _all_models(spark, sf_dir))
+    return scoring.align(feature_rows(spark, data_dir), _all_models(spark, data_dir))
 
 
-def actual_vs_predicted(spark: SparkSession, sf_dir: str) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind the evaluation charts: each zone's last 100 holdout rows and its range of values."""
-    scored = scoring.score(_holdout(spark, sf_dir), _model_in_service(spark, sf_dir))
-    return reports.close_up(materialize(scored.select(*KEY, "target", "predicted_price"), "holdout"))
+    return reports.close_up(materialize(_scored_holdout(spark, data_dir), "holdout"))
+
+
+def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter chart of actual against predicted price over all holdout rows, as counts per square."""
+    return reports.scatter_density(_scored_holdout(spark, data_dir))
 
 
-def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's 15 features with the highest mean split gain."""
-    return reports.gain_importance(read_table(spark, sf_dir, "saved_models"))
+    return reports.gain_importance(read_table(spark, data_dir, "saved_models"))
 
 
-def early_stopping_round(spark: SparkSession, sf_dir: str) -> DataFrame:
+def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's holdout loss tree by tree, up to where early stopping would cut it."""
-    curves = scoring.loss_curves(_holdout(spark, sf_dir), _all_models(spark, sf_dir))
+    curves = scoring.loss_curves(_holdout(spark, data_dir), _all_models(spark, data_dir))
     return until_stop(curves, FOLD_PATIENCE, _REPLAY_TOLERANCE)
 
 
-def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy and rank on each zone's holdout."""
-    return reports.rank_models(_holdout(spark, sf_dir), _all_models(spark, sf_dir))
+    return reports.rank_models(_holdout(spark, data_dir), _all_models(spark, data_dir))
 
 
-def run_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each saved model's size and holdout metrics as a run, and return the log."""
     log = scratch_folder(spark, "run-log")
-    prediction.log_evaluations(_holdout(spark, sf_dir), _all_models(spark, sf_dir), log)
+    prediction.log_evaluations(_holdout(spark, data_dir), _all_models(spark, data_dir), log)
     return read_log(spark, log).select("model_id", "kind", "name", "amount")
 
 
-def unpriced_hours_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unpriced_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the coming hours whose other measures have arrived but whose price is not known yet."""
-    return forecasting.forecast_unpriced(read_history(spark, sf_dir), _model_in_service(spark, sf_dir))
+    return forecasting.forecast_unpriced(read_history(spark, data_dir), _model_in_service(spark, data_dir))
 
 
-def recursive_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest a three-day forecast in which each day's predictions feed the next day's lags."""
-    return forecasting.backtest_recursively(read_history(spark, sf_dir), _model_in_service(spark, sf_dir))
+    return forecasting.backtest_recursively(read_history(spark, data_dir), _model_in_service(spark, data_dir))

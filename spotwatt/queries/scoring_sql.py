@@ -60,6 +60,11 @@ FROM (
     FROM holdout JOIN ({predictions("FROM holdout")}) USING (zone, ts))
 WHERE row_no > n - 100"""
 
+HOLDOUT_SCATTER = f"""
+WITH holdout AS ({HOLDOUT_ROWS})
+SELECT floor(target / 5) * 5 AS actual_from, floor(predicted_price / 5) * 5 AS predicted_from, count(*) AS n_rows
+FROM holdout JOIN ({predictions("FROM holdout")}) USING (zone, ts) GROUP BY ALL"""
+
 TOP_FEATURES = f"""
 SELECT model_id, feature, row_number() OVER (PARTITION BY model_id ORDER BY avg(gain) DESC, feature)::INT AS rank_no,
     count(*) AS n_splits, avg(gain) AS mean_gain

@@ -11,47 +11,48 @@ from spotwatt.streaming.series import CarriedLoad, PriceFeatures
 from spotwatt.streaming.serving import RequestHealth, RequestScorer
 
 
-def stream_price_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_price_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of first-delivered prices, kept from a stream of repeated and late deliveries."""
-    return FirstPrices(spark, scratch_folder(spark, "first-prices")).catch_up(sf_dir)
+    return FirstPrices(spark, scratch_folder(spark, "first-prices")).catch_up(data_dir)
 
 
-def stream_weather_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weather reading per zone and instant, kept from a stream of payloads."""
-    return WeatherReadings(spark, scratch_folder(spark, "weather")).catch_up(sf_dir)
+    return WeatherReadings(spark, scratch_folder(spark, "weather")).catch_up(data_dir)
 
 
-def stream_market_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_market_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market rows joined from the price, load and generation streams, whichever side arrives first."""
-    return MarketRows(spark, scratch_folder(spark, "market")).catch_up(sf_dir)
+    return MarketRows(spark, scratch_folder(spark, "market")).catch_up(data_dir)
 
 
-def stream_price_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's price lags and rolling figures, kept right while prices stream in."""
-    return PriceFeatures(spark, scratch_folder(spark, "price-features")).catch_up(sf_dir)
+    return PriceFeatures(spark, scratch_folder(spark, "price-features")).catch_up(data_dir)
 
 
-def stream_forward_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's load carried over outages, and its trend, kept right while the feed streams in."""
-    return CarriedLoad(spark, scratch_folder(spark, "carried-load")).catch_up(sf_dir)
+    return CarriedLoad(spark, scratch_folder(spark, "carried-load")).catch_up(data_dir)
 
 
-def stream_forecast_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error figures per model and zone, kept from the streams of forecasts and prices."""
-    return DailyErrors(spark, scratch_folder(spark, "daily-errors")).catch_up(sf_dir)
+    return DailyErrors(spark, scratch_folder(spark, "daily-errors")).catch_up(data_dir)
 
 
-def stream_request_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected requests per caller and hour, counted as they arrive."""
-    return RequestHealth(spark, scratch_folder(spark, "request-health")).catch_up(sf_dir)
+    return RequestHealth(spark, scratch_folder(spark, "request-health")).catch_up(data_dir)
 
 
-def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every scoring request: a predicted price or a rejection."""
-    scorer = RequestScorer(spark, scratch_folder(spark, "serving"), table_path(sf_dir, "saved_models"))
-    return scorer.catch_up(sf_dir).select("request_id", "status", "predicted_price", "reason")
+    scorer = RequestScorer(spark, scratch_folder(spark, "serving"), table_path(data_dir, "saved_models"))
+    return scorer.catch_up(data_dir).select("request_id", "status", "predicted_price", "reason")
 
 
-def live_feed_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def live_feed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for every zone and hour whose features the four live feeds have completed."""
-    return LiveForecaster(spark, scratch_folder(spark, "live"), table_path(sf_dir, "saved_models")).catch_up(sf_dir)
+    forecaster = LiveForecaster(spark, scratch_folder(spark, "live"), table_path(data_dir, "saved_models"))
+    return forecaster.catch_up(data_dir)

@@ -1,8 +1,9 @@
 """Raw CSV exports stored one file per row, whose headers differ from file to file."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, computed_once
+from spotwatt.functions.columns import computed_once
 from spotwatt.functions.parsing import finite_number
 from spotwatt.functions.times import parse_instant
 from spotwatt.market import MEASURES
@@ -10,13 +11,15 @@ from spotwatt.operators.lookup import attach
 from spotwatt.sources.tables import spread
 
 _LINE_ID = ("file_id", "line_no", "zone")
+_TIME_HEADER = "timestamp"
+_NULL_CELLS = ("", "NaN")
 
 
 def newest_layout(files: DataFrame) -> DataFrame:
     """Each zone's files in its highest ``layout_no``; a zone without current files keeps its older ones."""
-    newest = files.groupBy("zone").agg(*aliased({"newest": "max(layout_no)"}))
-    chosen = attach(spread(files, "file_id"), newest, ["zone"], salt_by="file_id")
-    return chosen.where("layout_no <=> newest").drop("newest")
+    newest = files.groupBy("zone").agg(F.max("layout_no").alias("newest"))
+    compared = attach(spread(files, "file_id"), newest, ["zone"], salt_by="file_id")
+    return compared.where(F.col("layout_no") == F.col("newest")).drop("newest")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -25,39 +28,49 @@ def parse_lines(files: DataFrame) -> DataFrame:
     Measures that a header lacks are null and unknown columns are ignored, so all files stack by column name.
     The raw ``line`` is kept for lines with a problem only.
     """
-    columns = ("timestamp", *MEASURES)
-    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
-    lines = (
-        files.selectExpr("file_id", "zone", computed_once(r"split(body, r'\r?\n')") + " AS lines")
-        .selectExpr("*", "split(lines[0], ',') AS header")
-        .selectExpr("*", "size(header) AS width", f"{computed_once(f'array({positions})')} AS positions")
-        .selectExpr("file_id", "zone", "width", "positions", "posexplode(lines) AS (line_index, line)")
-        .where("line_index > 0 AND line != ''")
-        .selectExpr("*", "line_index + 1 AS line_no", "split(line, ',') AS cells")
+    lines = _data_lines(files).withColumn("cells", F.split("line", ","))
+    texts = {
+        "time_text": F.get("cells", F.col("time_at")),
+        "texts": F.transform("measures_at", lambda position: F.get("cells", position)),
+    }
+    values = {"ts": parse_instant("time_text"), "values": F.transform("texts", finite_number)}
+    unread = F.zip_with("texts", "values", lambda text, value: value.isNull() & ~text.isin(*_NULL_CELLS))
+    problem = (
+        F.when(F.array_size("cells") != F.col("n_columns"), "cell_count")
+        .when(F.isnull("ts"), "bad_time")
+        .when(F.array_contains(unread, True), "bad_number")
     )
-    texts = lines.selectExpr(
-        *_LINE_ID,
-        "line",
-        "size(cells) = width AS fits_header",
-        *[f"get(cells, positions[{index}]) AS {name}_text" for index, name in enumerate(columns)],
-    )
-    values = [f"{parse_instant('timestamp_text')} AS ts"]
-    values += [f"{finite_number(f'{m}_text')} AS {m}" for m in MEASURES]
-    not_numeric = " OR ".join(f"({m} IS NULL AND {m}_text NOT IN ('', 'NaN'))" for m in MEASURES)
-    problem = f"""CASE WHEN NOT fits_header THEN 'cell_count' WHEN ts IS NULL THEN 'bad_time'
-        WHEN {not_numeric} THEN 'bad_number' END"""
     return (
-        texts.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .selectExpr("*", f"{problem} AS problem")
-        .selectExpr(*_LINE_ID, "ts", *MEASURES, "problem", "if(problem IS NULL, NULL, line) AS line")
+        lines.withColumns(texts)
+        .withColumns(values)
+        .withColumn("problem", problem)
+        .select(
+            *_LINE_ID,
+            "ts",
+            *[F.get("values", position).alias(name) for position, name in enumerate(MEASURES)],
+            "problem",
+            F.when(F.isnotnull("problem"), F.col("line")).alias("line"),
+        )
     )
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The usable lines as market rows."""
-    return parsed.where("problem IS NULL").drop("problem", "line")
+    return parsed.where(F.isnull("problem")).drop("problem", "line")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines, with their file, line number and problem."""
-    return parsed.where("problem IS NOT NULL").select(*_LINE_ID, "problem", "line")
+def _data_lines(files: DataFrame) -> DataFrame:
+    """The non-blank lines after the header, each with where its file keeps the time and the measures."""
+    header = F.split(F.get("lines", 0), ",")
+    layout = F.struct(
+        F.array_size(header).alias("n_columns"),
+        (F.array_position(header, _TIME_HEADER) - 1).cast("int").alias("time_at"),
+        F.array(*[F.array_position(header, name) - 1 for name in MEASURES]).cast("array<int>").alias("measures_at"),
+    )
+    return (
+        files.select("file_id", "zone", computed_once(F.split("body", r"\r?\n")).alias("lines"))
+        .withColumn("layout", computed_once(layout))
+        .select("file_id", "zone", "layout.*", F.posexplode("lines").alias("line_index", "line"))
+        .where((F.col("line_index") > 0) & (F.col("line") != ""))
+        .withColumn("line_no", F.col("line_index") + 1)
+    )

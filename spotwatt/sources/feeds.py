@@ -33,8 +33,8 @@ class Feed:
 
     def deliveries(self, landed: DataFrame) -> DataFrame:
         """Landed rows, batch or streaming, with upper-case zones and NaN as null."""
-        value = f"{nan_to_null(self.value)} AS {self.value}"
-        return landed.selectExpr("upper(zone) AS zone", "ts", *self.extra_keys, "seq", value)
+        value = nan_to_null(self.value).alias(self.value)
+        return landed.select(F.upper("zone").alias("zone"), "ts", *self.extra_keys, "seq", value)
 
     def read(
         self,

@@ -7,13 +7,12 @@ offset so that the two autumn 02:00 hours stay apart. Parquet is the cheaper cho
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from spotwatt.functions import aliased, computed_once, with_columns
 from spotwatt.functions.parsing import nan_to_null
-from spotwatt.functions.times import local_text, parse_instant
+from spotwatt.functions.times import local_text, parse_exported_instant, parse_instant
 from spotwatt.market import FEATURES, HOME_ZONE, INTEGER_FEATURES, MARKET_TZ, MEASURES
 from spotwatt.sources.storage import first_existing
 from spotwatt.sources.tables import read_table
@@ -28,22 +27,16 @@ _DECLARED_TYPES = {
     **dict.fromkeys(("zone", *_TIME_COLUMNS), StringType()),
     "seq": LongType(),
 }
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_SUB_SECOND_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}[+-]\d\d:\d\d\z"
+_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_rows(rows: DataFrame, path: str, fmt: Format = "csv", tz: str = MARKET_TZ) -> int:
     """Overwrite the folder with the rows, and return how many were written."""
     written = Observation()
-    rows = rows.observe(written, *aliased({"n_rows": "count(1)"}))
+    rows = rows.observe(written, F.count("*").alias("n_rows"))
     if fmt == "csv":
-        times = {name: local_text(f"`{name}`", tz) for name, kind in rows.dtypes if kind == "timestamp"}
-        with_columns(rows, times).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+        times = {name: local_text(name, tz) for name, kind in rows.dtypes if kind == "timestamp"}
+        rows.withColumns(times).write.csv(path, mode="overwrite", **_CSV_DIALECT)
     elif fmt == "parquet":
         rows.write.parquet(path, mode="overwrite")
     else:
@@ -51,9 +44,21 @@ def write_rows(rows: DataFrame, path: str, fmt: Format = "csv", tz: str = MARKET
     return written.get["n_rows"]
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Overwrite the whole folder with the rows as Parquet, and return a scan of the stored table."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_with_quarantine(rows: DataFrame, is_usable: Column, path: str) -> DataFrame:
+    """Sort the rows into the folders ``verdict=accepted`` and ``verdict=quarantined`` in one pass; return both."""
+    verdict = F.when(is_usable, "accepted").otherwise("quarantined")
+    return write_table(rows.withColumn("verdict", verdict), path, partition_by="verdict").drop("verdict")
+
+
 def rejects_path(table_path: str) -> str:
-    """Where a job sets aside the input that it could not use. Readers of the table itself skip this folder."""
-    return f"{table_path.rstrip('/')}/_rejects/rows"
+    """Where, beside a table, its job sets aside the input that it could not use."""
+    return f"{table_path.rstrip('/')}_rejects"
 
 
 def read_csv(spark: SparkSession, candidates: str | Sequence[str], *, infer: bool = False) -> DataFrame:
@@ -83,12 +88,13 @@ def read_rows(
         raise ValueError(f"the {what} at {path} has none of the time columns {', '.join(_TIME_COLUMNS)}")
     if "zone" not in rows.columns:
         rows = rows.select(F.lit(zone).alias("zone"), "*")
-    return _normalized(rows, sub_second=is_csv)
+    elif is_csv:
+        # The CSV reader turns an empty zone code into null.
+        rows = rows.fillna({"zone": ""})
+    return _normalized(rows, exported=is_csv)
 
 
-def read_market_rows(
-    spark: SparkSession, candidates: str | Sequence[str], zone: str = HOME_ZONE
-) -> DataFrame:
+def read_market_rows(spark: SparkSession, candidates: str | Sequence[str], zone: str = HOME_ZONE) -> DataFrame:
     """Read a raw or cleaned market table. Without a ``seq`` column, rows count as landed in reading order."""
     rows = read_rows(spark, candidates, "market table", zone)
     return rows if "seq" in rows.columns else rows.withColumn("seq", F.monotonically_increasing_id())
@@ -105,15 +111,11 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in spark.read.format("binaryFile").load(path).inputFiles())
 
 
-def _normalized(rows: DataFrame, sub_second: bool = False) -> DataFrame:
+def _normalized(rows: DataFrame, exported: bool = False) -> DataFrame:
     types = dict(rows.dtypes)
     time = next(name for name in _TIME_COLUMNS if name in types)
-    rows = with_columns(rows, {c: nan_to_null(f"`{c}`") for c, kind in types.items() if kind == "double"})
-    if types[time] == "timestamp":
-        return rows.withColumnRenamed(time, "ts")
-    instant = parse_instant("ts_text")
-    if sub_second:
-        instant = f"""coalesce({instant},
-            CASE WHEN ts_text RLIKE r'{_SUB_SECOND_TIME}' THEN try_cast(ts_text AS TIMESTAMP) END)"""
-    rows = with_columns(rows.withColumnRenamed(time, "ts"), {"ts_text": "string(ts)"})
-    return with_columns(rows, {"ts": computed_once(instant)})
+    changes = {name: nan_to_null(name) for name in types if types[name] == "double" and name in _DECLARED_TYPES}
+    if types[time] != "timestamp":
+        text = F.col("ts").cast("string")
+        changes |= {"ts": parse_exported_instant(text) if exported else parse_instant(text), "ts_text": text}
+    return rows.withColumnRenamed(time, "ts").withColumns(changes)

@@ -1,12 +1,12 @@
-"""Upserts on plain Parquet.
+"""Upserts on plain Parquet, for clusters without a table format that offers ``MERGE``.
 
-Each upsert writes only its new and changed rows, as one numbered folder::
+Each upsert appends only its new and changed rows, as one numbered commit::
 
-    <table>/commit=7/kind=changes/period=712/part-….parquet
+    <table>/commits=7-7/period=712/part-….parquet
 
 A folder counts once Spark has marked it with ``_SUCCESS``. A write that stops halfway is therefore invisible,
 and repeating a finished commit does nothing, which makes replayed micro-batches safe. Readers take each key
-from its latest commit. Periods, stretches of time of fixed length, let them skip most of the table. A table
+from its latest commit, and use the periods and the sorted ``day`` column to skip most of the table. A table
 has one writer at a time, and nothing is ever deleted from it.
 """
 
@@ -14,31 +14,32 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotwatt.functions import aliased, with_columns
+from spotwatt.functions.columns import ColumnOrName
 from spotwatt.functions.times import DAY_SECONDS, time_slot
-from spotwatt.market import KEY
+from spotwatt.market import KEY, present
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.operators.lookup import fits_broadcast
 from spotwatt.sources.storage import exists, glob, materialize, small_table
 
-PERIOD_DAYS = 28
-# A period spread over more folders than this is rewritten as one snapshot, which keeps reads cheap.
-MAX_FOLDERS_PER_PERIOD = 12
+PERIOD_DAYS = 91
+# Every 8 commits are rewritten as one folder, every 64 again, and so on. Reads then open few folders, and a
+# row is rewritten only a few times in its life.
+COMPACT_EVERY = 8
 
-_FOLDER = re.compile(r"/commit=(\d+)/kind=(changes|snapshot)$")
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def day_of(ts: str) -> str:
-    """SQL for the number of the UTC day in which the instant lies."""
-    return time_slot(ts, DAY_SECONDS)
+def day_of(ts: ColumnOrName) -> Column:
+    """The number of the UTC day in which the instant lies, as the column ``day``."""
+    return time_slot(ts, DAY_SECONDS).alias("day")
 
 
 @dataclass(frozen=True)
@@ -46,27 +47,27 @@ class Scope:
     """The part of a table that some work needs: UTC days, optionally narrowed by columns such as the zone."""
 
     cells: DataFrame
-    periods: frozenset[int]
+    days: tuple[int, ...]
     is_small: bool
 
     @classmethod
     def of(cls, cells: DataFrame) -> Scope:
         """Make a scope of rows with a ``day`` from :func:`day_of`; any other columns must match as well."""
-        cells = materialize(cells.distinct(), "scope")
-        sizes = dict(cells.groupBy(*aliased({"period": f"floor(day / {PERIOD_DAYS})"})).count().collect())
-        return cls(cells, frozenset(sizes), fits_broadcast(sum(sizes.values()), cells))
+        cells = cells.distinct()
+        cells_per_day = dict(cells.groupBy("day").count().collect())
+        return cls(cells, tuple(sorted(cells_per_day)), fits_broadcast(cells, sum(cells_per_day.values())))
 
-    def filter(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows in scope by the instant ``time``."""
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows, which have a ``day``, that are in scope."""
         cells = F.broadcast(self.cells) if self.is_small else self.cells
-        return with_columns(rows, {"day": day_of(time)}).join(cells, self.cells.columns, "semi").drop("day")
+        return rows.where(F.col("day").isin(*self.days)).join(cells, self.cells.columns, "semi")
 
 
 class KeyedTable:
-    """A stored table with one row per key. ``time`` is SQL for an instant that a key never changes."""
+    """A stored table with one row per key. ``time`` gives an instant that is the same in all rows of a key."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = KEY, time: str = "ts"
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = KEY, time: ColumnOrName = "ts"
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -74,115 +75,117 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.time = time
-        self._periods_of: dict[str, list[int]] = {}
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, all or within a scope."""
-        return self._latest(self._live_folders(None if scope is None else scope.periods), scope)
+        return self._latest(self._live(), scope).select(*self.columns)
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that a finished commit inserted or replaced."""
-        folder = self._folder(commit)
-        return self._scan([f"{folder}/period={period}" for period in self._periods(folder)]).drop("commit")
+        return self._latest([_only(commit)]).select(*self.columns)
 
     def has(self, commit: int) -> bool:
         """Whether the commit has finished."""
-        return exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+        return exists(self.spark, f"{self._folder(_only(commit))}/_SUCCESS")
 
     def next_commit(self) -> int:
         """The number after the last finished commit."""
-        return max((commit for commit, _ in self._finished()), default=-1) + 1
+        return max((commits.stop for commits in self._finished()), default=0)
 
     def put(self, rows: DataFrame, commit: int) -> None:
         """Insert the rows, which have distinct keys, replacing any stored ones with those keys."""
-        if self.has(commit):
-            return
-        self._write(rows, self._folder(commit))
-        crowded = {p: found for p, found in self._live_folders().items() if len(found) > MAX_FOLDERS_PER_PERIOD}
-        if crowded:
-            self._write(self._latest(crowded), self._folder(commit, "snapshot"))
-
-    def merge(
-        self, batch: DataFrame, commit: int, order: Sequence[str] = ("seq",), *, descending: bool = False
-    ) -> None:
+        if not self.has(commit):
+            stamped = rows.select(*self.columns, day_of(self.time), F.lit(commit).cast("long").alias("commit"))
+            self._write(stamped, _only(commit))
+            self._compact(commit + 1)
+
+    def merge(self, batch: DataFrame, commit: int, order: Sequence[str] = ("seq",), descending: bool = False) -> None:
         """Keep, per key, the row that comes first by ``order`` among the stored one and the batch's."""
-        if self.has(commit):
-            return
-        winners = first_per_key(batch.select(*self.columns), self.keys, order, descending=descending)
-        mine, stored = (f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("new", "old"))
-        self.put(self._unless_stored(winners, f"{stored} {'>=' if descending else '<='} {mine}"), commit)
+        if not self.has(commit):
+            winners = first_per_key(batch.select(*self.columns), self.keys, order, descending=descending)
+            new, stored = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "stored"))
+            self.put(self._unless_stored(winners, stored >= new if descending else stored <= new), commit)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored yet."""
-        return self._unless_stored(rows, "true")
+        return self._unless_stored(rows, F.lit(True))
 
     def superseded(self) -> list[str]:
-        """The folders that snapshots have replaced. They can go once no running read started before that."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        written = [self._folder(commit, kind) for commit, kind in self._finished()]
-        return [path for f in written for p in self._periods(f) if (path := f"{f}/period={p}") not in live]
+        """Folders that compaction has replaced. They may be removed once the reads that began before have ended."""
+        live, replayable = self._live(), _only(self.next_commit() - 1)
+        return [self._folder(commits) for commits in self._finished() if commits not in (*live, replayable)]
 
-    def _unless_stored(self, rows: DataFrame, stored_wins: str) -> DataFrame:
-        if not self._live_folders():
+    def _unless_stored(self, rows: DataFrame, stored_wins: Column) -> DataFrame:
+        live = self._live()
+        if not live:
             return rows
         rows = materialize(rows, "batch")
-        narrowing = ["zone"] if "zone" in self.keys else []
-        scope = Scope.of(rows.selectExpr(*narrowing, f"{day_of(self.time)} AS day"))
+        scope = Scope.of(rows.select(*present(self.keys, ["zone"]), day_of(self.time)))
         # A replaced version loses to the current one, so all versions can be compared without picking one.
-        folders = [folder for found in self._live_folders(scope.periods).values() for folder in found]
-        same_key = " AND ".join(f"new.{key} = old.{key}" for key in self.keys)
-        stored = self._scan(folders, scope).alias("old")
-        return rows.alias("new").join(stored, F.expr(f"{same_key} AND {stored_wins}"), "left_anti")
-
-    def _latest(self, folders: dict[int, list[str]], scope: Scope | None = None) -> DataFrame:
-        settled = self._scan([found[0] for found in folders.values() if len(found) == 1], scope)
-        revised = [folder for found in folders.values() if len(found) > 1 for folder in found]
-        if revised:
-            latest = first_per_key(self._scan(revised, scope), self.keys, ["commit"], descending=True)
-            settled = settled.unionByName(latest)
-        return settled.drop("commit")
-
-    def _scan(self, folders: Sequence[str], scope: Scope | None = None) -> DataFrame:
-        schema = f"{self.schema}, commit BIGINT"
-        if not folders:
+        versions = self._scan([path for paths in self._paths_by_period(live, scope) for path in paths], scope)
+        same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]
+        return rows.alias("new").join(versions.alias("stored"), [*same_key, stored_wins], "left_anti")
+
+    def _compact(self, n_commits: int) -> None:
+        size = 1
+        while n_commits % (size * COMPACT_EVERY) == 0:
+            size *= COMPACT_EVERY
+        if size > 1:
+            merged = range(n_commits - size, n_commits)
+            self._write(self._latest([commits for commits in self._live() if commits.start in merged]), merged)
+
+    def _latest(self, folders: Sequence[range], scope: Scope | None = None) -> DataFrame:
+        """Each key's latest row. A period that lies in a single folder needs no shuffle for that."""
+        by_period = self._paths_by_period(folders, scope)
+        rows = self._scan([paths[0] for paths in by_period if len(paths) == 1], scope)
+        if revised := [path for paths in by_period if len(paths) > 1 for path in paths]:
+            return rows.unionByName(first_per_key(self._scan(revised, scope), self.keys, ["commit"], descending=True))
+        return rows
+
+    def _scan(self, paths: Sequence[str], scope: Scope | None) -> DataFrame:
+        schema = f"{self.schema}, day BIGINT, commit BIGINT"
+        if not paths:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if scope is not None:
-            rows = scope.filter(rows, self.time)
-        return rows.selectExpr(*self.columns, "commit")
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        period = f"floor({day_of(self.time)} / {PERIOD_DAYS}) AS period"
-        typed = rows.selectExpr(*self.columns, period).hint("rebalance", "period")
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        typed.write.options(**options).parquet(folder, mode="overwrite", partitionBy="period")
-
-    def _folder(self, commit: int, kind: str = "changes") -> str:
-        return f"{self.path}/commit={commit}/kind={kind}"
-
-    def _finished(self) -> list[tuple[int, str]]:
-        markers = glob(self.spark, f"{self.path}/commit=*/kind=*/_SUCCESS")
-        matches = [_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers]
-        return sorted((int(match[1]), match[2]) for match in matches if match)
-
-    def _periods(self, folder: str) -> list[int]:
-        if folder not in self._periods_of:
-            found = glob(self.spark, f"{folder}/period=*")
-            self._periods_of[folder] = [int(path.rpartition("=")[2]) for path in found]
-        return self._periods_of[folder]
-
-    def _live_folders(self, periods: Collection[int] | None = None) -> dict[int, list[str]]:
-        live: dict[int, list[str]] = defaultdict(list)
-        for commit, kind in self._finished():
-            folder = self._folder(commit, kind)
-            for period in self._periods(folder):
-                if periods is None or period in periods:
-                    earlier = [] if kind == "snapshot" else live[period]
-                    live[period] = [*earlier, f"{folder}/period={period}"]
-        return dict(live)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if scope is None else scope.filter(rows)
+
+    def _write(self, rows: DataFrame, commits: range) -> None:
+        by_period = rows.withColumn("period", F.floor(F.col("day") / PERIOD_DAYS)).hint("rebalance", "period")
+        writer = by_period.sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
+        writer.parquet(self._folder(commits), mode="overwrite", partitionBy="period")
+
+    def _folder(self, commits: range) -> str:
+        return f"{self.path}/commits={commits[0]}-{commits[-1]}"
+
+    def _finished(self) -> list[range]:
+        """The commits of every whole folder, each folder before those that it replaces."""
+        markers = glob(self.spark, f"{self.path}/commits=*/_SUCCESS")
+        bounds = [re.search(r"(\d+)-(\d+)/_SUCCESS$", marker).groups() for marker in markers]
+        folders = [range(int(first), int(last) + 1) for first, last in bounds]
+        return sorted(folders, key=lambda commits: (commits.start, -commits.stop))
+
+    def _live(self) -> list[range]:
+        """The fewest folders that hold all finished commits."""
+        live: list[range] = []
+        for commits in self._finished():
+            if not live or commits.start >= live[-1].stop:
+                live.append(commits)
+        return live
+
+    def _paths_by_period(self, folders: Sequence[range], scope: Scope | None) -> list[list[str]]:
+        paths = defaultdict(list)
+        for commits in folders:
+            for path in glob(self.spark, f"{self._folder(commits)}/period=*"):
+                paths[int(path.rpartition("=")[2])].append(path)
+        wanted = paths.keys() if scope is None else {day // PERIOD_DAYS for day in scope.days}
+        return [paths[period] for period in paths if period in wanted]
 
 
 def changed_days(tables: Iterable[KeyedTable], commit: int) -> DataFrame:
     """The ``zone`` and ``day`` of every row that the commit changed in any of the tables."""
-    days = [table.changes(commit).selectExpr("zone", f"{day_of(table.time)} AS day") for table in tables]
+    days = [table.changes(commit).select("zone", day_of(table.time)) for table in tables]
     return reduce(DataFrame.unionByName, days).distinct()
+
+
+def _only(commit: int) -> range:
+    return range(commit, commit + 1)

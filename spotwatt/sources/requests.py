@@ -1,62 +1,69 @@
 """Scoring requests: JSON bodies that must carry all 26 features."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import computed_once, with_columns
+from spotwatt.functions.columns import computed_once
 from spotwatt.functions.parsing import finite_number, json_object
 from spotwatt.market import FEATURES, INTEGER_FEATURES
-from spotwatt.sources.tables import read_table
+from spotwatt.sources.tables import read_table, spread
 
 # Fields are read as text first, because a typed read would refuse "1.5" as a number and 3.0 as an integer.
 _BODY_FIELDS = ", ".join(f"{name} STRING" for name in FEATURES)
+_INT_LIMIT = 2**31 - 1
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed requests, each once."""
-    return read_table(spark, data_dir, "score_requests").distinct()
+    """The landed requests, validated and each once. Valid bodies are gone before copies are shuffled together."""
+    return validate(spread(read_table(spark, data_dir, "score_requests"), "request_id")).distinct()
+
+
+def is_valid() -> Column:
+    """Whether a validated request can be scored."""
+    return F.col("status") == "valid"
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add the 26 features as typed columns, and the verdict on each ``body``.
+    """Add the verdict on each ``body`` and its 26 features as doubles. Only a faulty body is kept.
 
     ``status`` is ``malformed`` unless the body is one JSON object, ``invalid`` if it has ``missing_fields``
     or ``mistyped_fields``, and otherwise ``valid``. ``reason`` says the same in words. A good value is a
     finite number or a string holding one, and is whole for the integer features. Extra fields are ignored.
     """
-    parsed = with_columns(requests, {"_fields": computed_once(json_object("body", _BODY_FIELDS))})
-    typed = parsed.selectExpr("*", f"inline(array(struct({', '.join(map(_typed_field, FEATURES))})))")
-    typed = with_columns(typed, {name: f"if({name} = rint({name}), {name}, NULL)" for name in INTEGER_FEATURES})
-
-    unread = ", ".join(f"if({name} IS NULL AND _fields IS NOT NULL, '{name}', NULL)" for name in FEATURES)
-    judged = with_columns(typed, {"_unread": computed_once(f"array_compact(array({unread}))")})
-    # A null value reads like an absent field. The body's keys tell them apart, for faulty bodies only.
-    missing = "if(size(_unread) = 0, _unread, array_except(_unread, json_object_keys(body)))"
-    status = "CASE WHEN _fields IS NULL THEN 'malformed' WHEN size(_unread) > 0 THEN 'invalid' ELSE 'valid' END"
-    judged = with_columns(judged, {"status": status, "missing_fields": missing})
-    judged = with_columns(judged, {"mistyped_fields": "array_except(_unread, missing_fields)"})
-    reason = f"""CASE status WHEN 'malformed' THEN 'the body is not one JSON object'
-        WHEN 'invalid' THEN concat_ws('; ', {_listed("missing")}, {_listed("mistyped")}) END"""
-    return with_columns(judged, {"reason": reason}).drop("_fields", "_unread")
-
-
-def _typed_field(name: str) -> str:
-    return f"{finite_number(f'_fields.{name}')} AS {name}"
-
-
-def _listed(fault: str) -> str:
-    return f"if(size({fault}_fields) > 0, concat('{fault}: ', array_join({fault}_fields, ', ')), NULL)"
-
-
-def accepted(validated: DataFrame) -> DataFrame:
-    """Valid requests as 23 double and three integer columns. A whole number too large to store saturates."""
-    limit = 2**31 - 1
-    features = [
-        f"int(least(greatest({name}, -{limit}), {limit})) AS {name}" if name in INTEGER_FEATURES else name
-        for name in FEATURES
-    ]
-    return validated.where("status = 'valid'").selectExpr("request_id", "caller", "sent_at", *features)
-
-
-def rejected(validated: DataFrame) -> DataFrame:
-    """All other requests, with their body and what is wrong with it."""
-    return validated.where("status != 'valid'").drop(*FEATURES)
+    names, is_malformed = F.lit(list(FEATURES)), F.isnull("_fields")
+    unread = F.filter(names, lambda _, position: ~is_malformed & F.get("_values", position).isNull())
+    parsed = (
+        requests.withColumn("_fields", computed_once(json_object("body", _BODY_FIELDS)))
+        .withColumn("_texts", F.array("_fields.*"))
+        .withColumn("_values", computed_once(F.zip_with(names, "_texts", _good_value)))
+        .withColumn("_unread", computed_once(unread))
+    )
+    is_invalid = F.array_size("_unread") > 0
+    status = F.when(is_malformed, "malformed").when(is_invalid, "invalid").otherwise("valid")
+    # A null value reads like an absent field. The body's keys tell them apart, for invalid bodies only.
+    missing = F.when(is_invalid, F.array_except("_unread", F.json_object_keys("body"))).otherwise(F.col("_unread"))
+    faults = F.concat_ws("; ", _listed("missing", "missing_fields"), _listed("mistyped", "mistyped_fields"))
+    return (
+        parsed.withColumns({"status": status, "missing_fields": missing})
+        .withColumn("mistyped_fields", F.array_except("_unread", "missing_fields"))
+        .withColumn("reason", F.when(is_malformed, "the body is not one JSON object").when(is_invalid, faults))
+        .withColumn("body", F.when(~is_valid(), F.col("body")))
+        .withColumns({name: F.get("_values", position) for position, name in enumerate(FEATURES)})
+        .drop("_fields", "_texts", "_values", "_unread")
+    )
+
+
+def with_declared_types(validated: DataFrame) -> DataFrame:
+    """Turn the integer features into integer columns. A whole number too large to store saturates."""
+    low, high = F.lit(-_INT_LIMIT), F.lit(_INT_LIMIT)
+    integers = {name: F.when(F.isnotnull(name), F.least(F.greatest(name, low), high)) for name in INTEGER_FEATURES}
+    return validated.withColumns({name: value.cast("int") for name, value in integers.items()})
+
+
+def _good_value(name: Column, text: Column) -> Column:
+    number = finite_number(text)
+    return F.when(~name.isin(*INTEGER_FEATURES) | (number % 1 == 0), number)
+
+
+def _listed(label: str, names: str) -> Column:
+    return F.when(F.array_size(names) > 0, F.concat(F.lit(f"{label}: "), F.array_join(names, ", ")))

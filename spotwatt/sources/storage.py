@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -13,9 +15,11 @@ from pyspark.sql.types import StructType
 
 _scratch_lock = threading.Lock()
 _scratch_roots: dict[tuple[str, str], str] = {}
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for the path."""
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -85,20 +89,39 @@ def shared_folder(spark: SparkSession) -> str:
         return folder or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path under this application's own corner of the shared folder, which goes when it ends."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+def _application_root(spark: SparkSession) -> str:
+    """This application's own corner of the shared folder, made on first use and removed when it ends."""
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if owner not in _scratch_roots:
-            root = f"{owner[1].rstrip('/')}/spotwatt-{uuid.uuid4().hex}"
+            root = f"{shared.rstrip('/')}/spotwatt-{uuid.uuid4().hex}"
             filesystem, location = _resolve(spark, root)
             filesystem.mkdirs(location)
             filesystem.deleteOnExit(location)
             _scratch_roots[owner] = root
-    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+        return _scratch_roots[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path in the shared folder, for as long as the application or the enclosing scratch block lasts."""
+    return f"{_temporary_root.get() or _application_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a stream does not pile them up."""
+    root = scratch_folder(spark, "temporary")
+    token = _temporary_root.set(root)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+        filesystem, location = _resolve(spark, root)
+        filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, as Parquet in the shared folder, and return a scan of them.
 
     This cuts the lineage like a checkpoint, and later readers can still prune columns and push filters.

@@ -1,8 +1,9 @@
 """Answers of the weather service: JSON objects whose ``hourly`` member holds parallel lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import computed_once
+from spotwatt.functions.columns import any_of, computed_once, count_missing
 from spotwatt.functions.parsing import json_object
 from spotwatt.functions.times import parse_instant
 from spotwatt.market import WEATHER
@@ -10,10 +11,21 @@ from spotwatt.sources.tables import read_table, spread
 
 # Of several readings for one instant, the first position in the first payload counts.
 READING_ORDER = ("seq", "entry_no")
+READING_SCHEMA = f"zone STRING, ts TIMESTAMP, seq BIGINT, entry_no INT, {', '.join(f'{m} DOUBLE' for m in WEATHER)}"
 
 _PAYLOAD_FIELDS = f"hourly STRUCT<time ARRAY<STRING>, {', '.join(f'{m} ARRAY<DOUBLE>' for m in WEATHER)}>"
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed payloads of a data folder."""
+    return parse_payloads(spread(read_table(spark, data_dir, "weather_payloads"), "seq"))
+
+
+def is_usable() -> Column:
+    """Whether a parsed payload gives readings."""
+    return F.col("status") == "ok"
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse and judge each payload: ``seq``, ``zone``, ``status``, ``instants`` and one list per measure.
 
@@ -21,69 +33,55 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``hourly.time``), ``bad_lists`` (a measure that is not an equally long list of numbers or nulls),
     ``bad_time`` (a null or unreadable time) and ``ok``. The ``body`` is kept for unusable payloads only.
     """
-    parsed = payloads.selectExpr(
-        "seq",
-        "upper(zone) AS zone",
-        "body",
-        f"{computed_once(json_object('body', _PAYLOAD_FIELDS) + '.hourly')} AS hourly",
-    )
-    instants = f"transform(hourly.time, text -> {parse_instant('text')})"
     return (
-        parsed.selectExpr("*", f"{computed_once(instants)} AS instants")
-        .selectExpr("*", f"{computed_once(_status())} AS status")
-        .selectExpr(
+        payloads.withColumn("hourly", computed_once(json_object("body", _PAYLOAD_FIELDS)["hourly"]))
+        .withColumn("instants", computed_once(F.transform("hourly.time", parse_instant)))
+        .withColumn("status", computed_once(_status()))
+        .select(
             "seq",
-            "zone",
+            F.upper("zone").alias("zone"),
             "status",
             "instants",
-            *[f"hourly.{m} AS {m}" for m in WEATHER],
-            "if(status = 'ok', NULL, body) AS body",
+            *[f"hourly.{name}" for name in WEATHER],
+            F.when(~is_usable(), F.col("body")).alias("body"),
         )
     )
 
 
-def _status() -> str:
-    # A sound, complete payload is parsed once. Only the others are read again, untyped, to find the fault.
-    untyped = json_object("body", "hourly STRING")
-    time_member = json_object("body", "hourly STRUCT<time ARRAY<STRING>>") + ".hourly.time"
-    null_lists = ", ".join(f"if(hourly.{m} IS NULL, '{m}', NULL)" for m in WEATHER)
-    unequal = " OR ".join(f"array_size(hourly.{m}) != array_size(instants)" for m in WEATHER)
-    return f"""CASE
-        WHEN instants IS NULL THEN CASE
-            WHEN {untyped} IS NULL THEN 'not_object'
-            WHEN {time_member} IS NULL THEN 'no_times'
-            ELSE 'bad_lists' END
-        WHEN {unequal} THEN 'bad_lists'
-        WHEN coalesce({null_lists}) IS NOT NULL
-            AND arrays_overlap(array({null_lists}), json_object_keys({untyped}.hourly)) THEN 'bad_lists'
-        WHEN exists(instants, instant -> instant IS NULL) THEN 'bad_time'
-        ELSE 'ok' END"""
-
-
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed payloads of a data folder."""
-    return parse_payloads(spread(read_table(spark, data_dir, "weather_payloads"), "seq"))
-
-
 def readings(parsed: DataFrame) -> DataFrame:
     """One row per position, ``entry_no``, of each usable payload. Repeated instants are all kept."""
-    entries = parsed.where("status = 'ok'").selectExpr("*", "posexplode(instants) AS (entry_no, ts)")
-    return entries.selectExpr(*READING_ORDER, "zone", "ts", *[f"{m}[entry_no] AS {m}" for m in WEATHER])
+    entries = parsed.where(is_usable()).select("*", F.posexplode("instants").alias("entry_no", "ts"))
+    return entries.select(*READING_ORDER, "zone", "ts", *[F.get(name, "entry_no").alias(name) for name in WEATHER])
 
 
 def unusable(parsed: DataFrame) -> DataFrame:
     """The payloads that give no readings, with the reason and the body, so that the call can be repeated."""
-    return parsed.where("status != 'ok'").select("seq", "zone", "status", "body")
+    return parsed.where(~is_usable()).select("seq", "zone", "status", "body")
 
 
 def audit(parsed: DataFrame) -> DataFrame:
     """Each payload's status and, if it is usable, its length, its span and how many measures it lacks."""
     facts = {
-        "n_entries": "size(instants)",
-        "first_ts": "array_min(instants)",
-        "last_ts": "array_max(instants)",
-        "n_absent": " + ".join(f"int({m} IS NULL)" for m in WEATHER),
+        "n_entries": F.array_size("instants"),
+        "first_ts": F.array_min("instants"),
+        "last_ts": F.array_max("instants"),
+        "n_absent": count_missing(WEATHER),
     }
-    return parsed.selectExpr(
-        "seq", "zone", "status", *[f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in facts.items()]
+    return parsed.select("seq", "zone", "status", *[F.when(is_usable(), fact).alias(n) for n, fact in facts.items()])
+
+
+def _status() -> Column:
+    # A sound, complete payload is parsed once. Only the others are read again, more loosely, to find the fault.
+    untyped = json_object("body", "hourly STRING")
+    times_only = json_object("body", "hourly STRUCT<time ARRAY<STRING>>")["hourly"]["time"]
+    why_unparsed = F.when(untyped.isNull(), "not_object").when(times_only.isNull(), "no_times").otherwise("bad_lists")
+    is_uneven = any_of(F.array_size(f"hourly.{name}") != F.array_size("instants") for name in WEATHER)
+    # A measure that is null reads like an absent one; the object's keys tell them apart.
+    listless = F.array_compact(F.array(*[F.when(F.isnull(f"hourly.{name}"), name) for name in WEATHER]))
+    has_null_list = (F.array_size(listless) > 0) & F.arrays_overlap(listless, F.json_object_keys(untyped["hourly"]))
+    return (
+        F.when(F.isnull("instants"), why_unparsed)
+        .when(is_uneven | has_null_list, "bad_lists")
+        .when(F.exists("instants", lambda instant: instant.isNull()), "bad_time")
+        .otherwise("ok")
     )

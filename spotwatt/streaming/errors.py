@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
+from spotwatt.concurrency import together
 from spotwatt.functions.metrics import mae, rmse
 from spotwatt.functions.times import DAY_SECONDS, local_date, slot_start
 from spotwatt.market import KEY
@@ -16,7 +17,6 @@ from spotwatt.streaming.feeds import FeedStream
 _FORECASTS = "model_name STRING, zone STRING, ts TIMESTAMP, forecast_id BIGINT, predicted_price DOUBLE"
 _ERRORS = "model_name STRING, zone STRING, local_date DATE, n_pairs BIGINT, mae DOUBLE, rmse DOUBLE"
 _DAY_KEY = ("model_name", "zone", "local_date")
-_LOCAL_DATE = {"local_date": local_date("ts")}
 
 
 class DailyErrors(FeedStream):
@@ -31,35 +31,36 @@ class DailyErrors(FeedStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.inputs += ("forecast_log",)
+        self.prices = self.readings[PRICE_FEED]
         self.forecasts = self.table("forecasts", _FORECASTS, FORECAST_KEY)
-        self.errors = self.table("errors", _ERRORS, _DAY_KEY, slot_start("unix_date(local_date)", DAY_SECONDS))
+        self.errors = self.table("errors", _ERRORS, _DAY_KEY, slot_start(F.unix_date("local_date"), DAY_SECONDS))
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        super().process(arrived, batch_no)
-        self.forecasts.merge(issued_forecasts(arrived["forecast_log"]), batch_no, ["forecast_id"], descending=True)
-        if batch_no == 0:
-            self.errors.put(self._figures(None), batch_no)
-            return
-        new_prices, new_forecasts = (
-            table.changes(batch_no).select("zone", *aliased(_LOCAL_DATE))
-            for table in (self.readings[PRICE_FEED], self.forecasts)
+        issued = issued_forecasts(arrived["forecast_log"])
+        together(
+            self.spark,
+            lambda: self.merge_feeds(arrived, batch_no),
+            lambda: self.forecasts.merge(issued, batch_no, ["forecast_id"], descending=True),
         )
-        touched = new_prices.union(new_forecasts).distinct()
-        # A local date overlaps the UTC days next to it, whose other dates are read in part and must not count.
-        days = "explode(sequence(unix_date(local_date) - 1L, unix_date(local_date) + 1L)) AS day"
-        figures = self._figures(Scope.of(touched.selectExpr("zone", days)))
-        self.errors.put(figures.join(touched, ["zone", "local_date"], "semi"), batch_no)
+        self.errors.put(self._changed_figures(batch_no) if batch_no > 0 else self._figures(None), batch_no)
 
     def result(self) -> DataFrame:
-        return self.errors.read().where("n_pairs > 0")
+        return self.errors.read().where(F.col("n_pairs") > 0)
+
+    def _changed_figures(self, batch_no: int) -> DataFrame:
+        changed = self.prices.changes(batch_no).select(*KEY).union(self.forecasts.changes(batch_no).select(*KEY))
+        touched = changed.select("zone", local_date("ts").alias("local_date")).distinct()
+        # A local date overlaps the UTC days next to it, whose other dates are read in part and must not count.
+        day = F.unix_date("local_date")
+        scope = Scope.of(touched.select("zone", F.explode(F.sequence(day - 1, day + 1)).alias("day")))
+        return self._figures(scope).join(touched, ["zone", "local_date"], "semi")
 
     def _figures(self, scope: Scope | None) -> DataFrame:
         """The figures of every day with a forecast. One without pairs stays, to replace its earlier figures."""
-        prices = self.readings[PRICE_FEED].read(scope).drop("seq")
-        pairs = with_columns(self.forecasts.read(scope).join(prices, list(KEY), "left"), _LOCAL_DATE)
-        figures = {
-            "n_pairs": "count(price, predicted_price)",
-            "mae": mae("price", "predicted_price"),
-            "rmse": rmse("price", "predicted_price"),
-        }
-        return pairs.groupBy(*_DAY_KEY).agg(*aliased(figures))
+        error = F.col("predicted_price") - F.col("price")
+        return (
+            self.forecasts.read(scope)
+            .join(self.prices.read(scope), list(KEY), "left")
+            .groupBy("model_name", "zone", local_date("ts").alias("local_date"))
+            .agg(F.count(error).alias("n_pairs"), mae(error).alias("mae"), rmse(error).alias("rmse"))
+        )

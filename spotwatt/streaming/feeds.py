@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.concurrency import concurrently
-from spotwatt.market import SUPPLY, WEATHER
+from spotwatt.market import SUPPLY
 from spotwatt.operators.assembly import add_generation, add_load, own_prices
 from spotwatt.sources import weather
 from spotwatt.sources.feeds import FEEDS, PRICE_FEED, Feed
-from spotwatt.sources.keyed_table import KeyedTable, Scope, changed_days
+from spotwatt.sources.files import write_table
+from spotwatt.sources.keyed_table import Scope, changed_days
 from spotwatt.sources.storage import materialize
 from spotwatt.streaming.job import StreamJob
 
-WEATHER_SCHEMA = f"zone STRING, ts TIMESTAMP, seq BIGINT, entry_no INT, {', '.join(f'{m} DOUBLE' for m in WEATHER)}"
 _MARKET_SCHEMA = f"zone STRING, ts TIMESTAMP, price DOUBLE, {', '.join(f'{m} DOUBLE' for m in SUPPLY)}"
 
 
@@ -27,7 +27,9 @@ class FeedStream(StreamJob):
         self.inputs = tuple(feed.table for feed in self.feeds)
         self.readings = {feed: self.table(feed.table, feed.schema, feed.keys) for feed in self.feeds}
 
-    def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
+    def merge_feeds(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
+        """Merge each feed's new rows into its table. A lower ``seq`` wins even if it comes later."""
+
         def merge(feed: Feed) -> None:
             self.readings[feed].merge(feed.deliveries(arrived[feed.table]), batch_no)
 
@@ -35,35 +37,30 @@ class FeedStream(StreamJob):
 
 
 class FirstPrices(FeedStream):
-    """The first-delivered price of every zone and instant. A lower ``seq`` wins even if it comes later."""
+    """The first-delivered price of every zone and instant."""
 
     feeds = (PRICE_FEED,)
 
+    def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
+        self.merge_feeds(arrived, batch_no)
+
     def result(self) -> DataFrame:
         return self.readings[PRICE_FEED].read()
 
 
-def merge_weather(table: KeyedTable, payloads: DataFrame, batch_no: int, quarantine: str, keep: str = "true") -> None:
-    """Merge those readings of a batch of payloads that meet ``keep``, and set aside the unusable payloads."""
-    if table.has(batch_no):
-        return
-    parsed = materialize(weather.parse_payloads(payloads.hint("rebalance")), "payloads")
-    weather.unusable(parsed).write.parquet(f"{quarantine}/batch_no={batch_no}", mode="overwrite")
-    table.merge(weather.readings(parsed).where(keep), batch_no, weather.READING_ORDER)
-
-
 class WeatherReadings(StreamJob):
-    """The first weather reading of every zone and instant. Unusable payloads go to ``quarantine``."""
+    """The first weather reading of every zone and instant. Unusable payloads go to the folder ``quarantine``."""
 
     inputs = ("weather_payloads",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings = self.table("weather", WEATHER_SCHEMA)
-        self.quarantine = f"{self.folder}/quarantine"
+        self.readings = self.table("weather", weather.READING_SCHEMA)
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        merge_weather(self.readings, arrived["weather_payloads"], batch_no, self.quarantine)
+        parsed = materialize(weather.parse_payloads(self.share_out(arrived["weather_payloads"], "seq")), "payloads")
+        write_table(weather.unusable(parsed), f"{self.folder}/quarantine/batch_no={batch_no}")
+        self.readings.merge(weather.readings(parsed), batch_no, weather.READING_ORDER)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("entry_no")
@@ -79,8 +76,8 @@ class MarketRows(FeedStream):
         self.market = self.table("market", _MARKET_SCHEMA)
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        super().process(arrived, batch_no)
-        scope = Scope.of(changed_days(self.readings.values(), batch_no)) if batch_no else None
+        self.merge_feeds(arrived, batch_no)
+        scope = Scope.of(changed_days(self.readings.values(), batch_no)) if batch_no > 0 else None
         prices, load, generation = (table.read(scope) for table in self.readings.values())
         self.market.put(add_generation(add_load(own_prices(prices), load), generation), batch_no)
 

@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spotwatt.functions.columns import ColumnOrName
 from spotwatt.market import KEY
 from spotwatt.sources.keyed_table import KeyedTable
+from spotwatt.sources.storage import temporary_scratch
 from spotwatt.sources.tables import stream_table
 
 
@@ -33,20 +36,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
-    def start(
-        self, data_dir: str, *, every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
+    def start(self, data_dir: str, *, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume the job. It runs at the interval ``every``, or else ends once it has caught up."""
+        # One query carries all inputs, so that they share a checkpoint and each table has a single writer.
         streams = {name: stream_table(self.spark, data_dir, name, files_per_batch) for name in self.inputs}
-        tagged = [stream.selectExpr("*", f"'{name}' AS _input") for name, stream in streams.items()]
+        tagged = [stream.withColumn("_input", F.lit(name)) for name, stream in streams.items()]
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
         def take_batch(batch: DataFrame, batch_no: int) -> None:
             arrived = {
-                name: batch.where(f"_input = '{name}'").selectExpr(*stream.columns)
-                for name, stream in streams.items()
+                name: batch.where(F.col("_input") == name).select(*stream.columns) for name, stream in streams.items()
             }
-            self.process(arrived, batch_no)
+            with temporary_scratch(self.spark):
+                self.process(arrived, batch_no)
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = merged.writeStream.foreachBatch(take_batch).trigger(**trigger)
@@ -57,6 +59,10 @@ class StreamJob(ABC):
         self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = KEY, time: str = "ts") -> KeyedTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = KEY, time: ColumnOrName = "ts") -> KeyedTable:
         """One of the job's own tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, time)
+
+    def share_out(self, documents: DataFrame, id_column: str) -> DataFrame:
+        """Spread rows that are costly to parse over all cores; a micro-batch seldom has a file for each."""
+        return documents.repartition(self.spark.sparkContext.defaultParallelism, id_column)

@@ -2,24 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.functions import with_columns
-from spotwatt.functions.calendars import BELGIUM
+from spotwatt.concurrency import together
 from spotwatt.functions.times import HOUR_SECONDS, is_whole_hour, slot_start
-from spotwatt.market import FEATURES, KEY, NEIGHBORS
+from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, NEIGHBORS
 from spotwatt.models.scoring import score
 from spotwatt.models.store import load_model
 from spotwatt.operators import assembly, features
-from spotwatt.operators.series import Series
+from spotwatt.operators.features import DAY, LOOKBACK
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.feeds import FEEDS, LOAD_FEED
 from spotwatt.sources.keyed_table import Scope, changed_days, day_of
-from spotwatt.streaming.feeds import WEATHER_SCHEMA, FeedStream, merge_weather
+from spotwatt.sources.storage import materialize
+from spotwatt.streaming.feeds import FeedStream, WeatherReadings
 
 _FORECASTS = """zone STRING, ts TIMESTAMP, predicted_price DOUBLE, model_id BIGINT, batch_no BIGINT,
     ahead_of_price BOOLEAN"""
-_LOOKBACK_DAYS = features.LOOKBACK // features.DAY
+_LOOKBACK_DAYS = LOOKBACK // DAY
 
 
 class LiveForecaster(FeedStream):
@@ -35,64 +36,77 @@ class LiveForecaster(FeedStream):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
-        self.inputs += ("weather_payloads",)
         self.model = load_model(spark, model_path)
-        self.weather = self.table("weather", WEATHER_SCHEMA)
+        self.weather = WeatherReadings(spark, folder)
+        self.inputs += self.weather.inputs
         self.forecasts = self.table("forecasts", _FORECASTS)
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        on_the_hour = is_whole_hour("ts")
-        super().process({feed.table: arrived[feed.table].where(on_the_hour) for feed in FEEDS}, batch_no)
-        merge_weather(self.weather, arrived["weather_payloads"], batch_no, f"{self.folder}/quarantine", on_the_hour)
+        hourly = {feed.table: arrived[feed.table].where(is_whole_hour("ts")) for feed in self.feeds}
+        together(
+            self.spark, lambda: self.merge_feeds(hourly, batch_no), lambda: self.weather.process(arrived, batch_no)
+        )
         due = self.forecasts.unseen(_complete_hours(self._hourly_market(self._days_to_read(batch_no))))
-        facts = {"model_id": f"{self.model.model_id}L", "batch_no": f"{batch_no}L", "ahead_of_price": "price IS NULL"}
-        self.forecasts.put(with_columns(score(due, self.model), facts), batch_no)
+        facts = {
+            "model_id": F.lit(self.model.model_id).cast("long"),
+            "batch_no": F.lit(batch_no).cast("long"),
+            "ahead_of_price": F.isnull("price"),
+        }
+        self.forecasts.put(score(due, self.model).withColumns(facts), batch_no)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
     def _days_to_read(self, batch_no: int) -> Scope:
         """The zones' days whose features the batch may have completed, and the days these look back to."""
-        is_neighbor = F.col("zone").isin(*NEIGHBORS)
+        load = self.readings[LOAD_FEED]
         if batch_no == 0:
-            due = changed_days([self.readings[LOAD_FEED]], batch_no)
+            due = changed_days([load], batch_no)
         else:
-            changed = changed_days([*self.readings.values(), self.weather], batch_no)
+            changed = changed_days([*self.readings.values(), self.weather.readings], batch_no)
             # A neighbour's price is a feature of the next day in every zone that has load for that day.
-            next_days = Scope.of(changed.where(is_neighbor).selectExpr("day + 1 AS day"))
-            waiting = self.readings[LOAD_FEED].read(next_days).selectExpr("zone", f"{day_of('ts')} AS day")
-            own = changed.selectExpr("zone", f"explode(sequence(day, day + {_LOOKBACK_DAYS})) AS day")
-            due = own.union(waiting).distinct()
-        with_neighbors = F.explode(F.array("zone", *map(F.lit, NEIGHBORS))).alias("zone")
-        needed = due.where(~is_neighbor).selectExpr("zone", f"explode(sequence(day - {_LOOKBACK_DAYS}, day)) AS day")
-        return Scope.of(needed.select(with_neighbors, "day"))
+            next_days = Scope.of(changed.where(_is_neighbor()).select((F.col("day") + 1).alias("day")))
+            waiting = load.read(next_days).select("zone", day_of("ts"))
+            due = _widened(changed, 0, _LOOKBACK_DAYS).union(waiting).distinct()
+        needed = _widened(due.where(~_is_neighbor()), _LOOKBACK_DAYS, 0)
+        with_neighbors = needed.withColumn("zone", F.explode(F.array("zone", *map(F.lit, NEIGHBORS))))
+        return Scope.of(materialize(with_neighbors.distinct(), "days"))
 
     def _hourly_market(self, scope: Scope) -> DataFrame:
         """Every hour of the days in scope, with whatever has arrived for it."""
         prices, load, generation = (table.read(scope) for table in self.readings.values())
+        first_hour = F.col("day") * 24
         hours = (
-            scope.cells.where(~F.col("zone").isin(*NEIGHBORS))
-            .selectExpr("zone", "explode(sequence(day * 24, day * 24 + 23)) AS hour_no")
-            .selectExpr("zone", "hour_no", f"{slot_start('hour_no', HOUR_SECONDS)} AS ts")
+            scope.cells.where(~_is_neighbor())
+            .select("zone", F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour_no"))
+            .withColumn("ts", slot_start("hour_no", HOUR_SECONDS))
         )
-        market = assembly.add_load(hours.join(assembly.own_prices(prices), list(KEY), "left"), load)
-        market = market.join(assembly.generation_by_kind(generation), list(KEY), "left")
-        return assembly.add_neighbor_prices(assembly.add_weather(market, self.weather.read(scope)), prices)
+        for side in (prices, load, assembly.generation_by_kind(generation), self.weather.readings.read(scope)):
+            hours = hours.join(side.drop("seq", "entry_no"), list(KEY), "left")
+        return assembly.add_neighbor_prices(hours, prices)
+
+
+def _is_neighbor() -> Column:
+    return F.col("zone").isin(*NEIGHBORS)
+
+
+def _widened(days: DataFrame, earlier: int, later: int) -> DataFrame:
+    """Each zone's days, with that many days before and after each."""
+    return days.withColumn("day", F.explode(F.sequence(F.col("day") - earlier, F.col("day") + later)))
 
 
 def _complete_hours(market: DataFrame) -> DataFrame:
-    series = Series.of_bounded(market, lookback=features.LOOKBACK)
-    generation = {
-        f"{kind}_forecast": f"""CASE WHEN n_{kind} >= coalesce({series.lag(f"n_{kind}", features.DAY)}, 0)
-            THEN if(n_{kind} = 0, 0D, {kind}_forecast) END"""
-        for kind in ("solar", "wind")
-    }
-    series = series.with_columns(generation).with_columns(
-        BELGIUM.fields("ts")
-        | features.supply_demand(series)
-        | features.neighbor_history(series)
-        | features.price_history(series)
-        | {"hours_looked_back": f"hour_no - {series.lag('hour_no', features.LOOKBACK)}"}
-    )
+    """The hours that have all their features, with those features."""
+    series = ZoneSeries.of_bounded(market, lookback=LOOKBACK)
+
+    def output_if_complete(kind: str) -> Column:
+        listed = F.col(f"n_{kind}")
+        output = F.when(listed == 0, 0.0).otherwise(F.col(f"{kind}_forecast"))
+        return F.when(listed >= F.coalesce(series.lag(listed, DAY), F.lit(0)), output)
+
+    series = series.with_columns({f"{kind}_forecast": output_if_complete(kind) for kind in ("solar", "wind")})
     # The days in scope need not be consecutive; a lag that jumps a break between them is not a true hour.
-    return series.where(f"hours_looked_back = {features.LOOKBACK} AND {features.is_complete(FEATURES)}").rows()
+    is_unbroken = F.col("hour_no") - series.lag("hour_no", LOOKBACK) == LOOKBACK
+    derived = features.supply_demand(series) | features.neighbor_history(series) | features.price_history(series)
+    hours = series.with_columns(derived | {"is_unbroken": is_unbroken}).rows().where("is_unbroken")
+    return features.with_calendar(hours.dropna(subset=[f for f in FEATURES if f not in FEATURE_GROUPS["calendar"]]))

@@ -8,21 +8,20 @@ made stale and which others those depend on, and recomputes only these with the
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
-from spotwatt.functions.times import DAY_SECONDS, slot_start, time_slot
-from spotwatt.market import FEATURE_GROUPS
+from spotwatt.concurrency import together
+from spotwatt.functions.times import WEEK_SECONDS, slot_start, time_slot
 from spotwatt.operators import features
 from spotwatt.operators.lookup import attach
-from spotwatt.operators.series import Series
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.feeds import LOAD_FEED, PRICE_FEED
 from spotwatt.sources.keyed_table import Scope
 from spotwatt.sources.storage import materialize
 from spotwatt.streaming.feeds import FeedStream
 
-_WEEK_SECONDS = 7 * DAY_SECONDS
-_WEEK = {"week": time_slot("ts", _WEEK_SECONDS)}
+_INDEX_SCHEMA = "zone STRING, week BIGINT, n_rows BIGINT, has_value BOOLEAN"
 
 
 class SeriesStream(FeedStream):
@@ -38,79 +37,84 @@ class SeriesStream(FeedStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         [self.feed] = self.feeds
-        index = "zone STRING, week BIGINT, n_rows BIGINT, has_value BOOLEAN"
-        self.weeks = self.table("weeks", index, ["zone", "week"], slot_start("week", _WEEK_SECONDS))
+        self.weeks = self.table("weeks", _INDEX_SCHEMA, ["zone", "week"], slot_start("week", WEEK_SECONDS))
         self.derived = self.table("features", self.schema)
 
     @abstractmethod
-    def derive(self, series: Series) -> Series:
+    def derive(self, series: ZoneSeries) -> ZoneSeries:
         """Add the job's columns."""
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        super().process(arrived, batch_no)
+        self.merge_feeds(arrived, batch_no)
         readings = self.readings[self.feed]
         changed = readings.changes(batch_no)
         if batch_no == 0:
-            self.weeks.put(self._index_of(changed), batch_no)
-            self.derived.put(self._derived_from(changed), batch_no)
+            together(
+                self.spark,
+                lambda: self.weeks.put(self._index_of(changed), batch_no),
+                lambda: self.derived.put(self._derived_from(changed), batch_no),
+            )
             return
-        touched = changed.groupBy("zone", *aliased(_WEEK)).agg(*aliased({"first_change": "min(ts)"}))
+        touched = changed.groupBy("zone", _week()).agg(F.min("ts").alias("first_change"))
         self.weeks.put(self._index_of(readings.read(_scope_of(touched))), batch_no)
         weeks = materialize(self._weeks_to_read(touched), "weeks")
-        recomputed = with_columns(self._derived_from(readings.read(_scope_of(weeks))), _WEEK)
-        self.derived.put(attach(recomputed, weeks, ["zone", "week"]).where("ts >= stale_from"), batch_no)
+        recomputed = self._derived_from(readings.read(_scope_of(weeks))).select("*", _week())
+        stale = attach(recomputed, weeks, ["zone", "week"], salt_by="ts").where(F.col("ts") >= F.col("stale_from"))
+        self.derived.put(stale, batch_no)
 
     def result(self) -> DataFrame:
         return self.derived.read()
 
     def _derived_from(self, readings: DataFrame) -> DataFrame:
-        return self.derive(Series.of(readings.drop("seq"), lookback=self.lookback)).rows()
+        return self.derive(ZoneSeries.of(readings.drop("seq"), lookback=self.lookback)).rows()
 
     def _index_of(self, readings: DataFrame) -> DataFrame:
-        facts = {"n_rows": "count(1)", "has_value": f"count({self.feed.value}) > 0"}
-        return readings.groupBy("zone", *aliased(_WEEK)).agg(*aliased(facts))
+        has_value = F.count(self.feed.value) > 0
+        return readings.groupBy("zone", _week()).agg(F.count("*").alias("n_rows"), has_value.alias("has_value"))
 
     def _weeks_to_read(self, touched: DataFrame) -> DataFrame:
         """The weeks needed for recomputing; the stale ones among them have an instant ``stale_from``."""
         # These windows see one row per week of a zone.
-        in_order = "PARTITION BY zone ORDER BY week"
+        zone, week = Window.partitionBy("zone"), F.col("week")
         index = self.weeks.read().join(touched, "zone", "semi").join(touched, ["zone", "week"], "left")
-        last_known = f"max(if(has_value, week, NULL)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        index = with_columns(
-            index,
-            {
-                "rows_through": f"sum(n_rows) OVER ({in_order})",
-                "source_week": f"coalesce({last_known}, min(week) OVER ({in_order}))" if self.carries else "week",
-                "last_touched": f"max(if(first_change IS NULL, NULL, week)) OVER ({in_order})",
-                "changed_from": f"min(first_change) OVER ({in_order})",
-            },
-        )
-        # A week depends on the weeks that hold the last rows before it, and on what those carry values from.
-        last_rows = f"PARTITION BY zone ORDER BY rows_through RANGE {self.lookback - 1} PRECEDING"
-        index = with_columns(index, {"tail_source": f"min(source_week) OVER ({last_rows})"})
-        index = with_columns(index, {"reach": f"coalesce(lag(tail_source) OVER ({in_order}), week)"})
-        index = with_columns(index, {"is_stale": "last_touched >= reach"})
-        needed_from = f"min(if(is_stale, reach, NULL)) OVER ({in_order} DESC)"
+        last_touched = F.max(F.when(F.isnotnull("first_change"), week)).over(zone.orderBy("week"))
+        stale_from = F.when(last_touched >= F.col("reach"), F.min("first_change").over(zone.orderBy("week")))
+        needed_from = F.min(F.when(F.isnotnull("stale_from"), F.col("reach"))).over(zone.orderBy(F.desc("week")))
         return (
-            with_columns(index, {"needed_from": needed_from})
-            .where("week >= needed_from")
-            .selectExpr("zone", "week", "if(is_stale, changed_from, NULL) AS stale_from")
+            self._with_reach(index)
+            .withColumn("stale_from", stale_from)
+            .withColumn("needed_from", needed_from)
+            .where(week >= F.col("needed_from"))
+            .select("zone", "week", "stale_from")
         )
 
+    def _with_reach(self, index: DataFrame) -> DataFrame:
+        """Add ``reach``, the earliest week that a week's rows depend on.
 
-def _scope_of(weeks: DataFrame) -> Scope:
-    return Scope.of(weeks.selectExpr("zone", "explode(sequence(week * 7, week * 7 + 6)) AS day"))
+        That is the first week of the ``lookback`` rows before it, or the week that those carry a value from.
+        """
+        zone, week = Window.partitionBy("zone"), F.col("week")
+        in_order = zone.orderBy("week")
+        last_known = F.max(F.when(F.col("has_value"), week)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        source_week = F.coalesce(last_known, F.min(week).over(in_order)) if self.carries else week
+        last_rows = zone.orderBy("rows_through").rangeBetween(1 - self.lookback, Window.currentRow)
+        return (
+            index.withColumns({"rows_through": F.sum("n_rows").over(in_order), "source_week": source_week})
+            .withColumn("tail_source", F.min("source_week").over(last_rows))
+            .withColumn("reach", F.coalesce(F.lag("tail_source").over(in_order), week))
+        )
 
 
 class PriceFeatures(SeriesStream):
     """Each zone's first-delivered prices with their lags and rolling figures."""
 
     feeds = (PRICE_FEED,)
-    schema = "zone STRING, ts TIMESTAMP, " + ", ".join(f"{c} DOUBLE" for c in ("price", *FEATURE_GROUPS["price_history"]))
+    schema = """zone STRING, ts TIMESTAMP, price DOUBLE, price_lag_24 DOUBLE, price_lag_48 DOUBLE,
+        price_lag_168 DOUBLE, price_mean_24h DOUBLE, price_std_24h DOUBLE"""
     lookback = features.LOOKBACK
     carries = False
 
-    def derive(self, series: Series) -> Series:
+    def derive(self, series: ZoneSeries) -> ZoneSeries:
         return series.with_columns(features.price_history(series))
 
 
@@ -122,7 +126,19 @@ class CarriedLoad(SeriesStream):
     lookback = features.DAY
     carries = True
 
-    def derive(self, series: Series) -> Series:
-        known = {"load_forecast": "load_forecast", "source_ts": "if(load_forecast IS NULL, NULL, ts)"}
-        filled = series.with_nearest(before=known).with_columns({"load_forecast": "coalesce(load_forecast, 0D)"})
-        return filled.with_columns(features.load_trend(filled))
+    def derive(self, series: ZoneSeries) -> ZoneSeries:
+        return (
+            series.with_columns({"source_ts": F.when(F.isnotnull("load_forecast"), F.col("ts"))})
+            .with_nearest(before={"load_forecast": "load_forecast", "source_ts": "source_ts"})
+            .with_columns({"load_forecast": F.coalesce("load_forecast", F.lit(0.0))})
+            .with_columns(features.load_trend(series))
+        )
+
+
+def _week() -> Column:
+    return time_slot("ts", WEEK_SECONDS).alias("week")
+
+
+def _scope_of(weeks: DataFrame) -> Scope:
+    first_day = F.col("week") * 7
+    return Scope.of(weeks.select("zone", F.explode(F.sequence(first_day, first_day + 6)).alias("day")))

@@ -7,43 +7,50 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.functions import aliased, with_columns
 from spotwatt.functions.times import HOUR_SECONDS, slot_start, time_slot
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.scoring import score
 from spotwatt.models.store import load_model, newest_model_id
 from spotwatt.sources.keyed_table import Scope, day_of
-from spotwatt.sources.requests import validate
+from spotwatt.sources.requests import is_valid, validate
 from spotwatt.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-_ANSWERS = """request_id BIGINT, sent_at TIMESTAMP, status STRING, predicted_price DOUBLE, reason STRING,
-    model_id BIGINT"""
+_ANSWERS = "request_id BIGINT, sent_at TIMESTAMP, status STRING, predicted_price DOUBLE, reason STRING, model_id BIGINT"
 _VERDICTS = "request_id BIGINT, caller STRING, sent_at TIMESTAMP, status STRING"
 _COUNTS = "caller STRING, hour_start TIMESTAMP, n_valid BIGINT, n_rejected BIGINT"
 
 
-def answer(requests: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Each request as ``scored``, with a price and the id of the model, or ``rejected``, with a reason."""
+def answer(validated: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Each validated request as ``scored``, with a price and the model's id, or ``rejected``, with a reason."""
     outcome = {
-        "predicted_price": "if(status = 'valid', predicted_price, NULL)",
-        "model_id": f"if(status = 'valid', {model.model_id}L, NULL)",
-        "status": "if(status = 'valid', 'scored', 'rejected')",
+        "predicted_price": F.when(is_valid(), F.col("predicted_price")),
+        "model_id": F.when(is_valid(), model.model_id).cast("long"),
+        "status": F.when(is_valid(), "scored").otherwise("rejected"),
     }
-    return with_columns(score(validate(requests), model), outcome)
+    return score(validated, model).withColumns(outcome)
 
 
-class RequestScorer(StreamJob):
+class RequestStream(StreamJob):
+    """A job that follows the scoring requests."""
+
+    inputs = ("score_requests",)
+
+    def validated(self, arrived: Mapping[str, DataFrame]) -> DataFrame:
+        """The batch's requests, each once, with their verdicts."""
+        return validate(self.share_out(arrived["score_requests"].distinct(), "request_id"))
+
+
+class RequestScorer(RequestStream):
     """Answer every request exactly once. A bad request is rejected and never stops the stream.
 
     The model is loaded once. With ``follow_models``, a newer one takes over between two micro-batches as soon
     as it is published; answers already given stand.
     """
 
-    inputs = ("score_requests",)
-
     def __init__(self, spark: SparkSession, folder: str, model_path: str, follow_models: bool = False) -> None:
         super().__init__(spark, folder)
         self.model_path = model_path
@@ -55,35 +62,32 @@ class RequestScorer(StreamJob):
         if self.follow_models and newest_model_id(self.spark, self.model_path) not in (None, self.model.model_id):
             self.model = load_model(self.spark, self.model_path)
             logger.info("model %d serves from batch %d on", self.model.model_id, batch_no)
-        fresh = self.answers.unseen(arrived["score_requests"].distinct())
-        self.answers.put(answer(fresh, self.model), batch_no)
+        answers = answer(self.validated(arrived), self.model).select(*self.answers.columns)
+        self.answers.put(self.answers.unseen(answers), batch_no)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
 
-class RequestHealth(StreamJob):
+class RequestHealth(RequestStream):
     """The number of valid and rejected requests per caller and UTC hour."""
 
-    inputs = ("score_requests",)
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.verdicts = self.table("verdicts", _VERDICTS, ["request_id"], "sent_at")
         self.counts = self.table("counts", _COUNTS, ["caller", "hour_start"], "hour_start")
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        self.verdicts.put(validate(self.verdicts.unseen(arrived["score_requests"].distinct())), batch_no)
-        tallies = self.verdicts.changes(batch_no).selectExpr(
+        self.verdicts.put(self.verdicts.unseen(self.validated(arrived).select(*self.verdicts.columns)), batch_no)
+        tallies = self.verdicts.changes(batch_no).select(
             "caller",
-            f"{slot_start(time_slot('sent_at', HOUR_SECONDS), HOUR_SECONDS)} AS hour_start",
-            "bigint(status = 'valid') AS n_valid",
-            "bigint(status != 'valid') AS n_rejected",
+            slot_start(time_slot("sent_at", HOUR_SECONDS), HOUR_SECONDS).alias("hour_start"),
+            is_valid().cast("long").alias("n_valid"),
+            (~is_valid()).cast("long").alias("n_rejected"),
         )
-        if batch_no:
-            days = Scope.of(tallies.selectExpr(f"{day_of('hour_start')} AS day"))
-            tallies = tallies.unionByName(self.counts.read(days))
-        totals = aliased({"n_valid": "sum(n_valid)", "n_rejected": "sum(n_rejected)"})
+        if batch_no > 0:
+            tallies = tallies.unionByName(self.counts.read(Scope.of(tallies.select(day_of("hour_start")))))
+        totals = [F.sum(name).alias(name) for name in ("n_valid", "n_rejected")]
         self.counts.put(tallies.groupBy("caller", "hour_start").agg(*totals), batch_no)
 
     def result(self) -> DataFrame:

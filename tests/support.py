@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spotwatt.operators.series import SEGMENT_ROWS_SETTING
+from spotwatt.settings import TASK_ROWS
 from spotwatt.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -23,11 +23,11 @@ def hour(number):
 @contextmanager
 def segments_of(spark, rows):
     """Treat every zone with more than that many rows as a long one."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, str(rows))
+    spark.conf.set(TASK_ROWS.key, str(rows))
     try:
         yield
     finally:
-        spark.conf.unset(SEGMENT_ROWS_SETTING)
+        spark.conf.unset(TASK_ROWS.key)
 
 
 def run_sql(sql, data_dir):
@@ -45,8 +45,9 @@ def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order and up to rounding."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or field.type.num_fields)]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    scalars = [field for field in actual.schema if not field.type.num_fields]
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda field: pa.types.is_floating(field.type))]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_column(name, actual[name], expected[name])
 
