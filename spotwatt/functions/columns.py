@@ -25,6 +25,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def none_missing(names: Iterable[str]) -> Column:
+    """Whether all the columns have a value in the row.
+
+    Use this and not ``dropna`` on wide tables. That is one predicate over all columns, of which Spark's
+    constraint inference derives a variant for every subset of the columns that are aliases.
+    """
+    return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))
+
+
 def count_missing(names: Iterable[str]) -> Column:
     """How many of the columns are null in the row."""
     return reduce(operator.add, (F.isnull(name).cast("int") for name in names), F.lit(0))

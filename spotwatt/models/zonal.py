@@ -80,15 +80,18 @@ def score_by_zone(numbered: DataFrame, models: DataFrame) -> DataFrame:
     copies = numbered.select(F.col("zone").alias("model_zone"), slice_no.alias("model_slice")).distinct()
     copies = copies.join(models.withColumnRenamed("zone", "model_zone"), "model_zone")
 
+    schema = numbered.select(*kept).schema.add("prediction_log", "double")
+    # Tasks get instants labelled with the session's time zone, and must hand them back labelled as UTC.
+    arrow_schema = to_arrow_schema(schema)
+
     def predict_slice(slice_rows: pa.Table, model: pa.Table) -> pa.Table:
         predictions = pa.nulls(len(slice_rows), pa.float64())
         if len(model):
             nodes = pa.Table.from_struct_array(model["nodes"][0].values)
             trees = kernels.flatten(nodes, model["base_score"][0].as_py(), inputs)
             predictions = kernels.predict(trees, kernels.as_matrix(slice_rows["features"], len(inputs)))
-        return slice_rows.select(kept).append_column("prediction_log", predictions)
+        return slice_rows.select(kept).append_column("prediction_log", predictions).cast(arrow_schema)
 
-    schema = numbered.select(*kept).schema.add("prediction_log", "double")
     pairs = rows.groupBy("zone", "slice_no").cogroup(copies.groupBy("model_zone", "model_slice"))
     scored = pairs.applyInArrow(predict_slice, schema)
     return scored.withColumn("predicted_price", from_log_scale("prediction_log")).drop("prediction_log")

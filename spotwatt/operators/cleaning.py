@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.columns import any_of
+from spotwatt.functions.columns import none_missing
 from spotwatt.functions.prices import clip, clip_bounds
 from spotwatt.market import CLEANING_QUANTILE, EPSILON, KEY, MEASURES, PRICE_FLOOR, PRICES, present
 from spotwatt.operators.series import ZoneSeries
@@ -33,7 +33,7 @@ def clean(series: ZoneSeries) -> ZoneSeries:
 def filled_cells(series: ZoneSeries) -> DataFrame:
     """Every null cell with the value that :func:`interpolate` gives it and the kind and length of its gap."""
     measures = present(series.columns, MEASURES)
-    rows = _with_gap_edges(series, measures).where(any_of(F.isnull(name) for name in measures)).rows()
+    rows = _with_gap_edges(series, measures).where(~none_missing(measures)).rows()
     entries = [entry for name in measures for entry in (F.lit(name), name, f"_before_{name}", f"_after_{name}")]
     cells = F.stack(F.lit(len(measures)), *entries).alias("measure", "value", "before", "after")
     has_before, has_after = F.isnotnull("before"), F.isnotnull("after")

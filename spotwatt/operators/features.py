@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.calendars import BELGIUM, Calendar, is_weekend
-from spotwatt.functions.columns import any_of
+from spotwatt.functions.columns import none_missing
 from spotwatt.functions.prices import clip
 from spotwatt.functions.times import local_date, local_hour
 from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, MEASURES, NEIGHBORS, SUPPLY, TARGET_QUANTILE, present
@@ -124,7 +124,7 @@ def table_columns(columns: Collection[str]) -> list[str]:
 
 def is_complete(columns: Collection[str]) -> Column:
     """Whether a row from :func:`with_features` has all the features, and the target, that are among the columns."""
-    return ~any_of(F.isnull(name) for name in present(columns, _MAY_BE_MISSING))
+    return none_missing(present(columns, _MAY_BE_MISSING))
 
 
 def feature_series(deliveries: DataFrame, *, regularize: bool = False, calendar: Calendar = BELGIUM) -> ZoneSeries:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.columns import any_of, count_missing
+from spotwatt.functions.columns import count_missing, none_missing
 from spotwatt.functions.times import local_month_start, local_year
 from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, MEASURES, present
 from spotwatt.operators.features import LOOKBACK, market_inputs, neighbor_history, price_history
@@ -105,7 +105,7 @@ def row_fates(deliveries: DataFrame) -> DataFrame:
     rows = series.with_columns(price_history(series) | neighbor_history(series) | {"in_warm_up": in_warm_up}).rows()
 
     def lacks(group: str) -> Column:
-        return any_of(F.isnull(name) for name in present(rows.columns, FEATURE_GROUPS[group]))
+        return ~none_missing(present(rows.columns, FEATURE_GROUPS[group]))
 
     fates = {
         "warm_up": F.col("in_warm_up"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.concurrency import together
+from spotwatt.functions.columns import none_missing
 from spotwatt.functions.times import HOUR_SECONDS, is_whole_hour, slot_start
-from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY, NEIGHBORS
+from spotwatt.market import FEATURES, KEY, NEIGHBORS, present
 from spotwatt.models.scoring import score
 from spotwatt.models.store import load_model
 from spotwatt.operators import assembly, features
@@ -109,4 +110,4 @@ def _complete_hours(market: DataFrame) -> DataFrame:
     is_unbroken = F.col("hour_no") - series.lag("hour_no", LOOKBACK) == LOOKBACK
     derived = features.supply_demand(series) | features.neighbor_history(series) | features.price_history(series)
     hours = series.with_columns(derived | {"is_unbroken": is_unbroken}).rows().where("is_unbroken")
-    return features.with_calendar(hours.dropna(subset=[f for f in FEATURES if f not in FEATURE_GROUPS["calendar"]]))
+    return features.with_calendar(hours.where(none_missing(present(hours.columns, FEATURES))))
