@@ -11,7 +11,7 @@ from spotwatt.models.fitting import BoostParams
 from spotwatt.models.tuning import SearchSettings
 from spotwatt.plans import application, cleaning, features, ingest, prediction, retraining, training
 from spotwatt.session import build_session
-from spotwatt.sources.files import read_market_rows
+from spotwatt.sources.files import read_market_rows, read_rows
 from spotwatt.streaming.errors import DailyErrors
 from spotwatt.streaming.feeds import FirstPrices, MarketRows, WeatherReadings
 from spotwatt.streaming.job import StreamJob
@@ -114,7 +114,7 @@ def _import_exports(spark: SparkSession, args: Namespace) -> None:
 @_command("merge", "market", "output")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of raw rows into a stored market table."""
-    cleaning.merge_raw_rows(read_market_rows(spark, args.market), args.output)
+    cleaning.merge_raw_rows(read_rows(spark, args.market, "market table"), args.output)
 
 
 @_command("clean", "market", "output", "--format")

@@ -31,12 +31,12 @@ def none_missing(names: Iterable[str]) -> Column:
     Use this and not ``dropna`` on wide tables. That is one predicate over all columns, of which Spark's
     constraint inference derives a variant for every subset of the columns that are aliases.
     """
-    return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
 
 
 def count_missing(names: Iterable[str]) -> Column:
     """How many of the columns are null in the row."""
-    return reduce(operator.add, (F.isnull(name).cast("int") for name in names), F.lit(0))
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in names) or "0")
 
 
 def computed_once(value: ColumnOrName) -> Column:

@@ -94,36 +94,56 @@ def boost(matrix: np.ndarray, labels: np.ndarray, names: list[str], params: dict
     residuals, nodes = labels.copy(), []
     for tree_no in range(params["n_estimators"]):
         rate = params["learning_rate"] if tree_no else 1.0
-        drawn = random.permutation(len(labels)) < np.ceil(params["subsample"] * len(labels))
-        inputs = np.sort(random.permutation(len(names))[: int(np.ceil(params["colsample_bytree"] * len(names)))])
-        pending = [(np.arange(len(labels)), 0)]
-        for node_no, (rows, depth) in enumerate(pending):
-            node, sample = {"tree_no": tree_no, "node_no": node_no}, rows[drawn[rows]]
-            gain = -np.inf
-            if depth < params["max_depth"]:
-                gain, best, cut = _best_split(bins, inputs, sample, residuals[sample], params)
-            if gain > params["gamma"]:
-                node |= {"feature": names[best], "threshold": edges[best, cut], "gain": gain}
-                node |= {"left_node": len(pending), "right_node": len(pending) + 1}
-                goes_left = bins[best, rows] <= cut
-                pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
+        is_drawn = random.permutation(len(labels)) < params["subsample"] * len(labels)
+        inputs = np.flatnonzero(random.permutation(len(names)) < params["colsample_bytree"] * len(names))
+        for node in _grow_tree(bins[inputs], residuals, is_drawn, rate, params):
+            if "leaf" not in node:
+                line, cut = inputs[node.pop("line")], node.pop("cut")
+                node |= {"feature": names[line], "threshold": edges[line, cut]}
+            nodes.append(node | {"tree_no": tree_no})
+    return nodes
+
+
+def _grow_tree(bins: np.ndarray, residuals: np.ndarray, is_drawn: np.ndarray, rate: float, params: dict) -> list[dict]:
+    """Grow one tree on the drawn rows, a level at a time, and take its leaves off all rows' residuals."""
+    nodes, width = [], 1
+    rows, places = np.arange(len(residuals)), np.zeros(len(residuals), int)
+    for depth in range(params["max_depth"] + 1):
+        sample, sample_places = rows[is_drawn[rows]], places[is_drawn[rows]]
+        means = np.bincount(sample_places, residuals[sample]) / np.bincount(sample_places)
+        is_split = np.zeros(width, bool)
+        if depth < params["max_depth"]:
+            centred = residuals[sample] - means[sample_places]
+            gains, lines, cuts = _best_splits(bins[:, sample], sample_places, centred, params)
+            is_split = gains > params["gamma"]
+        left_places, next_level = 2 * (np.cumsum(is_split) - 1), len(nodes) + width
+        for place in range(width):
+            node, left = {"node_no": len(nodes)}, next_level + left_places[place]
+            if is_split[place]:
+                node |= {"line": lines[place], "cut": cuts[place], "gain": gains[place]}
+                nodes.append(node | {"left_node": left, "right_node": left + 1})
             else:
-                node["leaf"] = rate * residuals[sample].mean()
-                residuals[rows] -= node["leaf"]
-            nodes.append(node)
+                nodes.append(node | {"leaf": rate * means[place]})
+        goes_on = is_split[places]
+        residuals[rows[~goes_on]] -= rate * means[places[~goes_on]]
+        if not goes_on.any():
+            break
+        rows, places, width = rows[goes_on], places[goes_on], 2 * is_split.sum()
+        places = left_places[places] + (bins[lines[places], rows] > cuts[places])
     return nodes
 
 
-def _best_split(
-    bins: np.ndarray, inputs: np.ndarray, rows: np.ndarray, residuals: np.ndarray, params: dict
-) -> tuple[float, int, int]:
-    """The largest drop in summed squared error, with the input and the last bin that go left for it."""
-    centred = residuals - residuals.mean()
-    binned = [bins[line].take(rows) for line in inputs]
-    n_left = np.cumsum([np.bincount(line, minlength=params["max_bins"]) for line in binned], axis=1)
-    sum_left = np.cumsum([np.bincount(line, centred, params["max_bins"]) for line in binned], axis=1)
-    n_right = len(rows) - n_left
-    gains = sum_left**2 * len(rows) / np.maximum(n_left * n_right, 1)
-    gains[np.minimum(n_left, n_right) < params["min_child_weight"]] = -np.inf
-    line, cut = np.unravel_index(gains.argmax(), gains.shape)
-    return gains[line, cut], inputs[line], cut
+def _best_splits(
+    bins: np.ndarray, places: np.ndarray, centred: np.ndarray, params: dict
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node of a level, the largest drop in summed squared error, its input and its last bin to go left."""
+    shape = (places.max() + 1, len(bins), params["max_bins"])
+    cells = ((places * shape[1] + np.arange(shape[1])[:, None]) * shape[2] + bins).ravel()
+    n_left = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
+    sum_left = np.bincount(cells, np.tile(centred, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=2)
+    n_rows = n_left[:, :1, -1:]
+    n_right = n_rows - n_left
+    gains = sum_left**2 * n_rows / np.maximum(n_left * n_right, 1)
+    gains[np.minimum(n_left, n_right) < max(params["min_child_weight"], 1)] = -np.inf
+    gains = gains.reshape(shape[0], -1)
+    return gains.max(axis=1), *np.divmod(gains.argmax(axis=1), shape[2])

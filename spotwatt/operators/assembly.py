@@ -1,7 +1,7 @@
 """Joining the feeds into the raw market table.
 
 Prices lead: every other feed is left-joined on zone and exact instant, never averaged or carried forward.
-Each side is first reduced to one row per zone and instant, which also leaves it partitioned for the join.
+Each side is first reduced to one row per zone and instant, which leaves it partitioned and sorted for the join.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.functions.columns import named
 from spotwatt.market import KEY, MEASURES, NEIGHBORS, WEATHER, present
-from spotwatt.operators.dedup import first_per_key
+from spotwatt.operators.dedup import first_per_key, instant_first
 from spotwatt.operators.lookup import attach
 from spotwatt.sources.feeds import GENERATION_FEED
 from spotwatt.sources.weather import READING_ORDER
@@ -73,12 +74,13 @@ def generation_by_kind(generation: DataFrame) -> DataFrame:
         return F.coalesce(known, F.when(F.count_if(of_kind) > 1, 0.0))
 
     firsts = first_per_key(generation, GENERATION_FEED.keys)
-    return firsts.groupBy(*KEY).agg(
-        total(is_solar).alias("solar_forecast"),
-        total(is_wind).alias("wind_forecast"),
-        F.count_if(is_solar).cast("int").alias("n_solar"),
-        F.count_if(is_wind).cast("int").alias("n_wind"),
-    )
+    totals = {
+        "solar_forecast": total(is_solar),
+        "wind_forecast": total(is_wind),
+        "n_solar": F.count_if(is_solar).cast("int"),
+        "n_wind": F.count_if(is_wind).cast("int"),
+    }
+    return firsts.groupBy(*instant_first(KEY)).agg(*named(totals)).select(*KEY, *totals)
 
 
 def generation_by_technology(generation: DataFrame, columns: Mapping[str, str]) -> DataFrame:

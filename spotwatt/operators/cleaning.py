@@ -1,6 +1,9 @@
 """Filling gaps and clipping price outliers, zone by zone."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +15,29 @@ from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.summaries import summarize_each
 
 
+class _GapEdges(NamedTuple):
+    """The names of the columns that hold the position and value of the nearest known cell on each side."""
+
+    start_row: str
+    start: str
+    end_row: str
+    end: str
+
+    @classmethod
+    def of(cls, measure: str) -> _GapEdges:
+        return cls(*(f"_{edge}_of_{measure}" for edge in cls._fields))
+
+    def on_line(self) -> Column:
+        """The value at ``row_no`` on the line between the two cells, or that of the only one there is."""
+        start_row, start, end_row, end = map(F.col, self)
+        slope = F.try_divide(end - start, end_row - start_row)
+        return F.coalesce(start + slope * (F.col("row_no") - start_row), start, end)
+
+
 def interpolate(series: ZoneSeries, measures: Sequence[str] = MEASURES) -> ZoneSeries:
     """Fill nulls linearly by row position; at either end of a zone, with the nearest value."""
     measures = present(series.columns, measures)
-    filled = {name: F.coalesce(name, _on_line(f"_before_{name}", f"_after_{name}")) for name in measures}
+    filled = {name: F.coalesce(name, _GapEdges.of(name).on_line()) for name in measures}
     return _with_gap_edges(series, measures).with_columns(filled).select(*series.columns)
 
 
@@ -34,11 +56,12 @@ def filled_cells(series: ZoneSeries) -> DataFrame:
     """Every null cell with the value that :func:`interpolate` gives it and the kind and length of its gap."""
     measures = present(series.columns, MEASURES)
     rows = _with_gap_edges(series, measures).where(~none_missing(measures)).rows()
-    entries = [entry for name in measures for entry in (F.lit(name), name, f"_before_{name}", f"_after_{name}")]
-    cells = F.stack(F.lit(len(measures)), *entries).alias("measure", "value", "before", "after")
-    has_before, has_after = F.isnotnull("before"), F.isnotnull("after")
-    kind = F.when(has_before & has_after, "inner").when(has_after, "leading").when(has_before, "trailing")
-    gap_rows = F.coalesce("after.row_no", F.col("n_rows") + 1) - F.coalesce("before.row_no", F.lit(0)) - 1
+    entries = [entry for name in measures for entry in (F.lit(name), name, *_GapEdges.of(name))]
+    edges = _GapEdges.of("value")
+    cells = F.stack(F.lit(len(measures)), *entries).alias("measure", "value", *edges)
+    has_start, has_end = F.isnotnull(edges.start), F.isnotnull(edges.end)
+    kind = F.when(has_start & has_end, "inner").when(has_end, "leading").when(has_start, "trailing")
+    gap_rows = F.coalesce(edges.end_row, F.col("n_rows") + 1) - F.coalesce(edges.start_row, F.lit(0)) - 1
     return (
         rows.select(*KEY, "row_no", "n_rows", cells)
         .where(F.isnull("value"))
@@ -47,7 +70,7 @@ def filled_cells(series: ZoneSeries) -> DataFrame:
             "measure",
             kind.otherwise("empty").alias("kind"),
             gap_rows.alias("gap_rows"),
-            _on_line("before", "after").alias("filled"),
+            edges.on_line().alias("filled"),
         )
     )
 
@@ -69,20 +92,14 @@ def clipping_effect(series: ZoneSeries, level: float = CLEANING_QUANTILE, floor:
 
 
 def _with_gap_edges(series: ZoneSeries, measures: Sequence[str]) -> ZoneSeries:
-    """Add, per measure, the ``row_no`` and ``value`` of the nearest known cell on each side."""
-    known = {
-        f"_known_{name}": F.when(F.isnotnull(name), F.struct("row_no", F.col(name).alias("value"))) for name in measures
-    }
-    before, after = ({f"_{side}_{name}": f"_known_{name}" for name in measures} for side in ("before", "after"))
-    return series.numbered().with_columns(known).with_nearest(before=before, after=after)
-
-
-def _on_line(before: str, after: str) -> Column:
-    """The value at ``row_no`` on the line between two known cells, or that of the only one there is."""
-    start_row, start = F.col(f"{before}.row_no"), F.col(f"{before}.value")
-    end_row, end = F.col(f"{after}.row_no"), F.col(f"{after}.value")
-    slope = F.try_divide(end - start, end_row - start_row)
-    return F.coalesce(start + slope * (F.col("row_no") - start_row), start, end)
+    """Number the rows and add the :class:`_GapEdges` of each measure."""
+    known_rows, before, after = {}, {}, {}
+    for name in measures:
+        edges, known_row = _GapEdges.of(name), f"_row_with_{name}"
+        known_rows[known_row] = F.when(F.isnotnull(name), F.col("row_no"))
+        before |= {edges.start_row: known_row, edges.start: name}
+        after |= {edges.end_row: known_row, edges.end: name}
+    return series.numbered().with_columns(known_rows).with_nearest(before=before, after=after)
 
 
 def _with_caps(series: ZoneSeries, level: float) -> ZoneSeries:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import computed_once
@@ -14,25 +14,33 @@ def drop_unreadable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ts", computed_once("ts")).where(F.isnotnull("ts"))
 
 
+def instant_first(keys: Sequence[str]) -> list[str]:
+    """The keys in the order to shuffle and sort them by.
+
+    Spark's sort is quick where the first key alone decides, which an instant does far more often than a zone.
+    Tables that are shuffled in this same order can then be joined without another shuffle.
+    """
+    return sorted(keys, key=lambda name: name != "ts")
+
+
 def first_per_key(
-    rows: DataFrame,
-    keys: Sequence[str] = KEY,
-    order: Sequence[str] = ("seq",),
-    *,
-    descending: bool = False,
-    count_as: str | None = None,
+    rows: DataFrame, keys: Sequence[str] = KEY, order: Sequence[str] = ("seq",), *, descending: bool = False
 ) -> DataFrame:
     """Keep, per key, the row that comes first by ``order``: whole, with its nulls.
 
-    Rows of a key that tie on ``order`` must be copies. ``count_as`` names a column for the key's number of rows.
-    This is an aggregation and not a window, so copies collapse before the shuffle however many there are.
+    Rows of a key that tie on ``order`` must be copies. Spark applies the limit of one row on both sides of the
+    shuffle, so a task receives at most one row per key and input partition, however many copies there are.
     """
+    direction = F.desc if descending else F.asc
+    rank = F.row_number().over(Window.partitionBy(*instant_first(keys)).orderBy(*map(direction, order)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def first_with_count(
+    rows: DataFrame, count_as: str, keys: Sequence[str] = KEY, order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Like :func:`first_per_key`, with the key's number of rows. Both are aggregated before the shuffle."""
     values = [name for name in rows.columns if name not in keys]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    if len(order) == 1:
-        # Fixed-width buffers keep this a hash aggregation; a struct would force a sort.
-        pick_by = F.max_by if descending else F.min_by
-        return rows.groupBy(*keys).agg(*[pick_by(name, order[0]).alias(name) for name in values], *counts)
-    pick = F.max if descending else F.min
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*dict.fromkeys([*order, *values]))).alias("_winner"), *counts)
-    return winners.select(*keys, *[f"_winner.{name}" for name in values], *([count_as] if count_as else []))
+    first = F.min(F.struct(*dict.fromkeys([*order, *values])))
+    groups = rows.groupBy(*instant_first(keys)).agg(first.alias("_first"), F.count("*").alias(count_as))
+    return groups.select(*keys, *[f"_first.{name}" for name in values], count_as)

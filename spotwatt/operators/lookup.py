@@ -17,6 +17,11 @@ def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     return n_rows * len(table.columns) <= BROADCAST_CELLS.of(table.sparkSession)
 
 
+def row_label(rows: DataFrame) -> str:
+    """The column that tells a zone's rows apart: ``seq`` where instants may repeat, else ``ts``."""
+    return "seq" if "seq" in rows.columns else "ts"
+
+
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str | None = None) -> DataFrame:
     """Left-join a summary that has at most one row per key.
 

@@ -69,7 +69,7 @@ def _entries(array: Column, names: Iterable[str]) -> list[Column]:
 
 
 def _count_steps(cells: DataFrame) -> DataFrame:
-    """Count each value inside a bracket. All values on one side of it count as the one nearest to it."""
+    """Count each value inside a bracket. All values on one side of it form a single step."""
     value = F.col("value")
     side = F.when(value < F.col("low"), -1).when(value > F.col("high"), 1).otherwise(0)
     return cells.groupBy(*_QUANTILE_KEY, side.alias("side"), F.when(side == 0, value).alias("inside")).agg(
@@ -79,9 +79,19 @@ def _count_steps(cells: DataFrame) -> DataFrame:
 
 def _interpolate(steps: DataFrame) -> DataFrame:
     """Read each ``quantile`` off the running counts of its steps."""
-    position = F.col("level") * (F.col("n_values") - 1)
     ranked = steps.withColumn("n_through", F.sum("n").over(Window.partitionBy(*_QUANTILE_KEY).orderBy("smallest")))
-    value = F.when(F.col("side") < 0, F.col("largest")).otherwise(F.col("smallest"))
-    below, above = (F.min(F.when(F.col("n_through") > rank, value)) for rank in (F.floor(position), F.ceil(position)))
+    position = F.col("level") * (F.col("n_values") - 1)
+    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
     quantile = below + (above - below) * (position - F.floor(position))
     return ranked.groupBy(*_QUANTILE_KEY).agg(quantile.alias("quantile"))
+
+
+def _value_at(rank: Column) -> Column:
+    """An aggregate over the steps: the value of that rank, from 0. It fails sooner than give an inexact one."""
+    first_rank, last_rank = F.col("n_through") - F.col("n"), F.col("n_through") - 1
+    value = (
+        F.when((F.col("side") == 0) | (rank == first_rank), F.col("smallest"))
+        .when(rank == last_rank, F.col("largest"))
+        .otherwise(F.raise_error("the quantile lies outside its sketched bracket"))
+    )
+    return F.max(F.when(rank.between(first_rank, last_rank), value))

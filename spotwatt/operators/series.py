@@ -15,15 +15,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import ColumnOrName
 from spotwatt.functions.times import HOUR_SECONDS, time_slot
-from spotwatt.operators.dedup import drop_unreadable, first_per_key
-from spotwatt.operators.lookup import attach
+from spotwatt.operators.dedup import drop_unreadable, first_per_key, first_with_count
+from spotwatt.operators.lookup import attach, row_label
 from spotwatt.operators.quantiles import exact_quantiles, in_memory_quantiles
 from spotwatt.settings import TASK_ROWS
 from spotwatt.sources.storage import materialize
@@ -39,6 +39,10 @@ _PIECE = ("zone", "_home", "_reach")
 _LAYOUT_COLUMNS = ("_segment", "_home", "_reach")
 
 
+def _in_time_order(*tie_breakers: str) -> WindowSpec:
+    return Window.partitionBy("zone", "_segment").orderBy("ts", *tie_breakers)
+
+
 @dataclass(frozen=True)
 class ZoneSeries:
     """Many zones' rows, one per instant, laid out for operations in time order."""
@@ -46,6 +50,7 @@ class ZoneSeries:
     short: DataFrame
     long: DataFrame | None
     lookback: int
+    _in_order: WindowSpec = field(default_factory=_in_time_order, repr=False)
 
     @classmethod
     def of(cls, deliveries: DataFrame, *, lookback: int = 0, count_as: str | None = None) -> ZoneSeries:
@@ -63,7 +68,7 @@ class ZoneSeries:
             return cls(short, None, lookback)
         long = drop_unreadable(long)
         if may_repeat:
-            long = first_per_key(long, count_as=count_as)
+            long = first_with_count(long, count_as) if count_as else first_per_key(long)
         return cls(short, _cut_into_segments(materialize(long, "long-zones"), lookback), lookback)
 
     @classmethod
@@ -107,19 +112,19 @@ class ZoneSeries:
     def lag(self, value: ColumnOrName, rows: int) -> Column:
         """The value that many rows earlier in the zone; null if there is no such row."""
         self._check_reach(rows)
-        return F.lag(value, rows).over(_in_time_order())
+        return F.lag(value, rows).over(self._in_order)
 
     def rolling(self, aggregate: Callable[[str], Column], name: str, oldest: int, newest: int) -> Column:
         """An aggregate of a column over the rows ``oldest`` to ``newest`` back; null unless all have a value."""
         self._check_reach(oldest)
-        frame = _in_time_order().rowsBetween(-oldest, -newest)
+        frame = self._in_order.rowsBetween(-oldest, -newest)
         return F.when(F.count(name).over(frame) == oldest - newest + 1, aggregate(name).over(frame))
 
     def numbered(self) -> ZoneSeries:
         """Add ``row_no``, the position in the zone from 1, and ``n_rows``, the zone's length."""
         own = self._without_margins()
-        position = F.row_number().over(_in_time_order()).cast("long")
-        short = own.short.withColumns({"row_no": position, "n_rows": F.count("*").over(_whole_segment())})
+        position = F.row_number().over(self._in_order).cast("long")
+        short = own.short.withColumns({"row_no": position, "n_rows": F.count("*").over(self._whole_segment())})
         if own.long is None:
             return replace(own, short=short)
         zone = Window.partitionBy("zone")
@@ -141,12 +146,12 @@ class ZoneSeries:
 
         ``before`` looks at the row and earlier ones, ``after`` at the row and later ones.
         """
-        before, after, in_order = before or {}, after or {}, _in_time_order()
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before, after = before or {}, after or {}
+        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         nearest = {name: F.last(source, ignorenulls=True).over(so_far) for name, source in before.items()}
         # This lead takes linear time in the existing order. A frame to the end would take quadratic time.
         nearest |= {
-            name: F.coalesce(source, F.expr(f"lead(`{source}`) IGNORE NULLS").over(in_order))
+            name: F.coalesce(source, F.expr(f"lead(`{source}`) IGNORE NULLS").over(self._in_order))
             for name, source in after.items()
         }
         short = self.short.withColumns(nearest)
@@ -164,7 +169,7 @@ class ZoneSeries:
 
     def with_quantile(self, columns: Mapping[str, str], level: float) -> ZoneSeries:
         """Set each column of ``{name: source}`` to the source column's exact quantile in the zone."""
-        whole = _whole_segment()
+        whole = self._whole_segment()
         short = self.short.withColumns({name: F.percentile(c, level).over(whole) for name, c in columns.items()})
         if self.long is None:
             return replace(self, short=short)
@@ -173,10 +178,14 @@ class ZoneSeries:
         long = attach(self.long, found.groupBy("zone").agg(*wide), ["zone"], salt_by="ts")
         return replace(self, short=short, long=long)
 
+    def _whole_segment(self) -> WindowSpec:
+        # The order is kept so that the frame shares its window operator with the ordered functions.
+        return self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def _without_margins(self) -> ZoneSeries:
         if self.long is None or self.lookback == 0:
             return replace(self, lookback=0)
-        return ZoneSeries(self.short, self.long.where(F.col("_segment") == F.col("_home")), 0)
+        return replace(self, long=self.long.where(F.col("_segment") == F.col("_home")), lookback=0)
 
     def _check_reach(self, rows: int) -> None:
         if not 0 <= rows <= self.lookback:
@@ -193,19 +202,10 @@ def split_by_length(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if len(listed) <= MAX_LISTED_ZONES:
         is_long = F.col("zone").isin(listed)
         return rows.where(~is_long), rows.where(is_long)
-    marked = attach(rows, long_zones.withColumn("_is_long", F.lit(True)), ["zone"], salt_by="ts")
+    marked = attach(rows, long_zones.withColumn("_is_long", F.lit(True)), ["zone"], salt_by=row_label(rows))
     return marked.where(F.isnull("_is_long")).drop("_is_long"), marked.where("_is_long").drop("_is_long")
 
 
-def _in_time_order(*tie_breakers: str) -> WindowSpec:
-    return Window.partitionBy("zone", "_segment").orderBy("ts", *tie_breakers)
-
-
-def _whole_segment() -> WindowSpec:
-    # The order is kept so that the frame shares its window operator with the ordered functions.
-    return _in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _drop_repeats(deliveries: DataFrame, count_as: str | None) -> DataFrame:
     ts = F.col("ts")
     is_first = ts.isNotNull() & ~ts.eqNullSafe(F.lag(ts).over(_in_time_order("seq")))

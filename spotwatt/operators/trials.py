@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.parsing import nan_to_null
-from spotwatt.operators.dedup import first_per_key
+from spotwatt.operators.dedup import first_with_count
 from spotwatt.operators.splits import N_FOLDS
 from spotwatt.settings import TASK_ROWS
 
@@ -36,4 +36,4 @@ def with_best_so_far(scored: DataFrame) -> DataFrame:
 def winners(scored: DataFrame) -> DataFrame:
     """Each study's best complete trial, the earliest on a tie, with its number of complete trials."""
     complete = scored.where(F.isnotnull("cv_rmse"))
-    return first_per_key(complete, ["study_id"], ["cv_rmse", "trial_no", "trial_id"], count_as="n_complete")
+    return first_with_count(complete, "n_complete", ["study_id"], ["cv_rmse", "trial_no", "trial_id"])

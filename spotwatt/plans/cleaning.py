@@ -58,6 +58,8 @@ def merge_raw_rows(batch: DataFrame, folder: str) -> None:
 
     Batches may come in any order and more than once. Rows with unreadable times are set aside per merge.
     """
+    if "seq" not in batch.columns:
+        raise ValueError("rows need a seq column to be merged, because it decides between batches")
     spark = batch.sparkSession
     table = market_table(spark, folder)
     commit = table.next_commit()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotwatt.market import FEATURES, present
 from spotwatt.operators import features
 from spotwatt.operators.dedup import drop_unreadable
-from spotwatt.operators.lookup import attach
+from spotwatt.operators.lookup import attach, row_label
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
 from spotwatt.sources.files import Format, read_market_rows, read_rows, write_rows, write_table
@@ -107,5 +107,5 @@ class FeatureStore:
 
 def _rows_after(raw: DataFrame, tail: DataFrame) -> DataFrame:
     ends = tail.where(F.col("rows_back") == 1).select("zone", F.col("ts").alias("stored_until"))
-    compared = attach(drop_unreadable(raw), ends, ["zone"], salt_by="seq")
+    compared = attach(drop_unreadable(raw), ends, ["zone"], salt_by=row_label(raw))
     return compared.where(F.isnull("stored_until") | (F.col("ts") > F.col("stored_until"))).drop("stored_until")

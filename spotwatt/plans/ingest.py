@@ -17,7 +17,7 @@ from spotwatt.sources import exports, weather
 from spotwatt.sources.feeds import GENERATION_FEED, LOAD_FEED, PRICE_FEED
 from spotwatt.sources.files import Format, rejects_path, write_rows, write_table, write_with_quarantine
 from spotwatt.sources.storage import exists, glob, materialize, small_table, write_marker
-from spotwatt.sources.tables import has_table, read_table
+from spotwatt.sources.tables import has_table, read_documents
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ def unpack_weather(spark: SparkSession, data_dir: str, output: str) -> DataFrame
 
 def import_exports(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Store the lines of each zone's newest CSV exports, the bad ones in quarantine, and return the good ones."""
-    lines = exports.parse_lines(exports.newest_layout(read_table(spark, data_dir, "csv_exports")))
+    lines = exports.parse_lines(exports.newest_layout(read_documents(spark, data_dir, "csv_exports")))
     return exports.good_lines(write_with_quarantine(lines, F.isnull("problem"), output))
 
 

@@ -8,7 +8,6 @@ from spotwatt.functions.parsing import finite_number
 from spotwatt.functions.times import parse_instant
 from spotwatt.market import MEASURES
 from spotwatt.operators.lookup import attach
-from spotwatt.sources.tables import spread
 
 _LINE_ID = ("file_id", "line_no", "zone")
 _TIME_HEADER = "timestamp"
@@ -18,7 +17,7 @@ _NULL_CELLS = ("", "NaN")
 def newest_layout(files: DataFrame) -> DataFrame:
     """Each zone's files in its highest ``layout_no``; a zone without current files keeps its older ones."""
     newest = files.groupBy("zone").agg(F.max("layout_no").alias("newest"))
-    compared = attach(spread(files, "file_id"), newest, ["zone"], salt_by="file_id")
+    compared = attach(files, newest, ["zone"], salt_by="file_id")
     return compared.where(F.col("layout_no") == F.col("newest")).drop("newest")
 
 

@@ -132,7 +132,8 @@ class KeyedTable:
             size *= COMPACT_EVERY
         if size > 1:
             merged = range(n_commits - size, n_commits)
-            self._write(self._latest([commits for commits in self._live() if commits.start in merged]), merged)
+            rows = self._latest([commits for commits in self._live() if commits.start in merged])
+            self._write(rows.hint("rebalance", "day"), merged)
 
     def _latest(self, folders: Sequence[range], scope: Scope | None = None) -> DataFrame:
         """Each key's latest row. A period that lies in a single folder needs no shuffle for that."""
@@ -150,7 +151,7 @@ class KeyedTable:
         return rows if scope is None else scope.filter(rows)
 
     def _write(self, rows: DataFrame, commits: range) -> None:
-        by_period = rows.withColumn("period", F.floor(F.col("day") / PERIOD_DAYS)).hint("rebalance", "period")
+        by_period = rows.withColumn("period", F.floor(F.col("day") / PERIOD_DAYS))
         writer = by_period.sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
         writer.parquet(self._folder(commits), mode="overwrite", partitionBy="period")
 

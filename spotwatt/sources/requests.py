@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.columns import computed_once
 from spotwatt.functions.parsing import finite_number, json_object
 from spotwatt.market import FEATURES, INTEGER_FEATURES
-from spotwatt.sources.tables import read_table, spread
+from spotwatt.sources.tables import read_documents
 
 # Fields are read as text first, because a typed read would refuse "1.5" as a number and 3.0 as an integer.
 _BODY_FIELDS = ", ".join(f"{name} STRING" for name in FEATURES)
@@ -15,7 +15,7 @@ _INT_LIMIT = 2**31 - 1
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed requests, validated and each once. Valid bodies are gone before copies are shuffled together."""
-    return validate(spread(read_table(spark, data_dir, "score_requests"), "request_id")).distinct()
+    return validate(read_documents(spark, data_dir, "score_requests")).distinct()
 
 
 def is_valid() -> Column:

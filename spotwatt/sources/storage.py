@@ -37,6 +37,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total size of the files at or under the path."""
+    filesystem, location = _resolve(spark, path)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def first_existing(spark: SparkSession, candidates: str | Sequence[str], what: str) -> str:
     """The first of the candidate paths that exists; ``what`` names the input in the error if none does."""
     paths = [candidates] if isinstance(candidates, str) else list(candidates)

@@ -6,7 +6,10 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.market import MEASURES
-from spotwatt.sources.storage import exists, first_existing, is_file
+from spotwatt.sources.storage import exists, files_and_bytes, first_existing, is_file
+
+# Parquet's usual row group, the smallest part of a file that a task can be given.
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 NODE_FIELDS = """tree_no INT, node_no INT, feature STRING, threshold DOUBLE,
     left_node INT, right_node INT, gain DOUBLE, leaf DOUBLE"""
@@ -45,9 +48,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(first_existing(spark, table_path(data_dir, name), name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose rows are costly to parse, sharing them out if the scan alone would leave cores idle."""
+    documents, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_files, n_bytes = files_and_bytes(spark, table_path(data_dir, name))
+    return documents.repartition(cores) if max(n_files, n_bytes / _ROW_GROUP_BYTES) < cores else documents
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a landed table as a stream of its files, with its declared schema."""
     path = first_existing(spark, table_path(data_dir, name), name)
     if is_file(spark, path):
@@ -59,9 +67,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files stamped a week before the newest one, which would lose backfills.
     return reader.option("maxFileAge", "36500d").parquet(path)
-
-
-def spread(documents: DataFrame, id_column: str) -> DataFrame:
-    """Share out rows that are costly to parse, if they lie in too few files to keep every core busy."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, id_column) if len(documents.inputFiles()) < cores else documents

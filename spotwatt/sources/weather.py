@@ -7,7 +7,7 @@ from spotwatt.functions.columns import any_of, computed_once, count_missing
 from spotwatt.functions.parsing import json_object
 from spotwatt.functions.times import parse_instant
 from spotwatt.market import WEATHER
-from spotwatt.sources.tables import read_table, spread
+from spotwatt.sources.tables import read_documents
 
 # Of several readings for one instant, the first position in the first payload counts.
 READING_ORDER = ("seq", "entry_no")
@@ -18,7 +18,7 @@ _PAYLOAD_FIELDS = f"hourly STRUCT<time ARRAY<STRING>, {', '.join(f'{m} ARRAY<DOU
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed payloads of a data folder."""
-    return parse_payloads(spread(read_table(spark, data_dir, "weather_payloads"), "seq"))
+    return parse_payloads(read_documents(spark, data_dir, "weather_payloads"))
 
 
 def is_usable() -> Column:

@@ -58,7 +58,7 @@ class WeatherReadings(StreamJob):
         self.readings = self.table("weather", weather.READING_SCHEMA)
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        parsed = materialize(weather.parse_payloads(self.share_out(arrived["weather_payloads"], "seq")), "payloads")
+        parsed = materialize(weather.parse_payloads(self.share_out(arrived["weather_payloads"])), "payloads")
         write_table(weather.unusable(parsed), f"{self.folder}/quarantine/batch_no={batch_no}")
         self.readings.merge(weather.readings(parsed), batch_no, weather.READING_ORDER)
 

@@ -44,6 +44,7 @@ class StreamJob(ABC):
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
         def take_batch(batch: DataFrame, batch_no: int) -> None:
+            # Each input scans the batch's files anew, which costs less than caching their rows would.
             arrived = {
                 name: batch.where(F.col("_input") == name).select(*stream.columns) for name, stream in streams.items()
             }
@@ -63,6 +64,6 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, time)
 
-    def share_out(self, documents: DataFrame, id_column: str) -> DataFrame:
+    def share_out(self, documents: DataFrame) -> DataFrame:
         """Spread rows that are costly to parse over all cores; a micro-batch seldom has a file for each."""
-        return documents.repartition(self.spark.sparkContext.defaultParallelism, id_column)
+        return documents.repartition(self.spark.sparkContext.defaultParallelism)

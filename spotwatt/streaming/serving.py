@@ -40,8 +40,8 @@ class RequestStream(StreamJob):
     inputs = ("score_requests",)
 
     def validated(self, arrived: Mapping[str, DataFrame]) -> DataFrame:
-        """The batch's requests, each once, with their verdicts."""
-        return validate(self.share_out(arrived["score_requests"].distinct(), "request_id"))
+        """The batch's requests with their verdicts. Copies are dropped later, once the bodies are gone."""
+        return validate(self.share_out(arrived["score_requests"]))
 
 
 class RequestScorer(RequestStream):
@@ -62,7 +62,7 @@ class RequestScorer(RequestStream):
         if self.follow_models and newest_model_id(self.spark, self.model_path) not in (None, self.model.model_id):
             self.model = load_model(self.spark, self.model_path)
             logger.info("model %d serves from batch %d on", self.model.model_id, batch_no)
-        answers = answer(self.validated(arrived), self.model).select(*self.answers.columns)
+        answers = answer(self.validated(arrived), self.model).select(*self.answers.columns).distinct()
         self.answers.put(self.answers.unseen(answers), batch_no)
 
     def result(self) -> DataFrame:
@@ -78,7 +78,8 @@ class RequestHealth(RequestStream):
         self.counts = self.table("counts", _COUNTS, ["caller", "hour_start"], "hour_start")
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        self.verdicts.put(self.verdicts.unseen(self.validated(arrived).select(*self.verdicts.columns)), batch_no)
+        verdicts = self.validated(arrived).select(*self.verdicts.columns).distinct()
+        self.verdicts.put(self.verdicts.unseen(verdicts), batch_no)
         tallies = self.verdicts.changes(batch_no).select(
             "caller",
             slot_start(time_slot("sent_at", HOUR_SECONDS), HOUR_SECONDS).alias("hour_start"),
