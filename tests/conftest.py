@@ -1,8 +1,17 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spotwatt.session import build_session
+from spotwatt.settings import BROADCAST_CELLS, TASK_ROWS
+from tests.support import settings_of
+
+_LAYOUTS = {
+    "whole-zones": {},
+    "segments": {TASK_ROWS: 4},
+    "segments-without-broadcast": {TASK_ROWS: 4, BROADCAST_CELLS: 0},
+}
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny stages, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,3 +40,27 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(params=["whole-zones", "segments"])
+def layout(request, spark):
+    """Run the test with zones kept whole, and again with all but the tiniest treated as too long for a task."""
+    with settings_of(spark, _LAYOUTS[request.param]):
+        yield
+
+
+@pytest.fixture(scope="module")
+def start_queries(request, spark):
+    """Start all queries that the module's selected tests are parametrized with, a few at a time.
+
+    Small inputs leave most cores idle, so this is several times faster than running each inside its test.
+    """
+    cases = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(case.params["query"] for case in cases if case and "query" in case.params)
+    pool = ThreadPoolExecutor(5)
+
+    def start(data_dir):
+        return {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -6,10 +6,15 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spotwatt.settings import TASK_ROWS
+from spotwatt.market import MEASURES
+from spotwatt.sources.storage import small_table
 from spotwatt.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -20,14 +25,88 @@ def hour(number):
     return START + timedelta(hours=number)
 
 
+def utc(text):
+    """The instant of a UTC time."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def table_of(spark, ddl, *rows):
+    """A DataFrame of the tuples."""
+    names = StructType.fromDDL(ddl).names
+    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], ddl)
+
+
+def prices_of(spark, **zones):
+    """Hourly prices per zone, from the start of 2024."""
+    rows = [(zone, hour(number), price) for zone, prices in zones.items() for number, price in enumerate(prices)]
+    return table_of(spark, "zone STRING, ts TIMESTAMP, price DOUBLE", *rows)
+
+
+def evaluate(spark, function, kind, values):
+    """The result of a column function for each of the values."""
+    rows = table_of(spark, f"value {kind}", *[(value,) for value in values])
+    return rows.select(function(rows["value"])).toArrow()[0].to_pylist()
+
+
+def tuples(frame, *order):
+    """The rows as tuples, sorted by the named columns or else by all."""
+    table = frame.toArrow()
+    table = table.sort_by([(name, "ascending") for name in order or table.column_names])
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def column(frame, name):
+    """A column's values in the order of zone and instant."""
+    return in_order(frame)[name].to_pylist()
+
+
+def in_order(frame):
+    """The rows as an Arrow table in the order of zone and instant."""
+    return frame.toArrow().sort_by([("zone", "ascending"), ("ts", "ascending")])
+
+
+def made_up_market(lengths, seed=0):
+    """Complete hourly market rows per zone, in pandas. The price follows the load; all else is noise."""
+    random = np.random.default_rng(seed)
+    zones = [pd.DataFrame({"zone": zone, "ts": [hour(number) for number in range(n)]}) for zone, n in lengths.items()]
+    market = pd.concat(zones, ignore_index=True)
+    market["seq"] = random.permutation(len(market))
+    market[list(MEASURES)] = random.uniform(0, 100, (len(market), len(MEASURES)))
+    market["load_forecast"] *= 100
+    market["price"] = 0.02 * market["load_forecast"] + random.normal(0, 2, len(market))
+    return market
+
+
+def from_pandas(spark, rows):
+    """A DataFrame of pandas rows, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def land(data_dir, name, rows):
+    """Add one file to a landed table. The rows are an Arrow table or dicts that may leave columns out."""
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    folder = Path(table_path(str(data_dir), name))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+
+
+def files_under(folder):
+    """All files under the folder with the time at which each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 @contextmanager
-def segments_of(spark, rows):
-    """Treat every zone with more than that many rows as a long one."""
-    spark.conf.set(TASK_ROWS.key, str(rows))
+def settings_of(spark, values):
+    """Override the library's settings, or Spark's by name, inside the block."""
+    values = {getattr(setting, "key", setting): str(value) for setting, value in values.items()}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(TASK_ROWS.key)
+        for key in values:
+            spark.conf.unset(key)
 
 
 def run_sql(sql, data_dir):
@@ -41,6 +120,11 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def assert_matches_sql(frame, sql, data_dir):
+    """A DataFrame holds what the SQL returns over the data folder."""
+    assert_same_rows(frame.toArrow(), run_sql(sql, data_dir))
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order and up to rounding."""
     assert actual.column_names == expected.column_names
@@ -66,6 +150,6 @@ def _assert_same_column(name, actual, expected):
         np.testing.assert_array_equal(actual.to_numpy(), expected.to_numpy(), err_msg=name)
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    """A DataFrame holds what the SQL returns over the data folder."""
-    assert_same_rows(frame.toArrow(), run_sql(sql, data_dir))
+def rmse(errors):
+    """The root mean square."""
+    return float(np.sqrt(np.mean(np.square(errors))))
