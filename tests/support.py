@@ -88,7 +88,9 @@ def land(data_dir, name, rows):
         rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    # A running stream must not see the file before it is whole; it skips names that start with an underscore.
+    pq.write_table(rows, folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def files_under(folder):
