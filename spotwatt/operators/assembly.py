@@ -2,6 +2,8 @@
 
 Prices lead: every other feed is left-joined on zone and exact instant, never averaged or carried forward.
 Each side is first reduced to one row per zone and instant, which leaves it partitioned and sorted for the join.
+
+An argument named ``firsts`` is a feed without repeats, as from :func:`first_deliveries` or a stored table.
 """
 
 from collections.abc import Mapping
@@ -30,37 +32,43 @@ class Deliveries:
 
 def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
     """The raw market table: one row per priced zone and instant. A failed feed's columns are left out."""
-    market = own_prices(feeds.prices, neighbors)
+    market = own_prices(first_deliveries(feeds.prices), neighbors)
     if feeds.load is not None:
-        market = add_load(market, feeds.load)
+        market = add_load(market, first_deliveries(feeds.load))
     if feeds.generation is not None:
-        market = add_generation(market, feeds.generation)
+        market = add_generation(market, first_deliveries(feeds.generation))
     if feeds.weather is not None:
-        market = add_weather(market, feeds.weather)
+        market = add_weather(market, first_deliveries(feeds.weather))
     # The neighbours come last: theirs is the only join that could change the partitioning.
     market = add_neighbor_prices(market, feeds.prices, neighbors)
     return market.select(*present(market.columns, [*KEY, "price", *neighbors.values(), *MEASURES]))
 
 
-def own_prices(prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """The first-delivered price per instant of every zone but the neighbours."""
-    return first_per_key(prices.where(~F.col("zone").isin(*neighbors))).select(*KEY, "price")
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Any of the four feeds with only the first delivery of each reading."""
+    keys = present(deliveries.columns, GENERATION_FEED.keys)
+    return first_per_key(deliveries, keys, present(deliveries.columns, READING_ORDER))
+
+
+def own_prices(firsts: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
+    """The prices of every zone but the neighbours."""
+    return firsts.where(~F.col("zone").isin(*neighbors)).select(*KEY, "price")
 
 
 def add_neighbor_prices(market: DataFrame, prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """Add a price column for each of ``{zone: column}``, all through one join on the instant."""
+    """Add the first-delivered price of each of ``{zone: column}``, all through one join on the instant."""
     theirs = prices.where(F.col("zone").isin(*neighbors))
     by_instant = theirs.groupBy("ts").agg(*_first_of_each("price", "zone", neighbors))
     return attach(market, by_instant, ["ts"], salt_by="zone")
 
 
-def add_load(market: DataFrame, load: DataFrame) -> DataFrame:
+def add_load(market: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add ``load_forecast``, and ``matched`` to tell a delivered null from no delivery."""
-    firsts = first_per_key(load).select(*KEY, "load_forecast", F.lit(True).alias("matched"))
-    return market.join(firsts, list(KEY), "left").fillna({"matched": False})
+    load = firsts.select(*KEY, "load_forecast", F.lit(True).alias("matched"))
+    return market.join(load, list(KEY), "left").fillna({"matched": False})
 
 
-def generation_by_kind(generation: DataFrame) -> DataFrame:
+def generation_by_kind(firsts: DataFrame) -> DataFrame:
     """Solar and wind output per zone and instant, and how many technologies each sums.
 
     A technology is wind if its name contains ``Wind``, and otherwise solar if it contains ``Solar``. Among
@@ -73,7 +81,6 @@ def generation_by_kind(generation: DataFrame) -> DataFrame:
         known = F.sum(F.when(of_kind, F.col("forecast_mw")))
         return F.coalesce(known, F.when(F.count_if(of_kind) > 1, 0.0))
 
-    firsts = first_per_key(generation, GENERATION_FEED.keys)
     totals = {
         "solar_forecast": total(is_solar),
         "wind_forecast": total(is_wind),
@@ -88,14 +95,14 @@ def generation_by_technology(generation: DataFrame, columns: Mapping[str, str])
     return generation.groupBy(*KEY).agg(*_first_of_each("forecast_mw", "technology", columns))
 
 
-def add_generation(market: DataFrame, generation: DataFrame) -> DataFrame:
+def add_generation(market: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add ``solar_forecast`` and ``wind_forecast``."""
-    return market.join(generation_by_kind(generation).drop("n_solar", "n_wind"), list(KEY), "left")
+    return market.join(generation_by_kind(firsts).drop("n_solar", "n_wind"), list(KEY), "left")
 
 
-def add_weather(market: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the four weather measures of the first reading per zone and instant."""
-    return market.join(first_per_key(readings, KEY, READING_ORDER).select(*KEY, *WEATHER), list(KEY), "left")
+def add_weather(market: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add the four weather measures."""
+    return market.join(firsts.select(*KEY, *WEATHER), list(KEY), "left")
 
 
 def add_every_reading(market: DataFrame, readings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from spotwatt.operators.dedup import drop_unreadable
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.files import Format, read_market_rows, rejects_path, write_rows
 from spotwatt.sources.keyed_table import KeyedTable
+from spotwatt.sources.storage import temporary_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -36,14 +37,10 @@ def clean_table(spark: SparkSession, source: str | Sequence[str], output: str, f
     ``source`` may list candidate paths. Rows with unreadable times go to the table of rejects beside the output.
     """
     raw = read_market_rows(spark, source)
-    measures = present(raw.columns, MEASURES)
-    series = ZoneSeries.of(raw.select(*KEY, "seq", *measures)).with_columns({"n_missing": count_missing(measures)})
-    found = Observation()
-    cleaned = clean(series).rows().observe(found, F.sum("n_missing").alias("n_missing")).select(*KEY, *measures)
-    n_rows, n_unreadable = together(
-        spark, lambda: write_rows(cleaned, output, fmt), lambda: _set_aside_unreadable(raw, rejects_path(output))
+    (n_rows, n_missing_cells), n_unreadable = together(
+        spark, lambda: _write_cleaned(raw, output, fmt), lambda: _set_aside_unreadable(raw, rejects_path(output))
     )
-    report = CleaningReport(n_rows, found.get["n_missing"] or 0, n_unreadable)
+    report = CleaningReport(n_rows, n_missing_cells, n_unreadable)
     logger.info("cleaned into %s: %s", output, report)
     return report
 
@@ -64,11 +61,21 @@ def merge_raw_rows(batch: DataFrame, folder: str) -> None:
     table = market_table(spark, folder)
     commit = table.next_commit()
     absent = {name: F.lit(None).cast("double") for name in MEASURES if name not in batch.columns}
-    together(
-        spark,
-        lambda: table.merge(drop_unreadable(batch).withColumns(absent), commit),
-        lambda: _set_aside_unreadable(batch, f"{rejects_path(folder)}/commit={commit}"),
-    )
+    with temporary_scratch(spark):
+        together(
+            spark,
+            lambda: table.merge(drop_unreadable(batch).withColumns(absent), commit),
+            lambda: _set_aside_unreadable(batch, f"{rejects_path(folder)}/commit={commit}"),
+        )
+
+
+def _write_cleaned(raw: DataFrame, path: str, fmt: Format) -> tuple[int, int]:
+    """Write the cleaned rows, counting them and the cells that they lacked in the same pass."""
+    measures, found = present(raw.columns, MEASURES), Observation()
+    with temporary_scratch(raw.sparkSession):
+        series = ZoneSeries.of(raw.select(*KEY, "seq", *measures)).with_columns({"n_missing": count_missing(measures)})
+        cleaned = clean(series).rows().observe(found, F.sum("n_missing").alias("n_missing"))
+        return write_rows(cleaned.select(*KEY, *measures), path, fmt), found.get["n_missing"] or 0
 
 
 def _set_aside_unreadable(raw: DataFrame, path: str) -> int:

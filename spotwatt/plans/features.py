@@ -14,7 +14,7 @@ from spotwatt.operators.lookup import attach, row_label
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
 from spotwatt.sources.files import Format, read_market_rows, read_rows, write_rows, write_table
-from spotwatt.sources.storage import glob, materialize, write_marker
+from spotwatt.sources.storage import glob, materialize, temporary_scratch, write_marker
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +34,9 @@ def build_features(
 
     Price, load, solar and wind are required. The features of other absent columns are left out.
     """
-    table = features.feature_series(read_market_rows(spark, source), regularize=regularize).rows()
-    report = FeatureReport(write_rows(table, output, fmt), len(present(table.columns, FEATURES)))
+    with temporary_scratch(spark):
+        table = features.feature_series(read_market_rows(spark, source), regularize=regularize).rows()
+        report = FeatureReport(write_rows(table, output, fmt), len(present(table.columns, FEATURES)))
     logger.info("built features into %s: %s", output, report)
     return report
 
@@ -75,31 +76,37 @@ class FeatureStore:
 
     def extend(self, raw: DataFrame) -> int:
         """Add the raw rows that lie after their zone's last stored instant; return the feature rows added."""
-        raw = features.market_inputs(raw)
-        run_no = self.finished_runs() + 1
-        if run_no == 1:
-            series = ZoneSeries.of(raw.withColumn("is_new", F.lit(True)), lookback=features.LOOKBACK)
-            return self._store_run(features.with_features(features.with_target(series)).rows(), raw.columns, run_no)
+        raw, run_no = features.market_inputs(raw), self.finished_runs() + 1
+        with temporary_scratch(self.spark):
+            rows = self._first_rows(raw) if run_no == 1 else self._further_rows(raw, run_no)
+            n_rows = 0 if rows is None else self._store_run(rows, run_no)
+        logger.info("added %d feature rows to %s", n_rows, self.folder)
+        return n_rows
+
+    def _first_rows(self, raw: DataFrame) -> DataFrame:
+        series = ZoneSeries.of(raw.withColumn("is_new", F.lit(True)), lookback=features.LOOKBACK)
+        return features.with_features(features.with_target(series)).rows()
+
+    def _further_rows(self, raw: DataFrame, run_no: int) -> DataFrame | None:
+        """The new rows and the tail before them, with their features; None if no row is new."""
         tail = self.spark.read.parquet(self._part("tails", run_no - 1))
         new = materialize(_rows_after(raw, tail), "new-rows")
         if new.isEmpty():
-            return 0
+            return None
         context = tail.drop("rows_back").withColumn("is_new", F.lit(False))
         rows = new.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
-        featured = features.with_features(ZoneSeries.of(rows, lookback=features.LOOKBACK)).rows()
-        return self._store_run(features.with_given_caps(featured, self.caps()), rows.drop("is_new").columns, run_no)
+        series = features.with_features(ZoneSeries.of(rows, lookback=features.LOOKBACK))
+        return features.with_given_caps(series.rows(), self.caps())
 
-    def _store_run(self, rows: DataFrame, raw_columns: list[str], run_no: int) -> int:
+    def _store_run(self, rows: DataFrame, run_no: int) -> int:
         """Store the computed rows once, incomplete ones included, and take the caps and the tail from them."""
         flagged = rows.withColumn("is_feature_row", F.col("is_new") & features.is_complete(rows.columns))
         stored = write_table(flagged.drop("is_new"), self._part("rows", run_no))
         if run_no == 1:
             write_table(stored.select("zone", "cap").distinct(), f"{self.folder}/caps")
-        write_table(latest_rows(stored.select(*raw_columns), features.LOOKBACK), self._part("tails", run_no))
+        write_table(latest_rows(features.market_inputs(stored), features.LOOKBACK), self._part("tails", run_no))
         write_marker(self.spark, self._part("finished", run_no))
-        n_rows = stored.where("is_feature_row").count()
-        logger.info("run %d added %d feature rows to %s", run_no, n_rows, self.folder)
-        return n_rows
+        return stored.where("is_feature_row").count()
 
     def _part(self, name: str, run_no: int) -> str:
         return f"{self.folder}/{name}/run_no={run_no}"

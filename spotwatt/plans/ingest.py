@@ -16,7 +16,7 @@ from spotwatt.operators.dedup import first_per_key
 from spotwatt.sources import exports, weather
 from spotwatt.sources.feeds import GENERATION_FEED, LOAD_FEED, PRICE_FEED
 from spotwatt.sources.files import Format, rejects_path, write_rows, write_table, write_with_quarantine
-from spotwatt.sources.storage import exists, glob, materialize, small_table, write_marker
+from spotwatt.sources.storage import exists, glob, materialize, small_table, temporary_scratch, write_marker
 from spotwatt.sources.tables import has_table, read_documents
 
 logger = logging.getLogger(__name__)
@@ -42,11 +42,12 @@ def ingest(
     Only the price feed is required, and a zone's year without prices gives no rows. Unusable weather payloads
     are skipped and listed in the table of rejects beside the output.
     """
-    payloads = _parsed_payloads(spark, data_dir)
-    market = assemble(_deliveries(spark, data_dir, years, payloads))
-    n_rows, n_unusable = together(
-        spark, lambda: write_rows(market, output, fmt), lambda: _set_aside_unusable(payloads, rejects_path(output))
-    )
+    with temporary_scratch(spark):
+        payloads = _parsed_payloads(spark, data_dir)
+        market = assemble(_deliveries(spark, data_dir, years, payloads))
+        n_rows, n_unusable = together(
+            spark, lambda: write_rows(market, output, fmt), lambda: _set_aside_unusable(payloads, rejects_path(output))
+        )
     report = IngestReport(n_rows, n_unusable, tuple(name for name in MEASURES if name not in market.columns))
     logger.info("ingested into %s: %s", output, report)
     return report
@@ -59,12 +60,13 @@ def backfill(spark: SparkSession, data_dir: str, output: str, years: Sequence[in
     :func:`read_backfill`, so a stopped run is continued by starting it again.
     """
     pending = [year for year in years if not exists(spark, f"{output}/local_year={year}/{_YEAR_MARKER}")]
-    payloads = _parsed_payloads(spark, data_dir) if pending else None
-    for year in pending:
-        path = f"{output}/local_year={year}"
-        n_rows = write_rows(assemble(_deliveries(spark, data_dir, [year], payloads)), path, "parquet")
-        write_marker(spark, f"{path}/{_YEAR_MARKER}", str(n_rows))
-        logger.info("stored %d rows of %d", n_rows, year)
+    with temporary_scratch(spark):
+        payloads = _parsed_payloads(spark, data_dir) if pending else None
+        for year in pending:
+            path = f"{output}/local_year={year}"
+            n_rows = write_rows(assemble(_deliveries(spark, data_dir, [year], payloads)), path, "parquet")
+            write_marker(spark, f"{path}/{_YEAR_MARKER}", str(n_rows))
+            logger.info("stored %d rows of %d", n_rows, year)
     return pending
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from spotwatt.market import KEY, MEASURES, PRICES, YEARS
 from spotwatt.operators import assembly, quality
-from spotwatt.operators.dedup import first_per_key
 from spotwatt.plans import ingest
 from spotwatt.sources import weather
-from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED
+from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED, Feed
 from spotwatt.sources.files import read_rows
 from spotwatt.sources.storage import scratch_folder
 
@@ -16,6 +15,14 @@ from spotwatt.sources.storage import scratch_folder
 MAIN_TECHNOLOGIES = {"Solar": "solar", "Wind Onshore": "wind_onshore", "Wind Offshore": "wind_offshore"}
 
 
+def _firsts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return assembly.first_deliveries(feed.read(spark, data_dir))
+
+
+def _own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.own_prices(_firsts(spark, data_dir, PRICE_FEED))
+
+
 def assemble_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job and return the raw market table from the CSV that it wrote."""
     output = scratch_folder(spark, "raw")
@@ -39,7 +46,7 @@ def price_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-delivered load forecast of every zone and instant, at the feed's own resolution."""
-    return first_per_key(LOAD_FEED.read(spark, data_dir)).drop("seq")
+    return _firsts(spark, data_dir, LOAD_FEED).drop("seq")
 
 
 def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One solar and one wind figure per zone and instant, from the per-technology forecasts."""
-    return assembly.generation_by_kind(GENERATION_FEED.read(spark, data_dir))
+    return assembly.generation_by_kind(_firsts(spark, data_dir, GENERATION_FEED))
 
 
 def weather_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +74,20 @@ def csv_export_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.import_exports(spark, data_dir, scratch_folder(spark, "export-lines"))
 
 
-def _own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembly.own_prices(PRICE_FEED.read(spark, data_dir))
-
-
 def join_neighbor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's price beside the three neighbours' prices at the same instant."""
     prices = PRICE_FEED.read(spark, data_dir)
-    return assembly.add_neighbor_prices(assembly.own_prices(prices), prices).select(*KEY, *PRICES)
+    return assembly.add_neighbor_prices(_own_prices(spark, data_dir), prices).select(*KEY, *PRICES)
 
 
 def join_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the load forecast of its instant, and whether one was delivered."""
-    return assembly.add_load(_own_prices(spark, data_dir), LOAD_FEED.read(spark, data_dir))
+    return assembly.add_load(_own_prices(spark, data_dir), _firsts(spark, data_dir, LOAD_FEED))
 
 
 def join_generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the solar and wind forecasts of its instant."""
-    return assembly.add_generation(_own_prices(spark, data_dir), GENERATION_FEED.read(spark, data_dir))
+    return assembly.add_generation(_own_prices(spark, data_dir), _firsts(spark, data_dir, GENERATION_FEED))
 
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:

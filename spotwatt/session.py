@@ -13,6 +13,9 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch or a search runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

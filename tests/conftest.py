@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         # Tests run thousands of tiny stages, which never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Neither UTC nor market time, and half an hour off both, to expose any dependence on the session's zone.

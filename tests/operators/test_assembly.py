@@ -47,7 +47,7 @@ def test_generation_totals(spark):
     ]
     rows = [("BE", hour(number), name, 1, mw) for number, outputs in enumerate(listed) for name, mw in outputs.items()]
     generation = deliveries(spark, GENERATION_FEED, *rows, ("BE", hour(0), "Wind Onshore", 2, 999))
-    assert tuples(assembly.generation_by_kind(generation).drop("zone")) == [
+    assert tuples(assembly.generation_by_kind(assembly.first_deliveries(generation)).drop("zone")) == [
         (hour(0), 7, 150, 1, 2),
         (hour(1), None, 100, 1, 2),
         (hour(2), 3, 0, 2, 2),
