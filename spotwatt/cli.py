@@ -1,7 +1,7 @@
 """The command line: one subcommand per job."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -10,8 +10,9 @@ from spotwatt.market import YEARS
 from spotwatt.models.fitting import BoostParams
 from spotwatt.models.tuning import SearchSettings
 from spotwatt.plans import application, cleaning, features, ingest, prediction, retraining, training
+from spotwatt.queries.catalog import describe, ready_made
 from spotwatt.session import build_session
-from spotwatt.sources.files import read_market_rows, read_rows
+from spotwatt.sources.files import read_market_rows, read_rows, write_table
 from spotwatt.streaming.errors import DailyErrors
 from spotwatt.streaming.feeds import FirstPrices, MarketRows, WeatherReadings
 from spotwatt.streaming.job import StreamJob
@@ -41,6 +42,7 @@ _ARGUMENTS = {
     "run_log": {"help": "table of logged runs"},
     "output": {"help": "folder to write to"},
     "table": {"choices": list(_TABLE_STREAMS), "help": "the table to keep up to date"},
+    "name": {"choices": list(ready_made()), "metavar": "name", "help": "one of the results listed below"},
     "--years": {"type": int, "nargs": "+", "default": YEARS, "help": "local years to take"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the written tables"},
     "--regularize": {"action": "store_true", "help": "put zones on an hourly grid, filled and clipped, first"},
@@ -184,15 +186,24 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _follow(_TABLE_STREAMS[args.table](spark, args.output), args)
 
 
+@_command("query", "name", "data", "output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Write a ready-made result, such as a quality or accuracy report, as Parquet."""
+    write_table(ready_made()[args.name](spark, args.data), args.output)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. Parsed arguments carry their job as ``run``."""
     parser = ArgumentParser(prog="spotwatt", description="Day-ahead electricity price forecasting on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (run, arguments) in _commands.items():
-        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
         subcommand.set_defaults(run=run, job=name)
         for argument in arguments:
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
+    subcommands.choices["query"].epilog = describe()
     return parser
 
 

@@ -15,15 +15,13 @@ Result = TypeVar("Result")
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], jobs_each: int = 1
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int | None = None
 ) -> list[Result]:
     """Map ``work`` over the items in a few threads, and return the results in order.
 
-    A model fit is a long chain of short stages that leaves executors idle in between; other fits fill the
-    gaps. Work that itself runs ``jobs_each`` jobs at once gets that many fewer threads. The threads inherit
-    the caller's job group and tags, so cancelling reaches them.
+    The threads inherit the caller's job group and tags, so cancelling reaches them, and its scratch block.
     """
-    with ThreadPoolExecutor(max(1, CONCURRENT_JOBS.of(spark) // jobs_each)) as pool:
+    with ThreadPoolExecutor(at_most or CONCURRENT_JOBS.of(spark)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -1,5 +1,6 @@
 """Studies that refit the model several times: yearly retraining, and leaving out groups of features."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spotwatt.concurrency import concurrently
 from spotwatt.functions.times import in_local_years, local_year
-from spotwatt.market import FEATURE_GROUPS, FEATURES, KEY
-from spotwatt.models.fitting import BoostParams, fit_boosted, training_set
+from spotwatt.market import FEATURE_GROUPS, KEY
+from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, training_set
 from spotwatt.models.reports import mean_baselines, measure
 from spotwatt.models.scoring import score
 from spotwatt.operators.splits import Span
@@ -39,7 +40,7 @@ def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
         )
 
     spark = features.sparkSession
-    predicted = concurrently(spark, predict_year, years[1:])
+    predicted = concurrently(spark, predict_year, years[1:], at_most=fits_at_once(features))
     return reduce(DataFrame.unionByName, predicted, small_table(spark, [], _WALK_FORWARD_SCHEMA))
 
 
@@ -48,18 +49,18 @@ def ablate_groups(numbered: DataFrame, params: BoostParams) -> DataFrame:
     spark = numbered.sparkSession
     training, holdout = Span.everything().split()
     [baseline] = mean_baselines(numbered, [(training, holdout)])
+    with training_set(training.of(numbered)) as data:
 
-    def fit_without(group: str) -> dict:
-        names = [name for name in FEATURES if name not in FEATURE_GROUPS.get(group, ())]
-        with training_set(training.of(numbered), names) as data:
-            model = fit_boosted(data, params)
-        return {
-            "left_out": group,
-            "n_features": len(model.feature_names),
-            "n_holdout": baseline.n_test,
-            "baseline_rmse": baseline.rmse,
-            "rmse": measure(holdout.of(numbered), model)["rmse"],
-        }
+        def fit_without(group: str) -> dict:
+            names = tuple(name for name in data.feature_names if name not in FEATURE_GROUPS.get(group, ()))
+            model = fit_boosted(replace(data, feature_names=names), params)
+            return {
+                "left_out": group,
+                "n_features": len(names),
+                "n_holdout": baseline.n_test,
+                "baseline_rmse": baseline.rmse,
+                "rmse": measure(holdout.of(numbered), model)["rmse"],
+            }
 
-    fits = concurrently(spark, fit_without, ["none", *FEATURE_GROUPS])
+        fits = concurrently(spark, fit_without, ["none", *FEATURE_GROUPS], at_most=fits_at_once(numbered))
     return small_table(spark, fits, _ABLATION_SCHEMA).withColumn("rmse_change", F.col("rmse") - fits[0]["rmse"])

@@ -18,7 +18,7 @@ from spotwatt.concurrency import concurrently
 from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import FEATURES, TARGET_OFFSET, present
 from spotwatt.models import kernels
-from spotwatt.models.fitting import BoostParams, fit_boosted, training_set
+from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, training_set
 from spotwatt.models.scoring import design, feature_vector
 from spotwatt.models.store import as_table
 from spotwatt.operators.series import split_by_length
@@ -57,13 +57,13 @@ def fit_zone_models(rows: DataFrame, params: BoostParams, path: str) -> DataFram
     design(short, names).groupBy("zone").applyInArrow(fit_in_task, schema).write.parquet(path, mode="overwrite")
 
     def fit_on_cluster(zone: str) -> DataFrame:
-        with training_set(rows.where(F.col("zone") == zone), names) as data:
+        with training_set(rows.where(F.col("zone") == zone)) as data:
             return as_table(spark, fit_boosted(data, params)).withColumn("zone", F.lit(zone))
 
     long_zones = iter(()) if long is None else long.select("zone").distinct().toLocalIterator()
     while zones := [row.zone for row in islice(long_zones, _LONG_ZONES_AT_ONCE)]:
-        fitted = reduce(DataFrame.unionByName, concurrently(spark, fit_on_cluster, zones))
-        fitted.select(*schema.names).write.parquet(path, mode="append")
+        fitted = concurrently(spark, fit_on_cluster, zones, at_most=fits_at_once(long))
+        reduce(DataFrame.unionByName, fitted).select(*schema.names).write.parquet(path, mode="append")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -63,6 +63,11 @@ def test_scoring_the_stored_table_agrees_with_the_forecast(spark, folder):
     assert scores[-5:] == column(read_rows(spark, f"{folder}/out/forecast"), "predicted_price")
 
 
+def test_a_ready_made_report_is_written_by_name(spark, folder):
+    assert cli.main(["query", "feed_coverage", str(folder), f"{folder}/coverage"]) == 0
+    assert tuples(spark.read.parquet(f"{folder}/coverage"))[0] == ("BE", 2024, 500, 500, 500, 500, 500)
+
+
 def test_retraining_publishes_only_when_the_history_has_grown(spark, folder):
     for _ in range(2):
         assert cli.main(["retrain", f"{folder}/out/raw", f"{folder}/models", f"{folder}/log", "--max-trees", "1"]) == 0
