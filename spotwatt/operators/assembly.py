@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.columns import named
 from spotwatt.market import KEY, MEASURES, NEIGHBORS, WEATHER, present
 from spotwatt.operators.dedup import first_per_key, instant_first
-from spotwatt.operators.lookup import attach
+from spotwatt.operators.lookup import attach, fan_out
 from spotwatt.sources.feeds import GENERATION_FEED
 from spotwatt.sources.weather import READING_ORDER
 
@@ -106,8 +106,11 @@ def add_weather(market: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def add_every_reading(market: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add all weather readings, so that a row appears once for each payload position that covers it."""
-    return market.join(readings.withColumnRenamed("seq", "payload_seq"), list(KEY), "left")
+    """Add all weather readings, so that a row appears once for each payload position that covers it.
+
+    The readings are read twice, so take them from stored payloads.
+    """
+    return fan_out(market, readings.withColumnRenamed("seq", "payload_seq"), KEY, salt_by="payload_seq")
 
 
 def _first_of_each(value: str, label: str, columns: Mapping[str, str]) -> list[Column]:

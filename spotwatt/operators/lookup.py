@@ -1,4 +1,4 @@
-"""Joining a summary back onto the rows it describes."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spotwatt.settings import BROADCAST_CELLS, TASK_ROWS
 from spotwatt.sources.storage import materialize
 
-# Only this many keys can each hold more than 0.001 percent of the rows, so no further key needs a salt.
+# The list of hot keys is broadcast. A key beyond this many holds under 0.001 percent of the rows, and is
+# joined without a salt.
 _MAX_SALTED_KEYS = 100_000
 
 
@@ -29,20 +30,45 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str
     A large one is joined by shuffle; if one key can hold much of ``rows``, name a column of them in
     ``salt_by`` to spread that key over many tasks.
     """
-    summary = materialize(summary, "summary")
+    on, summary = list(on), materialize(summary, "summary")
     if fits_broadcast(summary, summary.count()):
-        return rows.join(F.broadcast(summary), list(on), "left")
-    if salt_by is None:
-        return rows.join(summary, list(on), "left")
-    return _join_salted(rows, summary, list(on), salt_by)
+        return rows.join(F.broadcast(summary), on, "left")
+    hot_keys = _hot_keys(rows, on) if salt_by else None
+    if hot_keys is None:
+        return rows.join(summary, on, "left")
+    copies = _copied_per_salt(summary, hot_keys, on)
+    return _salted(rows, hot_keys, on, salt_by).join(copies, [*on, "_salt"], "left").drop("_salt", "_n_salts")
 
 
-def _join_salted(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: str) -> DataFrame:
-    """Give each hot key one salt per task's worth of its rows. Only those keys' summaries are copied."""
+def fan_out(rows: DataFrame, details: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
+    """Left-join details, of which a key may have any number, onto rows with distinct keys.
+
+    Adaptive execution can't split the right side of a left join, so hot keys are counted now and spread by the
+    details' column ``salt_by``.
+    """
+    on = list(on)
+    hot_keys = _hot_keys(details, on)
+    if hot_keys is None:
+        return rows.join(details, on, "left")
+    salted = _salted(details, hot_keys, on, salt_by).withColumn("_matched", F.lit(True))
+    joined = _copied_per_salt(rows, hot_keys, on).join(salted, [*on, "_salt"], "left")
+    # A hot key has details, so a copy of its row that meets none is surplus.
+    return joined.where(F.isnull("_n_salts") | F.col("_matched")).drop("_salt", "_n_salts", "_matched")
+
+
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+    """The keys with more rows than a task should get, and one salt per task's worth; None if there are none."""
     salts_needed = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession))
     hot_keys = rows.groupBy(*on).agg(salts_needed.alias("_n_salts")).where(F.col("_n_salts") > 1)
-    hot_keys = F.broadcast(materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS), "hot-keys"))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
-    copies = summary.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*on, "_salt"], "left").drop("_salt")
+    hottest = materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS), "hot-keys")
+    return None if hottest.isEmpty() else F.broadcast(hottest)
+
+
+def _salted(rows: DataFrame, hot_keys: DataFrame, on: list[str], salt_by: str) -> DataFrame:
+    salt = F.pmod(F.xxhash64(salt_by), F.coalesce("_n_salts", F.lit(1)))
+    return rows.join(hot_keys, on, "left").withColumn("_salt", salt).drop("_n_salts")
+
+
+def _copied_per_salt(rows: DataFrame, hot_keys: DataFrame, on: list[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1)
+    return rows.join(hot_keys, on, "left").withColumn("_salt", F.explode(salts))

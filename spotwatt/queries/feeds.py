@@ -9,7 +9,7 @@ from spotwatt.plans import ingest
 from spotwatt.sources import weather
 from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED, Feed
 from spotwatt.sources.files import read_rows
-from spotwatt.sources.storage import scratch_folder
+from spotwatt.sources.storage import materialize, scratch_folder
 
 # The technologies that most zones report, and their columns in the wide form of the generation feed.
 MAIN_TECHNOLOGIES = {"Solar": "solar", "Wind Onshore": "wind_onshore", "Wind Offshore": "wind_offshore"}
@@ -92,7 +92,7 @@ def join_generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with each weather reading of its instant, overlapping payloads side by side."""
-    readings = weather.readings(weather.read_payloads(spark, data_dir))
+    readings = weather.readings(materialize(weather.read_payloads(spark, data_dir), "payloads"))
     return assembly.add_every_reading(_own_prices(spark, data_dir), readings)
 
 

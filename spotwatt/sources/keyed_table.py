@@ -54,6 +54,7 @@ class Scope:
     def of(cls, cells: DataFrame) -> Scope:
         """Make a scope of rows with a ``day`` from :func:`day_of`; any other columns must match as well."""
         cells = cells.distinct()
+        # One row per calendar day comes back.
         cells_per_day = dict(cells.groupBy("day").count().collect())
         return cls(cells, tuple(sorted(cells_per_day)), fits_broadcast(cells, sum(cells_per_day.values())))
 

@@ -50,8 +50,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def readings(parsed: DataFrame) -> DataFrame:
     """One row per position, ``entry_no``, of each usable payload. Repeated instants are all kept."""
-    entries = parsed.where(is_usable()).select("*", F.posexplode("instants").alias("entry_no", "ts"))
-    return entries.select(*READING_ORDER, "zone", "ts", *[F.get(name, "entry_no").alias(name) for name in WEATHER])
+    # Zipping pads with nulls, which turns an absent measure into a null at every position.
+    lists = F.arrays_zip(F.col("instants").alias("ts"), *[F.coalesce(name, F.array()).alias(name) for name in WEATHER])
+    entries = parsed.where(is_usable()).select("seq", "zone", F.posexplode(lists).alias("entry_no", "entry"))
+    return entries.select(*READING_ORDER, "zone", "entry.*")
 
 
 def unusable(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,14 @@
 from pyspark.sql import functions as F
 
-from spotwatt.operators.lookup import attach
+from spotwatt.operators.lookup import attach, fan_out
 from spotwatt.settings import BROADCAST_CELLS, TASK_ROWS
-from tests.support import column, prices_of, settings_of, table_of
+from tests.support import column, prices_of, settings_of, table_of, tuples
+
+NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+
+
+def largest_partition(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 def caps_of(spark):
@@ -16,8 +22,16 @@ def test_a_small_summary_reaches_every_row_once(spark):
 
 def test_a_summary_too_large_to_broadcast_spreads_the_hot_key(spark):
     rows = prices_of(spark, hub=range(600), small=[1], unknown=[1])
-    no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
-    with settings_of(spark, {BROADCAST_CELLS: 0, TASK_ROWS: 10, **no_shortcuts}):
+    with settings_of(spark, {BROADCAST_CELLS: 0, TASK_ROWS: 10, **NO_SHORTCUTS}):
         joined = attach(rows, caps_of(spark), ["zone"], salt_by="ts")
         assert column(joined, "cap") == [1] * 600 + [2, None]
-        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+        assert largest_partition(joined) < 200
+
+
+def test_fanning_out_spreads_a_hot_key_and_keeps_unmatched_rows_once(spark):
+    details = prices_of(spark, hub=range(600), small=[1], unknown=[1])
+    # With one salt per two rows, many salts of the hub get no row at all.
+    with settings_of(spark, {TASK_ROWS: 2, **NO_SHORTCUTS}):
+        joined = fan_out(caps_of(spark), details, ["zone"], salt_by="ts").drop("ts")
+        assert tuples(joined) == [*[("hub", 1, price) for price in range(600)], ("small", 2, 1), ("unused", 3, None)]
+        assert largest_partition(joined) < 200
