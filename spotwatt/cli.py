@@ -78,6 +78,10 @@ def _training_settings(args: Namespace) -> training.TrainingSettings:
     return training.TrainingSettings(search, args.patience, args.tune_on_all)
 
 
+def _boost_params(args: Namespace) -> BoostParams:
+    return SearchSettings(max_trees=args.max_trees).capped(BoostParams())
+
+
 def _follow(job: StreamJob, args: Namespace) -> None:
     job.start(args.data, every=args.every, files_per_batch=args.files_per_batch).awaitTermination()
 
@@ -143,11 +147,17 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     training.train(spark, args.features, args.output, _training_settings(args))
 
 
+@_command("train-zones", "features", "output", "--max-trees")
+def _train_zones(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a separate model for every zone, and measure each on its own holdout."""
+    training.train_per_zone(spark, args.features, args.output, _boost_params(args))
+
+
 @_command("retrain", "market", "models", "run_log", "--max-trees", "--patience")
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Fit a model to the grown history and publish it for serving."""
-    params = SearchSettings(max_trees=args.max_trees).capped(BoostParams())
-    retraining.retrain(read_market_rows(spark, args.market), args.models, args.run_log, params, args.patience)
+    history = read_market_rows(spark, args.market)
+    retraining.retrain(history, args.models, args.run_log, _boost_params(args), args.patience)
 
 
 @_command("forecast", "features", "models", "output", "--rows")

@@ -53,16 +53,16 @@ def holdout_predictions(numbered: DataFrame, model: TreeEnsemble) -> DataFrame:
     return score(Span.holdout().of(numbered), model).select(*KEY, "target", "predicted_price")
 
 
-def accuracy_by_model(rows: DataFrame, models: Sequence[TreeEnsemble], by: Sequence[str] = ()) -> DataFrame:
-    """MAE, RMSE and R² per model, and per further columns if given."""
-    groups = score_with_each(rows, models).groupBy("model_id", *by)
-    return groups.agg(F.count("*").alias("n_rows"), *accuracy("target", "predicted_price"))
+def accuracy_by(scored: DataFrame, *keys: str) -> DataFrame:
+    """The rows, MAE, RMSE and R² of ``predicted_price`` against ``target`` in each group."""
+    return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *accuracy("target", "predicted_price"))
 
 
 def rank_models(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Each model's accuracy per zone, and its ``rank_no`` there by RMSE; the newer model wins a tie."""
     best_first = Window.partitionBy("zone").orderBy("rmse", F.desc("model_id"))
-    return accuracy_by_model(rows, models, ["zone"]).withColumn("rank_no", F.row_number().over(best_first))
+    scores = accuracy_by(score_with_each(rows, models), "model_id", "zone")
+    return scores.withColumn("rank_no", F.row_number().over(best_first))
 
 
 def gain_importance(models: DataFrame, top: int = TOP_FEATURES) -> DataFrame:

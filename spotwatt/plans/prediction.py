@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.market import KEY
 from spotwatt.models.ensemble import TreeEnsemble
-from spotwatt.models.reports import accuracy_by_model
-from spotwatt.models.scoring import score
+from spotwatt.models.reports import accuracy_by
+from spotwatt.models.scoring import score, score_with_each
 from spotwatt.models.store import load_model
 from spotwatt.operators.splits import latest_rows
 from spotwatt.plans.features import read_features
@@ -34,7 +34,7 @@ def forecast(
 def write_forecast(features: DataFrame, model: TreeEnsemble, output: str, count: int = FORECAST_ROWS) -> DataFrame:
     """Score each zone's latest feature rows, overwrite ``output`` with a CSV of them, and return them."""
     scored = materialize(score(latest_rows(features, count), model).select(*_PREDICTIONS), "forecast")
-    n_rows = write_rows(scored.drop("prediction_log"), output)
+    n_rows = write_rows(scored.drop("prediction_log").sortWithinPartitions(*KEY), output)
     logger.info("wrote %d forecasts to %s", n_rows, output)
     return scored
 
@@ -53,7 +53,8 @@ def log_evaluations(
     holdout: DataFrame, models: Sequence[TreeEnsemble], log_path: str, experiment: str = "saved_models"
 ) -> None:
     """Measure all models on the rows in one pass, and append one run per model to the log."""
-    measured = {row.model_id: row.asDict() for row in accuracy_by_model(holdout, models).collect()}
+    per_model = accuracy_by(score_with_each(holdout, models), "model_id")
+    measured = {row.model_id: row.asDict() for row in per_model.collect()}
     for model in models:
         params = {"n_trees": model.n_trees, "n_features": len(model.feature_names)}
         metrics = {name: measured.get(model.model_id, {}).get(name) for name in ("mae", "rmse", "r2")}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spotwatt.functions.columns import ColumnOrName
 from spotwatt.market import KEY
 from spotwatt.sources.keyed_table import KeyedTable
-from spotwatt.sources.storage import temporary_scratch
+from spotwatt.sources.storage import exists, glob, temporary_scratch
 from spotwatt.sources.tables import stream_table
 
 
@@ -38,6 +38,11 @@ class StreamJob(ABC):
 
     def start(self, data_dir: str, *, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume the job. It runs at the interval ``every``, or else ends once it has caught up."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not exists(self.spark, checkpoint) and glob(self.spark, f"{self.folder}/*/commits=*"):
+            # Batches would be numbered from 0 again, and the tables would skip them as already committed.
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint; start the job in a new folder")
+
         # One query carries all inputs, so that they share a checkpoint and each table has a single writer.
         streams = {name: stream_table(self.spark, data_dir, name, files_per_batch) for name in self.inputs}
         tagged = [stream.withColumn("_input", F.lit(name)) for name, stream in streams.items()]
@@ -53,7 +58,7 @@ class StreamJob(ABC):
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = merged.writeStream.foreachBatch(take_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process all that has landed since the last run, and return the result."""

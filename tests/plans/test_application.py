@@ -63,6 +63,13 @@ def test_scoring_the_stored_table_agrees_with_the_forecast(spark, folder):
     assert scores[-5:] == column(read_rows(spark, f"{folder}/out/forecast"), "predicted_price")
 
 
+def test_zone_models_are_saved_with_their_feature_order_and_measured(spark, folder):
+    assert cli.main(["train-zones", f"{folder}/out/features", f"{folder}/zones", "--max-trees", "3"]) == 0
+    [model] = spark.read.parquet(f"{folder}/zones/models").collect()
+    assert (model.zone, model.feature_names) == ("BE", list(FEATURES))
+    assert spark.read.parquet(f"{folder}/zones/accuracy").first().r2 > 0.9
+
+
 def test_a_ready_made_report_is_written_by_name(spark, folder):
     assert cli.main(["query", "feed_coverage", str(folder), f"{folder}/coverage"]) == 0
     assert tuples(spark.read.parquet(f"{folder}/coverage"))[0] == ("BE", 2024, 500, 500, 500, 500, 500)

@@ -10,13 +10,26 @@ from spotwatt.market import FEATURES
 from spotwatt.models.store import publish_model
 from spotwatt.operators.features import feature_series
 from spotwatt.queries import streams_sql
+from spotwatt.sources.feeds import PRICE_FEED
 from spotwatt.streaming.errors import DailyErrors
+from spotwatt.streaming.feeds import FirstPrices
 from spotwatt.streaming.live import LiveForecaster
 from spotwatt.streaming.series import CarriedLoad, PriceFeatures
 from spotwatt.streaming.serving import RequestScorer
 from tests.models.trees import random_model, walk
 from tests.plans.feeds import feed_rows
-from tests.support import START, assert_matches_sql, column, from_pandas, hour, in_order, land, made_up_market, tuples
+from tests.support import (
+    START,
+    assert_matches_sql,
+    column,
+    from_pandas,
+    hour,
+    in_order,
+    land,
+    made_up_market,
+    table_of,
+    tuples,
+)
 
 
 def test_a_late_price_rewrites_the_rows_it_shifts_and_no_distant_ones(spark, tmp_path):
@@ -58,6 +71,13 @@ def test_a_day_whose_only_forecast_is_withdrawn_leaves_the_figures(spark, tmp_pa
     assert tuples(job.result()) == [("m", "BE", date(2024, 1, 1), 1, 3, 3)]
 
 
+def test_a_job_refuses_to_restart_on_its_tables_without_their_checkpoint(spark, tmp_path):
+    job = FirstPrices(spark, f"{tmp_path}/job")
+    job.readings[PRICE_FEED].put(table_of(spark, PRICE_FEED.schema, ("BE", hour(0), 1, 10)), commit=0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.start(str(tmp_path))
+
+
 def test_a_running_scorer_switches_models_and_its_answers_stand(spark, tmp_path):
     features = dict.fromkeys(FEATURES, 1)
 
