@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.parsing import nan_to_null
 from spotwatt.operators.dedup import first_with_count
+from spotwatt.operators.lookup import attach
 from spotwatt.operators.splits import N_FOLDS
 from spotwatt.settings import TASK_ROWS
 
@@ -30,7 +31,7 @@ def with_best_so_far(scored: DataFrame) -> DataFrame:
     progress = steps.join(blocks, ["study_id", "block"]).select(
         "study_id", "trial_no", F.least("best_before", best_in_block).alias("best_so_far")
     )
-    return scored.join(progress, ["study_id", "trial_no"])
+    return attach(scored, progress, ["study_id", "trial_no"], salt_by="trial_id")
 
 
 def winners(scored: DataFrame) -> DataFrame:

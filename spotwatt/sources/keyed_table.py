@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotwatt.functions.columns import ColumnOrName
+from spotwatt.functions.columns import ColumnOrName, any_of
 from spotwatt.functions.times import DAY_SECONDS, time_slot
 from spotwatt.market import KEY, present
 from spotwatt.operators.dedup import first_per_key
@@ -47,21 +47,22 @@ class Scope:
     """The part of a table that some work needs: UTC days, optionally narrowed by columns such as the zone."""
 
     cells: DataFrame
-    days: tuple[int, ...]
+    days_by_period: Mapping[int, tuple[int, int]]
     is_small: bool
 
     @classmethod
     def of(cls, cells: DataFrame) -> Scope:
         """Make a scope of rows with a ``day`` from :func:`day_of`; any other columns must match as well."""
         cells = cells.distinct()
-        # One row per calendar day comes back.
-        cells_per_day = dict(cells.groupBy("day").count().collect())
-        return cls(cells, tuple(sorted(cells_per_day)), fits_broadcast(cells, sum(cells_per_day.values())))
+        periods = cells.groupBy(_period()).agg(F.min("day"), F.max("day"), F.count("*").alias("n_cells")).collect()
+        days_by_period = {period: (first, last) for period, first, last, _ in periods}
+        return cls(cells, days_by_period, fits_broadcast(cells, sum(period.n_cells for period in periods)))
 
     def filter(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows, which have a ``day``, that are in scope."""
+        """Those of the rows, which have a ``day``, that are in scope. The ranges of days reach the scan."""
+        in_range = any_of(F.col("day").between(first, last) for first, last in self.days_by_period.values())
         cells = F.broadcast(self.cells) if self.is_small else self.cells
-        return rows.where(F.col("day").isin(*self.days)).join(cells, self.cells.columns, "semi")
+        return rows.where(in_range).join(cells, self.cells.columns, "semi")
 
 
 class KeyedTable:
@@ -152,7 +153,7 @@ class KeyedTable:
         return rows if scope is None else scope.filter(rows)
 
     def _write(self, rows: DataFrame, commits: range) -> None:
-        by_period = rows.withColumn("period", F.floor(F.col("day") / PERIOD_DAYS))
+        by_period = rows.select("*", _period())
         writer = by_period.sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
         writer.parquet(self._folder(commits), mode="overwrite", partitionBy="period")
 
@@ -179,8 +180,7 @@ class KeyedTable:
         for commits in folders:
             for path in glob(self.spark, f"{self._folder(commits)}/period=*"):
                 paths[int(path.rpartition("=")[2])].append(path)
-        wanted = paths.keys() if scope is None else {day // PERIOD_DAYS for day in scope.days}
-        return [paths[period] for period in paths if period in wanted]
+        return [paths[period] for period in paths if scope is None or period in scope.days_by_period]
 
 
 def changed_days(tables: Iterable[KeyedTable], commit: int) -> DataFrame:
@@ -189,5 +189,9 @@ def changed_days(tables: Iterable[KeyedTable], commit: int) -> DataFrame:
     return reduce(DataFrame.unionByName, days).distinct()
 
 
+def _period() -> Column:
+    return F.floor(F.col("day") / PERIOD_DAYS).alias("period")
+
+
 def _only(commit: int) -> range:
     return range(commit, commit + 1)
