@@ -1,7 +1,7 @@
-"""The NumPy routines that run inside tasks, on one Arrow batch or one bounded group at a time.
+"""Walking an Arrow batch of rows through trees with NumPy, inside a task.
 
-They travel with the tasks, so executors need not have this package installed. For that to hold, this module
-imports nothing from the rest of it.
+These routines travel with the tasks, so executors need not have this package installed. For that to hold, this
+module imports nothing from the rest of it.
 """
 
 import sys
@@ -81,69 +81,3 @@ def predict(trees: Trees, matrix: np.ndarray) -> pa.Array:
 def staged_squared_errors(trees: Trees, matrix: np.ndarray, labels: np.ndarray) -> list[float]:
     """The summed squared error over the rows after each further tree."""
     return [np.square(prediction - labels).sum() for prediction in staged_predictions(trees, matrix)]
-
-
-def boost(matrix: np.ndarray, labels: np.ndarray, names: list[str], params: dict) -> list[dict]:
-    """Fit boosted regression trees to one small zone, and return their nodes.
-
-    As in MLlib, which fits the large zones, inputs are binned by quantile and the first tree has full weight.
-    """
-    random, n_bins = np.random.default_rng(params["seed"]), params["max_bins"]
-    edges = np.quantile(matrix, np.arange(1, n_bins) / n_bins, axis=1).T
-    bins = np.stack([np.searchsorted(cuts, line, side="right") for cuts, line in zip(edges, matrix)])
-    residuals, nodes = labels.copy(), []
-    for tree_no in range(params["n_estimators"]):
-        rate = params["learning_rate"] if tree_no else 1.0
-        is_drawn = random.permutation(len(labels)) < params["subsample"] * len(labels)
-        inputs = np.flatnonzero(random.permutation(len(names)) < params["colsample_bytree"] * len(names))
-        for node in _grow_tree(bins[inputs], residuals, is_drawn, rate, params):
-            if "leaf" not in node:
-                line, cut = inputs[node.pop("line")], node.pop("cut")
-                node |= {"feature": names[line], "threshold": edges[line, cut]}
-            nodes.append(node | {"tree_no": tree_no})
-    return nodes
-
-
-def _grow_tree(bins: np.ndarray, residuals: np.ndarray, is_drawn: np.ndarray, rate: float, params: dict) -> list[dict]:
-    """Grow one tree on the drawn rows, a level at a time, and take its leaves off all rows' residuals."""
-    nodes, width = [], 1
-    rows, places = np.arange(len(residuals)), np.zeros(len(residuals), int)
-    for depth in range(params["max_depth"] + 1):
-        sample, sample_places = rows[is_drawn[rows]], places[is_drawn[rows]]
-        means = np.bincount(sample_places, residuals[sample]) / np.bincount(sample_places)
-        is_split = np.zeros(width, bool)
-        if depth < params["max_depth"]:
-            centred = residuals[sample] - means[sample_places]
-            gains, lines, cuts = _best_splits(bins[:, sample], sample_places, centred, params)
-            is_split = gains > params["gamma"]
-        left_places, next_level = 2 * (np.cumsum(is_split) - 1), len(nodes) + width
-        for place in range(width):
-            node, left = {"node_no": len(nodes)}, next_level + left_places[place]
-            if is_split[place]:
-                node |= {"line": lines[place], "cut": cuts[place], "gain": gains[place]}
-                nodes.append(node | {"left_node": left, "right_node": left + 1})
-            else:
-                nodes.append(node | {"leaf": rate * means[place]})
-        goes_on = is_split[places]
-        residuals[rows[~goes_on]] -= rate * means[places[~goes_on]]
-        if not goes_on.any():
-            break
-        rows, places, width = rows[goes_on], places[goes_on], 2 * is_split.sum()
-        places = left_places[places] + (bins[lines[places], rows] > cuts[places])
-    return nodes
-
-
-def _best_splits(
-    bins: np.ndarray, places: np.ndarray, centred: np.ndarray, params: dict
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node of a level, the largest drop in summed squared error, its input and its last bin to go left."""
-    shape = (places.max() + 1, len(bins), params["max_bins"])
-    cells = ((places * shape[1] + np.arange(shape[1])[:, None]) * shape[2] + bins).ravel()
-    n_left = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
-    sum_left = np.bincount(cells, np.tile(centred, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=2)
-    n_rows = n_left[:, :1, -1:]
-    n_right = n_rows - n_left
-    gains = sum_left**2 * n_rows / np.maximum(n_left * n_right, 1)
-    gains[np.minimum(n_left, n_right) < max(params["min_child_weight"], 1)] = -np.inf
-    gains = gains.reshape(shape[0], -1)
-    return gains.max(axis=1), *np.divmod(gains.argmax(axis=1), shape[2])

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from spotwatt.concurrency import concurrently
 from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import FEATURES, TARGET_OFFSET, present
-from spotwatt.models import kernels
+from spotwatt.models import kernels, zone_boosting
 from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, training_set
 from spotwatt.models.scoring import design, feature_vector
 from spotwatt.models.store import as_table
@@ -48,7 +48,7 @@ def fit_zone_models(rows: DataFrame, params: BoostParams, path: str) -> DataFram
             "zone": ordered["zone"][0].as_py(),
             "base_score": 0.0,
             "feature_names": names,
-            "nodes": kernels.boost(matrix, ordered["label"].to_numpy(), names, settings),
+            "nodes": zone_boosting.boost(matrix, ordered["label"].to_numpy(), names, settings),
             "target_offset": TARGET_OFFSET,
         }
         return pa.Table.from_pylist([model], arrow_schema)

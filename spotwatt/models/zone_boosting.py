@@ -1,0 +1,83 @@
+"""Boosted trees for one zone that fits in a task, where a distributed fit per zone would be all overhead.
+
+As in MLlib, which fits the long zones, inputs are binned by quantile and the first tree has full weight. The
+module travels with the tasks, and so imports nothing from the rest of the package.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def boost(matrix: np.ndarray, labels: np.ndarray, names: list[str], params: dict) -> list[dict]:
+    """Fit trees to a matrix with one line per named input, and return their nodes in the saved form."""
+    random, n_bins = np.random.default_rng(params["seed"]), params["max_bins"]
+    edges = np.quantile(matrix, np.arange(1, n_bins) / n_bins, axis=1).T
+    bins = np.stack([np.searchsorted(cuts, values, side="right") for cuts, values in zip(edges, matrix)])
+    residuals, nodes = labels, []
+    for tree_no in range(params["n_estimators"]):
+        is_drawn = random.permutation(len(labels)) < params["subsample"] * len(labels)
+        inputs = np.flatnonzero(random.permutation(len(names)) < params["colsample_bytree"] * len(names))
+        tree, fitted = _grow_tree(bins[inputs], residuals, is_drawn, params)
+        rate = params["learning_rate"] if tree_no else 1.0
+        residuals = residuals - rate * fitted
+        for node_no, node in enumerate(tree):
+            if "leaf" in node:
+                node["leaf"] *= rate
+            else:
+                chosen = inputs[node.pop("input")]
+                node |= {"feature": names[chosen], "threshold": edges[chosen, node.pop("last_left_bin")]}
+            nodes.append(node | {"tree_no": tree_no, "node_no": node_no})
+    return nodes
+
+
+def _grow_tree(
+    bins: np.ndarray, residuals: np.ndarray, is_drawn: np.ndarray, params: dict
+) -> tuple[list[dict], np.ndarray]:
+    """Grow one tree on the drawn rows, a level at a time. Return its nodes and the leaf value of every row."""
+    nodes, fitted = [], np.zeros(len(residuals))
+    # The rows that have not reached a leaf, and for each the place of its node within the current level.
+    rows, places = np.arange(len(residuals)), np.zeros(len(residuals), int)
+    for depth in range(params["max_depth"] + 1):
+        drawn, drawn_places = rows[is_drawn[rows]], places[is_drawn[rows]]
+        means = np.bincount(drawn_places, residuals[drawn]) / np.bincount(drawn_places)
+        fitted[rows] = means[places]
+        if depth == params["max_depth"]:
+            nodes += [{"leaf": mean} for mean in means]
+            break
+
+        gains, inputs, cuts = _best_splits(bins[:, drawn], drawn_places, residuals[drawn] - fitted[drawn], params)
+        is_split = gains > params["gamma"]
+        left_places = 2 * (np.cumsum(is_split) - 1)
+        for place, left_node in enumerate(len(nodes) + len(means) + left_places):
+            split = {"input": inputs[place], "last_left_bin": cuts[place], "gain": gains[place]}
+            children = {"left_node": left_node, "right_node": left_node + 1}
+            nodes.append(split | children if is_split[place] else {"leaf": means[place]})
+        if not is_split.any():
+            break
+
+        rows, places = rows[is_split[places]], places[is_split[places]]
+        places = left_places[places] + (bins[inputs[places], rows] > cuts[places])
+    return nodes, fitted
+
+
+def _best_splits(
+    bins: np.ndarray, places: np.ndarray, centred: np.ndarray, params: dict
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node of a level, the largest drop in summed squared error, its input and its last bin to go left."""
+    n_nodes, n_inputs, n_bins = places.max() + 1, len(bins), params["max_bins"]
+    cells = ((places * n_inputs + np.arange(n_inputs)[:, None]) * n_bins + bins).ravel()
+
+    def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:
+        histograms = np.bincount(cells, weights, minlength=n_nodes * n_inputs * n_bins)
+        return histograms.reshape(n_nodes, n_inputs, n_bins).cumsum(axis=2).reshape(n_nodes, -1)
+
+    n_left, sum_left = up_to_each_bin(None), up_to_each_bin(np.tile(centred, n_inputs))
+    n_rows = n_left[:, -1:]
+    n_right = n_rows - n_left
+    gains = sum_left**2 * n_rows / np.maximum(n_left * n_right, 1)
+    gains[np.minimum(n_left, n_right) < max(params["min_child_weight"], 1)] = -np.inf
+    return gains.max(axis=1), *np.divmod(gains.argmax(axis=1), n_bins)

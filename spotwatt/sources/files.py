@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from spotwatt.functions.parsing import nan_to_null
 from spotwatt.functions.times import local_text, parse_exported_instant, parse_instant
 from spotwatt.market import FEATURES, HOME_ZONE, INTEGER_FEATURES, MARKET_TZ, MEASURES
-from spotwatt.sources.storage import first_existing
+from spotwatt.sources.storage import any_data_file, first_existing
 from spotwatt.sources.tables import read_table
 
 Format = Literal["csv", "parquet"]
@@ -82,7 +82,7 @@ def read_rows(
     text stays beside it as ``ts_text``, and ``ts`` is null where that is unreadable. NaN becomes null.
     """
     path = first_existing(spark, candidates, what)
-    is_csv = not _is_parquet(spark, path)
+    is_csv = not (any_data_file(spark, path) or "").endswith(".parquet")
     rows = read_csv(spark, path) if is_csv else spark.read.parquet(path)
     if not set(_TIME_COLUMNS) & set(rows.columns):
         raise ValueError(f"the {what} at {path} has none of the time columns {', '.join(_TIME_COLUMNS)}")
@@ -105,12 +105,6 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(read_table(spark, data_dir, "market_history"))
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    return any(name.endswith(".parquet") for name in spark.read.format("binaryFile").load(path).inputFiles())
-
-
 def _normalized(rows: DataFrame, exported: bool = False) -> DataFrame:
     types = dict(rows.dtypes)
     time = next(name for name in _TIME_COLUMNS if name in types)

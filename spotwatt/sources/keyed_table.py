@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, for clusters without a table format that offers ``MERGE``.
 
-Each upsert appends only its new and changed rows, as one numbered commit::
+Each upsert appends only its new and changed rows, as one of the commits numbered 0, 1, 2 and so on::
 
     <table>/commits=7-7/period=712/part-….parquet
 
@@ -77,6 +77,7 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.time = time
+        self._as_last_written: list[range] = []
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, all or within a scope."""
@@ -92,7 +93,7 @@ class KeyedTable:
 
     def next_commit(self) -> int:
         """The number after the last finished commit."""
-        return max((commits.stop for commits in self._finished()), default=0)
+        return max((commits.stop for commits in self._live()), default=0)
 
     def put(self, rows: DataFrame, commit: int) -> None:
         """Insert the rows, which have distinct keys, replacing any stored ones with those keys."""
@@ -153,27 +154,25 @@ class KeyedTable:
         return rows if scope is None else scope.filter(rows)
 
     def _write(self, rows: DataFrame, commits: range) -> None:
-        by_period = rows.select("*", _period())
-        writer = by_period.sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
+        earlier = self._live()
+        writer = rows.select("*", _period()).sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
         writer.parquet(self._folder(commits), mode="overwrite", partitionBy="period")
+        self._as_last_written = _without_replaced([*earlier, commits])
 
     def _folder(self, commits: range) -> str:
         return f"{self.path}/commits={commits[0]}-{commits[-1]}"
 
     def _finished(self) -> list[range]:
-        """The commits of every whole folder, each folder before those that it replaces."""
+        """The commits of every whole folder."""
         markers = glob(self.spark, f"{self.path}/commits=*/_SUCCESS")
         bounds = [re.search(r"(\d+)-(\d+)/_SUCCESS$", marker).groups() for marker in markers]
-        folders = [range(int(first), int(last) + 1) for first, last in bounds]
-        return sorted(folders, key=lambda commits: (commits.start, -commits.stop))
+        return [range(int(first), int(last) + 1) for first, last in bounds]
 
     def _live(self) -> list[range]:
-        """The fewest folders that hold all finished commits."""
-        live: list[range] = []
-        for commits in self._finished():
-            if not live or commits.start >= live[-1].stop:
-                live.append(commits)
-        return live
+        """The fewest folders that hold all finished commits. Whoever wrote last knows them without a listing."""
+        if self._as_last_written and not self.has(self._as_last_written[-1].stop):
+            return self._as_last_written
+        return _without_replaced(self._finished())
 
     def _paths_by_period(self, folders: Sequence[range], scope: Scope | None) -> list[list[str]]:
         paths = defaultdict(list)
@@ -193,5 +192,13 @@ def _period() -> Column:
     return F.floor(F.col("day") / PERIOD_DAYS).alias("period")
 
 
+def _without_replaced(folders: Iterable[range]) -> list[range]:
+    kept: list[range] = []
+    for commits in sorted(folders, key=lambda commits: (commits.start, -commits.stop)):
+        if not kept or commits.start >= kept[-1].stop:
+            kept.append(commits)
+    return kept
+
+
 def _only(commit: int) -> range:
     return range(commit, commit + 1)

@@ -44,6 +44,17 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or under the path that is not a marker or checksum, without listing them all."""
+    filesystem, location = _resolve(spark, path)
+    files = filesystem.listFiles(location, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return None
+
+
 def first_existing(spark: SparkSession, candidates: str | Sequence[str], what: str) -> str:
     """The first of the candidate paths that exists; ``what`` names the input in the error if none does."""
     paths = [candidates] if isinstance(candidates, str) else list(candidates)

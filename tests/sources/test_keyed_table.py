@@ -42,6 +42,12 @@ def test_a_failed_write_is_invisible_and_a_finished_one_is_not_repeated(table, b
     assert tuples(table.read().select("price")) == [(20,), (30,)]
 
 
+def test_a_former_writer_sees_what_its_successor_commits(spark, table, batch):
+    table.put(batch(("a", hour(0), 1, 10)), 0)
+    KeyedTable(spark, table.path, table.schema).put(batch(("a", hour(0), 2, 20)), 1)
+    assert (tuples(table.read().select("price")), table.next_commit()) == ([(20,)], 2)
+
+
 def test_a_scope_reads_only_its_periods_days_and_zones(table, batch):
     table.put(batch(("a", hour(0), 1, 1), ("b", hour(0), 2, 2), ("a", hour(24), 3, 3), ("a", A_YEAR_ON, 4, 4)), 0)
     in_scope = table.read(Scope.of(batch(("a", hour(23), 0, 0)).select("zone", day_of("ts"))))
