@@ -1,6 +1,15 @@
 """What the streams of :mod:`spotwatt.queries.streams` hold once they have caught up, as batch DuckDB SQL."""
 
-from spotwatt.queries.feeds_sql import FIRST_LOAD, FIRST_PRICES, LOCAL, PRICES_WITH_GENERATION
+from spotwatt.market import FEATURES, NEIGHBORS, WEATHER
+from spotwatt.queries.features_sql import with_features
+from spotwatt.queries.feeds_sql import (
+    FIRST_LOAD,
+    FIRST_PRICES,
+    FIRST_WEATHER,
+    GENERATION_TOTALS,
+    LOCAL,
+    PRICES_WITH_GENERATION,
+)
 from spotwatt.queries.history_sql import IN_TIME_ORDER
 from spotwatt.queries.monitoring_sql import PAIRS, VALIDATED_REQUESTS
 from spotwatt.queries.scoring_sql import predictions
@@ -39,3 +48,29 @@ SELECT request_id, if(status = 'valid', 'scored', 'rejected') AS status, predict
         'missing: ' || nullif(array_to_string(missing_fields, ', '), ''),
         'mistyped: ' || nullif(array_to_string(mistyped_fields, ', '), '')) END AS reason
 FROM requests LEFT JOIN ({predictions("FROM requests WHERE status = 'valid'", "request_id")}) USING (request_id)"""
+
+_NEIGHBOR_JOINS = " ".join(
+    f"LEFT JOIN (SELECT ts, price AS {name} FROM ({FIRST_PRICES}) WHERE zone = '{zone}') USING (ts)"
+    for zone, name in NEIGHBORS.items()
+)
+_COMPLETE_OUTPUT = ", ".join(
+    f"""if(n_{kind} >= coalesce(lag(n_{kind}, 24) OVER w, 0), if(n_{kind} = 0, 0, {kind}_forecast), NULL)
+        AS {kind}_forecast"""
+    for kind in ("solar", "wind")
+)
+_EVERY_HOUR = f"""
+SELECT *, load_forecast + earlier_load + solar_forecast + wind_forecast IS NOT NULL AS has_supply FROM (
+    SELECT zone, ts, price, price_fr, price_de, price_nl, {", ".join(WEATHER)}, {_COMPLETE_OUTPUT},
+        load_forecast, lag(load_forecast, 24) OVER w AS earlier_load
+    FROM (
+        SELECT zone, to_timestamp(3600 * unnest(range(min(hour_no) - 168, max(hour_no) + 1))) AS ts
+        FROM (SELECT zone, floor(epoch(ts) / 3600)::BIGINT AS hour_no FROM ({FIRST_LOAD}))
+        WHERE zone NOT IN {tuple(NEIGHBORS)} GROUP BY zone)
+    LEFT JOIN ({FIRST_PRICES}) USING (zone, ts) LEFT JOIN ({FIRST_LOAD}) USING (zone, ts)
+    LEFT JOIN ({GENERATION_TOTALS}) USING (zone, ts) LEFT JOIN ({FIRST_WEATHER}) USING (zone, ts) {_NEIGHBOR_JOINS}
+    WINDOW w AS ({IN_TIME_ORDER}))"""
+
+BACKLOG_FORECASTS = f"""
+WITH due AS (FROM ({with_features(_EVERY_HOUR)}) WHERE has_supply AND {" + ".join(FEATURES)} IS NOT NULL)
+SELECT zone, ts, predicted_price, model_id, 0::BIGINT AS batch_no, price IS NULL AS ahead_of_price
+FROM due JOIN ({predictions("FROM due")}) USING (zone, ts)"""
