@@ -46,6 +46,7 @@ def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> Dat
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Any of the four feeds with only the first delivery of each reading."""
+    # Only generation has a technology among its keys, and only weather has a position within the delivery.
     keys = present(deliveries.columns, GENERATION_FEED.keys)
     return first_per_key(deliveries, keys, present(deliveries.columns, READING_ORDER))
 
