@@ -62,8 +62,10 @@ def test_a_failed_stage_ends_the_run_and_a_restart_redoes_only_what_it_must(spar
 def test_tuning_on_all_rows_fits_the_final_model_on_the_whole_training_span(spark, folder, caplog):
     options = ["--trials", "1", "--folds", "1", "--max-trees", "1", "--tune-on-all"]
     assert cli.main(["train", f"{folder}/out/features", f"{folder}/tuned-on-all", *options]) == 0
+    # The one fold trains on half of all rows and the final fit on all; each keeps its last fifth for stopping.
     n_rows = 500 - 168
-    assert re.findall(r"fitting boosted trees to (\d+) rows", caplog.text) == [str(n_rows // 2), str(n_rows * 4 // 5)]
+    fitted_rows = [int(count) for count in re.findall(r"fitting boosted trees to (\d+) rows", caplog.text)]
+    assert fitted_rows == [n_rows // 2 * 4 // 5, n_rows * 4 // 5]
 
 
 def test_scoring_the_stored_table_agrees_with_the_forecast(spark, folder):
