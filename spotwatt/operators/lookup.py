@@ -33,11 +33,11 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str
     on, summary = list(on), materialize(summary, "summary")
     if fits_broadcast(summary, summary.count()):
         return rows.join(F.broadcast(summary), on, "left")
-    hot_keys = _hot_keys(rows, on) if salt_by else None
+    hot_keys = find_hot_keys(rows, on) if salt_by else None
     if hot_keys is None:
         return rows.join(summary, on, "left")
-    copies = _copied_per_salt(summary, hot_keys, on)
-    return _salted(rows, hot_keys, on, salt_by).join(copies, [*on, "_salt"], "left").drop("_salt", "_n_salts")
+    copies = copied_per_salt(summary, hot_keys, on)
+    return with_salt(rows, hot_keys, on, salt_by).join(copies, [*on, "_salt"], "left").drop("_salt", "_n_salts")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
@@ -47,28 +47,30 @@ def fan_out(rows: DataFrame, details: DataFrame, on: Sequence[str], salt_by: str
     details' column ``salt_by``.
     """
     on = list(on)
-    hot_keys = _hot_keys(details, on)
+    hot_keys = find_hot_keys(details, on)
     if hot_keys is None:
         return rows.join(details, on, "left")
-    salted = _salted(details, hot_keys, on, salt_by).withColumn("_matched", F.lit(True))
-    joined = _copied_per_salt(rows, hot_keys, on).join(salted, [*on, "_salt"], "left")
+    salted = with_salt(details, hot_keys, on, salt_by).withColumn("_matched", F.lit(True))
+    joined = copied_per_salt(rows, hot_keys, on).join(salted, [*on, "_salt"], "left")
     # A hot key has details, so a copy of its row that meets none is surplus.
     return joined.where(F.isnull("_n_salts") | F.col("_matched")).drop("_salt", "_n_salts", "_matched")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, on: list[str], task_rows: int | None = None) -> DataFrame | None:
     """The keys with more rows than a task should get, and one salt per task's worth; None if there are none."""
-    salts_needed = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession))
+    salts_needed = F.ceil(F.count("*") / (task_rows or TASK_ROWS.of(rows.sparkSession)))
     hot_keys = rows.groupBy(*on).agg(salts_needed.alias("_n_salts")).where(F.col("_n_salts") > 1)
     hottest = materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS), "hot-keys")
     return None if hottest.isEmpty() else F.broadcast(hottest)
 
 
-def _salted(rows: DataFrame, hot_keys: DataFrame, on: list[str], salt_by: str) -> DataFrame:
+def with_salt(rows: DataFrame, hot_keys: DataFrame, on: list[str], salt_by: str) -> DataFrame:
+    """Add ``_salt``, which deals the rows of each hot key out by their column ``salt_by``."""
     salt = F.pmod(F.xxhash64(salt_by), F.coalesce("_n_salts", F.lit(1)))
     return rows.join(hot_keys, on, "left").withColumn("_salt", salt).drop("_n_salts")
 
 
-def _copied_per_salt(rows: DataFrame, hot_keys: DataFrame, on: list[str]) -> DataFrame:
+def copied_per_salt(rows: DataFrame, hot_keys: DataFrame, on: list[str]) -> DataFrame:
+    """Repeat the rows of each hot key once for every ``_salt`` of that key."""
     salts = F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1)
     return rows.join(hot_keys, on, "left").withColumn("_salt", F.explode(salts))
