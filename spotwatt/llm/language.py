@@ -10,6 +10,7 @@ left out of the sums that judge it.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store
+from spotwatt.llm.staging import broadcast_if_small, store
 
 # With the buckets, this bounds the model that is collected and broadcast to 64 MB.
 MAX_LANGUAGES = 256
@@ -61,7 +62,8 @@ def train_languages(docs: DataFrame) -> LanguageModel:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"cell": seen, "n": counts.ravel()[seen]})
 
-    totals = known.mapInArrow(count_in_task, "cell BIGINT, n BIGINT").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    by_task = known.mapInArrow(count_in_task, "cell BIGINT, n BIGINT")
+    totals = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 2**_BUCKET_BITS))
     counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     # Mixing in the same uniform share everywhere keeps unseen trigrams from favouring the smallest language.
@@ -77,39 +79,14 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     left out, so a page with none gets the commonest language. A tie goes to the first language in alphabetical
     order, and a model without languages gives null. Repeated rows all count and are all returned.
     """
-    n_languages = len(model.languages)
+    n_languages, names = len(model.languages), F.lit(list(model.languages)).cast("array<string>")
     evidence = store(_evidence(pages, model), "language-evidence")
-    evidence = evidence.withColumn("vote", F.when(F.col("has_text"), _normalized("text_evidence")))
-    own_vote = F.coalesce("vote", F.array_repeat(F.lit(0.0), n_languages))
-
-    def summed(votes: str) -> Column:
-        sums = [F.coalesce(F.sum(F.col(votes)[no]), F.lit(0.0)) for no in range(n_languages)]
-        return F.array(*sums).cast("array<double>")
-
-    def others(votes: Column) -> Column:
-        return F.zip_with(votes, own_vote, lambda total, own: F.greatest(total - own, F.lit(0.0)))
-
-    hosts = store(evidence.groupBy(*_LEVELS).agg(summed("vote").alias("host_votes")), "hosts")
-    all_votes = others(F.lit(hosts.agg(summed("host_votes")).first()[0]).cast("array<double>"))
-    priors = hosts
-    for level in _LEVELS[:-1]:
-        sums = store(hosts.groupBy(level).agg(summed("host_votes").alias(f"{level}_votes")), level)
-        priors = priors.join(broadcast_if_small(sums), level)
-    priors = store(priors.drop(*_LEVELS[:-1]), "priors")
-    declarations = store(evidence.groupBy("declared").agg(summed("vote").alias("declared_votes")), "declared")
-    rows = evidence.join(broadcast_if_small(priors), "host", "left")
-    rows = join_null_safe(rows, broadcast_if_small(declarations), ["declared"])
-
-    rows = rows.withColumn("prior", _smoothed(all_votes, F.array_repeat(F.lit(1 / max(n_languages, 1)), n_languages), smoothing))
-    for level in _LEVELS:
-        narrowed = _smoothed(others(F.col(f"{level}_votes")), F.col("prior"), smoothing)
-        rows = rows.withColumn("prior", F.coalesce(narrowed, "prior"))
-
-    names = F.lit(list(model.languages)).cast("array<string>")
-    believed = F.transform(names, lambda name: F.when(name == F.col("declared"), _DECLARED_TRUST).otherwise((1 - _DECLARED_TRUST) / max(n_languages, 1)))
-    declaring = F.zip_with(others(F.col("declared_votes")), believed, lambda seen, belief: seen + smoothing * belief)
-    declared_evidence = F.zip_with(declaring, all_votes, lambda part, whole: F.when(F.isnull("declared"), 0.0).otherwise(F.log(part / (whole + smoothing))))
-    fused = F.zip_with(F.zip_with("text_evidence", declared_evidence, lambda a, b: a + b), "prior", lambda a, prior: a + F.log(prior))
+    no_vote = F.array_repeat(F.lit(0.0), n_languages)
+    evidence = evidence.withColumn("vote", F.when(F.col("has_text"), _normalized("text_evidence")).otherwise(no_vote))
+    rows = _with_prior(evidence, n_languages, smoothing)
+    rows = _with_declared_likelihood(rows, evidence, names, n_languages, smoothing)
+    context = F.zip_with("prior", "declared_likelihood", lambda prior, likelihood: F.log(prior * likelihood))
+    fused = F.zip_with("text_evidence", context, lambda own, around: own + around)
 
     def likeliest(scores: str) -> Column:
         return F.get(names, (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
@@ -118,13 +95,45 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
         "page_id",
         likeliest("fused").alias("language"),
         F.array_max(_normalized("fused")).alias("confidence"),
-        likeliest("vote").alias("text_language"),
+        F.when(F.col("has_text"), likeliest("text_evidence")).alias("text_language"),
         "declared",
         "host",
         "suffix",
     )
 
 
+def _with_prior(evidence: DataFrame, n_languages: int, smoothing: float) -> DataFrame:
+    """Add each page's ``prior``. A level counts only pages outside the next, so that none counts twice."""
+    hosts = store(evidence.groupBy(*_LEVELS).agg(_summed("vote", n_languages).alias("host_votes")), "hosts")
+    total, groups = _summed("host_votes", n_languages), hosts
+    for level in _LEVELS[:-1]:
+        sums = store(hosts.groupBy(level).agg(total.alias(f"{level}_votes")), level)
+        groups = groups.join(broadcast_if_small(sums), level)
+    rows = evidence.join(broadcast_if_small(store(groups.drop(*_LEVELS[:-1]), "priors")), "host", "left")
+
+    everywhere = F.lit(hosts.agg(total).first()[0]).cast("array<double>")
+    votes = [everywhere, *(F.coalesce(f"{level}_votes", "vote") for level in _LEVELS), F.col("vote")]
+    rows = rows.withColumn("prior", _shares(F.array_repeat(F.lit(1.0), n_languages)))
+    for wider, narrower in pairwise(votes):
+        rows = rows.withColumn("prior", _shares(_smoothed(_without(wider, narrower), F.col("prior"), smoothing)))
+    return rows
+
+
+def _with_declared_likelihood(
+    rows: DataFrame, evidence: DataFrame, names: Column, n_languages: int, smoothing: float
+) -> DataFrame:
+    """Add how often other pages of each language, if they declare one, declare what this page does."""
+    declaring = evidence.where(F.isnotnull("declared")).groupBy("declared")
+    sums = store(declaring.agg(_summed("vote", n_languages).alias("declared_votes")), "declared")
+    totals = F.lit(sums.agg(_summed("declared_votes", n_languages)).first()[0]).cast("array<double>")
+    mistaken = (1 - _DECLARED_TRUST) / max(n_languages, 1)
+    belief = F.transform(names, lambda name: F.when(name == F.col("declared"), _DECLARED_TRUST).otherwise(mistaken))
+    alike = _smoothed(_without(F.col("declared_votes"), F.col("vote")), belief, smoothing)
+    likelihood = F.zip_with(alike, _without(totals, F.col("vote")), lambda part, whole: part / (whole + smoothing))
+    rows = rows.join(broadcast_if_small(sums), "declared", "left")
+    return rows.withColumn("declared_likelihood", F.coalesce(likelihood, F.array_repeat(F.lit(1.0), n_languages)))
+
+
 def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """What each page says on its own. This is the only pass over the markup."""
     table = model.log_probabilities
@@ -176,8 +185,17 @@ def _normalized(log_scores: str) -> Column:
     return _shares(F.zip_with(log_scores, top, lambda score, highest: F.exp(score - highest)))
 
 
-def _smoothed(votes: Column, broader: Column, smoothing: float) -> Column:
-    return _shares(F.zip_with(votes, broader, lambda seen, share: seen + smoothing * share))
+def _summed(votes: str, n_languages: int) -> Column:
+    sums = [F.coalesce(F.sum(F.col(votes)[no]), F.lit(0.0)) for no in range(n_languages)]
+    return F.array(*sums).cast("array<double>")
+
+
+def _without(votes: Column, part: Column) -> Column:
+    return F.zip_with(votes, part, lambda total, own: F.greatest(total - own, F.lit(0.0)))
+
+
+def _smoothed(votes: Column, belief: Column, smoothing: float) -> Column:
+    return F.zip_with(votes, belief, lambda seen, share: seen + smoothing * share)
 
 
 def _shares(weights: Column) -> Column:
