@@ -16,20 +16,21 @@ from spotwatt.llm.simhash import near_duplicate_groups
 from spotwatt.llm.staging import store
 from spotwatt.llm.tables import read_corpus_table
 from spotwatt.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from spotwatt.llm.url_filter import WRITTEN_RULES_SCHEMA, judge_urls, mine_rules, url_path
+from spotwatt.llm.url_filter import judge_urls, mine_rules, rules_table, url_path
 from spotwatt.llm.warc import archive_pages, restore_pages
-from spotwatt.sources.storage import scratch_folder, small_table
+from spotwatt.sources.storage import scratch_folder
 
-# Large sources and languages are damped, and topics are evened out.
+# Each value is given a share in proportion to this power of its tokens, which damps the large ones.
 MIXTURE_TARGETS = {"topic": 0.5, "lang": 0.7, "source": 0.5}
 MIXTURE_SHARE = 0.6
 
+# Host, start of the path, and verdict.
 URL_RULES = (
-    {"host": "org", "path": "/", "verdict": "allow"},
-    {"host": "example.org", "path": "/es/", "verdict": "block"},
-    {"host": "example.org", "path": "/en/1", "verdict": "block"},
-    {"host": "com", "path": "/fr/", "verdict": "allow"},
-    {"host": "com", "path": "/de/", "verdict": "block"},
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
 )
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -94,7 +95,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
     labels = store(labels.agg(F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")), "labels")
     mined = mine_rules(store(pages.withColumn("doc_id", shown).join(labels, "doc_id"), "labelled-urls"))
-    return judge_urls(pages, small_table(spark, URL_RULES, WRITTEN_RULES_SCHEMA), mined).drop("url")
+    return judge_urls(pages, rules_table(spark, URL_RULES), mined).drop("url")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

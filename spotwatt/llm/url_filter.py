@@ -7,14 +7,14 @@ Everything runs in the JVM.
 
 import math
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result
-from spotwatt.sources.storage import small_table
 
 WRITTEN_RULES_SCHEMA = "host STRING, path STRING, verdict STRING"
 MINED_RULES_SCHEMA = "token STRING, tokens ARRAY<STRING>, support BIGINT, confidence DOUBLE"
@@ -38,6 +38,12 @@ class MiningParams:
     basket_tokens: int = 10
 
 
+def rules_table(spark: SparkSession, rules: Sequence[tuple], schema: str = WRITTEN_RULES_SCHEMA) -> DataFrame:
+    """A few rules as a table. Read a long list from a file instead."""
+    rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
+    return spark.tvf.inline(rows.cast(f"ARRAY<STRUCT<{schema}>>"))
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -59,7 +65,7 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def mine_rules(labelled: DataFrame, params: MiningParams = MiningParams()) -> DataFrame:
-    """Blocking rules from rows of ``url`` and boolean ``bad``: ``tokens``, index ``token``, ``support``, ``confidence``.
+    """From rows of ``url`` and boolean ``bad``: ``tokens``, their index ``token``, ``support`` and ``confidence``.
 
     Rows without a label are ignored, and repeated rows all count. A rule is left out if a rule with a subset of its
     tokens already blocks the same URLs. Without bad examples there are no rules.
@@ -73,7 +79,7 @@ def mine_rules(labelled: DataFrame, params: MiningParams = MiningParams()) -> Da
         least = max(params.min_count, math.ceil(params.min_support * (examples.agg(*totals).first().n_all or 0)))
         postings = examples.withColumn("token", F.explode("url_tokens"))
         frequent = postings.groupBy("token").agg(*totals).where(F.col("n_bad") >= least)
-        frequent = frequent.select("token", (F.col("n_bad") / F.col("n_all")).alias("badness"), F.col("n_all").alias("n_urls"))
+        frequent = frequent.select("token", F.col("n_bad") / F.col("n_all"), "n_all").toDF("token", "badness", "n_urls")
         frequent = broadcast_if_small(store(frequent, "tokens"))
 
         telling = F.sort_array(F.collect_list(F.struct("badness", "token")), asc=False)["token"]
@@ -81,10 +87,11 @@ def mine_rules(labelled: DataFrame, params: MiningParams = MiningParams()) -> Da
         baskets = baskets.agg(F.slice(telling, 1, params.basket_tokens).alias("items"))
         # FP-growth takes no weights, so every bad row is given its basket again.
         bad_rows = labelled.where("bad").select(F.sort_array(url_tokens("url")).alias("url_tokens"))
-        baskets = store(bad_rows.join(broadcast_if_small(store(baskets, "baskets")), "url_tokens").select("items"), "baskets")
+        baskets = bad_rows.join(broadcast_if_small(store(baskets, "baskets")), "url_tokens")
+        baskets = store(baskets.select("items"), "baskets")
         n_baskets = baskets.count()
         if n_baskets < least:
-            return small_table(spark, [], MINED_RULES_SCHEMA)
+            return rules_table(spark, [], MINED_RULES_SCHEMA)
         itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
 
         members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
@@ -111,7 +118,8 @@ def judge_urls(pages: DataFrame, written: DataFrame, mined: DataFrame) -> DataFr
     """
     urls = pages.select("url").distinct().select("url", url_host("url").alias("host"), url_path("url").alias("path"))
     urls = store(urls, "urls")
-    written = store(written.select(F.lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict").dropna(), "rules")
+    written = written.select(F.lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
+    written = store(written.dropna(), "rules")
     deepest = written.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, deepest + 1)]))
     fitting = urls.withColumn("domain", F.explode(domains)).join(broadcast_if_small(written), "domain")
