@@ -57,7 +57,8 @@ class Snapshot:
         n_slices = max(1, math.ceil(n_digests / self.n_shards / TASK_ROWS.of(self.spark)))
         slice_no = F.pmod(F.xxhash64("digest"), F.lit(n_slices)).alias("slice")
         probes = digests.select("digest", _shard(self.n_shards), slice_no)
-        filters = self.table("filters").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_slices - 1))))
+        every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_slices - 1)))
+        filters = self.table("filters").withColumn("slice", every_slice)
         pairs = probes.groupBy("shard", "slice").cogroup(filters.groupBy("shard", "slice"))
         return pairs.applyInArrow(_probe, "digest BIGINT")
 
@@ -68,10 +69,11 @@ def seal_batch(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ()) ->
     The path must be new. Earlier snapshots are only read.
     """
     spark, number = docs.sparkSession, 1 + max((snapshot.number for snapshot in earlier), default=-1)
-    texts = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("length"), _normalized("text").alias("body"))
+    length = F.coalesce(F.length("text"), F.lit(0))
+    texts = docs.select("doc_id", length.alias("length"), _normalized("text").alias("body"))
     rank = F.struct((-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id")
     # The digest leads the key so that sorting seldom has to look at the bytes.
-    distinct = texts.groupBy(F.xxhash64("body").alias("digest"), "body")
+    distinct = texts.groupBy(_digest("body").alias("digest"), "body")
     distinct = distinct.agg(F.count("*").alias("n_copies"), F.min(rank).alias("best"))
     entry = F.struct(F.lit(number).alias("snapshot"), F.monotonically_increasing_id().alias("row"))
     # Numbered in sorted order, a task that runs again gives its entries the same numbers.
@@ -106,8 +108,9 @@ def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
 
     entries = reduce(DataFrame.union, map(entries_of, snapshots))
     members = [snapshot.table("members").withColumn("snapshot", F.lit(snapshot.number)) for snapshot in snapshots]
-    groups = entries.groupBy("origin").agg(F.min("best")["doc_id"].alias("keep_id"), F.sum("n_copies").alias("group_size"))
-    rows = reduce(DataFrame.union, members).join(entries, ["snapshot", "text_sha256"]).join(store(groups, "groups"), "origin")
+    outcome = F.min("best")["doc_id"].alias("keep_id"), F.sum("n_copies").alias("group_size")
+    groups = store(entries.groupBy("origin").agg(*outcome), "groups")
+    rows = reduce(DataFrame.union, members).join(entries, ["snapshot", "text_sha256"]).join(groups, "origin")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
@@ -129,6 +132,11 @@ def _normalized(text: str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "").cast("binary")
 
 
+def _digest(body: str) -> Column:
+    """Short enough for filters and joins. It may collide, because the bytes have the last word."""
+    return F.xxhash64(body)
+
+
 def _shard(n_shards: int) -> Column:
     return F.pmod("digest", F.lit(n_shards)).alias("shard")
 

@@ -83,8 +83,8 @@ def near_duplicate_vectors(embeddings: DataFrame, params: DescentParams = Descen
         name = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit("low"), "vector").alias("low"))
         vectors = store(vectors.withColumn("name", name), "vectors")
         # Identical vectors become one point, weighted by their number.
-        points = vectors.groupBy("name", "vector").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("weight"))
-        points = store(points, "points")
+        point = F.min("vec_id").cast("long").alias("id"), F.count("*").alias("weight")
+        points = store(vectors.groupBy("name", "vector").agg(*point), "points")
         graph = neighbor_graph(points.select("id", "vector", "weight"), params)
         found = vectors.select("vec_id", "name").join(points.drop("vector"), "name").join(graph.nodes, "id")
         rows = embeddings.select("vec_id").join(found, "vec_id", "left")
@@ -136,10 +136,15 @@ def _buckets(points: DataFrame, n_points: int, params: DescentParams, seeding_no
             codes[rows] = above.reshape(-1, n_tables, n_bits) @ (1 << np.arange(n_bits))
         return pa.array(list(codes), pa.list_(pa.int64()))
 
-    coded = points.select("id", "vector", F.posexplode(F.arrow_udf(sides, "array<bigint>")("vector")).alias("table", "code"))
+    codes = F.posexplode(F.arrow_udf(sides, "array<bigint>")("vector"))
+    coded = points.select("id", "vector", codes.alias("table", "code"))
     members = coded.select(F.xxhash64(F.size("vector"), "table", "code").alias("group"), "id", "vector")
     hot_buckets = find_hot_keys(members, ["group"], params.block_rows)
-    members = members.withColumn("_salt", F.lit(0)) if hot_buckets is None else with_salt(members.withColumn("draw", F.xxhash64("group", "id")), hot_buckets, ["group"], "draw")
+    if hot_buckets is None:
+        members = members.withColumn("_salt", F.lit(0))
+    else:
+        # Each table deals a crowd out differently, which keeps its parts connected.
+        members = with_salt(members.withColumn("draw", F.xxhash64("group", "id")), hot_buckets, ["group"], "draw")
     return members.withColumns({"floor": F.lit(_ANY_NEIGHBOR), "is_new": F.lit(True)})
 
 
@@ -203,7 +208,7 @@ def _nodes(points: DataFrame, links: DataFrame, roots: DataFrame, params: Descen
     """Every point's component and links: from the lists, or by exact count if the component holds a crowd."""
     placed = points.join(broadcast_if_small(roots.toDF("id", "root")), "id", "left")
     placed = placed.withColumn("component_id", F.coalesce("root", "id"))
-    crowds = links.where((F.col("floor") == _NO_NEIGHBOR) & (F.col("rank") == 1)).select("id", F.lit(True).alias("crowded"))
+    crowds = links.where(F.col("rank") == 1).select("id", (F.col("floor") == _NO_NEIGHBOR).alias("crowded"))
     sizes = placed.join(crowds, "id", "left").groupBy("component_id")
     sizes = sizes.agg(F.max("crowded").alias("crowded"), F.ceil(F.count("*") / params.block_rows).alias("n_blocks"))
     crowded = placed.join(broadcast_if_small(store(sizes.where("crowded"), "crowds")), "component_id")
@@ -239,14 +244,14 @@ def _audit(points: DataFrame, nodes: DataFrame, params: DescentParams) -> float:
     queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in _by_length(sample["vector"].combine_chunks())}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch.slice(start, params.block_rows) for batch in batches for start in range(0, len(batch), params.block_rows))
-        for block in blocks:
+        step = params.block_rows
+        for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
             for rows, matrix in _by_length(block["vector"]):
-                if matrix.shape[1] in queries:
-                    query_ids, query_vectors = queries[matrix.shape[1]]
-                    is_other = query_ids[:, None] != block["id"].to_numpy()[rows]
-                    n_true = (is_other & (_cosines(query_vectors, matrix) >= params.min_cosine)) @ block["weight"].to_numpy()[rows]
-                    yield pa.record_batch({"id": query_ids[n_true > 0], "n": n_true[n_true > 0]})
+                query_ids, query_vectors = queries.get(matrix.shape[1], (ids[:0], matrix[:0]))
+                is_other = query_ids[:, None] != block["id"].to_numpy()[rows]
+                is_link = is_other & (_cosines(query_vectors, matrix) >= params.min_cosine)
+                n_true = is_link @ block["weight"].to_numpy()[rows]
+                yield pa.record_batch({"id": query_ids[n_true > 0], "n": n_true[n_true > 0]})
 
     truth = points.mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n_true"))
     recall = F.avg(F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0)))

@@ -52,7 +52,8 @@ def archive_pages(
     rows = rows.withColumns({"n_bytes": F.octet_length("payload"), "content": F.sha2("payload", 256)})
     rows = rows.withColumn("record_id", _record_id())
     groups = rows.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("content")
-    groups = groups.agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n_copies"))
+    last = F.max(F.struct("page_id", "record_id", "url"))
+    groups = groups.agg(last.alias("original"), F.count("*").alias("n_copies"))
     originals = store(groups.where(F.col("n_copies") > 1).drop("n_copies"), "originals")
 
     revisits = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))

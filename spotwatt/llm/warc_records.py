@@ -103,7 +103,7 @@ def _read_headers(version_line: bytes, stream: BinaryIO) -> Headers:
 
 
 def _read_fields(stream: BinaryIO) -> Headers:
-    """Named fields up to an empty line. An indented line continues the one before; of repeated names, the last counts."""
+    """Named fields up to an empty line. An indented line continues the one before; the last of a name counts."""
     fields, name = {}, None
     while line := stream.readline(_MAX_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"):
         if name and line[0] in " \t":
