@@ -130,9 +130,8 @@ def _train_dictionaries(examples: DataFrame, params: ToxicityParams) -> tuple[by
     counts = store(postings.groupBy("term").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n")), "terms")
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     n_terms = counts.count()
-    everyday = [row.term for row in counts.orderBy(F.desc("n"), "term").take(params.everyday_terms)]
 
-    def dictionary(toxic: bool) -> bytes:
+    def marks_of(toxic: bool) -> list[int]:
         n_class = n_toxic if toxic else n_examples - n_toxic
         inside = F.col("n_toxic") if toxic else F.col("n") - F.col("n_toxic")
         lifted = inside * float(n_examples - n_class) > (F.col("n") - inside) * (params.min_lift * n_class)
@@ -143,10 +142,12 @@ def _train_dictionaries(examples: DataFrame, params: ToxicityParams) -> tuple[by
         best = candidates.orderBy(F.desc("support"), "term").limit(params.max_terms)
         held = postings.where(F.col("toxic") == toxic).join(F.broadcast(best), "term")
         sample = held.select("example", "term", "support").orderBy("example", "term").limit(params.sample_postings)
-        marks = _cover(sample.toArrow(), certain, params.min_documents)
-        return _PADDING + np.array(marks[::-1] + everyday[::-1], "<i8").tobytes() + _PADDING
+        return _cover(sample.toArrow(), certain, params.min_documents)
 
-    return dictionary(True), dictionary(False)
+    toxic, ordinary = marks_of(True), marks_of(False)
+    commonest = {row.term for row in counts.orderBy(F.desc("n"), "term").take(params.everyday_terms)}
+    everyday = sorted(commonest.difference(toxic, ordinary))
+    return tuple(_PADDING + np.array(marks + everyday, "<i8").tobytes() + _PADDING for marks in (toxic, ordinary))
 
 
 def _cover(postings: pa.Table, certain: float, min_documents: int) -> list[int]:
