@@ -1,8 +1,9 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spotwatt.settings import BROADCAST_CELLS, TASK_ROWS
@@ -23,21 +24,42 @@ def row_label(rows: DataFrame) -> str:
     return "seq" if "seq" in rows.columns else "ts"
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str | None = None) -> DataFrame:
-    """Left-join a summary that has at most one row per key.
+@dataclass(frozen=True)
+class Summary:
+    """A stored table with one row or a few per key, and an upper bound on its rows."""
 
-    The summary is computed now and counted. A small one is broadcast, which leaves ``rows`` where they are.
-    A large one is joined by shuffle; if one key can hold much of ``rows``, name a column of them in
-    ``salt_by`` to spread that key over many tasks.
-    """
-    on, summary = list(on), materialize(summary, "summary")
-    if fits_broadcast(summary, summary.count()):
-        return rows.join(F.broadcast(summary), on, "left")
-    hot_keys = find_hot_keys(rows, on) if salt_by else None
-    if hot_keys is None:
-        return rows.join(summary, on, "left")
-    copies = copied_per_salt(summary, hot_keys, on)
-    return with_salt(rows, hot_keys, on, salt_by).join(copies, [*on, "_salt"], "left").drop("_salt", "_n_salts")
+    table: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Summary":
+        """Compute the rows now, and count them while they are written."""
+        written = Observation()
+        table = materialize(rows.observe(written, F.count("*").alias("n_rows")), "summary")
+        return cls(table, written.get["n_rows"])
+
+    def attach_to(
+        self, rows: DataFrame, on: Sequence[str], salt_by: str | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Left-join the summary to the rows.
+
+        A small one is broadcast, which leaves ``rows`` where they are. A large one is joined by shuffle; if one
+        key can hold much of ``rows``, name a column of them in ``salt_by`` to spread that key over many tasks.
+        Hot keys are counted in ``keys``, if the same keys can be had more cheaply there.
+        """
+        on = list(on)
+        if fits_broadcast(self.table, self.n_rows):
+            return rows.join(F.broadcast(self.table), on, "left")
+        hot_keys = find_hot_keys(rows if keys is None else keys, on) if salt_by else None
+        if hot_keys is None:
+            return rows.join(self.table, on, "left")
+        copies = copied_per_salt(self.table, hot_keys, on)
+        return with_salt(rows, hot_keys, on, salt_by).join(copies, [*on, "_salt"], "left").drop("_salt", "_n_salts")
+
+
+def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], salt_by: str | None = None) -> DataFrame:
+    """Compute a summary now and left-join it, as in :meth:`Summary.attach_to`."""
+    return Summary.of(summary).attach_to(rows, on, salt_by)
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:

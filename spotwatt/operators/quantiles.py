@@ -61,7 +61,9 @@ def exact_quantiles(
     }
     cells = cells.select("*", F.inline(F.array(*brackets.values())).alias("level", "low", "high"))
     wide = [F.max(F.when(F.col("level") == level, F.col("quantile"))).alias(name) for name, level in levels.items()]
-    return _interpolate(_count_steps(cells)).groupBy("zone", "measure", "n_values").agg(*wide)
+    # A zone's steps are few, so one shuffle by zone serves all that follows, here and in the caller.
+    steps = _count_steps(cells).repartition("zone")
+    return _interpolate(steps).groupBy("zone", "measure", "n_values").agg(*wide)
 
 
 def _entries(array: Column, names: Iterable[str]) -> list[Column]:

@@ -36,7 +36,9 @@ _SEGMENTS_PER_TASK = 8
 # A row of a long zone belongs to segment _home and is lent to all later ones up to _reach. Rows that agree
 # in both form a piece: a stretch of time that every window sees either whole or not at all.
 _PIECE = ("zone", "_home", "_reach")
-_LAYOUT_COLUMNS = ("_segment", "_home", "_reach")
+# The rows before a row's home segment, and in its zone. They are known from the cut until rows are filtered.
+_OFFSETS = ("_rows_before", "_rows_in_zone")
+_LAYOUT_COLUMNS = ("_segment", "_home", "_reach", *_OFFSETS)
 
 
 def _in_time_order(*tie_breakers: str) -> WindowSpec:
@@ -103,7 +105,7 @@ class ZoneSeries:
 
     def where(self, condition: Column) -> ZoneSeries:
         """Keep the matching rows. This ends lags, since the margins no longer hold enough rows."""
-        return self._without_margins().transform(lambda part: part.where(condition))
+        return self._without_margins().transform(lambda part: part.where(condition).drop(*_OFFSETS))
 
     def settled(self) -> ZoneSeries:
         """Store the long zones as they stand, before a step that makes several passes over costly rows."""
@@ -127,17 +129,9 @@ class ZoneSeries:
         short = own.short.withColumns({"row_no": position, "n_rows": F.count("*").over(self._whole_segment())})
         if own.long is None:
             return replace(own, short=short)
-        zone = Window.partitionBy("zone")
-        sizes = own.long.groupBy("zone", "_segment").count()
-        offsets = sizes.select(
-            "zone",
-            "_segment",
-            (F.sum("count").over(zone.orderBy("_segment")) - F.col("count")).alias("_rows_before"),
-            F.sum("count").over(zone).alias("_rows_in_zone"),
-        )
-        long = attach(own.long, offsets, ["zone", "_segment"])
+        long = own.long if _OFFSETS[0] in own.long.columns else _with_offsets(own.long)
         long = long.withColumns({"row_no": F.col("_rows_before") + position, "n_rows": F.col("_rows_in_zone")})
-        return replace(own, short=short, long=long.drop("_rows_before", "_rows_in_zone"))
+        return replace(own, short=short, long=long)
 
     def with_nearest(
         self, *, before: Mapping[str, str] | None = None, after: Mapping[str, str] | None = None
@@ -220,15 +214,28 @@ def _cut_into_segments(rows: DataFrame, lookback: int) -> DataFrame:
     """Give each row its home segment, and copy it into every later segment that starts within the lookback."""
     segment_rows = math.ceil(TASK_ROWS.of(rows.sparkSession) / _SEGMENTS_PER_TASK)
     rows = rows.withColumn("_hour", time_slot("ts", HOUR_SECONDS))
-    # This window sees one row per hour of a zone, so the calendar bounds it.
+    # These windows see one row per hour of a zone, so the calendar bounds them.
     rows_through = F.sum("count").over(Window.partitionBy("zone").orderBy("_hour"))
-    home = F.floor((rows_through - F.col("count")) / segment_rows)
-    reach = F.floor((rows_through + (lookback - 1)) / segment_rows) if lookback else home
-    layout = rows.groupBy("zone", "_hour").count().select("zone", "_hour", home.alias("_home"), reach.alias("_reach"))
+    home = F.floor((F.col("_through") - F.col("count")) / segment_rows)
+    reach = F.floor((F.col("_through") + (lookback - 1)) / segment_rows) if lookback else home
+    hours = rows.groupBy("zone", "_hour").count().withColumn("_through", rows_through)
+    layout = hours.withColumns({"_home": home, "_reach": reach}).select("_hour", *_PIECE, *_offsets())
     placed = attach(rows, layout, ["zone", "_hour"]).drop("_hour")
     return placed.withColumn("_segment", F.explode(F.sequence("_home", "_reach")) if lookback else F.col("_home"))
 
 
+def _with_offsets(long: DataFrame) -> DataFrame:
+    rows_through = F.sum("count").over(Window.partitionBy("zone").orderBy("_home"))
+    sizes = long.groupBy("zone", "_home").count().withColumn("_through", rows_through)
+    return attach(long, sizes.select("zone", "_home", *_offsets()), ["zone", "_home"])
+
+
+def _offsets() -> list[Column]:
+    """The offsets of stretches of a zone, from their ``count`` and the running count ``_through`` them."""
+    before = F.min(F.col("_through") - F.col("count")).over(Window.partitionBy("zone", "_home"))
+    return [before.alias("_rows_before"), F.max("_through").over(Window.partitionBy("zone")).alias("_rows_in_zone")]
+
+
 def _values_beyond_pieces(long: DataFrame, before: Mapping[str, str], after: Mapping[str, str]) -> DataFrame:
     """Per piece, the nearest non-null values in the zone's earlier and later pieces, as ``_far_<name>``."""
     edges, beyond = [], []

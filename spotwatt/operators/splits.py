@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 TRAIN_SHARE = Fraction(4, 5)
 N_FOLDS = 5
 
+_LIMIT_BEFORE_SHUFFLE = 1000
+_SLICES = 256
+
 
 @dataclass(frozen=True, eq=False)
 class Span:
@@ -88,7 +91,11 @@ def fold_roles(numbered: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 def latest_rows(rows: DataFrame, count: int) -> DataFrame:
     """Each zone's latest rows, with ``rows_back`` counting from 1 at the very latest.
 
-    For counts up to 1000, Spark applies the limit before the shuffle too, so a zone's size does not matter.
+    A zone's size does not matter: Spark applies a small limit before the shuffle too, and a larger one is first
+    applied to slices of the zone.
     """
+    if count > _LIMIT_BEFORE_SHUFFLE:
+        in_slice = Window.partitionBy("zone", F.pmod(F.xxhash64("ts"), F.lit(_SLICES))).orderBy(F.desc("ts"))
+        rows = rows.withColumn("rows_back", F.row_number().over(in_slice)).where(F.col("rows_back") <= count)
     rows_back = F.row_number().over(Window.partitionBy("zone").orderBy(F.desc("ts")))
     return rows.withColumn("rows_back", rows_back).where(F.col("rows_back") <= count)
