@@ -71,16 +71,16 @@ def load_trend(series: ZoneSeries) -> dict[str, Column]:
     return {"load_trend_24h": F.col("load_forecast") - series.lag("load_forecast", DAY)}
 
 
-def supply_demand(series: ZoneSeries) -> dict[str, Column]:
-    """What renewables bring, what is left for other plants, and the load trend, from carried values."""
+def supply_balance() -> dict[str, Column]:
+    """What renewables bring, and what is left for other plants."""
     renewables = F.col("solar_forecast") + F.col("wind_forecast")
     remainder = F.col("load_forecast") - renewables
-    return {
-        "renewable_total": renewables,
-        "net_load_forecast": remainder,
-        "non_renewable_needed": remainder,
-        **load_trend(series),
-    }
+    return {"renewable_total": renewables, "net_load_forecast": remainder, "non_renewable_needed": remainder}
+
+
+def supply_demand(series: ZoneSeries) -> dict[str, Column]:
+    """The supply balance and the load trend, from carried values."""
+    return supply_balance() | load_trend(series)
 
 
 def neighbor_history(series: ZoneSeries) -> dict[str, Column]:
@@ -141,3 +141,9 @@ def feature_series(deliveries: DataFrame, *, regularize: bool = False, calendar:
         series = ZoneSeries.of(deliveries, lookback=LOOKBACK)
     series = with_features(with_target(series), calendar)
     return series.where(is_complete(series.columns)).select(*table_columns(series.columns))
+
+
+def unlabelled_series(deliveries: DataFrame, calendar: Calendar = BELGIUM) -> ZoneSeries:
+    """The rows of :func:`feature_series` without their target, which spares the passes that find each zone's cap."""
+    series = with_features(ZoneSeries.of(market_inputs(deliveries), lookback=LOOKBACK), calendar)
+    return series.where(F.isnotnull("price") & is_complete(series.columns)).select(*table_columns(series.columns))

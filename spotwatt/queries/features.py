@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.functions.prices import from_log_scale, to_log_scale
-from spotwatt.market import KEY, PRICES, SUPPLY
+from spotwatt.market import FEATURES, KEY, PRICES, SUPPLY
 from spotwatt.models.scoring import design
-from spotwatt.operators import baselines, features, quality, splits
+from spotwatt.operators import baselines, drift, features, quality, splits
 from spotwatt.plans.features import build_features, read_features
 from spotwatt.queries.history import distinct_history, history_series
 from spotwatt.sources.files import read_history
@@ -18,9 +18,18 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_series(read_history(spark, data_dir)).rows()
 
 
+def unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table without its target, which is cheaper, for scoring."""
+    return features.unlabelled_series(read_history(spark, data_dir)).rows()
+
+
+def _numbered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.unlabelled_series(read_history(spark, data_dir)).select(*KEY).settled().numbered().rows()
+
+
 def numbered_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with the row positions that splits are made from."""
-    return features.feature_series(read_history(spark, data_dir)).numbered().rows()
+    return features.feature_series(read_history(spark, data_dir)).settled().numbered().rows()
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +91,12 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's feature rows in time order: four fifths to train and the rest held out."""
-    return splits.holdout_roles(numbered_feature_rows(spark, data_dir)).select(*KEY, "row_no", "role")
+    return splits.holdout_roles(_numbered_keys(spark, data_dir)).select(*KEY, "row_no", "role")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's feature rows in five cross-validation folds that never train on the future."""
-    return splits.fold_roles(numbered_feature_rows(spark, data_dir)).select("zone", "fold_no", "ts", "role")
+    return splits.fold_roles(_numbered_keys(spark, data_dir)).select("zone", "fold_no", "ts", "role")
 
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +114,11 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.target_correlation(feature_rows(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature and the target have moved since each zone's training rows: where to retrain."""
+    return drift.distribution_shift(numbered_feature_rows(spark, data_dir), [*FEATURES, "target"])
+
+
 def feature_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each zone's raw rows on the way to the feature table: kept, or lost and why."""
     return quality.row_fates(read_history(spark, data_dir))

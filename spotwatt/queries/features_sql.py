@@ -133,3 +133,15 @@ FROM (
         ELSE 'kept' END AS fate
     FROM (SELECT zone, seq, ts_text FROM market_history) LEFT JOIN ({EVERY_ROW}) USING (zone, seq))
 GROUP BY zone"""
+
+DISTRIBUTION_SHIFT = f"""
+WITH cells AS (
+    SELECT zone, feature, round(amount, 6) + 0.0 AS amount, row_no, floor(0.8 * n)::BIGINT AS n_train, n
+    FROM (SELECT zone, row_no, n, {", ".join(f"{name}::DOUBLE AS {name}" for name in ("target", *FEATURES))}
+        FROM ({_NUMBERED})) UNPIVOT (amount FOR feature IN (target, {_FEATURES}))
+)
+SELECT zone, feature, n_train, n - n_train AS n_holdout, max(abs(gap)) AS distance FROM (
+    SELECT *, count(*) FILTER (row_no <= n_train) OVER below / n_train
+        - count(*) FILTER (row_no > n_train) OVER below / (n - n_train) AS gap
+    FROM cells WHERE n_train > 0 WINDOW below AS (PARTITION BY zone, feature ORDER BY amount))
+GROUP BY ALL"""

@@ -40,6 +40,12 @@ def test_long_zones_are_shuffled_by_segment_and_never_to_one_task(spark, tiny_da
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+def test_rows_for_scoring_are_built_without_any_quantile(spark, tiny_data, plan_of):
+    assert "percentile" in plan_of(features.feature_rows(spark, tiny_data))
+    assert "percentile" not in plan_of(features.unlabelled_rows(spark, tiny_data))
+    assert "percentile" not in plan_of(features.holdout_split(spark, tiny_data))
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(feeds.load_feed_scan(spark, tiny_data))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
