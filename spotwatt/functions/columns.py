@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,5 +1,7 @@
 """Strict readings of numbers, JSON and zone codes. Bad input gives null and never fails a task."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,15 +28,17 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     """The text as a struct of the DDL ``fields``; null unless it is exactly one JSON object that fits them.
 
     ``from_json`` stops after the first value and overlooks whatever follows it. Here the text is parsed as the
-    first item of a list, so the parser has to get through all of it to reach the closing item.
+    first item of a list, so the parser has to get through all of it to reach the closing item. The name of both is
+    drawn anew for every plan, so no text can pose as either.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
-    schema = f"items ARRAY<STRUCT<{fields}, _end_of_text BOOLEAN>>, corrupt STRING"
+    marker = f"end_{secrets.token_hex(16)}"
+    envelope = F.concat(F.lit(f'{{"{marker}":['), text, F.lit(f',{{"{marker}":true}}]}}'))
+    schema = f"{marker} ARRAY<STRUCT<{fields}, {marker} BOOLEAN>>, corrupt STRING"
 
     def sole_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = F.isnull(parsed["corrupt"]) & (F.array_size(items) == 2) & F.get(items, 1)["_end_of_text"]
-        return F.when(is_whole, F.get(items, 0).dropFields("_end_of_text"))
+        items = parsed[marker]
+        is_whole = F.isnull(parsed["corrupt"]) & (F.array_size(items) == 2) & F.get(items, 1)[marker]
+        return F.when(is_whole, F.get(items, 0).dropFields(marker))
 
     # The lambda binds the parsed envelope, which would otherwise be parsed again for each of its uses.
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), sole_item)[0]

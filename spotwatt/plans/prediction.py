@@ -63,6 +63,8 @@ def log_evaluations(
 
 
 def sort_requests(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Store the valid requests as 26 typed columns and quarantine the others with body and reason; return all."""
-    validated = requests.with_declared_types(requests.read_requests(spark, data_dir))
-    return write_with_quarantine(validated, requests.is_valid(), output)
+    """Store the valid requests as 26 typed columns and quarantine the others with body and reason; return all.
+
+    Ranges are not checked, so whole numbers are stored as doubles too: no integer type holds all that may be sent.
+    """
+    return write_with_quarantine(requests.read_requests(spark, data_dir), requests.is_valid(), output)

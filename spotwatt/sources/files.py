@@ -1,19 +1,22 @@
 """Market, feature and forecast tables as CSV or Parquet.
 
 CSV is the exchange format: a header, no index column, empty cells for nulls, and local times with their
-offset so that the two autumn 02:00 hours stay apart. Parquet is the cheaper choice between stages.
+offset so that the two autumn 02:00 hours stay apart. Line breaks and percent signs in text are percent-encoded, so
+that a row is a line and large files can be split. Parquet is the cheaper choice between stages.
 """
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, StringType, StructField, StructType
 
+from spotwatt.functions.columns import quoted
 from spotwatt.functions.parsing import nan_to_null
 from spotwatt.functions.times import local_text, parse_exported_instant, parse_instant
 from spotwatt.market import FEATURES, HOME_ZONE, INTEGER_FEATURES, MARKET_TZ, MEASURES
+from spotwatt.operators.lookup import attach
 from spotwatt.sources.storage import any_data_file, first_existing
 from spotwatt.sources.tables import read_table
 
@@ -28,6 +31,7 @@ _DECLARED_TYPES = {
     "seq": LongType(),
 }
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def write_rows(rows: DataFrame, path: str, fmt: Format = "csv", tz: str = MARKET_TZ) -> int:
@@ -36,7 +40,7 @@ def write_rows(rows: DataFrame, path: str, fmt: Format = "csv", tz: str = MARKET
     rows = rows.observe(written, F.count("*").alias("n_rows"))
     if fmt == "csv":
         times = {name: local_text(name, tz) for name, kind in rows.dtypes if kind == "timestamp"}
-        rows.withColumns(times).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+        _replaced_in_texts(rows, _CSV_ESCAPES).withColumns(times).write.csv(path, mode="overwrite", **_CSV_DIALECT)
     elif fmt == "parquet":
         rows.write.parquet(path, mode="overwrite")
     else:
@@ -65,16 +69,24 @@ def read_csv(spark: SparkSession, candidates: str | Sequence[str], *, infer: boo
     """Read the first candidate path that exists, leaving times as the text in the file.
 
     Known columns get their declared type wherever the header puts them. Others stay text, unless ``infer``
-    spends a pass on guessing. A malformed line or a file with another header fails the read.
+    spends a pass on finding the numeric ones. A malformed line or a file with another header fails the read.
     """
     path = first_existing(spark, candidates, "CSV table")
-    found = spark.read.csv(path, inferSchema=infer, **_CSV_DIALECT).schema
-    schema = StructType([StructField(f.name, _DECLARED_TYPES.get(f.name, f.dataType)) for f in found])
-    return spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, **_CSV_DIALECT)
+    found = spark.read.csv(path, **_CSV_DIALECT).schema
+    if infer and not set(found.names) <= _DECLARED_TYPES.keys():
+        found = spark.read.csv(path, inferSchema=True, **_CSV_DIALECT).schema
+    types = {f.name: f.dataType for f in found if isinstance(f.dataType, NumericType)} | _DECLARED_TYPES
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in found.names])
+    rows = spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, **_CSV_DIALECT)
+    return _replaced_in_texts(rows, [(code, char) for char, code in reversed(_CSV_ESCAPES)])
 
 
 def read_rows(
-    spark: SparkSession, candidates: str | Sequence[str], what: str = "table", zone: str = HOME_ZONE
+    spark: SparkSession,
+    candidates: str | Sequence[str],
+    what: str = "table",
+    zone: str = HOME_ZONE,
+    infer: bool = False,
 ) -> DataFrame:
     """Read a CSV or Parquet time-series table from the first candidate path that exists.
 
@@ -83,7 +95,7 @@ def read_rows(
     """
     path = first_existing(spark, candidates, what)
     is_csv = not (any_data_file(spark, path) or "").endswith(".parquet")
-    rows = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    rows = read_csv(spark, path, infer=infer) if is_csv else spark.read.parquet(path)
     if not set(_TIME_COLUMNS) & set(rows.columns):
         raise ValueError(f"the {what} at {path} has none of the time columns {', '.join(_TIME_COLUMNS)}")
     if "zone" not in rows.columns:
@@ -94,10 +106,21 @@ def read_rows(
     return _normalized(rows, exported=is_csv)
 
 
-def read_market_rows(spark: SparkSession, candidates: str | Sequence[str], zone: str = HOME_ZONE) -> DataFrame:
-    """Read a raw or cleaned market table. Without a ``seq`` column, rows count as landed in reading order."""
-    rows = read_rows(spark, candidates, "market table", zone)
-    return rows if "seq" in rows.columns else rows.withColumn("seq", F.monotonically_increasing_id())
+def read_market_rows(
+    spark: SparkSession, candidates: str | Sequence[str], zone: str = HOME_ZONE, infer: bool = False
+) -> DataFrame:
+    """Read a raw or cleaned market table. Without a ``seq`` column, rows count as landed by file path and position."""
+    rows = read_rows(spark, candidates, "market table", zone, infer)
+    if "seq" in rows.columns:
+        return rows
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    # The low 33 bits of this id count a task's rows, and so rise within each split.
+    placed = rows.withColumns(split | {"seq": F.monotonically_increasing_id() % 2**33})
+    # This window sees one row per split of a file.
+    split_no = (F.row_number().over(Window.orderBy(*split)) - 1).cast("long")
+    splits = rows.withColumns(split).select(*split).distinct().withColumn("_split_no", split_no)
+    numbered = attach(placed, splits, list(split)).withColumn("seq", F.shiftleft("_split_no", 33) + F.col("seq"))
+    return numbered.select(*map(quoted, rows.columns), "seq")
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +128,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(read_table(spark, data_dir, "market_history"))
 
 
+def _replaced_in_texts(rows: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = {name: quoted(name) for name, kind in rows.dtypes if kind == "string" and name not in _TIME_COLUMNS}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
 def _normalized(rows: DataFrame, exported: bool = False) -> DataFrame:
     types = dict(rows.dtypes)
     time = next(name for name in _TIME_COLUMNS if name in types)

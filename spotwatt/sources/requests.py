@@ -10,7 +10,6 @@ from spotwatt.sources.tables import read_documents
 
 # Fields are read as text first, because a typed read would refuse "1.5" as a number and 3.0 as an integer.
 _BODY_FIELDS = ", ".join(f"{name} STRING" for name in FEATURES)
-_INT_LIMIT = 2**31 - 1
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +52,6 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_declared_types(validated: DataFrame) -> DataFrame:
-    """Turn the integer features into integer columns. A whole number too large to store saturates."""
-    low, high = F.lit(-_INT_LIMIT), F.lit(_INT_LIMIT)
-    integers = {name: F.when(F.isnotnull(name), F.least(F.greatest(name, low), high)) for name in INTEGER_FEATURES}
-    return validated.withColumns({name: value.cast("int") for name, value in integers.items()})
-
-
 def _good_value(name: Column, text: Column) -> Column:
     number = finite_number(text)
     return F.when(~name.isin(*INTEGER_FEATURES) | (number % 1 == 0), number)

@@ -2,7 +2,7 @@ import pytest
 
 from spotwatt.sources import files, run_log
 from spotwatt.sources.feeds import PRICE_FEED
-from tests.support import files_under, hour, land, prices_of, table_of, tuples, utc
+from tests.support import files_under, hour, land, prices_of, settings_of, table_of, tuples, utc
 
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
@@ -11,10 +11,11 @@ def test_rows_come_back_exactly_and_writing_twice_leaves_one_copy(spark, tmp_pat
         ("", utc("2024-10-27 00:00"), 0.1 + 0.2),
         (' a,"b" \\', utc("2024-10-27 01:00"), None),
         ("#é", utc("2024-10-27 01:00:00.000250"), -1e-300),
+        ("a\nb\r\n%0A%25", utc("2024-10-27 02:00"), 1),
     ]
     for _ in range(2):
         table = table_of(spark, "zone STRING, ts TIMESTAMP, price DOUBLE", *rows)
-        assert files.write_rows(table, f"{tmp_path}/table", fmt) == 3
+        assert files.write_rows(table, f"{tmp_path}/table", fmt) == 4
     assert tuples(files.read_rows(spark, f"{tmp_path}/table").drop("ts_text")) == rows
 
 
@@ -30,6 +31,17 @@ def test_a_single_market_file_gets_a_zone_and_a_landing_order(spark, tmp_path):
     assert tuples(rows) == [(0, "BE", hour(0), 5), (1, "BE", hour(0), None), (2, "BE", None, 7)]
 
 
+@pytest.mark.parametrize("padded", ["a", "b"])
+def test_rows_land_in_the_order_of_their_files_names_and_not_sizes(spark, tmp_path, padded):
+    sizes = {"a": 1, "b": 1} | {padded: 300}
+    for name, first in (("a", 0), ("b", sizes["a"])):
+        lines = [f"2024-01-01 00:00,{first + number}\n" for number in range(sizes[name])]
+        (tmp_path / f"{name}.csv").write_text("timestamp,price\n" + "".join(lines))
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        landed = tuples(files.read_market_rows(spark, str(tmp_path)).select("seq", "price"))
+    assert [price for _, price in landed] == list(range(301))
+
+
 def test_unknown_columns_are_text_unless_inferred(spark, tmp_path):
     path = tmp_path / "market.csv"
     path.write_text("price,volume\n5,3\n")

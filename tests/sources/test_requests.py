@@ -2,7 +2,7 @@
 
 import json
 
-from spotwatt.market import FEATURES, INTEGER_FEATURES
+from spotwatt.market import FEATURES
 from spotwatt.plans.prediction import sort_requests
 from spotwatt.sources.requests import validate
 from tests.support import START, land, table_of, tuples
@@ -23,7 +23,7 @@ def verdicts(spark, *bodies):
 def test_lenient_spellings_are_valid(spark):
     bodies = [
         body(),
-        body(remark={"nested": ["é"]}, corrupt="no"),
+        body(remark={"nested": ["é"]}, corrupt="no", _end_of_text="x"),
         body(hour_sin=" 1.5 ", hour_cos="-2e-1"),
         body(day_of_week=3.0, is_holiday="1"),
         json.dumps(dict(reversed(GOOD.items())), indent=2),
@@ -48,6 +48,7 @@ def test_faults_are_listed_in_feature_order(spark):
 
 def test_anything_but_one_object_is_malformed(spark):
     bodies = [None, "", "null", "7", f"[{body()}]", body()[:-1], body() + body(), body(hour_sin=float("nan"))]
+    bodies += [body() + ',{"_end_of_text":true}]} junk', '{}],"items":[' + body()]
     assert verdicts(spark, *bodies) == [("malformed", [], [])] * len(bodies)
 
 
@@ -56,7 +57,7 @@ def test_requests_are_stored_typed_or_quarantined_with_a_reason(spark, tmp_path)
     land(tmp_path, "score_requests", [{"request_id": number, "sent_at": START, "body": text} for number, text in sent])
     sort_requests(spark, str(tmp_path), f"{tmp_path}/sorted")
     accepted = spark.read.parquet(f"{tmp_path}/sorted/verdict=accepted")
-    assert accepted.select(*FEATURES).dtypes == [(f, "int" if f in INTEGER_FEATURES else "double") for f in FEATURES]
-    assert tuples(accepted.select("request_id", "day_of_week")) == [(1, 3), (2, 2**31 - 1)]
+    assert accepted.select(*FEATURES).dtypes == [(name, "double") for name in FEATURES]
+    assert tuples(accepted.select("request_id", "day_of_week")) == [(1, 3), (2, 1e300)]
     quarantined = spark.read.parquet(f"{tmp_path}/sorted/verdict=quarantined")
     assert tuples(quarantined.select("request_id", "body", "reason")) == [(*sent[-1], "mistyped: hour_sin")]
