@@ -6,7 +6,7 @@ Each side is first reduced to one row per zone and instant, which leaves it part
 An argument named ``firsts`` is a feed without repeats, as from :func:`first_deliveries` or a stored table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.columns import named
 from spotwatt.market import KEY, MEASURES, NEIGHBORS, WEATHER, present
 from spotwatt.operators.dedup import first_per_key, instant_first
-from spotwatt.operators.lookup import attach, fan_out
+from spotwatt.operators.lookup import Summary, fan_out
 from spotwatt.sources.feeds import GENERATION_FEED
 from spotwatt.sources.weather import READING_ORDER
 
@@ -30,8 +30,13 @@ class Deliveries:
     weather: DataFrame | None = None
 
 
-def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """The raw market table: one row per priced zone and instant. A failed feed's columns are left out."""
+def assemble(
+    feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS, by_instant: Summary | None = None
+) -> DataFrame:
+    """The raw market table: one row per priced zone and instant. A failed feed's columns are left out.
+
+    ``by_instant`` is the result of :func:`neighbor_prices`, if that has been computed ahead.
+    """
     market = own_prices(first_deliveries(feeds.prices), neighbors)
     if feeds.load is not None:
         market = add_load(market, first_deliveries(feeds.load))
@@ -40,7 +45,8 @@ def assemble(feeds: Deliveries, neighbors: Mapping[str, str] = NEIGHBORS) -> Dat
     if feeds.weather is not None:
         market = add_weather(market, first_deliveries(feeds.weather))
     # The neighbours come last: theirs is the only join that could change the partitioning.
-    market = add_neighbor_prices(market, feeds.prices, neighbors)
+    by_instant = by_instant or neighbor_prices(feeds.prices, neighbors)
+    market = by_instant.attach_to(market, ["ts"], salt_by="zone", keys=own_prices(feeds.prices, neighbors))
     return market.select(*present(market.columns, [*KEY, "price", *neighbors.values(), *MEASURES]))
 
 
@@ -56,11 +62,16 @@ def own_prices(firsts: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> D
     return firsts.where(~F.col("zone").isin(*neighbors)).select(*KEY, "price")
 
 
-def add_neighbor_prices(market: DataFrame, prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
-    """Add the first-delivered price of each of ``{zone: column}``, all through one join on the instant."""
+def neighbor_prices(prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> Summary:
+    """Per instant, the first-delivered price of each of ``{zone: column}``. Pivoting drops the repeats too."""
+    seq_of = {name: F.when(F.col("zone") == zone, F.col("seq")) for zone, name in neighbors.items()}
     theirs = prices.where(F.col("zone").isin(*neighbors))
-    by_instant = theirs.groupBy("ts").agg(*_first_of_each("price", "zone", neighbors))
-    return attach(market, by_instant, ["ts"], salt_by="zone")
+    return Summary.of(theirs.groupBy("ts").agg(*[F.min_by("price", seq).alias(name) for name, seq in seq_of.items()]))
+
+
+def add_neighbor_prices(market: DataFrame, prices: DataFrame, neighbors: Mapping[str, str] = NEIGHBORS) -> DataFrame:
+    """Add the neighbours' prices, all through one join on the instant."""
+    return neighbor_prices(prices, neighbors).attach_to(market, ["ts"], salt_by="zone")
 
 
 def add_load(market: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -69,7 +80,7 @@ def add_load(market: DataFrame, firsts: DataFrame) -> DataFrame:
     return market.join(load, list(KEY), "left").fillna({"matched": False})
 
 
-def generation_by_kind(firsts: DataFrame) -> DataFrame:
+def generation_by_kind(firsts: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Solar and wind output per zone and instant, and how many technologies each sums.
 
     A technology is wind if its name contains ``Wind``, and otherwise solar if it contains ``Solar``. Among
@@ -88,12 +99,13 @@ def generation_by_kind(firsts: DataFrame) -> DataFrame:
         "n_solar": F.count_if(is_solar).cast("int"),
         "n_wind": F.count_if(is_wind).cast("int"),
     }
-    return firsts.groupBy(*instant_first(KEY)).agg(*named(totals)).select(*KEY, *totals)
+    return firsts.groupBy(*instant_first(keys)).agg(*named(totals)).select(*keys, *totals)
 
 
-def generation_by_technology(generation: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The first-delivered output per zone and instant, with a column for each of ``{technology: column}``."""
-    return generation.groupBy(*KEY).agg(*_first_of_each("forecast_mw", "technology", columns))
+def generation_by_technology(firsts: DataFrame) -> DataFrame:
+    """One row per zone and instant, in which ``forecast_mw`` maps every delivered technology to its output."""
+    outputs = F.map_from_entries(F.sort_array(F.collect_list(F.struct("technology", "forecast_mw"))))
+    return firsts.groupBy(*KEY).agg(outputs.alias("forecast_mw"))
 
 
 def add_generation(market: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -112,8 +124,3 @@ def add_every_reading(market: DataFrame, readings: DataFrame) -> DataFrame:
     The readings are read twice, so take them from stored payloads.
     """
     return fan_out(market, readings.withColumnRenamed("seq", "payload_seq"), KEY, salt_by="payload_seq")
-
-
-def _first_of_each(value: str, label: str, columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates that pivot the value by ``{label: column}`` and drop its repeats in the same step."""
-    return [F.min_by(value, F.when(F.col(label) == key, F.col("seq"))).alias(name) for key, name in columns.items()]

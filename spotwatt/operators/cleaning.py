@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.columns import none_missing
 from spotwatt.functions.prices import clip, clip_bounds
 from spotwatt.market import CLEANING_QUANTILE, EPSILON, KEY, MEASURES, PRICE_FLOOR, PRICES, present
+from spotwatt.operators.lookup import attach
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.summaries import summarize_each
 
@@ -47,9 +48,23 @@ def clip_prices(series: ZoneSeries, level: float = CLEANING_QUANTILE, floor: flo
     return _with_caps(series, level).with_columns(clipped).select(*series.columns)
 
 
-def clean(series: ZoneSeries) -> ZoneSeries:
+def clean(series: ZoneSeries, measures: Sequence[str] = MEASURES) -> ZoneSeries:
     """Fill all measures, then clip the prices at quantiles of the filled values."""
-    return clip_prices(interpolate(series).settled())
+    return clip_prices(interpolate(series, measures).settled())
+
+
+def interpolate_by_name(rows: DataFrame, measures: str) -> DataFrame:
+    """Fill measures that are held in a map column, whatever their names, as ``name``, ``value`` and ``filled``.
+
+    ``rows`` is a stored table with one row per zone and instant. Each gets a row for every name of its zone.
+    """
+    names = rows.select("zone", F.explode(F.map_keys(measures)).alias("name")).distinct()
+    value = F.try_element_at(measures, F.col("name"))
+    # Each measure of a zone is a series of its own, under a key that tells the two apart.
+    key = F.to_json(F.array("zone", "name")).alias("zone")
+    cells = attach(rows, names, ["zone"], salt_by="ts").withColumns({"value": value, "filled": value})
+    cells = cells.select(key, F.col("zone").alias("own_zone"), "ts", "name", "value", "filled")
+    return interpolate(ZoneSeries.of(cells), ["filled"]).rows().drop("zone").withColumnRenamed("own_zone", "zone")
 
 
 def filled_cells(series: ZoneSeries) -> DataFrame:

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from spotwatt.concurrency import together
 from spotwatt.functions.columns import count_missing
-from spotwatt.market import KEY, MEASURES, present
-from spotwatt.operators.cleaning import clean
+from spotwatt.functions.parsing import nan_to_null
+from spotwatt.market import KEY, MEASURES
+from spotwatt.operators.cleaning import clean, interpolate_by_name
 from spotwatt.operators.dedup import drop_unreadable
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.files import Format, read_market_rows, rejects_path, write_rows
 from spotwatt.sources.keyed_table import KeyedTable
-from spotwatt.sources.storage import temporary_scratch
+from spotwatt.sources.storage import first_existing, temporary_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +36,10 @@ class CleaningReport:
 def clean_table(spark: SparkSession, source: str | Sequence[str], output: str, fmt: Format = "csv") -> CleaningReport:
     """Overwrite ``output`` with the raw table at ``source``, deduplicated, filled and clipped.
 
-    ``source`` may list candidate paths. Rows with unreadable times go to the table of rejects beside the output.
+    Every numeric column is filled, whatever its name, and other columns are kept as they are. ``source`` may list
+    candidate paths. Rows with unreadable times go to the table of rejects beside the output.
     """
-    raw = read_market_rows(spark, source)
+    raw = read_market_rows(spark, source, infer=True)
     (n_rows, n_missing_cells), n_unreadable = together(
         spark, lambda: _write_cleaned(raw, output, fmt), lambda: _set_aside_unreadable(raw, rejects_path(output))
     )
@@ -45,6 +48,17 @@ def clean_table(spark: SparkSession, source: str | Sequence[str], output: str, f
     return report
 
 
+def clean_generation(spark: SparkSession, source: str, output: str) -> CleaningReport:
+    """Overwrite ``output`` with each technology of a landed generation table at each of its zone's instants, filled."""
+    generation, found = spark.read.parquet(first_existing(spark, source, "generation table")), Observation()
+    with temporary_scratch(spark):
+        cells = interpolate_by_name(generation, "forecast_mw").toDF(*KEY, "technology", "forecast_mw", "filled_mw")
+        cells = cells.observe(found, F.count_if(F.isnull("forecast_mw")).alias("n_missing"))
+        report = CleaningReport(write_rows(cells, output, "parquet"), found.get["n_missing"], n_unreadable=0)
+    logger.info("cleaned into %s: %s", output, report)
+    return report
+
+
 def market_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored market table that :func:`merge_raw_rows` maintains."""
     return KeyedTable(spark, folder, _MARKET_SCHEMA)
@@ -71,11 +85,16 @@ def merge_raw_rows(batch: DataFrame, folder: str) -> None:
 
 def _write_cleaned(raw: DataFrame, path: str, fmt: Format) -> tuple[int, int]:
     """Write the cleaned rows, counting them and the cells that they lacked in the same pass."""
-    measures, found = present(raw.columns, MEASURES), Observation()
+    names = [*KEY, *(name for name in raw.columns if name not in (*KEY, "seq", "ts_text"))]
+    # Unknown columns are worked on under plain names, so that theirs may hold anything.
+    plain = {name: name if name in (*KEY, *MEASURES) else f"extra_{no}" for no, name in enumerate(names)}
+    rows, found = raw.toDF(*[plain.get(name, name) for name in raw.columns]).drop("ts_text"), Observation()
+    measures = [name for name in plain.values() if isinstance(rows.schema[name].dataType, NumericType)]
+    rows = rows.withColumns({name: nan_to_null(rows[name].cast("double")) for name in measures if name not in MEASURES})
     with temporary_scratch(raw.sparkSession):
-        series = ZoneSeries.of(raw.select(*KEY, "seq", *measures)).with_columns({"n_missing": count_missing(measures)})
-        cleaned = clean(series).rows().observe(found, F.sum("n_missing").alias("n_missing"))
-        return write_rows(cleaned.select(*KEY, *measures), path, fmt), found.get["n_missing"] or 0
+        series = ZoneSeries.of(rows).with_columns({"n_missing": count_missing(measures)})
+        cleaned = clean(series, measures).rows().observe(found, F.sum("n_missing").alias("n_missing"))
+        return write_rows(cleaned.select(*plain.values()).toDF(*names), path, fmt), found.get["n_missing"] or 0
 
 
 def _set_aside_unreadable(raw: DataFrame, path: str) -> int:

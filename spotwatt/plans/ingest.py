@@ -2,26 +2,42 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.concurrency import together
 from spotwatt.functions.parsing import zone_suffix
 from spotwatt.functions.times import in_local_years, local_year
-from spotwatt.market import KEY, MEASURES, YEARS
-from spotwatt.operators.assembly import Deliveries, assemble
+from spotwatt.market import KEY, MEASURES, NEIGHBORS, YEARS
+from spotwatt.operators.assembly import (
+    Deliveries,
+    assemble,
+    first_deliveries,
+    generation_by_technology,
+    neighbor_prices,
+)
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.sources import exports, weather
-from spotwatt.sources.feeds import GENERATION_FEED, LOAD_FEED, PRICE_FEED
+from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, PRICE_FEED
 from spotwatt.sources.files import Format, rejects_path, write_rows, write_table, write_with_quarantine
-from spotwatt.sources.storage import exists, glob, materialize, small_table, temporary_scratch, write_marker
+from spotwatt.sources.storage import (
+    exists,
+    glob,
+    materialize,
+    read_marker,
+    small_table,
+    temporary_scratch,
+    write_marker,
+)
 from spotwatt.sources.tables import has_table, read_documents
 
 logger = logging.getLogger(__name__)
 
 _YEAR_MARKER = "_FINISHED"
+_ZONES_MARKER = "_ZONES"
 _BACKFILL_SCHEMA = f"zone STRING, ts TIMESTAMP, {', '.join(f'{m} DOUBLE' for m in MEASURES)}, local_year INT"
 
 
@@ -34,17 +50,53 @@ class IngestReport:
     absent_measures: tuple[str, ...]
 
 
+def read_market(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = YEARS,
+    zones: Sequence[str] | None = None,
+    fetched_before: datetime | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The raw market rows of the local years, as a plan, and the parsed weather payloads behind them.
+
+    Chosen ``zones``, in any case, still get their neighbours' prices. With ``fetched_before``, the table is built
+    as it would have been at that instant.
+    """
+    is_wanted = _is_wanted(zones, fetched_before)
+    feeds = _deliveries(spark, data_dir, years, is_wanted)
+    payloads, by_instant = together(
+        spark, lambda: _parsed_payloads(spark, data_dir, is_wanted), lambda: neighbor_prices(feeds.prices)
+    )
+    return assemble(replace(feeds, weather=_readings(payloads, years)), by_instant=by_instant), payloads
+
+
+def stamped_deliveries(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> Deliveries:
+    """The deliveries of all four feeds in the local years; prices, load and generation keep their ``fetched_at``."""
+    feeds = [feed.read(spark, data_dir, years=years, stamped=True) for feed in FEEDS]
+    return Deliveries(*feeds, _readings(weather.read_payloads(spark, data_dir), years))
+
+
+def with_all_measures(market: DataFrame) -> DataFrame:
+    """The market rows with exactly the eleven measures; those of a failed feed are null."""
+    absent = {name: F.lit(None).cast("double") for name in MEASURES if name not in market.columns}
+    return market.withColumns(absent).select(*KEY, *MEASURES)
+
+
 def ingest(
-    spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS, fmt: Format = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    years: Sequence[int] = YEARS,
+    fmt: Format = "csv",
+    zones: Sequence[str] | None = None,
 ) -> IngestReport:
-    """Overwrite ``output`` with the raw market table of the local years.
+    """Overwrite ``output`` with the raw market table of the local years, for all zones or the chosen ones.
 
     Only the price feed is required, and a zone's year without prices gives no rows. Unusable weather payloads
     are skipped and listed in the table of rejects beside the output.
     """
     with temporary_scratch(spark):
-        payloads = _parsed_payloads(spark, data_dir)
-        market = assemble(_deliveries(spark, data_dir, years, payloads))
+        market, payloads = read_market(spark, data_dir, years, zones)
         n_rows, n_unusable = together(
             spark, lambda: write_rows(market, output, fmt), lambda: _set_aside_unusable(payloads, rejects_path(output))
         )
@@ -53,18 +105,25 @@ def ingest(
     return report
 
 
-def backfill(spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS) -> list[int]:
+def backfill(
+    spark: SparkSession, data_dir: str, output: str, years: Sequence[int] = YEARS, zones: Sequence[str] | None = None
+) -> list[int]:
     """Store the raw market table one local year at a time, and return the years that this run stored.
 
     A year is marked once all of it is written. Marked years are skipped and others are invisible to
-    :func:`read_backfill`, so a stopped run is continued by starting it again.
+    :func:`read_backfill`, so a stopped run is continued by starting it again, for the same zones.
     """
+    chosen, is_wanted = "all" if zones is None else repr(sorted({zone.upper() for zone in zones})), _is_wanted(zones)
+    if (begun_for := read_marker(spark, f"{output}/{_ZONES_MARKER}")) not in (None, chosen):
+        raise ValueError(f"the backfill at {output} was begun for other zones: {begun_for}")
     pending = [year for year in years if not exists(spark, f"{output}/local_year={year}/{_YEAR_MARKER}")]
     with temporary_scratch(spark):
-        payloads = _parsed_payloads(spark, data_dir) if pending else None
+        payloads = _parsed_payloads(spark, data_dir, is_wanted) if pending else None
         for year in pending:
             path = f"{output}/local_year={year}"
-            n_rows = write_rows(assemble(_deliveries(spark, data_dir, [year], payloads)), path, "parquet")
+            feeds = replace(_deliveries(spark, data_dir, [year], is_wanted), weather=_readings(payloads, [year]))
+            n_rows = write_rows(assemble(feeds), path, "parquet")
+            write_marker(spark, f"{output}/{_ZONES_MARKER}", chosen)
             write_marker(spark, f"{path}/{_YEAR_MARKER}", str(n_rows))
             logger.info("stored %d rows of %d", n_rows, year)
     return pending
@@ -90,6 +149,11 @@ def land_prices(spark: SparkSession, data_dir: str, output: str, years: Sequence
     return write_table(clustered, output, "local_year").select(*KEY, "local_year", "column_suffix", "price")
 
 
+def land_generation(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Overwrite ``output`` with one row per zone and instant that holds every technology delivered for it."""
+    return write_table(generation_by_technology(first_deliveries(GENERATION_FEED.read(spark, data_dir))), output)
+
+
 def unpack_weather(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Store the parsed weather payloads, the unusable ones in quarantine, and return the readings."""
     return weather.readings(write_with_quarantine(weather.read_payloads(spark, data_dir), weather.is_usable(), output))
@@ -108,21 +172,29 @@ def _has_feed(spark: SparkSession, data_dir: str, table: str) -> bool:
     return found
 
 
-def _parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame | None:
+def _parsed_payloads(spark: SparkSession, data_dir: str, is_wanted: Column) -> DataFrame | None:
     """The weather payloads, parsed once for all that read them."""
     if not _has_feed(spark, data_dir, "weather_payloads"):
         return None
-    return materialize(weather.read_payloads(spark, data_dir), "payloads")
+    payloads = read_documents(spark, data_dir, "weather_payloads").where(is_wanted)
+    return materialize(weather.parse_payloads(payloads), "payloads")
 
 
 def _set_aside_unusable(payloads: DataFrame | None, path: str) -> int:
     return 0 if payloads is None else write_rows(weather.unusable(payloads), path, "parquet")
 
 
-def _deliveries(spark: SparkSession, data_dir: str, years: Sequence[int], payloads: DataFrame | None) -> Deliveries:
-    load, generation = (
-        feed.read(spark, data_dir, years=years) if _has_feed(spark, data_dir, feed.table) else None
-        for feed in (LOAD_FEED, GENERATION_FEED)
-    )
-    readings = None if payloads is None else weather.readings(payloads).where(in_local_years("ts", years))
-    return Deliveries(PRICE_FEED.read(spark, data_dir, years=years), load, generation, readings)
+def _is_wanted(zones: Sequence[str] | None, fetched_before: datetime | None = None) -> Column:
+    in_zones = F.lit(True) if zones is None else F.upper("zone").isin(*[zone.upper() for zone in zones], *NEIGHBORS)
+    return in_zones if fetched_before is None else in_zones & (F.col("fetched_at") < fetched_before)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, years: Sequence[int], is_wanted: Column) -> Deliveries:
+    """The wanted rows of the prices, and of load and generation if they have landed."""
+    landed = [feed for feed in FEEDS if feed is PRICE_FEED or _has_feed(spark, data_dir, feed.table)]
+    rows = {feed: feed.read(spark, data_dir, years=years, stamped=True).where(is_wanted) for feed in landed}
+    return Deliveries(*map(rows.get, FEEDS))
+
+
+def _readings(payloads: DataFrame | None, years: Sequence[int]) -> DataFrame | None:
+    return None if payloads is None else weather.readings(payloads).where(in_local_years("ts", years))

@@ -1,18 +1,22 @@
 """From landed feeds, payloads and exports to market rows."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spotwatt.market import KEY, MEASURES, PRICES, YEARS
+from spotwatt.market import KEY, PRICES, YEARS
 from spotwatt.operators import assembly, quality
 from spotwatt.plans import ingest
+from spotwatt.plans.cleaning import clean_generation
+from spotwatt.plans.reingest import MarketStore
 from spotwatt.sources import weather
 from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED, Feed
 from spotwatt.sources.files import read_rows
 from spotwatt.sources.storage import materialize, scratch_folder
 
-# The technologies that most zones report, and their columns in the wide form of the generation feed.
-MAIN_TECHNOLOGIES = {"Solar": "solar", "Wind Onshore": "wind_onshore", "Wind Offshore": "wind_offshore"}
+# The stored table was built when the last ingested year had ended; the hub has had late deliveries since.
+FIRST_BUILD = datetime(2025, 1, 1, tzinfo=UTC)
+REINGESTED_ZONES = ("xhub",)
 
 
 def _firsts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -26,9 +30,16 @@ def _own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job and return the raw market table from the CSV that it wrote."""
     output = scratch_folder(spark, "raw")
-    report = ingest.ingest(spark, data_dir, output)
-    absent = dict.fromkeys(report.absent_measures, F.lit(None).cast("double"))
-    return read_rows(spark, output).withColumns(absent).select(*KEY, *MEASURES)
+    ingest.ingest(spark, data_dir, output)
+    return ingest.with_all_measures(read_rows(spark, output))
+
+
+def zone_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table as of its first build, ingest the hub again from the whole feeds, and return the table."""
+    store = MarketStore(spark, scratch_folder(spark, "market-store"))
+    store.ingest(data_dir, fetched_before=FIRST_BUILD)
+    store.ingest(data_dir, REINGESTED_ZONES)
+    return store.read()
 
 
 def yearly_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +61,16 @@ def load_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-delivered generation forecasts of every zone and instant, one column per main technology."""
-    return assembly.generation_by_technology(GENERATION_FEED.read(spark, data_dir), MAIN_TECHNOLOGIES)
+    """The first-delivered generation forecasts of every zone and instant, as a map over all technologies."""
+    return assembly.generation_by_technology(_firsts(spark, data_dir, GENERATION_FEED))
+
+
+def clean_generation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the generation table with every technology, fill each one's gaps, and return the cleaned table."""
+    landed, cleaned = scratch_folder(spark, "generation"), scratch_folder(spark, "cleaned-generation")
+    ingest.land_generation(spark, data_dir, landed)
+    clean_generation(spark, landed, cleaned)
+    return spark.read.parquet(cleaned)
 
 
 def generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:

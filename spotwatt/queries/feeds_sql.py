@@ -36,11 +36,26 @@ FROM ({FIRST_PRICES}) WHERE year({LOCAL}) BETWEEN 2022 AND 2024"""
 LOAD_FORECASTS = f"SELECT zone, ts, load_forecast FROM ({FIRST_LOAD})"
 
 GENERATION_BY_TECHNOLOGY = f"""
-SELECT zone, ts, max(forecast_mw) FILTER (technology = 'Solar') AS solar,
-    max(forecast_mw) FILTER (technology = 'Wind Onshore') AS wind_onshore,
-    max(forecast_mw) FILTER (technology = 'Wind Offshore') AS wind_offshore
+SELECT zone, ts, map(list(technology ORDER BY technology), list(forecast_mw ORDER BY technology)) AS forecast_mw
 FROM ({FIRST_GENERATION}) GROUP BY zone, ts"""
 
+FILLED_GENERATION = f"""
+WITH firsts AS ({FIRST_GENERATION}), cells AS (
+    SELECT zone, ts, technology, forecast_mw, row_number() OVER (PARTITION BY zone, technology ORDER BY ts) AS row_no
+    FROM (SELECT DISTINCT zone, ts FROM firsts) JOIN (SELECT DISTINCT zone, technology FROM firsts) USING (zone)
+    LEFT JOIN firsts USING (zone, ts, technology)
+)
+SELECT zone, ts, technology, forecast_mw,
+    coalesce(forecast_mw, v0 + (v1 - v0) * (row_no - r0) / (r1 - r0), v0, v1) AS filled_mw
+FROM (
+    SELECT *, last_value(forecast_mw IGNORE NULLS) OVER forward AS v0,
+        last_value(forecast_mw IGNORE NULLS) OVER backward AS v1,
+        max(if(forecast_mw IS NULL, NULL, row_no)) OVER forward AS r0,
+        min(if(forecast_mw IS NULL, NULL, row_no)) OVER backward AS r1
+    FROM cells
+    WINDOW forward AS (PARTITION BY zone, technology ORDER BY ts),
+        backward AS (PARTITION BY zone, technology ORDER BY ts DESC))"""
+
 GENERATION_TOTALS = f"""
 WITH kinds AS (
     SELECT *, CASE WHEN technology LIKE '%Wind%' THEN 'wind' WHEN technology LIKE '%Solar%' THEN 'solar' END AS kind
@@ -118,6 +133,14 @@ LEFT JOIN ({GENERATION_TOTALS}) USING (zone, ts)
 LEFT JOIN ({FIRST_WEATHER}) USING (zone, ts)
 WHERE year({LOCAL}) BETWEEN 2022 AND 2024"""
 
+_FEEDS_AT_FIRST_BUILD = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+    for table in ("price_feed", "load_feed", "generation_feed", "weather_payloads")
+)
+REINGESTED_MARKET = f"""
+SELECT *, 1 AS run_no FROM (WITH {_FEEDS_AT_FIRST_BUILD} FROM ({RAW_MARKET})) WHERE zone != 'XHUB'
+UNION ALL SELECT *, 2 FROM ({RAW_MARKET}) WHERE zone = 'XHUB'"""
+
 RAW_MARKET_BY_YEAR = f"""
 SELECT zone, year({LOCAL})::INT AS local_year, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
     avg(price) AS mean_price, 11 * count(*) - {" - ".join(f"count({m})" for m in MEASURES)} AS missing_cells

@@ -31,10 +31,11 @@ class Feed:
         extra = "".join(f"{key} STRING, " for key in self.extra_keys)
         return f"zone STRING, ts TIMESTAMP, {extra}seq BIGINT, {self.value} DOUBLE"
 
-    def deliveries(self, landed: DataFrame) -> DataFrame:
-        """Landed rows, batch or streaming, with upper-case zones and NaN as null."""
+    def deliveries(self, landed: DataFrame, stamped: bool = False) -> DataFrame:
+        """Landed rows, batch or streaming, with upper-case zones, NaN as null and, if ``stamped``, ``fetched_at``."""
         value = nan_to_null(self.value).alias(self.value)
-        return landed.select(F.upper("zone").alias("zone"), "ts", *self.extra_keys, "seq", value)
+        stamp = ["fetched_at"] if stamped else []
+        return landed.select(F.upper("zone").alias("zone"), "ts", *self.extra_keys, "seq", value, *stamp)
 
     def read(
         self,
@@ -43,9 +44,10 @@ class Feed:
         *,
         years: Iterable[int] | None = None,
         zones: Iterable[str] | None = None,
+        stamped: bool = False,
     ) -> DataFrame:
         """All deliveries in the data folder, or those for some local years and zones."""
-        rows = self.deliveries(read_table(spark, data_dir, self.table))
+        rows = self.deliveries(read_table(spark, data_dir, self.table), stamped)
         if years is not None:
             rows = rows.where(in_local_years("ts", years))
         if zones is not None:

@@ -5,9 +5,11 @@ import pytest
 
 from spotwatt.market import KEY, MEASURES, WEATHER
 from spotwatt.plans import ingest
+from spotwatt.plans.cleaning import CleaningReport, clean_generation
+from spotwatt.plans.reingest import MarketStore, ReingestReport
 from spotwatt.sources.files import read_rows, rejects_path
 from tests.plans.feeds import land_feeds
-from tests.support import assert_same_rows, files_under, land, made_up_market, tuples
+from tests.support import assert_same_rows, files_under, hour, land, made_up_market, tuples
 
 
 @pytest.fixture
@@ -53,5 +55,45 @@ def test_a_stopped_backfill_continues_without_redoing_finished_years(spark, tmp_
     finished = files_under(f"{folder}/local_year=2023")
     assert ingest.backfill(spark, str(tmp_path), folder) == [2024]
     assert ingest.backfill(spark, str(tmp_path), folder) == []
+    with pytest.raises(ValueError, match="other zones"):
+        ingest.backfill(spark, str(tmp_path), folder, zones=["BE"])
     assert files_under(f"{folder}/local_year=2023") == finished
     assert_same_rows(ingest.read_backfill(spark, folder).drop("local_year").toArrow(), pa.Table.from_pandas(market))
+
+
+def test_one_zone_is_ingested_with_its_neighbours_prices(spark, tmp_path):
+    market = made_up_market({"BE": 3, "DK": 3})
+    land_feeds(tmp_path, market)
+    ingest.ingest(spark, str(tmp_path), f"{tmp_path}/raw", fmt="parquet", zones=["be"])
+    expected = pa.Table.from_pandas(market[:3][[*KEY, *MEASURES]])
+    assert_same_rows(read_rows(spark, f"{tmp_path}/raw").toArrow(), expected)
+
+
+def test_a_zone_is_replaced_once_and_the_others_are_not_rewritten(spark, tmp_path):
+    def deliver(*rows):
+        land(tmp_path, "price_feed", [dict(zip(("seq", "zone", "ts", "price"), row)) for row in rows])
+
+    store = MarketStore(spark, f"{tmp_path}/store")
+    deliver((1, "BE", hour(-9), 1), (2, "BE", hour(0), 2), (3, "DK", hour(0), 3))
+    assert store.ingest(str(tmp_path)) == ReingestReport(1, 3, ())
+    first_run = files_under(store.folder)
+    deliver((4, "BE", hour(1), 4), (5, "DK", hour(1), 5), (6, "FR", hour(0), 6), (7, "FR", hour(-9), 7))
+    for _ in range(2):
+        assert store.ingest(str(tmp_path), ["be", "BE", " dk", "fr"], [2024]) == ReingestReport(2, 2, (" DK", "FR"))
+    assert first_run.items() <= files_under(store.folder).items()
+    assert tuples(store.read().select("zone", "price", "price_fr", "run_no")) == [
+        ("BE", 1, None, 1),
+        ("BE", 2, 6, 2),
+        ("BE", 4, None, 2),
+        ("DK", 3, None, 1),
+    ]
+
+
+def test_unknown_technologies_are_landed_and_filled(spark, tmp_path, layout):
+    outputs = [("Tidal", 0, 1), ("Tidal", 9, 5), ("tidal", 2, 7), *(("a.`b`", at, None) for at in (1, 3))]
+    rows = [{"zone": "be", "technology": name, "ts": hour(at), "forecast_mw": mw} for name, at, mw in outputs]
+    land(tmp_path, "generation_feed", [row | {"seq": seq} for seq, row in enumerate(rows)])
+    assert ingest.land_generation(spark, str(tmp_path), f"{tmp_path}/landed").count() == 5
+    assert clean_generation(spark, f"{tmp_path}/landed", f"{tmp_path}/cleaned") == CleaningReport(15, 12, 0)
+    filled = tuples(spark.read.parquet(f"{tmp_path}/cleaned").select("technology", "ts", "filled_mw"))
+    assert [mw for *_, mw in filled] == [1, 2, 3, 4, 5, *[None] * 5, *[7] * 5]

@@ -140,7 +140,9 @@ def assert_same_rows(actual, expected):
 
 def _assert_same_column(name, actual, expected):
     assert actual.is_null().equals(expected.is_null()), f"nulls differ in {name}"
-    if pa.types.is_list(actual.type):
+    if pa.types.is_map(actual.type):
+        assert actual.to_pylist() == expected.to_pylist(), name
+    elif pa.types.is_list(actual.type):
         _assert_same_column(name, pc.list_value_length(actual), pc.list_value_length(expected))
         _assert_same_column(name, pc.list_flatten(actual), pc.list_flatten(expected))
     elif pa.types.is_timestamp(actual.type):
