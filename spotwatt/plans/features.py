@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.market import FEATURES, present
+from spotwatt.market import FEATURES, KEY, present
 from spotwatt.operators import features
-from spotwatt.operators.dedup import drop_unreadable
-from spotwatt.operators.lookup import attach, row_label
+from spotwatt.operators.dedup import drop_unreadable, first_per_key
+from spotwatt.operators.lookup import attach
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
 from spotwatt.sources.files import Format, read_market_rows, read_rows, write_rows, write_table
-from spotwatt.sources.storage import glob, materialize, temporary_scratch, write_marker
+from spotwatt.sources.storage import exists, glob, materialize, temporary_scratch, write_marker
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +27,14 @@ class FeatureReport:
     n_features: int
 
 
+@dataclass(frozen=True)
+class RefreshReport:
+    """The feature rows that a refresh added, and the raw rows that it set aside because they came too late."""
+
+    n_added: int
+    n_late: int
+
+
 def build_features(
     spark: SparkSession, source: str | Sequence[str], output: str, fmt: Format = "csv", regularize: bool = False
 ) -> FeatureReport:
@@ -52,6 +60,9 @@ class FeatureStore:
 
     The first run fixes each zone's target cap, so that stored targets never go out of date. Every run leaves
     a tail of each zone's last rows, with carried values filled in, from which the next takes its lags.
+
+    A raw row that belongs before a zone's last stored instant would shift the lags of stored rows, which are never
+    rewritten. It is set aside until :meth:`rebuild` takes it in.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -68,35 +79,74 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The feature rows of all finished runs, with their ``run_no``."""
-        runs = [self._part("rows", run_no + 1) for run_no in range(self.finished_runs())]
-        if not runs:
-            raise FileNotFoundError(f"no feature table at {self.folder}")
-        rows = self.spark.read.option("basePath", f"{self.folder}/rows").parquet(*runs)
+        rows = self._runs("rows")
         return rows.where("is_feature_row").select(*features.table_columns(rows.columns), "run_no")
 
-    def extend(self, raw: DataFrame) -> int:
-        """Add the raw rows that lie after their zone's last stored instant; return the feature rows added."""
-        raw, run_no = features.market_inputs(raw), self.finished_runs() + 1
-        with temporary_scratch(self.spark):
-            rows = self._first_rows(raw) if run_no == 1 else self._further_rows(raw, run_no)
-            n_rows = 0 if rows is None else self._store_run(rows, run_no)
-        logger.info("added %d feature rows to %s", n_rows, self.folder)
-        return n_rows
+    def late_rows(self) -> DataFrame:
+        """The raw rows that have been set aside."""
+        taken, path = self._runs("raw").drop("run_no"), f"{self.folder}/late"
+        return self.spark.read.schema(taken.schema).parquet(path) if exists(self.spark, path) else taken.limit(0)
 
-    def _first_rows(self, raw: DataFrame) -> DataFrame:
-        series = ZoneSeries.of(raw.withColumn("is_new", F.lit(True)), lookback=features.LOOKBACK)
-        return features.with_features(features.with_target(series)).rows()
+    def extend(self, raw: DataFrame) -> RefreshReport:
+        """Add the raw rows that lie after their zone's last stored instant, and set aside the late ones.
 
-    def _further_rows(self, raw: DataFrame, run_no: int) -> DataFrame | None:
-        """The new rows and the tail before them, with their features; None if no row is new."""
+        An earlier row is late unless its instant has been delivered before with the same or a lower ``seq``.
+        """
+        raw = drop_unreadable(features.market_inputs(raw))
+        raw = first_per_key(raw) if "seq" in raw.columns else raw.withColumn("seq", F.lit(0).cast("long"))
+        run_no = self.finished_runs() + 1
+        with temporary_scratch(self.spark):
+            report = self._first_run(raw) if run_no == 1 else self._further_run(raw, run_no)
+        logger.log(logging.WARNING if report.n_late else logging.INFO, "refreshed %s: %s", self.folder, report)
+        return report
+
+    def rebuild(self, folder: str) -> "FeatureStore":
+        """A new store of all raw rows that this one was given, the late ones included, with fresh caps."""
+        rebuilt = FeatureStore(self.spark, folder)
+        if rebuilt.finished_runs():
+            raise FileExistsError(f"there already is a feature table at {folder}")
+        rebuilt.extend(self._delivered())
+        return rebuilt
+
+    def _first_run(self, raw: DataFrame) -> RefreshReport:
+        new = write_table(raw, self._part("raw", 1)).drop("seq").withColumn("is_new", F.lit(True))
+        series = features.with_features(features.with_target(ZoneSeries.of(new, lookback=features.LOOKBACK)))
+        return RefreshReport(self._store_run(series.rows(), 1), n_late=0)
+
+    def _further_run(self, raw: DataFrame, run_no: int) -> RefreshReport:
         tail = self.spark.read.parquet(self._part("tails", run_no - 1))
-        new = materialize(_rows_after(raw, tail), "new-rows")
-        if new.isEmpty():
-            return None
+        ends = tail.where(F.col("rows_back") == 1).select("zone", F.col("ts").alias("stored_until"))
+        compared = materialize(attach(raw, ends, ["zone"], salt_by="ts"), "raw-rows")
+        is_new = F.isnull("stored_until") | (F.col("ts") > F.col("stored_until"))
+        n_late = self._set_aside(compared.where(~is_new).drop("stored_until"))
+        if compared.where(is_new).isEmpty():
+            return RefreshReport(0, n_late)
+        new = write_table(compared.where(is_new).drop("stored_until"), self._part("raw", run_no)).drop("seq")
         context = tail.drop("rows_back").withColumn("is_new", F.lit(False))
         rows = new.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
         series = features.with_features(ZoneSeries.of(rows, lookback=features.LOOKBACK))
-        return features.with_given_caps(series.rows(), self.caps())
+        return RefreshReport(self._store_run(features.with_given_caps(series.rows(), self.caps()), run_no), n_late)
+
+    def _set_aside(self, earlier: DataFrame) -> int:
+        """Store those of the rows that bring something new. Only their span of time is read for the comparison."""
+        first, last = earlier.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        if first is None:
+            return 0
+        known = self._delivered().where(F.col("ts").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
+        is_repeat = [F.col(f"row.{key}") == F.col(f"known.{key}") for key in KEY] + [F.expr("known.seq <= row.seq")]
+        late = materialize(earlier.alias("row").join(known.alias("known"), is_repeat, "left_anti"), "late-rows")
+        if n_late := late.count():
+            late.write.parquet(f"{self.folder}/late", mode="append")
+        return n_late
+
+    def _delivered(self) -> DataFrame:
+        return self._runs("raw").drop("run_no").unionByName(self.late_rows())
+
+    def _runs(self, name: str) -> DataFrame:
+        parts = [self._part(name, run_no + 1) for run_no in range(self.finished_runs())]
+        if not parts:
+            raise FileNotFoundError(f"no feature table at {self.folder}")
+        return self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(*parts)
 
     def _store_run(self, rows: DataFrame, run_no: int) -> int:
         """Store the computed rows once, incomplete ones included, and take the caps and the tail from them."""
@@ -110,9 +160,3 @@ class FeatureStore:
 
     def _part(self, name: str, run_no: int) -> str:
         return f"{self.folder}/{name}/run_no={run_no}"
-
-
-def _rows_after(raw: DataFrame, tail: DataFrame) -> DataFrame:
-    ends = tail.where(F.col("rows_back") == 1).select("zone", F.col("ts").alias("stored_until"))
-    compared = attach(drop_unreadable(raw), ends, ["zone"], salt_by=row_label(raw))
-    return compared.where(F.isnull("stored_until") | (F.col("ts") > F.col("stored_until"))).drop("stored_until")

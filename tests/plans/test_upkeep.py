@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.operators.features import feature_series
 from spotwatt.plans import cleaning
-from spotwatt.plans.features import FeatureReport, FeatureStore, build_features
+from spotwatt.plans.features import FeatureReport, FeatureStore, RefreshReport, build_features
 from spotwatt.sources.files import read_rows, rejects_path
 from tests.support import assert_same_rows, column, files_under, from_pandas, hour, made_up_market, table_of, tuples
 
@@ -25,6 +25,19 @@ def test_cleaning_reports_what_it_found_and_sets_aside_unreadable_rows(spark, tm
     assert tuples(spark.read.parquet(rejects_path(f"{tmp_path}/cleaned")).select("ts_text", "price")) == [("?", 5)]
 
 
+def test_cleaning_fills_unknown_numeric_columns_and_keeps_the_others(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(
+        "timestamp,price,gas (EUR.MWh),remark\n"
+        "2024-01-01 00:00,1,10,first\n"
+        "2024-01-01 01:00,1,,\n"
+        "2024-01-01 02:00,1,13,last\n"
+    )
+    report = cleaning.clean_table(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/cleaned")
+    cleaned = read_rows(spark, f"{tmp_path}/cleaned", infer=True)
+    assert (report.n_missing_cells, column(cleaned, "gas (EUR.MWh)")) == (1, [10, 11.5, 13])
+    assert column(cleaned, "remark") == ["first", None, "last"]
+
+
 def test_an_empty_raw_table_gives_empty_tables(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("timestamp,price,load_forecast,solar_forecast,wind_forecast\n")
     assert cleaning.clean_table(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/cleaned") == cleaning.CleaningReport(0, 0, 0)
@@ -54,11 +67,11 @@ def test_a_feature_store_grows_into_the_full_table_under_its_first_caps(spark, t
     with pytest.raises(FileNotFoundError, match="no feature table"):
         store.read()
 
-    assert store.extend(raw.where(F.col("ts") < hour(200))) == 32 + 12
+    assert store.extend(raw.where(F.col("ts") < hour(200))) == RefreshReport(32 + 12, n_late=0)
     first_run = files_under(tmp_path)
-    assert store.extend(raw.where(F.col("ts").between(hour(190), hour(209)))) == 10
-    assert store.extend(raw) == 210 + 32
-    assert store.extend(raw) == 0
+    assert store.extend(raw.where(F.col("ts").between(hour(190), hour(209)))) == RefreshReport(10, n_late=0)
+    assert store.extend(raw) == RefreshReport(210 + 32, n_late=0)
+    assert store.extend(raw) == RefreshReport(0, n_late=0)
     assert first_run.items() <= files_under(tmp_path).items()
 
     stored = store.read()
@@ -67,3 +80,17 @@ def test_a_feature_store_grows_into_the_full_table_under_its_first_caps(spark, t
     assert dict(tuples(store.caps())) == pytest.approx(caps.to_dict())
     kept = market[market.groupby("zone").cumcount() >= 168]
     assert column(stored, "target") == pytest.approx(list(kept["price"].clip(-50, kept["zone"].map(caps))))
+
+
+def test_late_rows_are_counted_and_kept_until_a_rebuild_takes_them_in(spark, tmp_path):
+    on_time = from_pandas(spark, made_up_market({"a": 300}))
+    revision = on_time.where(F.col("ts") == hour(50)).withColumns({"seq": F.lit(-1), "price": F.lit(7.0)})
+    raw, store = on_time.union(revision), FeatureStore(spark, f"{tmp_path}/store")
+    is_late = F.col("ts").between(hour(200), hour(209))
+    assert store.extend(on_time.where(~is_late & (F.col("ts") < hour(295)))) == RefreshReport(117, n_late=0)
+    assert store.extend(raw) == RefreshReport(5, n_late=11)
+    assert store.extend(raw) == RefreshReport(0, n_late=0)
+    assert column(store.late_rows(), "ts") == [hour(number) for number in (50, *range(200, 210))]
+    rebuilt = store.rebuild(f"{tmp_path}/rebuilt")
+    assert_same_rows(rebuilt.read().drop("run_no").toArrow(), feature_series(raw).rows().toArrow())
+    assert rebuilt.late_rows().isEmpty()
