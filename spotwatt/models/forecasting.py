@@ -8,6 +8,8 @@ from spotwatt.market import FEATURES, KEY, present
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.scoring import score
 from spotwatt.operators import features
+from spotwatt.operators.as_of import with_known_features
+from spotwatt.operators.assembly import Deliveries
 from spotwatt.operators.features import DAY, LOOKBACK
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import latest_rows
@@ -27,6 +29,17 @@ def forecast_unpriced(deliveries: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
+def backtest_as_of(feeds: Deliveries, model: TreeEnsemble) -> DataFrame:
+    """Each feature row's price with hindsight, and from only the deliveries fetched before its day began.
+
+    ``as_of_price`` is null if any feature was still unknown then; ``n_unknown`` counts those.
+    """
+    hindsight = score(with_known_features(feeds), model).withColumnRenamed("predicted_price", "hindsight_price")
+    then, n_unknown = hindsight.select(*KEY, "target", "hindsight_price", "known.*"), count_missing(FEATURES)
+    as_of_price = F.when(n_unknown == 0, F.col("predicted_price")).alias("as_of_price")
+    return score(then, model).select(*KEY, "target", "hindsight_price", n_unknown.alias("n_unknown"), as_of_price)
+
+
 def backtest_recursively(deliveries: DataFrame, model: TreeEnsemble, days: int = 3) -> DataFrame:
     """Hide the prices of each zone's last days and predict them day by day from the earlier predictions.
 

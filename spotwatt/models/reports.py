@@ -1,15 +1,16 @@
 """How good models are and what they rely on, as tables that a chart can be drawn from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.metrics import accuracy, rmse_of_constant
-from spotwatt.market import KEY
+from spotwatt.market import EPSILON, KEY
 from spotwatt.models.ensemble import TreeEnsemble
-from spotwatt.models.scoring import score, score_with_each
+from spotwatt.models.scoring import by_group, score, score_with_each
+from spotwatt.operators.series import ZoneSeries
 from spotwatt.operators.splits import Span, latest_rows
 
 # How many features the importance report lists, and how many rows per zone the close-up shows.
@@ -53,15 +54,35 @@ def holdout_predictions(numbered: DataFrame, model: TreeEnsemble) -> DataFrame:
     return score(Span.holdout().of(numbered), model).select(*KEY, "target", "predicted_price")
 
 
+def holdout_intervals(features: ZoneSeries, model: TreeEnsemble, tail: float = 0.05) -> DataFrame:
+    """Every holdout prediction with a band from its zone's training errors, and whether the target is ``covered``.
+
+    The band leaves out the share ``tail`` of those errors on either side. It is null in a zone without any.
+    """
+    training, holdout = Span.everything().split()
+    target, predicted = F.col("target"), F.col("predicted_price")
+    scored = features.transform(lambda rows: score(rows, model)).select(*KEY, "target", "predicted_price")
+    errors = scored.settled().numbered().with_columns({"error": F.when(training.condition, target - predicted)})
+    banded = errors.settled().with_quantile({"low": "error"}, tail).with_quantile({"high": "error"}, 1 - tail)
+    lower, upper = predicted + F.col("low"), predicted + F.col("high")
+    return holdout.of(banded.rows()).select(
+        *scored.columns,
+        training.length.alias("n_errors"),
+        lower.alias("lower_price"),
+        upper.alias("upper_price"),
+        target.between(lower - EPSILON, upper + EPSILON).alias("covered"),
+    )
+
+
 def accuracy_by(scored: DataFrame, *keys: str) -> DataFrame:
     """The rows, MAE, RMSE and R² of ``predicted_price`` against ``target`` in each group."""
     return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *accuracy("target", "predicted_price"))
 
 
-def rank_models(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
+def rank_models(rows: DataFrame, groups: Iterable[list[TreeEnsemble]]) -> DataFrame:
     """Each model's accuracy per zone, and its ``rank_no`` there by RMSE; the newer model wins a tie."""
     best_first = Window.partitionBy("zone").orderBy("rmse", F.desc("model_id"))
-    scores = accuracy_by(score_with_each(rows, models), "model_id", "zone")
+    scores = by_group(groups, lambda models: accuracy_by(score_with_each(rows, models), "model_id", "zone"))
     return scores.withColumn("rank_no", F.row_number().over(best_first))
 
 

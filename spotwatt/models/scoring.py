@@ -1,7 +1,8 @@
 """Applying models to rows. Scoring never shuffles: the model goes to the rows, an Arrow batch at a time."""
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from spotwatt.functions.prices import from_log_scale, to_log_scale
 from spotwatt.market import FEATURES, KEY
 from spotwatt.models import kernels
 from spotwatt.models.ensemble import TreeEnsemble
+from spotwatt.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -28,16 +30,16 @@ def design(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     return features.select(*KEY, vector.alias("features"), "target", to_log_scale("target").alias("label"))
 
 
-def align(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
-    """Per model and row, the ``features`` in that model's order, and how many were filled with 0."""
-    _warn_of_absent_features(rows, models)
+def align(rows: DataFrame, feature_orders: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Per model id and row, the ``features`` in that model's order, and how many were filled with 0."""
+    _warn_of_absent_features(rows, feature_orders)
     views = [
         F.struct(
-            _id_of(model),
-            feature_vector(model.feature_names, rows.columns).alias("features"),
-            F.lit(len(_absent(model.feature_names, rows.columns))).alias("n_absent"),
+            _as_id(model_id),
+            feature_vector(names, rows.columns).alias("features"),
+            F.lit(len(_absent(names, rows.columns))).alias("n_absent"),
         )
-        for model in models
+        for model_id, names in feature_orders.items()
     ]
     return rows.select(*KEY, F.inline(F.array(*views))).select("model_id", *KEY, "features", "n_absent")
 
@@ -54,17 +56,26 @@ def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 def score_with_each(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Repeat each row per model, with ``model_id`` and ``predicted_price``. The features are read once."""
     answers = [
-        F.struct(_id_of(model), from_log_scale(f"_logs.model_{index}", model.target_offset).alias("predicted_price"))
+        F.struct(
+            _as_id(model.model_id),
+            from_log_scale(f"_logs.model_{index}", model.target_offset).alias("predicted_price"),
+        )
         for index, model in enumerate(models)
     ]
     scored = rows.withColumn("_logs", _log_predictions(rows, models))
     return scored.select("*", F.inline(F.array(*answers))).drop("_logs")
 
 
-def loss_curves(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
+def by_group(groups: Iterable[list[TreeEnsemble]], report: Callable[[list[TreeEnsemble]], DataFrame]) -> DataFrame:
+    """Stack a report on each group of models. Each is stored before the next group is loaded."""
+    return reduce(DataFrame.unionByName, [materialize(report(models), "report") for models in groups])
+
+
+def loss_curves(rows: DataFrame, models: Sequence[TreeEnsemble], label: str | None = None) -> DataFrame:
     """Per model and ``round_no``, the log-scale RMSE of that many trees over the rows that have a label.
 
-    Each task sums its squared errors per boosting round, so rows are never repeated per tree.
+    The label is the target on each model's own log scale, unless a column is named. Each task sums its squared
+    errors per boosting round, so rows are never repeated per tree.
     """
     inputs = _shared_inputs(rows, models)
     flattened = [(model.model_id, model.flattened(inputs)) for model in models]
@@ -77,7 +88,7 @@ def loss_curves(rows: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
                 errors = kernels.staged_squared_errors(trees, matrix.compress(known, axis=1), labels[known])
                 yield pa.record_batch({"model_id": [model_id], "n": [known.sum()], "errors": [errors]})
 
-    labels = F.array(*[to_log_scale("target", model.target_offset) for model in models])
+    labels = F.array(*[label or to_log_scale("target", model.target_offset) for model in models])
     return (
         rows.select(feature_vector(inputs, rows.columns).alias("features"), labels.alias("labels"))
         .mapInArrow(sum_squared_errors, "model_id BIGINT, n BIGINT, errors ARRAY<DOUBLE>")
@@ -104,14 +115,14 @@ def _log_predictions(rows: DataFrame, models: Sequence[TreeEnsemble]) -> Column:
 
 def _shared_inputs(rows: DataFrame, models: Sequence[TreeEnsemble]) -> list[str]:
     """All features that the models name, each once."""
-    _warn_of_absent_features(rows, models)
+    _warn_of_absent_features(rows, {model.model_id: model.feature_names for model in models})
     return list(dict.fromkeys(name for model in models for name in model.feature_names))
 
 
-def _warn_of_absent_features(rows: DataFrame, models: Sequence[TreeEnsemble]) -> None:
-    for model in models:
-        if absent := _absent(model.feature_names, rows.columns):
-            logger.warning("model %d: absent features are filled with 0: %s", model.model_id, ", ".join(absent))
+def _warn_of_absent_features(rows: DataFrame, feature_orders: Mapping[int, Sequence[str]]) -> None:
+    for model_id, names in feature_orders.items():
+        if absent := _absent(names, rows.columns):
+            logger.warning("model %d: absent features are filled with 0: %s", model_id, ", ".join(absent))
 
 
 def _absent(names: Sequence[str], columns: Collection[str]) -> list[str]:
@@ -119,5 +130,5 @@ def _absent(names: Sequence[str], columns: Collection[str]) -> list[str]:
     return [name for name in names if name not in FEATURES or name not in columns]
 
 
-def _id_of(model: TreeEnsemble) -> Column:
-    return F.lit(model.model_id).cast("long").alias("model_id")
+def _as_id(model_id: int) -> Column:
+    return F.lit(model_id).cast("long").alias("model_id")

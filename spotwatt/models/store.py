@@ -3,11 +3,13 @@
 A row carries the trees, the feature order and the target offset, so it is all that scoring needs.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,7 @@ from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.sources.storage import exists, first_existing
 from spotwatt.sources.tables import SCHEMAS
 
-# Models are copied to every executor, so their total size is checked. The largest that a search can ask for,
+# Models are copied to every executor, so only this much is loaded at once. The largest that a search can ask for,
 # 3000 full trees of depth 10, has about six million nodes.
 MAX_NODES = 8_000_000
 
@@ -39,12 +41,30 @@ def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
     return found[0]
 
 
-def load_models(spark: SparkSession, path: str) -> list[TreeEnsemble]:
-    """All saved models, oldest first."""
-    found = _fetch(read_models(spark, path))
-    if not found:
+def model_groups(spark: SparkSession, path: str) -> Iterator[list[TreeEnsemble]]:
+    """All saved models, oldest first, loaded in groups of at most ``MAX_NODES`` nodes."""
+    models, groups, n_loaded = read_models(spark, path), [], 0
+    for model_id, n_nodes in _per_model(spark, path, F.array_size("nodes")).items():
+        if not groups or n_loaded + n_nodes > MAX_NODES:
+            groups.append([])
+            n_loaded = 0
+        groups[-1].append(model_id)
+        n_loaded += n_nodes
+    for ids in groups:
+        found = _fetch(models.where(F.col("model_id").between(ids[0], ids[-1])))
+        yield sorted(found, key=lambda model: model.model_id)
+
+
+def feature_orders(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """The feature names of every saved model, by id, without loading any tree."""
+    return _per_model(spark, path, F.col("feature_names"))
+
+
+def _per_model(spark: SparkSession, path: str, fact: Column) -> dict[int, Any]:
+    facts = dict(sorted(read_models(spark, path).select("model_id", fact).collect()))
+    if not facts:
         raise FileNotFoundError(f"no saved model at {path}")
-    return sorted(found, key=lambda model: model.model_id)
+    return facts
 
 
 def _fetch(models: DataFrame) -> list[TreeEnsemble]:

@@ -1,13 +1,17 @@
 """Forecasts and evaluations with the saved models."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.models import forecasting, reports, scoring, store
 from spotwatt.models.ensemble import TreeEnsemble
 from spotwatt.models.stopping import FOLD_PATIENCE, until_stop
+from spotwatt.operators.features import feature_series
 from spotwatt.operators.splits import Span
-from spotwatt.plans import prediction
-from spotwatt.queries.features import feature_rows, numbered_feature_rows
+from spotwatt.plans import ingest, prediction
+from spotwatt.queries.features import numbered_feature_rows, unlabelled_rows
 from spotwatt.sources.files import read_history
 from spotwatt.sources.run_log import read_log
 from spotwatt.sources.storage import materialize, scratch_folder
@@ -21,8 +25,8 @@ def _model_in_service(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     return store.load_model(spark, table_path(data_dir, "saved_models"))
 
 
-def _all_models(spark: SparkSession, data_dir: str) -> list[TreeEnsemble]:
-    return store.load_models(spark, table_path(data_dir, "saved_models"))
+def _all_models(spark: SparkSession, data_dir: str) -> Iterator[list[TreeEnsemble]]:
+    return store.model_groups(spark, table_path(data_dir, "saved_models"))
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +40,19 @@ def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each zone's five latest feature rows with the model in service and write the forecast file."""
     model = _model_in_service(spark, data_dir)
-    return prediction.write_forecast(feature_rows(spark, data_dir), model, scratch_folder(spark, "forecast"))
+    return prediction.write_forecast(unlabelled_rows(spark, data_dir), model, scratch_folder(spark, "forecast"))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with the model in service and return the written table."""
     model = _model_in_service(spark, data_dir)
-    return prediction.write_scores(feature_rows(spark, data_dir), model, scratch_folder(spark, "scores"))
+    return prediction.write_scores(unlabelled_rows(spark, data_dir), model, scratch_folder(spark, "scores"))
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row as each saved model expects it, with features that the table lacks as 0."""
-    return scoring.align(feature_rows(spark, data_dir), _all_models(spark, data_dir))
+    orders = store.feature_orders(spark, table_path(data_dir, "saved_models"))
+    return scoring.align(unlabelled_rows(spark, data_dir), orders)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's holdout loss tree by tree, up to where early stopping would cut it."""
-    curves = scoring.loss_curves(_holdout(spark, data_dir), _all_models(spark, data_dir))
+    curves = scoring.by_group(_all_models(spark, data_dir), partial(scoring.loss_curves, _holdout(spark, data_dir)))
     return until_stop(curves, FOLD_PATIENCE, _REPLAY_TOLERANCE)
 
 
@@ -78,8 +83,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each saved model's size and holdout metrics as a run, and return the log."""
-    log = scratch_folder(spark, "run-log")
-    prediction.log_evaluations(_holdout(spark, data_dir), _all_models(spark, data_dir), log)
+    holdout, log = _holdout(spark, data_dir), scratch_folder(spark, "run-log")
+    for models in _all_models(spark, data_dir):
+        prediction.log_evaluations(holdout, models, log)
     return read_log(spark, log).select("model_id", "kind", "name", "amount")
 
 
@@ -91,3 +97,13 @@ def unpriced_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest a three-day forecast in which each day's predictions feed the next day's lags."""
     return forecasting.backtest_recursively(read_history(spark, data_dir), _model_in_service(spark, data_dir))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90 percent band around each holdout forecast, from the zone's earlier errors, and whether it held."""
+    return reports.holdout_intervals(feature_series(read_history(spark, data_dir)), _model_in_service(spark, data_dir))
+
+
+def as_of_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model in service on only what had been delivered before each day began, beside its hindsight."""
+    return forecasting.backtest_as_of(ingest.stamped_deliveries(spark, data_dir), _model_in_service(spark, data_dir))

@@ -1,7 +1,17 @@
 """The results of :mod:`spotwatt.queries.scoring` as DuckDB SQL, which walks the trees by recursive joins."""
 
-from spotwatt.market import FEATURES, MEASURES
-from spotwatt.queries.features_sql import EVERY_ROW, FEATURE_TABLE, HOLDOUT_ROWS, LABEL, accuracy, with_features
+from spotwatt.market import FEATURE_GROUPS, FEATURES, MEASURES, NEIGHBORS
+from spotwatt.queries.features_sql import (
+    EVERY_ROW,
+    FEATURE_TABLE,
+    HOLDOUT_ROLES,
+    HOLDOUT_ROWS,
+    LABEL,
+    accuracy,
+    complete_rows,
+    with_features,
+)
+from spotwatt.queries.feeds_sql import FIRST_GENERATION, FIRST_LOAD, FIRST_PRICES, LOCAL, RAW_MARKET
 from spotwatt.queries.history_sql import IN_TIME_ORDER
 
 _IN_SERVICE = "model_id = (SELECT max(model_id) FROM saved_models)"
@@ -133,3 +143,73 @@ WITH after_day_0 AS (
         FROM ({EVERY_ROW}))
 ), {", ".join(map(_predict_day, (1, 2, 3)))}
 SELECT zone, ts, round_no, actual AS price, price AS predicted_price FROM after_day_3 WHERE round_no >= 1"""
+
+ERROR_BANDS = f"""
+WITH scored AS (
+    SELECT zone, ts, target, predicted_price, role, if(role = 'train', target - predicted_price, NULL) AS miss
+    FROM ({FEATURE_TABLE}) JOIN ({SCORED_FEATURES}) USING (zone, ts) JOIN ({HOLDOUT_ROLES}) USING (zone, ts)
+)
+SELECT zone, ts, target, predicted_price, count(miss) OVER own AS n_errors,
+    predicted_price + quantile_cont(miss, 0.05) OVER own AS lower_price,
+    predicted_price + quantile_cont(miss, 0.95) OVER own AS upper_price,
+    target BETWEEN lower_price - 1e-9 AND upper_price + 1e-9 AS covered
+FROM scored WINDOW own AS (PARTITION BY zone) QUALIFY role = 'holdout'"""
+
+
+def _known_price(rows_back: int, market: str = "zone") -> str:
+    return f"max(price) FILTER (rows_back = {rows_back} AND market = {market})"
+
+
+def _carried(kind: str, rows_back: int = 0) -> str:
+    return f"coalesce(arg_min(amount, rows_back) FILTER (kind = '{kind}' AND rows_back >= {rows_back}), 0)"
+
+
+_KNOWN_NEIGHBORS = ", ".join(
+    f"{_known_price(24, repr(zone))} AS {name}_lag_24, price_lag_24 - {name}_lag_24 AS spread_be_{name[-2:]}_lag_24"
+    for zone, name in NEIGHBORS.items()
+)
+_DAY_BEFORE = "(price) FILTER (rows_back BETWEEN 24 AND 47 AND market = zone)"
+
+# Every row looks at each earlier delivery of its zone on its own.
+PRICES_WITHOUT_HINDSIGHT = f"""
+WITH raw AS MATERIALIZED (
+    SELECT *, row_number() OVER ({IN_TIME_ORDER}) AS row_no FROM ({RAW_MARKET})
+), asked AS MATERIALIZED (
+    SELECT features.*, row_no, timezone('Europe/Brussels', {LOCAL}::DATE::TIMESTAMP) AS cutoff
+    FROM ({complete_rows("FROM raw")}) AS features JOIN raw USING (zone, ts)
+), prices AS (
+    SELECT zone, ts, {", ".join(f"{_known_price(n)} AS price_lag_{n}" for n in (24, 48, 168))}, {_KNOWN_NEIGHBORS},
+        if(count{_DAY_BEFORE} = 24, avg{_DAY_BEFORE}, NULL) AS price_mean_24h,
+        if(count{_DAY_BEFORE} = 24, stddev_samp{_DAY_BEFORE}, NULL) AS price_std_24h
+    FROM (
+        SELECT a.zone, a.ts, rows_back, f.zone AS market, if(fetched_at < cutoff, f.price, NULL) AS price
+        FROM (SELECT *, unnest(range(24, 49) || [168]) AS rows_back FROM asked) AS a
+        JOIN raw ON raw.zone = a.zone AND raw.row_no = a.row_no - rows_back
+        JOIN ({FIRST_PRICES}) AS f ON f.ts = raw.ts JOIN price_feed USING (seq))
+    GROUP BY zone, ts
+), parts AS MATERIALIZED (
+    SELECT zone, row_no, kind, amount, fetched_at FROM raw JOIN (
+        SELECT f.zone, f.ts, 'load' AS kind, f.load_forecast AS amount, fetched_at
+        FROM ({FIRST_LOAD}) AS f JOIN load_feed USING (seq)
+        UNION ALL
+        SELECT f.zone, f.ts, if(f.technology LIKE '%Wind%', 'wind', if(f.technology LIKE '%Solar%', 'solar', '')),
+            f.forecast_mw, fetched_at
+        FROM ({FIRST_GENERATION}) AS f JOIN generation_feed USING (seq)) USING (zone, ts)
+), supply AS (
+    SELECT zone, ts, {", ".join(f"{_carried(kind)} AS {kind}_forecast" for kind in ("load", "solar", "wind"))},
+        load_forecast - {_carried("load", 24)} AS load_trend_24h, solar_forecast + wind_forecast AS renewable_total,
+        load_forecast - renewable_total AS net_load_forecast, net_load_forecast AS non_renewable_needed
+    FROM (
+        SELECT a.zone, a.ts, kind, a.row_no - p.row_no AS rows_back,
+            if(count(*) > 1, coalesce(sum(amount), 0), sum(amount)) AS amount
+        FROM asked AS a LEFT JOIN parts AS p ON p.zone = a.zone AND p.row_no <= a.row_no AND fetched_at < cutoff
+        GROUP BY ALL)
+    GROUP BY zone, ts
+), known AS MATERIALIZED (
+    SELECT *, ({" + ".join(f"({name} IS NULL)::INT" for name in FEATURES)}) AS n_unknown
+    FROM (SELECT zone, ts, target, {", ".join(FEATURE_GROUPS["calendar"] + FEATURE_GROUPS["weather"])} FROM asked)
+    JOIN prices USING (zone, ts) JOIN supply USING (zone, ts)
+)
+SELECT zone, ts, target, hindsight.predicted_price AS hindsight_price, n_unknown, as_of.predicted_price AS as_of_price
+FROM known JOIN ({predictions("FROM asked")}) AS hindsight USING (zone, ts)
+LEFT JOIN ({predictions("FROM known WHERE n_unknown = 0")}) AS as_of USING (zone, ts)"""

@@ -5,6 +5,7 @@ import pytest
 
 from spotwatt.market import FEATURES
 from spotwatt.models import forecasting, scoring, store
+from spotwatt.models.reports import rank_models
 from tests.models.trees import random_model, walk
 from tests.support import from_pandas, hour, in_order, made_up_market, rmse, table_of, tuples
 
@@ -29,7 +30,7 @@ def test_batched_scoring_equals_a_plain_walk_also_on_thresholds(rows):
 
 def test_unknown_features_are_zero_with_one_warning_and_the_target_is_out_of_reach(rows, caplog):
     model = random_model(["gas_index", "price_lag_24", "target", "wind_forecast"], model_id=7)
-    last = in_order(scoring.align(rows, [model])).to_pylist()[-1]
+    last = in_order(scoring.align(rows, {model.model_id: model.feature_names})).to_pylist()[-1]
     assert (last["features"], last["n_absent"]) == ([0, 3, 0, 0], 3)
     assert caplog.messages == ["model 7: absent features are filled with 0: gas_index, target, wind_forecast"]
 
@@ -59,7 +60,7 @@ def test_a_saved_model_keeps_its_trees_feature_order_and_offset(spark, tmp_path)
 def test_the_model_published_last_is_in_service(spark, tmp_path):
     published = [store.publish_model(spark, random_model(NAMES, seed), f"{tmp_path}/models") for seed in (1, 2)]
     assert [model.model_id for model in published] == [1, 2]
-    assert store.load_models(spark, f"{tmp_path}/models") == published
+    assert list(store.model_groups(spark, f"{tmp_path}/models")) == [published]
     assert store.load_model(spark, f"{tmp_path}/models") == published[1]
 
 
@@ -74,6 +75,17 @@ def test_loading_fails_clearly_without_a_model_or_with_an_oversized_one(spark, t
         store.load_model(spark, f"{tmp_path}/model")
 
 
+def test_models_too_large_together_are_compared_in_groups(spark, rows, tmp_path, monkeypatch):
+    path = f"{tmp_path}/models"
+    models = [store.publish_model(spark, random_model(NAMES, seed), path) for seed in (1, 2, 3)]
+    at_once = tuples(rank_models(rows, [models]))
+    monkeypatch.setattr(store, "MAX_NODES", len(models[0].nodes) + len(models[1].nodes))
+    assert list(store.model_groups(spark, path)) == [models[:2], models[2:]]
+    assert tuples(rank_models(rows, store.model_groups(spark, path))) == at_once
+    monkeypatch.setattr(store, "MAX_NODES", 0)
+    assert store.feature_orders(spark, path) == dict.fromkeys((1, 2, 3), list(NAMES))
+
+
 def test_only_the_first_day_after_the_last_price_can_be_scored(spark):
     market = made_up_market({"a": 200, "never-priced": 1})
     market.loc[174:, "price"] = None
