@@ -35,6 +35,12 @@ class TreeEnsemble:
         """The model as it stood after that many boosting rounds."""
         return replace(self, nodes=self.nodes.filter(pc.less(self.nodes["tree_no"], count)))
 
+    def followed_by(self, more: TreeEnsemble) -> TreeEnsemble:
+        """The model with further trees, which were fitted to its residuals."""
+        numbers = pc.add(more.nodes["tree_no"], pa.scalar(self.n_trees, pa.int32()))
+        renumbered = more.nodes.set_column(more.nodes.column_names.index("tree_no"), "tree_no", numbers)
+        return replace(self, nodes=pa.concat_tables([self.nodes, renumbered]))
+
     def flattened(self, inputs: Sequence[str]) -> kernels.Trees:
         """The trees as arrays, for rows whose values come in the order of ``inputs``."""
         return kernels.flatten(self.nodes, self.base_score, list(inputs))

@@ -39,8 +39,8 @@ def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
             "predicted_price",
         )
 
-    spark = features.sparkSession
-    predicted = concurrently(spark, predict_year, years[1:], at_most=fits_at_once(features))
+    spark, n_rows = features.sparkSession, sum(year.n_rows for year in years)
+    predicted = concurrently(spark, predict_year, years[1:], at_most=fits_at_once(spark, n_rows))
     return reduce(DataFrame.unionByName, predicted, small_table(spark, [], _WALK_FORWARD_SCHEMA))
 
 
@@ -62,5 +62,5 @@ def ablate_groups(numbered: DataFrame, params: BoostParams) -> DataFrame:
                 "rmse": measure(holdout.of(numbered), model)["rmse"],
             }
 
-        fits = concurrently(spark, fit_without, ["none", *FEATURE_GROUPS], at_most=fits_at_once(numbered))
+        fits = concurrently(spark, fit_without, ["none", *FEATURE_GROUPS], at_most=fits_at_once(spark, data.n_rows))
     return small_table(spark, fits, _ABLATION_SCHEMA).withColumn("rmse_change", F.col("rmse") - fits[0]["rmse"])

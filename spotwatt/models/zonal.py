@@ -1,35 +1,19 @@
-"""One model per zone.
-
-Ordinary zones are small and many: one shuffle brings each to a task, which fits it. A zone too long for a
-task gets a distributed fit of its own. The models stay in a table, because their number grows with the zones.
-"""
-
-from dataclasses import asdict
-from functools import reduce
-from itertools import islice
+"""One model per zone. The models stay in a table, because their number grows with the zones."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spotwatt.concurrency import concurrently
-from spotwatt.functions.prices import from_log_scale, to_log_scale
+from spotwatt.functions.prices import from_log_scale
 from spotwatt.market import FEATURES, TARGET_OFFSET, present
-from spotwatt.models import kernels, zone_boosting
-from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, training_set
-from spotwatt.models.scoring import design, feature_vector
-from spotwatt.models.store import as_table
-from spotwatt.operators.series import split_by_length
+from spotwatt.models import kernels
+from spotwatt.models.fitting import BoostParams
+from spotwatt.models.scoring import feature_vector
+from spotwatt.models.zone_trees import boost_by_zone
 from spotwatt.settings import TASK_ROWS
-from spotwatt.sources.tables import NODE_FIELDS
-
-# The models of this many long zones are held in memory before they are written.
-_LONG_ZONES_AT_ONCE = 12
-
-ZONE_MODELS_SCHEMA = f"""zone STRING, base_score DOUBLE, feature_names ARRAY<STRING>,
-    nodes ARRAY<STRUCT<{NODE_FIELDS}>>, target_offset DOUBLE"""
+from spotwatt.sources.files import write_table
+from spotwatt.sources.storage import temporary_scratch
 
 
 def fit_zone_models(rows: DataFrame, params: BoostParams, path: str) -> DataFrame:
@@ -37,34 +21,16 @@ def fit_zone_models(rows: DataFrame, params: BoostParams, path: str) -> DataFram
 
     A zone's model depends on its own rows only. A zone without a labelled row gets none.
     """
-    spark, names = rows.sparkSession, present(rows.columns, FEATURES)
-    schema = StructType.fromDDL(ZONE_MODELS_SCHEMA)
-    arrow_schema, settings = to_arrow_schema(schema), asdict(params)
-
-    def fit_in_task(zone_rows: pa.Table) -> pa.Table:
-        ordered = zone_rows.sort_by("ts")
-        matrix = kernels.as_matrix(ordered["features"], len(names))
-        model = {
-            "zone": ordered["zone"][0].as_py(),
-            "base_score": 0.0,
-            "feature_names": names,
-            "nodes": zone_boosting.boost(matrix, ordered["label"].to_numpy(), names, settings),
-            "target_offset": TARGET_OFFSET,
-        }
-        return pa.Table.from_pylist([model], arrow_schema)
-
-    short, long = split_by_length(rows.where(to_log_scale("target").isNotNull()))
-    design(short, names).groupBy("zone").applyInArrow(fit_in_task, schema).write.parquet(path, mode="overwrite")
-
-    def fit_on_cluster(zone: str) -> DataFrame:
-        with training_set(rows.where(F.col("zone") == zone)) as data:
-            return as_table(spark, fit_boosted(data, params)).withColumn("zone", F.lit(zone))
-
-    long_zones = iter(()) if long is None else long.select("zone").distinct().toLocalIterator()
-    while zones := [row.zone for row in islice(long_zones, _LONG_ZONES_AT_ONCE)]:
-        fitted = concurrently(spark, fit_on_cluster, zones, at_most=fits_at_once(long))
-        reduce(DataFrame.unionByName, fitted).select(*schema.names).write.parquet(path, mode="append")
-    return spark.read.schema(schema).parquet(path)
+    with temporary_scratch(rows.sparkSession):
+        nodes = boost_by_zone(rows, params)
+        # The parameters bound the nodes of a model, however long its zone.
+        models = nodes.groupBy("zone").agg(
+            F.lit(0.0).alias("base_score"),
+            F.lit(present(rows.columns, FEATURES)).alias("feature_names"),
+            F.sort_array(F.collect_list(F.struct(*nodes.columns[1:]))).alias("nodes"),
+            F.lit(TARGET_OFFSET).alias("target_offset"),
+        )
+        return write_table(models, path)
 
 
 def score_by_zone(numbered: DataFrame, models: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spotwatt.models.fitting import BoostParams
 from spotwatt.models.reports import mean_baselines, measure
 from spotwatt.models.stopping import FINAL_PATIENCE, fit_on_span
-from spotwatt.models.store import publish_model
+from spotwatt.models.store import load_model, newest_model_id, publish_model
 from spotwatt.operators.features import feature_series
 from spotwatt.operators.splits import Span
 from spotwatt.plans.training import numbered_table
@@ -30,8 +30,8 @@ def retrain(
 ) -> int | None:
     """Fit a model to the raw rows and publish it, returning its id; return None if nothing is published.
 
-    The job can run on a timer. It does nothing if the history has not grown since a logged run, and it
-    withholds a model that does not beat the training mean on the holdout.
+    The job can run on a timer. It does nothing if the history has not grown since a logged run. It publishes
+    a model only if, on the same holdout, it beats both the training mean and the model in service.
     """
     spark = history.sparkSession
     n_rows, last_seq = history.agg(F.count("*"), F.max("seq")).first()
@@ -45,7 +45,10 @@ def retrain(
         model = fit_on_span(numbered, training, params, patience).model
         [baseline] = mean_baselines(numbered, [(training, holdout)])
         metrics = measure(holdout.of(numbered), model) | {"baseline_rmse": baseline.rmse}
-    model_id = publish_model(spark, model, model_path).model_id if metrics["rmse"] < baseline.rmse else None
-    append_run(spark, log_path, Run(EXPERIMENT, run_name, model_id, asdict(params), metrics))
+        if newest_model_id(spark, model_path) is not None:
+            metrics["serving_rmse"] = measure(holdout.of(numbered), load_model(spark, model_path))["rmse"]
+    is_better = metrics["rmse"] < min(baseline.rmse, metrics.get("serving_rmse", baseline.rmse))
+    model_id = publish_model(spark, model, model_path).model_id if is_better else None
+    append_run(spark, log_path, Run(EXPERIMENT, run_name, model_id, asdict(params) | {"patience": patience}, metrics))
     logger.info("retrained with %s; published as model %s", metrics, model_id)
     return model_id
