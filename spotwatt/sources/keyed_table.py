@@ -6,8 +6,8 @@ Each upsert appends only its new and changed rows, as one of the commits numbere
 
 A folder counts once Spark has marked it with ``_SUCCESS``. A write that stops halfway is therefore invisible,
 and repeating a finished commit does nothing, which makes replayed micro-batches safe. Readers take each key
-from its latest commit, and use the periods and the sorted ``day`` column to skip most of the table. A table
-has one writer at a time, and nothing is ever deleted from it.
+from its latest commit, and skip most of the table by the periods and by the order of zone and ``day`` within them.
+A table has one writer at a time, which removes only replaced folders that it wrote itself.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from spotwatt.functions.times import DAY_SECONDS, time_slot
 from spotwatt.market import KEY, present
 from spotwatt.operators.dedup import first_per_key
 from spotwatt.operators.lookup import fits_broadcast
-from spotwatt.sources.storage import exists, glob, materialize, small_table
+from spotwatt.sources.storage import exists, glob, materialize, remove_own, small_table
 
 PERIOD_DAYS = 91
 # Every 8 commits are rewritten as one folder, every 64 again, and so on. Reads then open few folders, and a
@@ -48,19 +48,26 @@ class Scope:
 
     cells: DataFrame
     days_by_period: Mapping[int, tuple[int, int]]
+    zone_range: tuple[str, str] | None
     is_small: bool
 
     @classmethod
     def of(cls, cells: DataFrame) -> Scope:
         """Make a scope of rows with a ``day`` from :func:`day_of`; any other columns must match as well."""
         cells = cells.distinct()
-        periods = cells.groupBy(_period()).agg(F.min("day"), F.max("day"), F.count("*").alias("n_cells")).collect()
-        days_by_period = {period: (first, last) for period, first, last, _ in periods}
-        return cls(cells, days_by_period, fits_broadcast(cells, sum(period.n_cells for period in periods)))
+        zone = F.col("zone") if "zone" in cells.columns else F.lit(None).cast("string")
+        bounds = F.struct(F.min("day"), F.max("day")).alias("days"), F.array(F.min(zone), F.max(zone)).alias("zones")
+        periods = cells.groupBy(_period()).agg(*bounds, F.count("*").alias("n_cells")).collect()
+        zones = sorted(zone for period in periods for zone in period.zones if zone is not None)
+        is_small = fits_broadcast(cells, sum(period.n_cells for period in periods))
+        days_by_period = {period.period: tuple(period.days) for period in periods}
+        return cls(cells, days_by_period, (zones[0], zones[-1]) if zones else None, is_small)
 
     def filter(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows, which have a ``day``, that are in scope. The ranges of days reach the scan."""
+        """Those of the rows, which have a ``day``, that are in scope. The ranges of days and zones reach the scan."""
         in_range = any_of(F.col("day").between(first, last) for first, last in self.days_by_period.values())
+        if self.zone_range:
+            in_range &= F.col("zone").between(*self.zone_range)
         cells = F.broadcast(self.cells) if self.is_small else self.cells
         return rows.where(in_range).join(cells, self.cells.columns, "semi")
 
@@ -78,6 +85,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.time = time
         self._as_last_written: list[range] = []
+        self._own_folders: set[str] = set()
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, all or within a scope."""
@@ -114,7 +122,7 @@ class KeyedTable:
         return self._unless_stored(rows, F.lit(True))
 
     def superseded(self) -> list[str]:
-        """Folders that compaction has replaced. They may be removed once the reads that began before have ended."""
+        """Replaced folders that are still there. They may be removed once the reads that began before have ended."""
         live, replayable = self._live(), _only(self.next_commit() - 1)
         return [self._folder(commits) for commits in self._finished() if commits not in (*live, replayable)]
 
@@ -134,9 +142,13 @@ class KeyedTable:
         while n_commits % (size * COMPACT_EVERY) == 0:
             size *= COMPACT_EVERY
         if size > 1:
+            # What earlier compactions replaced has had many commits' time for its readers to finish.
+            for folder in self._own_folders.intersection(self.superseded()):
+                remove_own(self.spark, folder)
+                self._own_folders.remove(folder)
             merged = range(n_commits - size, n_commits)
             rows = self._latest([commits for commits in self._live() if commits.start in merged])
-            self._write(rows.hint("rebalance", "day"), merged)
+            self._write(rows, merged)
 
     def _latest(self, folders: Sequence[range], scope: Scope | None = None) -> DataFrame:
         """Each key's latest row. A period that lies in a single folder needs no shuffle for that."""
@@ -155,8 +167,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, commits: range) -> None:
         earlier = self._live()
-        writer = rows.select("*", _period()).sortWithinPartitions("period", "day").write.options(**_WRITE_OPTIONS)
-        writer.parquet(self._folder(commits), mode="overwrite", partitionBy="period")
+        # Rebalancing gives a period as few files as its size allows, and not one from every task.
+        clustered = rows.select("*", _period()).hint("rebalance", "period")
+        writer = clustered.sortWithinPartitions("period", *present(self.keys, ["zone"]), "day").write
+        writer.options(**_WRITE_OPTIONS).parquet(self._folder(commits), mode="overwrite", partitionBy="period")
+        self._own_folders.add(self._folder(commits))
         self._as_last_written = _without_replaced([*earlier, commits])
 
     def _folder(self, commits: range) -> str:

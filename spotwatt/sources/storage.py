@@ -135,8 +135,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_root.reset(token)
-        filesystem, location = _resolve(spark, root)
-        filesystem.delete(location, True)
+        remove_own(spark, root)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made earlier in this run."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

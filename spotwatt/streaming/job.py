@@ -70,5 +70,6 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, time)
 
     def share_out(self, documents: DataFrame) -> DataFrame:
-        """Spread rows that are costly to parse over all cores; a micro-batch seldom has a file for each."""
-        return documents.repartition(self.spark.sparkContext.defaultParallelism)
+        """Spread rows that are costly to parse over all cores, unless the micro-batch has a split for each."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents

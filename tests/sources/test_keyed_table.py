@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from spotwatt.sources import keyed_table
 from spotwatt.sources.feeds import PRICE_FEED
 from spotwatt.sources.keyed_table import KeyedTable, Scope, day_of
-from tests.support import hour, table_of, tuples
+from tests.support import hour, settings_of, table_of, tuples
 
 A_YEAR_ON = hour(365 * 24)
 
@@ -66,4 +67,24 @@ def test_compaction_keeps_the_latest_rows_in_few_folders(table, batch, monkeypat
     assert tuples(table.read()) == sorted(expected.values())
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"commits=0-3", "commits=4-5", "commits=6-6"}
     superseded = {path.rpartition("=")[2] for path in table.superseded()}
-    assert superseded == {"0-1", "0-0", "1-1", "2-2", "3-3", "4-4", "5-5"}
+    assert superseded == {"4-4", "5-5"}
+    assert {path.name.partition("=")[2] for path in Path(table.path).iterdir()} == {"0-3", "4-5", "6-6"} | superseded
+
+
+def test_a_writer_leaves_the_replaced_folders_of_an_earlier_run_alone(spark, table, batch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    KeyedTable(spark, table.path, table.schema).put(batch(("a", hour(0), 0, 0)), 0)
+    for commit in (1, 2, 3):
+        table.put(batch(("a", hour(0), commit, commit)), commit)
+    assert {path.rpartition("=")[2] for path in table.superseded()} == {"0-0", "0-1", "2-2"}
+
+
+def test_a_late_batch_for_one_zone_skips_the_other_zones_rows(spark, table, batch):
+    zone, ts = F.format_string("z%d", F.col("id") % 10), F.timestamp_seconds(F.floor(F.col("id") / 10))
+    table.put(spark.range(0, 300_000, 1, 4).select(zone, ts, "id", F.lit(1.0)).toDF(*table.columns), 0)
+    assert len(table.read().inputFiles()) == 1
+    scope = Scope.of(table_of(spark, "zone STRING, day BIGINT", ("z4", 0)))
+    with settings_of(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = table.read(scope)._jdf.queryExecution().executedPlan()
+        assert plan.execute().count() == 30_000
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 60_000
