@@ -53,6 +53,6 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_feed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast for every zone and hour whose features the four live feeds have completed."""
+    """Every priced or coming instant of the four live feeds, with its forecast or what still blocks it."""
     forecaster = LiveForecaster(spark, scratch_folder(spark, "live"), table_path(data_dir, "saved_models"))
     return forecaster.catch_up(data_dir)

@@ -1,6 +1,6 @@
 """What the streams of :mod:`spotwatt.queries.streams` hold once they have caught up, as batch DuckDB SQL."""
 
-from spotwatt.market import FEATURES, NEIGHBORS, WEATHER
+from spotwatt.market import FEATURES, MEASURES, NEIGHBORS
 from spotwatt.queries.features_sql import with_features
 from spotwatt.queries.feeds_sql import (
     FIRST_LOAD,
@@ -8,6 +8,7 @@ from spotwatt.queries.feeds_sql import (
     FIRST_WEATHER,
     GENERATION_TOTALS,
     LOCAL,
+    OWN_PRICES,
     PRICES_WITH_GENERATION,
 )
 from spotwatt.queries.history_sql import IN_TIME_ORDER
@@ -53,24 +54,31 @@ _NEIGHBOR_JOINS = " ".join(
     f"LEFT JOIN (SELECT ts, price AS {name} FROM ({FIRST_PRICES}) WHERE zone = '{zone}') USING (ts)"
     for zone, name in NEIGHBORS.items()
 )
-_COMPLETE_OUTPUT = ", ".join(
-    f"""if(n_{kind} >= coalesce(lag(n_{kind}, 24) OVER w, 0), if(n_{kind} = 0, 0, {kind}_forecast), NULL)
-        AS {kind}_forecast"""
-    for kind in ("solar", "wind")
+_COMING = f"""
+SELECT zone, to_timestamp(epoch(max(ts)) + unnest(range(1, 25)) * least(nullif(epoch(max(ts) - min(ts)), 0), 3600))
+FROM (FROM ({OWN_PRICES}) QUALIFY row_number() OVER ({IN_TIME_ORDER} DESC) <= 2) GROUP BY zone"""
+_PROGRESS_JOINS = " ".join(
+    f"LEFT JOIN (SELECT upper(zone) AS zone, max(ts) AS {feed}_until FROM {feed} GROUP BY ALL) USING (zone)"
+    for feed in ("price_feed", "load_feed", "generation_feed")
 )
-_EVERY_HOUR = f"""
-SELECT *, load_forecast + earlier_load + solar_forecast + wind_forecast IS NOT NULL AS has_supply FROM (
-    SELECT zone, ts, price, price_fr, price_de, price_nl, {", ".join(WEATHER)}, {_COMPLETE_OUTPUT},
-        load_forecast, lag(load_forecast, 24) OVER w AS earlier_load
-    FROM (
-        SELECT zone, to_timestamp(3600 * unnest(range(min(hour_no) - 168, max(hour_no) + 1))) AS ts
-        FROM (SELECT zone, floor(epoch(ts) / 3600)::BIGINT AS hour_no FROM ({FIRST_LOAD}))
-        WHERE zone NOT IN {tuple(NEIGHBORS)} GROUP BY zone)
-    LEFT JOIN ({FIRST_PRICES}) USING (zone, ts) LEFT JOIN ({FIRST_LOAD}) USING (zone, ts)
-    LEFT JOIN ({GENERATION_TOTALS}) USING (zone, ts) LEFT JOIN ({FIRST_WEATHER}) USING (zone, ts) {_NEIGHBOR_JOINS}
-    WINDOW w AS ({IN_TIME_ORDER}))"""
+_EVERY_INSTANT = f"""
+SELECT zone, ts, {", ".join(MEASURES)}, price_feed_until, load_feed_until, generation_feed_until
+FROM ({OWN_PRICES} UNION ALL SELECT *, NULL FROM ({_COMING}))
+LEFT JOIN ({FIRST_LOAD}) USING (zone, ts) LEFT JOIN ({GENERATION_TOTALS}) USING (zone, ts)
+LEFT JOIN ({FIRST_WEATHER}) USING (zone, ts) {_NEIGHBOR_JOINS} {_PROGRESS_JOINS}"""
+_AWAITED = ", ".join(
+    f"if({feed}_until >= ts OR epoch(price_feed_until) - epoch(ts) >= 86400, NULL, '{feed}')"
+    for feed in ("load_feed", "generation_feed")
+)
+_MISSING = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in FEATURES)
 
 BACKLOG_FORECASTS = f"""
-WITH due AS (FROM ({with_features(_EVERY_HOUR)}) WHERE has_supply AND {" + ".join(FEATURES)} IS NOT NULL)
-SELECT zone, ts, predicted_price, model_id, 0::BIGINT AS batch_no, price IS NULL AS ahead_of_price
-FROM due JOIN ({predictions("FROM due")}) USING (zone, ts)"""
+WITH judged AS (
+    SELECT *, [name FOR name IN [{_AWAITED}] IF name IS NOT NULL] AS feeds,
+        [name FOR name IN [{_MISSING}] IF name IS NOT NULL] AS missing,
+        CASE WHEN len(feeds) > 0 THEN 'waiting' WHEN len(missing) > 0 THEN 'incomplete' ELSE 'forecast' END AS status
+    FROM ({with_features(_EVERY_INSTANT)})
+)
+SELECT zone, ts, status, if(status = 'waiting', feeds, missing) AS lacks, predicted_price, model_id,
+    if(status = 'forecast', 0::BIGINT, NULL) AS batch_no, if(status = 'forecast', price IS NULL, NULL) AS ahead_of_price
+FROM judged LEFT JOIN ({predictions("FROM judged WHERE status = 'forecast'")}) USING (zone, ts)"""

@@ -1,36 +1,51 @@
 """Forecasts issued straight from the four live feeds."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.concurrency import together
-from spotwatt.functions.columns import none_missing
-from spotwatt.functions.times import HOUR_SECONDS, is_whole_hour, slot_start
-from spotwatt.market import FEATURES, KEY, NEIGHBORS, present
+from spotwatt.functions.times import DAY_SECONDS, HOUR_SECONDS, shifted
+from spotwatt.market import FEATURES, KEY, NEIGHBORS, SUPPLY
 from spotwatt.models.scoring import score
 from spotwatt.models.store import load_model
 from spotwatt.operators import assembly, features
 from spotwatt.operators.features import DAY, LOOKBACK
+from spotwatt.operators.lookup import attach
 from spotwatt.operators.series import ZoneSeries
-from spotwatt.sources.feeds import FEEDS, LOAD_FEED
-from spotwatt.sources.keyed_table import Scope, changed_days, day_of
-from spotwatt.sources.storage import materialize
+from spotwatt.operators.splits import latest_rows
+from spotwatt.sources.feeds import FEEDS, GENERATION_FEED, LOAD_FEED, PRICE_FEED
+from spotwatt.sources.files import write_table
+from spotwatt.sources.keyed_table import Scope
+from spotwatt.sources.storage import materialize, small_table
 from spotwatt.streaming.feeds import FeedStream, WeatherReadings
+from spotwatt.streaming.weeks import WeekIndex, days_of, touched_weeks, week_of
+
+# A feed that is this far behind a zone's prices is no longer waited for.
+GRACE_SECONDS = DAY_SECONDS
 
 _FORECASTS = """zone STRING, ts TIMESTAMP, predicted_price DOUBLE, model_id BIGINT, batch_no BIGINT,
     ahead_of_price BOOLEAN"""
-_LOOKBACK_DAYS = LOOKBACK // DAY
+_BLOCKED = "zone STRING, ts TIMESTAMP, status STRING, lacks ARRAY<STRING>"
+# Per zone, the latest instant that each feed has delivered.
+_PROGRESS = ", ".join(["zone STRING", *(f"{feed.table} TIMESTAMP" for feed in FEEDS)])
 
 
 class LiveForecaster(FeedStream):
-    """Issue one forecast per zone and whole hour, in the first micro-batch that completes its features.
+    """Issue one forecast per zone and instant, in the first micro-batch that allows it, and never change it.
+
+    A zone's instants are those of its prices and the 24 coming ones, which follow at the spacing of its last two
+    prices, an hour at most. Their features follow the rules of the feature table, on which the model was trained.
+    Every instant has a ``status``:
 
-    A forecast is never changed, so it must not rest on stand-ins for data that is still on its way. Lags are
-    therefore true hours and nothing is carried forward. An hour's generation counts as complete once it lists
-    as many solar and wind technologies as the same hour of the day before. The hour's own price is not needed;
-    ``ahead_of_price`` tells whether it was still unknown, which it is not while a backlog is caught up.
+    * ``waiting`` while the load or generation feed has not reached it. A gap is final, and carried over, once that
+      feed has delivered this or a later instant of the zone, or the zone's prices are a day further;
+    * ``incomplete`` while a feature is null, which a late delivery may still mend;
+    * ``forecast`` from then on. ``ahead_of_price`` tells whether its own price was still unknown.
+
+    ``lacks`` names the feeds or features that block an instant.
     """
 
     feeds = FEEDS
@@ -40,74 +55,96 @@ class LiveForecaster(FeedStream):
         self.model = load_model(spark, model_path)
         self.weather = WeatherReadings(spark, folder)
         self.inputs += self.weather.inputs
+        self.weeks = WeekIndex(self, LOOKBACK, SUPPLY, revises=False)
         self.forecasts = self.table("forecasts", _FORECASTS)
+        self.blocked = self.table("blocked", _BLOCKED)
 
     def process(self, arrived: Mapping[str, DataFrame], batch_no: int) -> None:
-        hourly = {feed.table: arrived[feed.table].where(is_whole_hour("ts")) for feed in self.feeds}
         together(
-            self.spark, lambda: self.merge_feeds(hourly, batch_no), lambda: self.weather.process(arrived, batch_no)
+            self.spark, lambda: self.merge_feeds(arrived, batch_no), lambda: self.weather.process(arrived, batch_no)
         )
-        due = self.forecasts.unseen(_complete_hours(self._hourly_market(self._days_to_read(batch_no))))
+        earlier, progress = self._progress(batch_no)
+        touched = materialize(touched_weeks(self._changed_instants(batch_no, earlier.union(progress))), "touched")
+        market = self._market(touched, progress)
+        self.weeks.update(market.where(~F.col("is_coming")), batch_no)
+        if batch_no > 0:
+            weeks = self.weeks.weeks_to_read(touched)
+            market = attach(self._market(weeks, progress).select("*", week_of()), weeks, ["zone", "week"], "ts")
+        is_due = F.col("is_coming") | (F.col("ts") >= F.col("stale_from")) if batch_no > 0 else F.lit(True)
+        due = materialize(self.forecasts.unseen(_judged(market).where(is_due)), "due")
         facts = {
             "model_id": F.lit(self.model.model_id).cast("long"),
             "batch_no": F.lit(batch_no).cast("long"),
             "ahead_of_price": F.isnull("price"),
         }
-        self.forecasts.put(score(due, self.model).withColumns(facts), batch_no)
+        is_ready = F.col("status") == "forecast"
+        self.blocked.put(due.where(~is_ready), batch_no)
+        self.forecasts.put(score(due.where(is_ready), self.model).withColumns(facts), batch_no)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
-
-    def _days_to_read(self, batch_no: int) -> Scope:
-        """The zones' days whose features the batch may have completed, and the days these look back to."""
-        load = self.readings[LOAD_FEED]
-        if batch_no == 0:
-            due = changed_days([load], batch_no)
-        else:
-            changed = changed_days([*self.readings.values(), self.weather.readings], batch_no)
-            # A neighbour's price is a feature of the next day in every zone that has load for that day.
-            next_days = Scope.of(changed.where(_is_neighbor()).select((F.col("day") + 1).alias("day")))
-            waiting = load.read(next_days).select("zone", day_of("ts"))
-            due = _widened(changed, 0, _LOOKBACK_DAYS).union(waiting).distinct()
-        needed = _widened(due.where(~_is_neighbor()), _LOOKBACK_DAYS, 0)
-        with_neighbors = needed.withColumn("zone", F.explode(F.array("zone", *map(F.lit, NEIGHBORS))))
-        return Scope.of(materialize(with_neighbors.distinct(), "days"))
-
-    def _hourly_market(self, scope: Scope) -> DataFrame:
-        """Every hour of the days in scope, with whatever has arrived for it."""
-        prices, load, generation = (table.read(scope) for table in self.readings.values())
-        first_hour = F.col("day") * 24
-        hours = (
-            scope.cells.where(~_is_neighbor())
-            .select("zone", F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour_no"))
-            .withColumn("ts", slot_start("hour_no", HOUR_SECONDS))
-        )
-        for side in (prices, load, assembly.generation_by_kind(generation), self.weather.readings.read(scope)):
-            hours = hours.join(side.drop("seq", "entry_no"), list(KEY), "left")
-        return assembly.add_neighbor_prices(hours, prices)
+        issued = self.forecasts.read().withColumns({"status": F.lit("forecast"), "lacks": F.array()})
+        return self.blocked.read().join(issued, list(KEY), "left_anti").unionByName(issued, allowMissingColumns=True)
+
+    def _progress(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The feeds' progress before and after the batch. Two folders take turns, so a replay finds the earlier one."""
+        before, after = (f"{self.folder}/progress/{number % 2}" for number in (batch_no - 1, batch_no))
+        instants = earlier = self.spark.read.parquet(before) if batch_no else small_table(self.spark, [], _PROGRESS)
+        for feed, table in self.readings.items():
+            delivered = table.changes(batch_no).select("zone", F.col("ts").alias(feed.table))
+            instants = instants.unionByName(delivered, allowMissingColumns=True)
+        latest = instants.groupBy("zone").agg(*[F.max(feed.table).alias(feed.table) for feed in self.feeds])
+        return earlier, write_table(latest, after)
+
+    def _changed_instants(self, batch_no: int, progress: DataFrame) -> DataFrame:
+        """Instants from which on the batch may have changed a zone's statuses."""
+        tables = [*self.readings.values(), self.weather.readings]
+        changed = reduce(DataFrame.union, [table.changes(batch_no).select(*KEY) for table in tables])
+        # A neighbour's price matters to every zone that has a row in its week.
+        theirs = changed.where(_is_neighbor()).groupBy(week_of()).agg(F.min("ts").alias("ts"))
+        changed = changed.where(~_is_neighbor()).union(self.weeks.table.read().join(theirs, "week").select(*KEY))
+        # Whatever was waiting or coming lies at the zone's end.
+        ends = F.explode(F.array(shifted(PRICE_FEED.table, -GRACE_SECONDS), PRICE_FEED.table))
+        return changed.union(progress.join(changed, "zone", "semi").select("zone", ends).dropna())
+
+    def _market(self, weeks: DataFrame, progress: DataFrame) -> DataFrame:
+        """The rows of the weeks and the coming ones after a zone's last price, with all that has arrived for them."""
+        days = materialize(days_of(weeks, days_after=1).distinct(), "days")
+        prices = self.readings[PRICE_FEED]
+        own = assembly.own_prices(prices.read(Scope.of(days_of(weeks)))).withColumn("is_coming", F.lit(False))
+        market, scope = own.unionByName(_coming(own, progress), allowMissingColumns=True), Scope.of(days)
+        market = assembly.add_load(market, self.readings[LOAD_FEED].read(scope))
+        market = assembly.add_generation(market, self.readings[GENERATION_FEED].read(scope))
+        market = assembly.add_weather(market, self.weather.readings.read(scope))
+        theirs = prices.read(Scope.of(days.withColumn("zone", F.explode(F.lit(list(NEIGHBORS))))))
+        return materialize(attach(assembly.add_neighbor_prices(market, theirs), progress, ["zone"], "ts"), "market")
 
 
 def _is_neighbor() -> Column:
     return F.col("zone").isin(*NEIGHBORS)
 
 
-def _widened(days: DataFrame, earlier: int, later: int) -> DataFrame:
-    """Each zone's days, with that many days before and after each."""
-    return days.withColumn("day", F.explode(F.sequence(F.col("day") - earlier, F.col("day") + later)))
-
-
-def _complete_hours(market: DataFrame) -> DataFrame:
-    """The hours that have all their features, with those features."""
-    series = ZoneSeries.of_bounded(market, lookback=LOOKBACK)
-
-    def output_if_complete(kind: str) -> Column:
-        listed = F.col(f"n_{kind}")
-        output = F.when(listed == 0, 0.0).otherwise(F.col(f"{kind}_forecast"))
-        return F.when(listed >= F.coalesce(series.lag(listed, DAY), F.lit(0)), output)
-
-    series = series.with_columns({f"{kind}_forecast": output_if_complete(kind) for kind in ("solar", "wind")})
-    # The days in scope need not be consecutive; a lag that jumps a break between them is not a true hour.
-    is_unbroken = F.col("hour_no") - series.lag("hour_no", LOOKBACK) == LOOKBACK
-    derived = features.supply_demand(series) | features.neighbor_history(series) | features.price_history(series)
-    hours = series.with_columns(derived | {"is_unbroken": is_unbroken}).rows().where("is_unbroken")
-    return features.with_calendar(hours.where(none_missing(present(hours.columns, FEATURES))))
+def _coming(prices: DataFrame, progress: DataFrame) -> DataFrame:
+    """The instants after each zone's last price, if that is among the given ones, for as far as lags can reach."""
+    micros = F.unix_micros("ts")
+    spacing = F.least(F.nullif(F.max(micros) - F.min(micros), F.lit(0)), F.lit(HOUR_SECONDS * 10**6))
+    ends = latest_rows(prices, 2).groupBy("zone").agg(F.max("ts").alias("ts"), spacing.alias("spacing"))
+    ends = ends.join(progress.select("zone", F.col(PRICE_FEED.table).alias("ts")), list(KEY), "semi")
+    steps = ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(DAY))))
+    instant = F.timestamp_micros(micros + F.col("step") * F.col("spacing"))
+    return steps.select("zone", instant.alias("ts"), F.lit(True).alias("is_coming"))
+
+
+def _judged(market: DataFrame) -> DataFrame:
+    """The rows with their price, features, ``status`` and what each ``lacks``."""
+    rows = features.with_features(ZoneSeries.of(market, lookback=LOOKBACK)).rows()
+    in_grace = shifted("ts", GRACE_SECONDS) > F.col(PRICE_FEED.table)
+    awaited = [
+        F.when(in_grace & (F.isnull(feed.table) | (F.col(feed.table) < F.col("ts"))), feed.table)
+        for feed in (LOAD_FEED, GENERATION_FEED)
+    ]
+    missing = [F.when(F.isnull(name), name) for name in FEATURES]
+    rows = rows.withColumns({"feeds": F.array_compact(F.array(*awaited)), "nulls": F.array_compact(F.array(*missing))})
+    waits = F.size("feeds") > 0
+    status = F.when(waits, "waiting").when(F.size("nulls") > 0, "incomplete").otherwise("forecast")
+    lacks = F.when(waits, F.col("feeds")).otherwise(F.col("nulls"))
+    return rows.select(*KEY, "price", *FEATURES, status.alias("status"), lacks.alias("lacks"))

@@ -1,27 +1,21 @@
 """Streams that keep row-order features right while late rows take their place in time.
 
-Lags count rows, so how far a late row reaches depends on how dense its zone is there. Each job therefore keeps
-a small index with the number of rows per zone and week. From it, a micro-batch works out which weeks it has
-made stale and which others those depend on, and recomputes only these with the batch operators.
+A micro-batch recomputes only the weeks that it has made stale, with the batch operators.
 """
 
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.concurrency import together
-from spotwatt.functions.times import WEEK_SECONDS, slot_start, time_slot
 from spotwatt.operators import features
 from spotwatt.operators.lookup import attach
 from spotwatt.operators.series import ZoneSeries
 from spotwatt.sources.feeds import LOAD_FEED, PRICE_FEED
-from spotwatt.sources.keyed_table import Scope
-from spotwatt.sources.storage import materialize
 from spotwatt.streaming.feeds import FeedStream
-
-_INDEX_SCHEMA = "zone STRING, week BIGINT, n_rows BIGINT, has_value BOOLEAN"
+from spotwatt.streaming.weeks import WeekIndex, scope_of, touched_weeks, week_of
 
 
 class SeriesStream(FeedStream):
@@ -37,7 +31,7 @@ class SeriesStream(FeedStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         [self.feed] = self.feeds
-        self.weeks = self.table("weeks", _INDEX_SCHEMA, ["zone", "week"], slot_start("week", WEEK_SECONDS))
+        self.weeks = WeekIndex(self, self.lookback, [self.feed.value] if self.carries else [])
         self.derived = self.table("features", self.schema)
 
     @abstractmethod
@@ -51,14 +45,14 @@ class SeriesStream(FeedStream):
         if batch_no == 0:
             together(
                 self.spark,
-                lambda: self.weeks.put(self._index_of(changed), batch_no),
+                lambda: self.weeks.update(changed, batch_no),
                 lambda: self.derived.put(self._derived_from(changed), batch_no),
             )
             return
-        touched = changed.groupBy("zone", _week()).agg(F.min("ts").alias("first_change"))
-        self.weeks.put(self._index_of(readings.read(_scope_of(touched))), batch_no)
-        weeks = materialize(self._weeks_to_read(touched), "weeks")
-        recomputed = self._derived_from(readings.read(_scope_of(weeks))).select("*", _week())
+        touched = touched_weeks(changed)
+        self.weeks.update(readings.read(scope_of(touched)), batch_no)
+        weeks = self.weeks.weeks_to_read(touched)
+        recomputed = self._derived_from(readings.read(scope_of(weeks))).select("*", week_of())
         stale = attach(recomputed, weeks, ["zone", "week"], salt_by="ts").where(F.col("ts") >= F.col("stale_from"))
         self.derived.put(stale, batch_no)
 
@@ -68,42 +62,6 @@ class SeriesStream(FeedStream):
     def _derived_from(self, readings: DataFrame) -> DataFrame:
         return self.derive(ZoneSeries.of(readings.drop("seq"), lookback=self.lookback)).rows()
 
-    def _index_of(self, readings: DataFrame) -> DataFrame:
-        has_value = F.count(self.feed.value) > 0
-        return readings.groupBy("zone", _week()).agg(F.count("*").alias("n_rows"), has_value.alias("has_value"))
-
-    def _weeks_to_read(self, touched: DataFrame) -> DataFrame:
-        """The weeks needed for recomputing; the stale ones among them have an instant ``stale_from``."""
-        # These windows see one row per week of a zone.
-        zone, week = Window.partitionBy("zone"), F.col("week")
-        index = self.weeks.read().join(touched, "zone", "semi").join(touched, ["zone", "week"], "left")
-        last_touched = F.max(F.when(F.isnotnull("first_change"), week)).over(zone.orderBy("week"))
-        stale_from = F.when(last_touched >= F.col("reach"), F.min("first_change").over(zone.orderBy("week")))
-        needed_from = F.min(F.when(F.isnotnull("stale_from"), F.col("reach"))).over(zone.orderBy(F.desc("week")))
-        return (
-            self._with_reach(index)
-            .withColumn("stale_from", stale_from)
-            .withColumn("needed_from", needed_from)
-            .where(week >= F.col("needed_from"))
-            .select("zone", "week", "stale_from")
-        )
-
-    def _with_reach(self, index: DataFrame) -> DataFrame:
-        """Add ``reach``, the earliest week that a week's rows depend on.
-
-        That is the first week of the ``lookback`` rows before it, or the week that those carry a value from.
-        """
-        zone, week = Window.partitionBy("zone"), F.col("week")
-        in_order = zone.orderBy("week")
-        last_known = F.max(F.when(F.col("has_value"), week)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        source_week = F.coalesce(last_known, F.min(week).over(in_order)) if self.carries else week
-        last_rows = zone.orderBy("rows_through").rangeBetween(1 - self.lookback, Window.currentRow)
-        return (
-            index.withColumns({"rows_through": F.sum("n_rows").over(in_order), "source_week": source_week})
-            .withColumn("tail_source", F.min("source_week").over(last_rows))
-            .withColumn("reach", F.coalesce(F.lag("tail_source").over(in_order), week))
-        )
-
 
 class PriceFeatures(SeriesStream):
     """Each zone's first-delivered prices with their lags and rolling figures."""
@@ -133,12 +91,3 @@ class CarriedLoad(SeriesStream):
             .with_columns({"load_forecast": F.coalesce("load_forecast", F.lit(0.0))})
             .with_columns(features.load_trend(series))
         )
-
-
-def _week() -> Column:
-    return time_slot("ts", WEEK_SECONDS).alias("week")
-
-
-def _scope_of(weeks: DataFrame) -> Scope:
-    first_day = F.col("week") * 7
-    return Scope.of(weeks.select("zone", F.explode(F.sequence(first_day, first_day + 6)).alias("day")))

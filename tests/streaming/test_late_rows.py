@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -103,28 +104,35 @@ def test_a_running_scorer_switches_models_and_its_answers_stand(spark, tmp_path)
     ]
 
 
-def test_a_live_forecast_is_issued_once_its_features_are_complete_and_never_changed(spark, tmp_path):
-    market = made_up_market({"BE": 196})
+def test_every_live_instant_is_forecast_once_or_listed_with_what_it_lacks(spark, tmp_path):
+    market = made_up_market({"BE": 700})
     market[list(market.select_dtypes("float"))] /= 30
+    # These gaps never close: an hour without any row, and weeks without a load forecast.
+    market = market.drop(index=600)
+    market.loc[100:680, "load_forecast"] = None
     model = publish_model(spark, random_model(FEATURES, n_trees=9), f"{tmp_path}/models")
-    feeds = feed_rows(market)
-    held_back = {
-        "price_feed": lambda row: row["ts"] >= hour(172) or (row["zone"], row["ts"]) == ("FR", hour(166)),
-        "generation_feed": lambda row: (row["technology"], row["ts"]) == ("Solar", hour(180)),
-    }
-    late = {name: [row for row in feeds[name] if is_late(row)] for name, is_late in held_back.items()}
-    job = LiveForecaster(spark, f"{tmp_path}/job", f"{tmp_path}/models")
-
-    for name, rows in feeds.items():
-        land(tmp_path, name, [row for row in rows if row not in late.get(name, [])])
-    job.catch_up(str(tmp_path))
-    revision = {"seq": -1, "zone": "BE", "ts": hour(185), "load_forecast": -1e6}
-    for name, rows in (late | {"load_feed": [revision]}).items():
-        land(tmp_path, name, rows)
-    issued = in_order(job.catch_up(str(tmp_path))).to_pydict()
-
-    assert issued["ts"] == [hour(number) for number in range(168, 196)]
-    assert issued["batch_no"] == [int(number in (180, 190)) for number in range(168, 196)]
-    assert issued["ahead_of_price"] == [number >= 172 and number not in (180, 190) for number in range(168, 196)]
-    features = in_order(feature_series(from_pandas(spark, market)).rows()).to_pylist()
-    assert issued["predicted_price"] == pytest.approx([math.exp(walk(model, row)) - 51 for row in features])
+    job, feeds = LiveForecaster(spark, f"{tmp_path}/job", f"{tmp_path}/models"), feed_rows(market)
+    feeds["load_feed"].append({"seq": -1, "zone": "BE", "ts": hour(685), "load_forecast": -1e6})
+
+    def delivery_of(name, row):
+        if name == "price_feed":
+            return 2 if row["ts"] >= hour(676) else int((row["zone"], row["ts"]) == ("FR", hour(300)))
+        return 2 if row["seq"] == -1 else int(name == "generation_feed" and row["ts"] >= hour(690))
+
+    states = []
+    for number in range(3):
+        for name, rows in feeds.items():
+            land(tmp_path, name, [row for row in rows if delivery_of(name, row) == number])
+        states.append({row["ts"]: row for row in job.catch_up(str(tmp_path)).toArrow().to_pylist()})
+
+    assert sorted(states[0]) == list(market["ts"])
+    blocked = {ts: (row["status"], row["lacks"]) for ts, row in states[0].items() if row["lacks"] and ts >= hour(168)}
+    waiting = dict.fromkeys(map(hour, range(690, 700)), ("waiting", ["generation_feed"]))
+    assert blocked == waiting | {hour(324): ("incomplete", ["price_fr_lag_24", "spread_be_fr_lag_24"])}
+    for earlier, later in pairwise(states):
+        assert all(later[ts] == row for ts, row in earlier.items() if row["status"] == "forecast")
+    for row in in_order(feature_series(from_pandas(spark, market)).rows()).to_pylist():
+        issued = states[2][row["ts"]]
+        assert issued["predicted_price"] == pytest.approx(math.exp(walk(model, row)) - 51)
+        assert (issued["batch_no"], issued["ahead_of_price"]) == (row["ts"] in blocked, row["ts"] >= hour(676))
+    assert {states[2][hour(number)]["status"] for number in range(700, 724)} == {"waiting"}
