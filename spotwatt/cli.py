@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from spotwatt.market import YEARS
 from spotwatt.models.fitting import BoostParams
 from spotwatt.models.tuning import SearchSettings
-from spotwatt.plans import application, cleaning, features, ingest, prediction, retraining, training
+from spotwatt.plans import application, cleaning, features, ingest, prediction, reingest, retraining, training
 from spotwatt.queries.catalog import describe, ready_made
 from spotwatt.session import build_session
 from spotwatt.sources.files import read_market_rows, read_rows, write_table
@@ -38,12 +38,15 @@ _ARGUMENTS = {
     "data": {"help": "folder of the landed tables"},
     "market": {"nargs": "+", "help": "market table, CSV or Parquet; of several paths, the first that exists"},
     "features": {"help": "feature table, CSV or Parquet"},
+    "store": {"help": "feature table that refresh has been extending"},
+    "generation": {"help": "generation table from land-generation"},
     "models": {"help": "table of saved models, in which the highest id is in service"},
     "run_log": {"help": "table of logged runs"},
     "output": {"help": "folder to write to"},
     "table": {"choices": list(_TABLE_STREAMS), "help": "the table to keep up to date"},
     "name": {"choices": list(ready_made()), "metavar": "name", "help": "one of the results listed below"},
     "--years": {"type": int, "nargs": "+", "default": YEARS, "help": "local years to take"},
+    "--zones": {"nargs": "+", "help": "zones to take; by default, all"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the written tables"},
     "--regularize": {"action": "store_true", "help": "put zones on an hourly grid, filled and clipped, first"},
     "--use-cleaned": {"action": "store_true", "help": "build features from the cleaned table, not the raw one"},
@@ -93,16 +96,22 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     application.run_all(spark, args.data, args.output, settings)
 
 
-@_command("ingest", "data", "output", "--years", "--format")
+@_command("ingest", "data", "output", "--years", "--zones", "--format")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Join the feeds into the raw market table."""
-    ingest.ingest(spark, args.data, args.output, args.years, args.format)
+    ingest.ingest(spark, args.data, args.output, args.years, args.format, args.zones)
 
 
-@_command("backfill", "data", "output", "--years")
+@_command("backfill", "data", "output", "--years", "--zones")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the raw market table year by year, skipping finished years."""
-    ingest.backfill(spark, args.data, args.output, args.years)
+    ingest.backfill(spark, args.data, args.output, args.years, args.zones)
+
+
+@_command("reingest", "data", "output", "--years", "--zones")
+def _reingest(spark: SparkSession, args: Namespace) -> None:
+    """Replace the chosen zones in a stored raw table, without rewriting the others."""
+    reingest.MarketStore(spark, args.output).ingest(args.data, args.zones, args.years)
 
 
 @_command("land-prices", "data", "output", "--years")
@@ -111,6 +120,18 @@ def _land_prices(spark: SparkSession, args: Namespace) -> None:
     ingest.land_prices(spark, args.data, args.output, args.years)
 
 
+@_command("land-generation", "data", "output")
+def _land_generation(spark: SparkSession, args: Namespace) -> None:
+    """Store the generation forecasts of every technology, one row per zone and instant."""
+    ingest.land_generation(spark, args.data, args.output)
+
+
+@_command("clean-generation", "generation", "output")
+def _clean_generation(spark: SparkSession, args: Namespace) -> None:
+    """Fill the gaps of every technology in a generation table."""
+    cleaning.clean_generation(spark, args.generation, args.output)
+
+
 @_command("import-exports", "data", "output")
 def _import_exports(spark: SparkSession, args: Namespace) -> None:
     """Stack the raw CSV exports by column name and quarantine their bad lines."""
@@ -141,12 +162,24 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     features.FeatureStore(spark, args.output).extend(read_market_rows(spark, args.market))
 
 
+@_command("rebuild", "store", "output")
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Build a refreshed feature table anew, with the late rows that it had to set aside."""
+    features.FeatureStore(spark, args.store).rebuild(args.output)
+
+
 @_command("train", "features", "output", *_TRAINING_OPTIONS)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Search parameters, fit the final model, measure it, save it and write its reports."""
     training.train(spark, args.features, args.output, _training_settings(args))
 
 
+@_command("fit", "features", "output", "--max-trees")
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit and publish the model for service with the default parameters, without a search."""
+    training.fit_final(spark, args.features, args.output, _boost_params(args))
+
+
 @_command("train-zones", "features", "output", "--max-trees")
 def _train_zones(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a separate model for every zone, and measure each on its own holdout."""
@@ -155,7 +188,7 @@ def _train_zones(spark: SparkSession, args: Namespace) -> None:
 
 @_command("retrain", "market", "models", "run_log", "--max-trees", "--patience")
 def _retrain(spark: SparkSession, args: Namespace) -> None:
-    """Fit a model to the grown history and publish it for serving."""
+    """Fit a model to the grown history and publish it if it beats the model in service."""
     history = read_market_rows(spark, args.market)
     retraining.retrain(history, args.models, args.run_log, _boost_params(args), args.patience)
 

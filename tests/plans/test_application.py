@@ -6,14 +6,16 @@ import pytest
 
 from spotwatt import cli
 from spotwatt.market import FEATURES
+from spotwatt.models.fitting import BoostParams
 from spotwatt.models.store import load_model
 from spotwatt.models.tuning import SearchSettings
 from spotwatt.plans import application
+from spotwatt.plans.retraining import retrain
 from spotwatt.plans.training import TrainingFolder, TrainingSettings
 from spotwatt.sources.files import read_csv, read_rows
 from spotwatt.sources.run_log import read_log
 from tests.plans.feeds import land_feeds
-from tests.support import column, hour, made_up_market, tuples
+from tests.support import column, from_pandas, hour, made_up_market, tuples
 
 LEAST_EFFORT = ["--trials", "2", "--folds", "2", "--max-trees", "1"]
 SETTINGS = application.RunSettings(
@@ -35,6 +37,7 @@ def test_a_run_leaves_a_model_its_record_its_reports_and_a_forecast(spark, folde
     assert load_model(spark, trained.model).feature_names == FEATURES
     logged = dict(tuples(read_log(spark, trained.run_log).select("name", "amount")))
     assert (logged["n_trials"], logged["n_folds"], logged["max_trees"]) == (2, 2, 1)
+    assert logged["n_fit"] == (500 - 168) * 4 // 5
     assert logged["rmse"] < logged["baseline_rmse"] / 4
     sizes = {name: spark.read.parquet(trained.report(name)).count() for name in ("trials", "close_up")}
     assert sizes == {"trials": 2, "close_up": 67}
@@ -62,10 +65,10 @@ def test_a_failed_stage_ends_the_run_and_a_restart_redoes_only_what_it_must(spar
 def test_tuning_on_all_rows_fits_the_final_model_on_the_whole_training_span(spark, folder, caplog):
     options = ["--trials", "1", "--folds", "1", "--max-trees", "1", "--tune-on-all"]
     assert cli.main(["train", f"{folder}/out/features", f"{folder}/tuned-on-all", *options]) == 0
-    # The one fold trains on half of all rows and the final fit on all; each keeps its last fifth for stopping.
+    # The one fold finds its stop within half of all rows and learns from that half. The final fit stops on the holdout.
     n_rows = 500 - 168
     fitted_rows = [int(count) for count in re.findall(r"fitting boosted trees to (\d+) rows", caplog.text)]
-    assert fitted_rows == [n_rows // 2 * 4 // 5, n_rows * 4 // 5]
+    assert sorted(fitted_rows) == [n_rows // 2 * 4 // 5, n_rows // 2, n_rows * 4 // 5]
 
 
 def test_scoring_the_stored_table_agrees_with_the_forecast(spark, folder):
@@ -93,11 +96,26 @@ def test_retraining_publishes_only_when_the_history_has_grown(spark, folder):
         assert load_model(spark, f"{folder}/models").model_id == 1
 
 
+def test_retraining_withholds_a_worse_model_and_publishes_a_better_one(spark, tmp_path):
+    history = from_pandas(spark, made_up_market({"BE": 500}))
+
+    def retrained(n_rows, max_depth):
+        params = BoostParams(n_estimators=1, max_depth=max_depth)
+        return retrain(history.where(history.ts < hour(n_rows)), f"{tmp_path}/models", f"{tmp_path}/log", params)
+
+    assert [retrained(498, 2), retrained(499, 1), retrained(500, 4)] == [1, None, 2]
+
+
 @pytest.mark.parametrize(
     ("command", "absent"),
     [
         ("ingest {0} {0}", "price_feed"),
         ("backfill {0} {0} --years 2024", "price_feed"),
+        ("reingest {0} {0} --zones be", "price_feed"),
+        ("land-generation {0} {0}", "generation_feed"),
+        ("clean-generation {0} {0}", "generation table"),
+        ("rebuild {0} {0}", "feature table"),
+        ("fit {0} {0}", "feature table"),
         ("land-prices {0} {0}", "price_feed"),
         ("import-exports {0} {0}", "csv_exports"),
         ("merge {0} {0}", "market table"),
