@@ -134,7 +134,9 @@ def _train_dictionaries(examples: DataFrame, params: ToxicityParams) -> tuple[by
     def marks_of(toxic: bool) -> list[int]:
         n_class = n_toxic if toxic else n_examples - n_toxic
         inside = F.col("n_toxic") if toxic else F.col("n") - F.col("n_toxic")
-        lifted = inside * float(n_examples - n_class) > (F.col("n") - inside) * (params.min_lift * n_class)
+        # Absence from a much smaller class proves little, so a part of a document is imagined there.
+        outside = F.col("n") - inside + n_class / (n_examples + 1)
+        lifted = inside * float(n_examples - n_class) > outside * (params.min_lift * n_class)
         # With this many documents, not one of all the terms would be confined to the class by chance.
         certain = math.log(n_terms + 1) / -math.log((n_class + 1) / (n_examples + 2))
         enough = inside >= max(params.min_documents, certain / 2)
@@ -153,17 +155,20 @@ def _train_dictionaries(examples: DataFrame, params: ToxicityParams) -> tuple[by
 def _cover(postings: pa.Table, certain: float, min_documents: int) -> list[int]:
     """Take terms in order of support if they explain documents that no earlier term does.
 
-    This keeps out the rare words that merely happen to stand in a much-copied toxic text.
+    This keeps out the rare words that merely happen to stand in a much-copied toxic text. A term nearly as well
+    supported as the best is taken too, unless it only ever goes with one earlier term.
     """
     holders = defaultdict(set)
     for example, term, support in zip(*postings.to_pydict().values()):
         holders[support, term].add(example)
-    marks, explained = [], set()
+    prominent = max([certain, *(support / 3 for support, _ in holders)])
+    marks, explained = {}, set()
     for (support, term), examples in sorted(holders.items(), reverse=True):
-        if len(examples - explained) >= (1 if support >= certain else min_documents):
-            marks.append(term)
+        stands_alone = support >= prominent and all(len(examples - held) >= min_documents for held in marks.values())
+        if stands_alone or len(examples - explained) >= (1 if support >= certain else min_documents):
+            marks[term] = examples
             explained |= examples
-    return marks
+    return list(marks)
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
