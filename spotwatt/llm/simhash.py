@@ -129,7 +129,7 @@ def close_pairs(
 def _shards(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     """Deal the fingerprints out to overlapping shards. A shard's id, a hash of its path, is its vantage point."""
     shard, distance = F.col("shard"), F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("shard")))
-    placed = fingerprints.withColumn("shard", F.xxhash64(F.lit("root")))
+    placed = store(fingerprints.withColumn("shard", F.xxhash64(F.lit("root"))), "shards")
     while True:
         radii = store(_radii(placed.withColumn("distance", distance), max_distance, shard_rows), "radii")
         if radii.isEmpty():
