@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 return the columns that they were given. Odd rows fare as each operator's own documentation says.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from spotwatt.llm.simhash import drop_near_duplicates
 from spotwatt.llm.staging import store_result
 from spotwatt.llm.tables import read_corpus_table
 from spotwatt.llm.toxicity import drop_toxic
+from spotwatt.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_result(spark, name, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training mixture.")
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
