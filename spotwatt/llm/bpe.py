@@ -19,28 +19,31 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from spotwatt.llm.batches import whole_runs
-from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, write_table
+from spotwatt.llm.staging import join_null_safe, store, write_table
 from spotwatt.sources.storage import scratch_folder, small_table, temporary_scratch
 
 # With the limit on a word's bytes, this bounds the broadcast table to about 100 MB.
 FREQUENT_WORDS = 500_000
 _FREQUENT_WORD_BYTES = 32
+# Decoding joins this many consecutive ids in one row, because a row costs Arrow far more than a lookup costs the join.
+_IDS_PER_ROW = 20
 
 # A word takes the white space before it, and ends at white space or where letters meet a sentence mark. No token
 # crosses such a border, so the tokenizer, which splits each word further, gives the same ids as on the whole text.
-_WORD = r"(?U)\s*+(?:\p{L}++(?=[\s.,;:!?])|\S++)|\s++"
+_WORD = r"(?U)\s*(?:\p{L}+(?=[\s.,;:!?])|\S+)|\s+"
 _WORD_BORDER = r"[\s.,;:!?]"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer, as the text of its ``tokenizers`` file."""
+    """A byte-level BPE tokenizer, as the text of its ``tokenizers`` file, and a number above all its ids."""
 
     definition: str
+    unused_id: int
 
     @staticmethod
     def load(path: str) -> "Vocabulary":
@@ -55,7 +58,7 @@ class Vocabulary:
         )
         if not by_word or reach_out or spec["normalizer"] or spec["model"].get("dropout"):
             raise ValueError(f"{path} is not a byte-level BPE that encodes each word on its own")
-        return Vocabulary(definition)
+        return Vocabulary(definition, 1 + max(Tokenizer.from_str(definition).get_vocab().values()))
 
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The ``piece`` of bytes that each ``id`` stands for."""
@@ -64,8 +67,8 @@ class Vocabulary:
         hidden = [byte for byte in range(256) if byte not in visible]
         byte_of = {chr(byte): byte for byte in visible} | {chr(256 + no): byte for no, byte in enumerate(hidden)}
         records = [
-            {"id": token_id, "piece": bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()}
-            for token, token_id in Tokenizer.from_str(self.definition).get_vocab().items()
+            {"id": number, "piece": bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()}
+            for token, number in Tokenizer.from_str(self.definition).get_vocab().items()
         ]
         return small_table(spark, records, "id INT, piece BINARY")
 
@@ -89,41 +92,59 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """Give ``doc_id`` and the token ``ids`` of the whole ``text`` for every row, whatever its id and however repeated.
+    """Give ``doc_id`` and the ``ids`` of the whole ``text`` for every row, whatever its id and however repeated.
 
-    Nothing is added, truncated or padded; the spelling of a special token becomes that token. A null or empty text
-    has no ids. ``frequent_words`` bounds the broadcast table and has no effect on the result.
+    ``tokens`` holds the same ids as little-endian unsigned 32-bit integers, ready for a training loader. Nothing is
+    added, truncated or padded; the spelling of a special token becomes that token. A null or empty text has no ids.
+    ``frequent_words`` bounds the broadcast table and has no effect on the result.
     """
     spark, key = docs.sparkSession, ["doc_id", "text_hash"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    frequent_path, rare_path = scratch_folder(spark, "frequent-words"), scratch_folder(spark, "rare-words")
+    rare_path = scratch_folder(spark, "rare-words")
     with temporary_scratch(spark):
         words = store(word_table(texts, vocabulary), "words")
         is_frequent = _is_frequent(words, frequent_words)
-        frequent = F.broadcast(write_table(words.where(is_frequent).select("word", "ids"), frequent_path))
+        frequent = words.where(is_frequent).select("word", "ids")
+        with_gaps = _frequent_ids(spark, frequent.toArrow(), vocabulary.unused_id)(_words("text")).alias("with_gaps")
         placed = texts.select(*key, F.posexplode(_words("text")).alias("position", "word"))
-        rare = placed.join(frequent, "word", "left_anti").join(words.where(~is_frequent), "word")
+        rare = placed.join(F.broadcast(frequent), "word", "left_anti").join(words.where(~is_frequent), "word")
         # A set, because a repeated row brings its words again. It is no larger than one text.
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare_by_text = write_table(rare.groupBy(*key).agg(in_order.alias("rare_ids")), rare_path)
-
-    # Shuffle files are compressed for speed, which on prose saves far less than this does.
-    packed = texts.withColumn("text", F.arrow_udf(_pack, "binary")("text"))
-    rows = join_null_safe(packed, broadcast_if_small(rare_by_text), key)
-    rows = rows.select(F.struct("doc_id", "rare_ids"), _words(F.arrow_udf(_unpack, "string")("text")))
-    return _join_by_position(rows, frequent, _concatenate_ids, ArrayType(IntegerType()), ["doc_id"]).toDF("doc_id", "ids")
+    rows = join_null_safe(texts.select(*key, with_gaps), rare_by_text.hint("merge"), key)
+    encoded = _filled_ids(vocabulary.unused_id)("with_gaps", "rare_ids").alias("encoded")
+    return rows.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells, special tokens included, in every row.
 
-    Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. Nothing is shuffled.
+    Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. A broadcast join leaves a row's
+    stretches of ids side by side, so their pieces are gathered in the same task, without a shuffle or a unique key.
     """
-    others = encoded.drop("ids", "text").columns
-    # The constant keeps the struct from being empty.
-    row = F.struct(F.lit(True).alias("text"), *[encoded[f"`{name.replace('`', '``')}`"] for name in others])
-    pieces = F.broadcast(vocabulary.pieces(encoded.sparkSession))
-    return _join_by_position(encoded.select(row, "ids"), pieces, _spell, StringType(), others).toDF(*others, "text")
+    rows = encoded.drop("text").withColumn("text", F.lit(""))
+    rows = rows.select(F.struct("*").dropFields("ids").alias("row"), "ids")
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    ids = [F.get("ids", F.col("start") + no).alias(f"id_{no}") for no in range(_IDS_PER_ROW)]
+    # The other columns travel with the first stretch only.
+    first_only = F.when(F.col("start") == 0, F.col("row")).alias("row")
+    stretches = rows.withColumn("start", F.explode(starts)).select(first_only, "start", *ids)
+    pieces = F.broadcast(store(vocabulary.pieces(encoded.sparkSession).coalesce(1), "pieces"))
+    for no in range(_IDS_PER_ROW):
+        stretches = stretches.join(pieces.toDF(f"id_{no}", f"piece_{no}"), f"id_{no}", "left")
+    spelled = F.concat(*[F.coalesce(f"piece_{no}", F.lit(b"")) for no in range(_IDS_PER_ROW)])
+    schema = StructType().add("row", rows.schema["row"].dataType).add("text", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, borders in whole_runs(batches, _first_stretches):
+            by_row = pa.ListArray.from_arrays(borders.astype(np.int32), batch["spelled"])
+            whole = pc.binary_join(by_row, pa.scalar(b"", batch["spelled"].type)).to_pylist()
+            texts = pa.array([text.decode(errors="replace") for text in whole])
+            yield pa.record_batch([batch["row"].take(borders[:-1]), texts], schema=arrow_schema)
+
+    decoded = stretches.select("row", "start", spelled.alias("spelled")).mapInArrow(gather, schema)
+    return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _words(text: Column | str) -> Column:
@@ -141,63 +162,47 @@ def _is_frequent(words: DataFrame, most: int) -> Column:
     return passes
 
 
-def _join_by_position(
-    rows: DataFrame,
-    table: DataFrame,
-    assemble: Callable[[pa.StructArray, pa.RecordBatch, np.ndarray], pa.Array],
-    kind: DataType,
-    kept: list[str],
-) -> DataFrame:
-    """Join each item of a row's list to a broadcast table of key and value, and assemble the values in order.
+def _frequent_ids(spark: SparkSession, frequent: pa.Table, gap: int) -> Callable[[Column], Column]:
+    """A function that joins a text's words to the broadcast table, with the id ``gap`` for each word that it lacks.
 
-    ``rows`` has a struct and the list. A broadcast join leaves a list's items side by side, so they are gathered in
-    the same task, without a shuffle or a unique key. The struct travels with the first item only. The result has
-    the struct's fields ``kept`` and what ``assemble`` makes.
+    The ids come compressed, because they are about to be shuffled and Spark's own codec would barely shrink them.
     """
-    items = rows.toDF("row", "items").select("row", F.posexplode_outer("items").alias("position", "key"))
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    joined = items.join(table.toDF("key", "value"), "key", "left")
-    joined = joined.select(F.when(is_first, F.col("row")).alias("row"), "position", "value")
-    schema = StructType()
-    for no, field_kind in enumerate([*(items.schema["row"].dataType[name].dataType for name in kept), kind]):
-        schema.add(f"column_{no}", field_kind)
-    arrow_schema = to_arrow_schema(schema)
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, borders in whole_runs(batches, _first_items):
-            firsts = batch["row"].take(borders[:-1])
-            yield pa.record_batch([*map(firsts.field, kept), assemble(firsts, batch, borders)], schema=arrow_schema)
-
-    return joined.mapInArrow(gather, schema)
-
-
-def _first_items(items: pa.RecordBatch) -> np.ndarray:
-    positions = items["position"].fill_null(0).to_numpy()
-    if ((positions != 0) & (np.diff(positions, prepend=-2) != 1)).any():
-        raise RuntimeError("the join did not keep the items of a list in order")
-    return np.flatnonzero(positions == 0)
-
-
-def _concatenate_ids(rows: pa.StructArray, words: pa.RecordBatch, borders: np.ndarray) -> pa.Array:
-    """Each text's ids. The words that the broadcast table lacks take the text's rare ids, in turn."""
-    is_rare = pc.and_(words["value"].is_null(), words["position"].is_valid()).to_numpy(zero_copy_only=False)
-    sources = np.where(is_rare, len(words) + np.cumsum(is_rare) - 1, np.arange(len(words)))
-    rare_ids = rows.field("rare_ids").flatten().cast(words["value"].type)
-    by_word = pa.concat_arrays([words["value"], rare_ids]).take(sources)
-    return pa.ListArray.from_arrays(by_word.offsets.take(borders), by_word.values)
-
-
-def _spell(_: pa.StructArray, tokens: pa.RecordBatch, borders: np.ndarray) -> pa.Array:
-    pieces = pa.ListArray.from_arrays(borders.astype(np.int32), tokens["value"].fill_null(b""))
-    spelled = pc.binary_join(pieces, pa.scalar(b"", tokens["value"].type))
-    return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
-
-
-def _pack(texts: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([compress(text.as_buffer()) for text in texts], pa.binary())
-
-
-def _unpack(packed: pa.Array) -> pa.Array:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return pa.array([decompress(text.as_buffer()) for text in packed], pa.string())
+    table = spark.sparkContext.broadcast(frequent)
+
+    def join_frequent(texts: pa.Array) -> pa.Array:
+        words, ids = (column.combine_chunks() for column in table.value.columns)
+        ids = pa.concat_arrays([ids, pa.array([[gap]], ids.type)])
+        positions = pc.index_in(texts.values, words).fill_null(len(words))
+        compress, width = zstandard.ZstdCompressor().compress, np.min_scalar_type(gap)
+        joined = (ids.take(text.values).values for text in pa.ListArray.from_arrays(texts.offsets, positions))
+        return pa.array([compress(text.to_numpy().astype(width).tobytes()) for text in joined], pa.binary())
+
+    return F.arrow_udf(join_frequent, "binary")
+
+
+def _filled_ids(gap: int) -> Callable[[str, str], Column]:
+    """A function that puts the ids of a text's rare words into its gaps, in turn."""
+
+    def fill_gaps(with_gaps: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        decompress, filled = zstandard.ZstdDecompressor().decompress, []
+        for packed, rare in zip(with_gaps, rare_ids):
+            ids = np.frombuffer(decompress(packed.as_buffer()), np.min_scalar_type(gap)).astype("<i4")
+            if rare.is_valid:
+                widths = np.ones(len(ids), np.intp)
+                widths[ids == gap] = np.diff(rare.values.offsets.to_numpy())
+                ids = np.repeat(ids, widths)
+                ids[ids == gap] = rare.values.flatten().to_numpy()
+            filled.append(ids.tobytes())
+        tokens = pa.array(filled, pa.binary())
+        offsets = np.cumsum([0, *map(len, filled)], dtype=np.int32) // 4
+        lists = pa.ListArray.from_arrays(offsets, np.frombuffer(tokens.buffers()[2] or b"", "<i4", offsets[-1]))
+        return pa.StructArray.from_arrays([lists, tokens], ["ids", "tokens"])
+
+    return F.arrow_udf(fill_gaps, "ids ARRAY<INT>, tokens BINARY")
+
+
+def _first_stretches(stretches: pa.RecordBatch) -> np.ndarray:
+    starts = stretches["start"].to_numpy()
+    if ((starts != 0) & (np.diff(starts, prepend=-1) != _IDS_PER_ROW)).any():
+        raise RuntimeError("the join did not keep a row's ids in order")
+    return np.flatnonzero(starts == 0)

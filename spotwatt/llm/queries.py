@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +119,7 @@ def tokenize_and_check(docs: DataFrame, keep_tokens: bool, tokenizer_dir: str |
     With ``keep_tokens``, the column ``tokens`` holds the ids as little-endian unsigned 32-bit integers.
     """
     vocabulary = bpe.Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = bpe.encode(docs, vocabulary).withColumn("tokens", F.arrow_udf(_little_endian, "binary")("ids"))
+    encoded = bpe.encode(docs, vocabulary)
     encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("tokens", 256)})
     decoded = bpe.decode(encoded if keep_tokens else encoded.drop("tokens"), vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
@@ -128,7 +127,3 @@ def tokenize_and_check(docs: DataFrame, keep_tokens: bool, tokenizer_dir: str |
 
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def _little_endian(id_lists: pa.Array) -> pa.Array:
-    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists], pa.binary())
