@@ -22,6 +22,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format ``warc`` known to the session, and switch on the pushdown of filters that it needs."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks Python sources up in the calling thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_records(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, where: Column | None = None) -> DataFrame:
