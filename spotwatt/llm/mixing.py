@@ -5,6 +5,7 @@ cells, a dimension at a time, until every marginal meets its target, and each do
 probability. All of it is plain DataFrame code, and the documents themselves are not shuffled.
 """
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result
 from spotwatt.settings import TASK_ROWS
 
+logger = logging.getLogger(__name__)
+
 # Weights by value, or an exponent for the values' present shares: 1 keeps them, 0 makes them equal.
 Target = Mapping[Any, float] | float
 
 _SWEEPS_PER_JOB = 5
+_NOTABLE_MISS = 0.02
 # Keeps the factor of a cell finite when targets contradict each other.
 _MAX_FACTOR = 1e6
 
@@ -47,7 +51,7 @@ def rake(
 
     The expected sample holds ``keep_share`` of all tokens, divided on every dimension as its target says. No
     document is repeated: a cell that is used up stays at probability 1 and others make up for it. Targets that
-    can't all be met are approached, with the last dimension met best.
+    can't all be met are approached, with the last dimension met best, and a warning is logged.
 
     Null is a value like any other, and may have a weight under the key None. A value without a weight is not
     sampled, and weights of values that don't occur are ignored. Null or negative token counts count as 0. Fitting
@@ -77,6 +81,7 @@ def rake(
             fitted = laid_out(store(fitted, "cells"))
             if fitted.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
                 break
+        _warn_of_missed_targets(fitted, dimensions)
         values = [F.col(alias).alias(name) for alias, name in dimensions.items()]
         # Rounding hides the order in which sums were taken, so that reruns draw the same sample.
         return fitted.select(*values, "cell_tokens", F.round(_probability(), 9).alias("probability"))
@@ -132,3 +137,11 @@ def _scaled_to_marginal(dimension: str) -> Column:
     step = F.when(wanted > used_up + growing, F.try_divide(wanted - used_up, growing))
     step = step.when(wanted > 0, F.try_divide(wanted, used_up + growing)).otherwise(0.0)
     return F.least(factor * F.coalesce(step, F.lit(1.0)), F.lit(_MAX_FACTOR))
+
+
+def _warn_of_missed_targets(fitted: DataFrame, dimensions: Mapping[str, str]) -> None:
+    for alias, name in dimensions.items():
+        reached = F.try_divide(F.sum(F.col("cell_tokens") * _probability()), F.max(f"{alias}_wanted"))
+        [miss] = fitted.groupBy(alias).agg(F.abs(reached - 1).alias("miss")).agg(F.max("miss")).first()
+        if miss and miss > _NOTABLE_MISS:
+            logger.warning("a target for %s is missed by %.0f%%; keep a smaller share to meet it", name, 100 * miss)

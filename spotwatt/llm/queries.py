@@ -20,8 +20,8 @@ from spotwatt.llm.warc import archive_pages, restore_pages
 from spotwatt.sources.storage import scratch_folder
 
 # Each value is given a share in proportion to this power of its tokens, which damps the large ones.
-MIXTURE_TARGETS = {"topic": 0.5, "lang": 0.7, "source": 0.5}
-MIXTURE_SHARE = 0.6
+MIXTURE_TARGETS = {"topic": 0.7, "lang": 0.7, "source": 0.5}
+MIXTURE_SHARE = 0.5
 
 # Host, start of the path, and verdict.
 URL_RULES = (

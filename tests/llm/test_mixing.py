@@ -40,10 +40,11 @@ def test_the_sample_does_not_depend_on_the_layout(profiles, request):
     assert sample(profiles.repartition(5)) == before
 
 
-def test_a_value_that_is_too_small_for_its_target_is_kept_whole(spark):
+def test_a_value_that_is_too_small_for_its_target_is_kept_whole(spark, caplog):
     docs = spark.createDataFrame([(1, "tiny", "en", 0, 1), (2, "huge", "en", 0, 999)], PROFILES)
     cells = rake(docs, {"source": 0.0}, 0.5)
     assert {row.source: row.probability for row in cells.collect()} == pytest.approx({"tiny": 1, "huge": 250 / 999})
+    assert "a target for source is missed" in caplog.text
 
 
 def test_odd_rows(spark):
