@@ -103,10 +103,18 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="spotwatt-"))
+            context.setCheckpointDir(folder or _temporary_folder(spark))
         return folder or context.getCheckpointDir()
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    """A new local folder that is removed when the application ends."""
+    folder = tempfile.mkdtemp(prefix="spotwatt-")
+    filesystem, location = _resolve(spark, folder)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def _application_root(spark: SparkSession) -> str:
     """This application's own corner of the shared folder, made on first use and removed when it ends."""
     shared = shared_folder(spark)
