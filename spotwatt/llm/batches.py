@@ -1,18 +1,28 @@
-"""Handing many small groups of rows to NumPy without one Python call from Spark per group."""
+"""Arrow batches between Spark and NumPy: their size, and many small groups without a call from Spark for each."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_TEXT_BATCH_BYTES = 6 * 1024**2
 _BUFFER_BYTES = 4 * 1024**2
 
 Group = dict[str, np.ndarray]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches.
+
+    By default a batch of texts holds up to 64 MB, several copies of which stay with the executor and with each of its
+    workers, outside the heap. The setting has to outlast the call, because the plans that need it run later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _TEXT_BATCH_BYTES)
+
+
 def whole_runs(
     batches: Iterable[pa.RecordBatch], find_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from spotwatt.llm.batches import whole_runs
+from spotwatt.llm.batches import limit_batches, whole_runs
 from spotwatt.llm.staging import join_null_safe, store, write_table
 from spotwatt.sources.storage import scratch_folder, small_table, temporary_scratch
 
@@ -99,6 +99,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUE
     ``frequent_words`` bounds the broadcast table and has no effect on the result.
     """
     spark, key = docs.sparkSession, ["doc_id", "text_hash"]
+    limit_batches(spark)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     rare_path = scratch_folder(spark, "rare-words")
     with temporary_scratch(spark):

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.llm.batches import limit_batches
 from spotwatt.llm.staging import broadcast_if_small, store
 
 # With the buckets, this bounds the model that is collected and broadcast to 64 MB.
@@ -48,6 +49,7 @@ class LanguageModel:
 
 def train_languages(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of every ``text`` by its ``lang``. Rows with a null in either are ignored."""
+    limit_batches(docs.sparkSession)
     known = docs.select("lang", "text").dropna()
     languages = sorted(row.lang for row in docs.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -79,6 +81,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     left out, so a page with none gets the commonest language. A tie goes to the first language in alphabetical
     order, and a model without languages gives null. Repeated rows all count and are all returned.
     """
+    limit_batches(pages.sparkSession)
     n_languages, names = len(model.languages), F.lit(list(model.languages)).cast("array<string>")
     evidence = store(_evidence(pages, model), "language-evidence")
     no_vote = F.array_repeat(F.lit(0.0), n_languages)

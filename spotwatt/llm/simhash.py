@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.llm.batches import Group, map_groups
+from spotwatt.llm.batches import Group, limit_batches, map_groups
 from spotwatt.llm.components import connected_components, local_roots
 from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result
 
@@ -64,6 +64,7 @@ def near_duplicate_groups(
     wordless texts link like any other. Repeated rows are returned as often as they came. A null ``doc_id`` names a
     group only if all its members have one.
     """
+    limit_batches(docs.sparkSession)
 
     def group() -> DataFrame:
         signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle_words))

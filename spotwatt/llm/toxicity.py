@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.llm.batches import limit_batches
 from spotwatt.llm.staging import broadcast_if_small, store
 from spotwatt.sources.storage import temporary_scratch
 
@@ -69,6 +70,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams =
     Null labels and null ids are ignored, a document labelled both ways is toxic, and copies of a text count once.
     Without any toxic example, the model predicts no document to be toxic.
     """
+    limit_batches(docs.sparkSession)
     with temporary_scratch(docs.sparkSession):
         verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
         labelled = docs.select("doc_id", "text").join(broadcast_if_small(store(verdicts, "labels")), "doc_id")
@@ -86,6 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     All windows of a text are read. A null or empty text saves nothing and scores like any text without evidence.
     Columns of these three names are replaced. Nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     saving = _peak_saving(model.toxic_dictionary, model.ordinary_dictionary, model.window_words)("text")
     score = F.lit(model.probabilities[0])
     for threshold, probability in zip(model.thresholds, model.probabilities[1:]):
