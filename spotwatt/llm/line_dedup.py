@@ -16,12 +16,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.functions.columns import any_of
 from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result, unused_name
 from spotwatt.operators.lookup import copied_per_salt, find_hot_keys, with_salt
 from spotwatt.settings import TASK_ROWS
 
 MIN_JACCARD = 0.8
-RARITY_BUCKETS = 2**21
+RARITY_BITS = 21
 
 # A token's key is its frequency level above 56 bits of its hash, so sorting keys sorts by rarity.
 _HASH_BITS = 56
@@ -32,11 +33,12 @@ _WIDE = ("bits_1", "bits_2", "bits_3")
 # Together these name a token set with 128 bits.
 _SET = ["set_hash", "bits"]
 _SUMMARY = [*_SET, *_WIDE, "size"]
+_TEXT = ["doc_id", "text_hash"]
+# Hashes gain nothing from Parquet's dictionaries, which are costly to build.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_jaccard: float = MIN_JACCARD, rarity_buckets: int = RARITY_BUCKETS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, rarity_bits: int = RARITY_BITS) -> DataFrame:
     """Remove from each ``text`` the lines that match an earlier line, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Their tokens are their lower-cased words between ASCII white space, and two lines match
@@ -45,20 +47,20 @@ def drop_repeated_lines(
     are ordered by their hash, and rows that agree in both are one document, each getting the same result.
 
     Every row is returned, with its other columns. Blank lines stay, and a null text stays null with no lines.
-    ``rarity_buckets`` is the size in bytes of the token frequency table that tasks get; it affects only speed.
+    Tasks get a table of token frequencies with ``2 ** rarity_bits`` bytes; its size affects only speed.
     """
     threshold = Fraction(str(min_jaccard)).limit_denominator(10_000)
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    plain = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    text_hash, line_nos, lines = (unused_name(docs.columns, stem) for stem in ("text_hash", "line_nos", "lines"))
 
     def find_removed() -> DataFrame:
-        places = _later_matches(plain, threshold, rarity_buckets).select("place.*")
-        return places.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no"))
+        texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        places = _later_matches(texts, threshold, _TokenOrder(texts, rarity_bits)).select("place.*")
+        return places.groupBy(*_TEXT).agg(F.collect_set("line_no")).toDF("doc_id", text_hash, line_nos)
 
-    text_hash, line_nos, lines = (unused_name(docs.columns, stem) for stem in ("text_hash", "line_nos", "lines"))
-    removed = store_result(docs.sparkSession, "removed-lines", lambda: find_removed().toDF("doc_id", text_hash, line_nos))
-    rows = join_null_safe(docs.withColumn(text_hash, F.xxhash64("text")), broadcast_if_small(removed), ["doc_id", text_hash])
+    removed = broadcast_if_small(store_result(docs.sparkSession, "removed-lines", find_removed))
+    rows = join_null_safe(docs.withColumn(text_hash, F.xxhash64("text")), removed, ["doc_id", text_hash])
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
     rewritten = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
     outcome = {
@@ -69,60 +71,83 @@ def drop_repeated_lines(
     return rows.withColumn(lines, F.split("text", "\n")).withColumns(outcome).drop(text_hash, line_nos, lines)
 
 
-def _later_matches(docs: DataFrame, threshold: Fraction, rarity_buckets: int) -> DataFrame:
+class _TokenOrder:
+    """The order of tokens by rarity. Each hash bucket has one byte: the logarithm of its count in all the texts."""
+
+    def __init__(self, texts: DataFrame, n_bits: int) -> None:
+        self.n_bits = n_bits
+        lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+        tokens = lines.select(F.explode(_tokens(F.col("line"))).alias("token"))
+        buckets = texts.sparkSession.range(2**n_bits).union(tokens.select(self._bucket(F.xxhash64("token"))))
+        level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING)
+        packed = buckets.groupBy("id").agg((F.col("id") * 128 + level).alias("packed"))
+        in_order = F.transform(F.sort_array(F.collect_list("packed")), lambda both: (both % 128).cast("byte"))
+        self.levels = store(packed.agg(in_order.alias("levels")), "rarity")
+
+    def with_keys(self, lines: DataFrame) -> DataFrame:
+        """Add the distinct ``keys`` of each ``line``, rarest first."""
+
+        def key(token_hash: Column) -> Column:
+            # Keys that Spark knows not to be null are sorted as primitives.
+            level = F.coalesce(F.col("levels")[self._bucket(token_hash)].cast("long"), F.lit(0))
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(token_hash.bitwiseAND(2**_HASH_BITS - 1))
+
+        hashes = F.array_distinct(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)))
+        keys = F.sort_array(F.transform(hashes, key)).alias("keys")
+        # The table is named once, so the optimizer puts the subquery in its place and no row carries a copy of it.
+        return lines.withColumn("levels", self.levels.scalar()).select(*lines.columns, keys)
+
+    def _bucket(self, token_hash: Column) -> Column:
+        return F.shiftrightunsigned(token_hash, 64 - self.n_bits)
+
+
+def _later_matches(texts: DataFrame, threshold: Fraction, order: _TokenOrder) -> DataFrame:
     """The ``place`` of every line that has an earlier match."""
-    lines = store(_summarize_lines(docs, threshold, rarity_buckets), "lines")
-    # Equal sets collapse before anything is joined; only the first of each can stay.
-    sets = lines.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
-    sets = store(sets, "sets")
-    repeated = broadcast_if_small(sets.where(F.col("n_copies") > 1))
-    copies = lines.join(repeated, _SET).where(F.col("place") != F.col("first")).select("place")
-
-    suspects = store(_suspects(docs, lines, sets, threshold), "suspects")
+    lines = texts.select(*_TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.select(F.struct(F.isnull("doc_id").alias("unnamed"), *_TEXT, "line_no").alias("place"), "line")
+    lines = store(_summarized(order.with_keys(lines), threshold, _WIDE_FROM).drop("line"), "lines", _PLAIN)
+
+    def first_lines(sets: DataFrame) -> DataFrame:
+        named = lines.join(broadcast_if_small(store(sets.select(*_SET), "sets")), _SET)
+        return named.groupBy(*_SET).agg(F.min("place").alias("first"))
+
+    # Equal sets collapse before anything is compared; only the first line of each can stay.
+    repeated = store(first_lines(lines.groupBy(*_SET).count().where(F.col("count") > 1)), "repeated")
+    copies = lines.join(broadcast_if_small(repeated), _SET).where(F.col("place") != F.col("first")).select("place")
+
+    # Only the few lines that pass the filters with any other are fetched again, and get the full signature.
+    suspects = _lines_at(texts, first_lines(_sets_with_candidates(lines, threshold)).select("first").toDF("place"))
+    suspects = store(_summarized(order.with_keys(suspects), threshold, wide_from=0), "suspects")
     by_leader = store(_verified(_pairs_with_leaders(suspects, threshold), suspects, threshold), "matched")
     undecided = suspects.join(broadcast_if_small(by_leader), "place", "left_anti")
     by_others = _verified(_pairs_with_all(undecided, suspects, threshold), suspects, threshold)
     return copies.union(by_leader).union(by_others)
 
 
-def _tokens(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _tokens(line: Column) -> Column:
+    # Splitting at one character is several times faster than at a class, and few lines hold any other white space.
+    has_other_space = any_of(line.contains(space) for space in "\t\v\f\r")
+    spaced = F.when(has_other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
-def _frequency_levels(docs: DataFrame, n_buckets: int) -> DataFrame:
-    """One row with one byte per hash bucket: the logarithm of how often its tokens occur in all the texts."""
-    tokens = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_tokens("line")).alias("token"))
-    buckets = docs.sparkSession.range(n_buckets).union(tokens.select(F.pmod(F.xxhash64("token"), F.lit(n_buckets))))
-    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING)
-    packed = buckets.groupBy("id").agg((F.col("id") * 128 + level).alias("packed"))
-    return packed.agg(F.transform(F.sort_array(F.collect_list("packed")), lambda both: (both % 128).cast("byte")))
+def _summarized(lines: DataFrame, threshold: Fraction, wide_from: int) -> DataFrame:
+    """The lines that have ``keys``, with these replaced by their set's name, signature, size and ``prefix``."""
 
+    def signature(*words: int) -> Column:
+        # A key's last byte picks one of 256 bits. The first word of the signature folds all four together.
+        masks = ", ".join(f"shiftleft({int(byte // 64 in words)}L, {byte % 64})" for byte in range(256))
+        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ array({masks})[key & 255L])")
 
-def _summarize_lines(docs: DataFrame, threshold: Fraction, n_buckets: int) -> DataFrame:
-    """Every line with tokens as its ``place``, its set's name, size and signature, and its ``prefix`` of keys."""
-
-    def key(token_hash: Column) -> Column:
-        level = F.col("levels")[F.pmod(token_hash, F.lit(n_buckets)).cast("int")]
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _HASH_BITS))
-
-    def signature(counted: str) -> Column:
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> if({counted}, bits ^ shiftleft(1L, int(key & 63)), bits))")
-
-    levels = store(_frequency_levels(docs, n_buckets).toDF("levels"), "rarity")
-    lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_tokens("line"), lambda token: F.xxhash64(token)))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "line_no").alias("place")
-    # The table is named once, so the optimizer puts the subquery in its place and no row carries a copy of it.
-    keyed = lines.withColumn("levels", levels.scalar()).select(place, F.sort_array(F.transform(hashes, key)).alias("keys"))
     size = F.size("keys")
     summary = F.struct(
         F.xxhash64("keys").alias("set_hash"),
-        signature("true").alias("bits"),
-        *[F.when(size >= _WIDE_FROM, signature(f"(key & 192) = {64 * no}")).alias(name) for no, name in enumerate(_WIDE, 1)],
+        signature(0, 1, 2, 3).alias("bits"),
+        *[F.when(size >= wide_from, signature(word)).alias(name) for word, name in enumerate(_WIDE, 1)],
         size.cast("long").alias("size"),
         F.slice("keys", 1, (size - _suffix_size(size, threshold)).cast("int")).alias("prefix"),
     )
-    return keyed.select("place", F.inline(F.when(size > 0, F.array(summary))))
+    return lines.select("place", "line", F.inline(F.when(size > 0, F.array(summary))))
 
 
 def _suffix_size(size: Column, threshold: Fraction) -> Column:
@@ -136,14 +161,18 @@ def _entries(lines: DataFrame, *carried: str) -> DataFrame:
     return exploded.withColumn("left", F.col("size") - F.col("position")).drop("position")
 
 
-def _join_on_token(mine: DataFrame, theirs: DataFrame, condition: Column, how: str) -> DataFrame:
-    """Join entries ``a`` to entries ``b``, dealing those of ``b`` out to several tasks where a token has too many."""
-    least_hot_level = int(math.log2(TASK_ROWS.of(mine.sparkSession)) * _LEVELS_PER_DOUBLING)
-    hot_tokens = find_hot_keys(theirs.where(F.col("token") >= least_hot_level << _HASH_BITS), ["token"])
+def _hot_tokens(lines: DataFrame) -> DataFrame | None:
+    """The tokens in more prefixes than a task should get. Only those with a level that high need counting."""
+    least_key = int(math.log2(TASK_ROWS.of(lines.sparkSession)) * _LEVELS_PER_DOUBLING) << _HASH_BITS
+    sets = lines.where(F.array_max("prefix") >= least_key).select(*_SET, "prefix").distinct()
+    return find_hot_keys(sets.select(F.explode("prefix").alias("token")), ["token"])
+
+
+def _join_on_token(mine: DataFrame, theirs: DataFrame, hot: DataFrame | None, condition: Column, how: str) -> DataFrame:
+    """Join entries ``a`` to entries ``b``, dealing those of ``b`` out to several tasks under a hot token."""
     condition &= F.col("a.token") == F.col("b.token")
-    if hot_tokens is not None:
-        mine = copied_per_salt(mine, hot_tokens, ["token"])
-        theirs = with_salt(theirs, hot_tokens, ["token"], "set_hash")
+    if hot is not None:
+        mine, theirs = copied_per_salt(mine, hot, ["token"]), with_salt(theirs, hot, ["token"], "set_hash")
         condition &= F.col("a._salt") == F.col("b._salt")
     return mine.alias("a").join(theirs.alias("b").hint("merge"), condition, how)
 
@@ -153,51 +182,52 @@ def _reaches(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column
     return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
 
 
+def _flipped_bits() -> tuple[Column, Column]:
+    """In how many bits entries ``a`` and ``b`` differ: of the folded signature, and of the full one if they have it."""
+    folded, *words = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bits", *_WIDE))
+    first_word = folded.bitwiseXOR(words[0]).bitwiseXOR(words[1]).bitwiseXOR(words[2])
+    return F.bit_count(folded), F.coalesce(sum(F.bit_count(word) for word in (first_word, *words)), F.lit(0))
+
+
 def _may_match(threshold: Fraction, most_shared: str) -> Column:
     """Whether entries ``a`` and ``b`` pass the bitmap filter, and the length (``size``) or position (``left``) one."""
-    both_sizes = F.col("a.size") + F.col("b.size")
-    flipped, *parts = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bits", *_WIDE))
-    first_part = flipped.bitwiseXOR(parts[0]).bitwiseXOR(parts[1]).bitwiseXOR(parts[2])
-    widely_flipped = F.coalesce(sum(F.bit_count(part) for part in (first_part, *parts)), F.lit(0))
+    both_sizes, (folded, full) = F.col("a.size") + F.col("b.size"), _flipped_bits()
     return (
-        _reaches(both_sizes - F.bit_count(flipped), 2 * both_sizes, threshold)
+        _reaches(both_sizes - folded, 2 * both_sizes, threshold)
         & _reaches(F.least(f"a.{most_shared}", f"b.{most_shared}"), both_sizes, threshold)
-        & _reaches(both_sizes - widely_flipped, 2 * both_sizes, threshold)
+        & _reaches(both_sizes - full, 2 * both_sizes, threshold)
     )
 
 
-def _suspects(docs: DataFrame, lines: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The first line, with its ``tokens``, of every set that passes the filters with some other set.
-
-    The semi-join stops at a set's first candidate. Only these few lines have their tokens fetched again.
-    """
+def _sets_with_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that pass the filters with some other set. The semi-join stops at an entry's first candidate."""
     entries = _entries(lines.select(*_SUMMARY, "prefix").distinct())
     is_candidate = _may_match(threshold, "left") & (F.col("a.set_hash") != F.col("b.set_hash"))
-    names = store(_join_on_token(entries, entries, is_candidate, "left_semi").select(*_SET).distinct(), "suspects")
-    places = store(sets.join(broadcast_if_small(names), _SET).select(F.col("first").alias("place")), "places")
-    by_document = store(places.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place").alias("places")), "places")
-    texts = join_null_safe(docs, broadcast_if_small(by_document), ["doc_id", "text_hash"], "inner")
-    split = texts.select("places", F.split("text", "\n").alias("lines")).select(F.explode("places").alias("place"), "lines")
-    tokens = split.select("place", F.array_distinct(_tokens(F.get("lines", F.col("place.line_no")))).alias("tokens"))
-    # A row that was delivered twice has each of its lines twice, at the same place.
-    summaries = lines.join(broadcast_if_small(places), "place", "left_semi").distinct()
-    return summaries.join(tokens.distinct(), "place")
+    return _join_on_token(entries, entries, _hot_tokens(lines), is_candidate, "left_semi").select(*_SET).distinct()
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``place`` with its ``line``, once even if its row was delivered twice."""
+    wanted = places.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place").alias("places"))
+    found = join_null_safe(texts, broadcast_if_small(store(wanted, "places")), _TEXT, "inner")
+    split = found.select("places", F.split("text", "\n").alias("lines")).withColumn("place", F.explode("places"))
+    return split.select("place", F.get("lines", F.col("place.line_no")).alias("line")).distinct()
 
 
 def _pairs_with_leaders(suspects: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each line with just the earliest line under each of its prefix tokens. This settles most near copies."""
     entries = _entries(suspects, "place")
     earliest = entries.groupBy("token").agg(F.min(F.struct("place", *_SUMMARY, "left")).alias("leader"))
-    leaders = store(earliest.select("token", "leader.*"), "leaders")
-    joined = entries.alias("a").join(leaders.alias("b"), "token")
-    passed = joined.where((F.col("b.place") < F.col("a.place")) & _may_match(threshold, "left"))
+    joined = entries.alias("a").join(store(earliest.select("token", "leader.*"), "leaders").alias("b"), "token")
+    passed = joined.where(_may_match(threshold, "left") & (F.col("b.place") < F.col("a.place")))
     return passed.select("a.place", F.col("b.place").alias("earlier")).distinct()
 
 
 def _pairs_with_all(undecided: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each undecided line with every earlier line that passes the filters."""
     condition = _may_match(threshold, "size") & (F.col("b.place") < F.col("a.place"))
-    joined = _join_on_token(_entries(undecided, "place"), _entries(suspects, "place"), condition, "inner")
+    mine, theirs = _entries(undecided, "place"), _entries(suspects, "place")
+    joined = _join_on_token(mine, theirs, _hot_tokens(suspects), condition, "inner")
     # Up to the end of the prefix that ends first, the join has seen every shared token.
     unseen = _suffix_size(F.max(F.greatest("a.size", "b.size")), threshold)
     after_last_shared = F.min(F.least("a.left", "b.left")) - 1
@@ -209,8 +239,9 @@ def _pairs_with_all(undecided: DataFrame, suspects: DataFrame, threshold: Fracti
 
 def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of each line whose tokens truly match those of an ``earlier`` line that it is paired with."""
-    tokens = suspects.select("place", "tokens")
-    both = pairs.join(tokens, "place").join(tokens.toDF("earlier", "earlier_tokens"), "earlier")
-    overlap = F.size(F.array_intersect("tokens", "earlier_tokens")).cast("long")
-    both_sizes = F.size("tokens").cast("long") + F.size("earlier_tokens")
-    return both.where(_reaches(overlap, both_sizes, threshold)).select("place").distinct()
+    lines = suspects.select("place", "line")
+    both = pairs.join(lines, "place").join(lines.toDF("earlier", "other"), "earlier")
+    token_sets = F.struct(*[F.array_distinct(_tokens(F.col(name))).alias(name) for name in ("line", "other")])
+    overlap = F.size(F.array_intersect("line", "other")).cast("long")
+    matches = _reaches(overlap, F.size("line").cast("long") + F.size("other"), threshold)
+    return both.select("place", F.inline(F.array(token_sets))).where(matches).select("place").distinct()

@@ -25,17 +25,17 @@ _WHILE_WRITING = {
 }
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return a scan of it."""
     spark = rows.sparkSession
     with _settings(spark, _WHILE_WRITING):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**(options or {})).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows now, into scratch space, and return a scan of them."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    return write_table(rows, scratch_folder(rows.sparkSession, label), options)
 
 
 def store_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
