@@ -215,12 +215,13 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(suspects: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each line with just the earliest line under each of its prefix tokens. This settles most near copies."""
+    """Pair each line with the likeliest leader, the earliest line of a size under a token. This settles most copies."""
     entries = _entries(suspects, "place")
-    earliest = entries.groupBy("token").agg(F.min(F.struct("place", *_SUMMARY, "left")).alias("leader"))
+    earliest = entries.groupBy("token", "size").agg(F.min(F.struct("place", *_SUMMARY, "left")).alias("leader"))
     joined = entries.alias("a").join(store(earliest.select("token", "leader.*"), "leaders").alias("b"), "token")
     passed = joined.where(_may_match(threshold, "left") & (F.col("b.place") < F.col("a.place")))
-    return passed.select("a.place", F.col("b.place").alias("earlier")).distinct()
+    likeliest = F.min(F.struct(_flipped_bits()[1], "b.place"))["place"]
+    return passed.groupBy("a.place").agg(likeliest.alias("earlier"))
 
 
 def _pairs_with_all(undecided: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
