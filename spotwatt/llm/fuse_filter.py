@@ -41,8 +41,8 @@ class FuseFilter(NamedTuple):
         return np.bitwise_xor.reduce(cells[slots], axis=1) == fingerprints
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The finalizer of MurmurHash3."""
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers with the finalizer of MurmurHash3."""
     for multiplier in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
         values = (values ^ (values >> 33)) * np.uint64(multiplier)
     return values ^ (values >> 33)
@@ -50,9 +50,9 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _locate(keys: np.ndarray, seed: int, segment_length: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's fingerprint and its three cells."""
-    hashes = _mix(keys.astype(np.uint64) + np.uint64(seed))
+    hashes = scramble(keys.astype(np.uint64) + np.uint64(seed))
     segments = ((hashes >> 8) % (n_cells // segment_length - 2))[:, None] + np.arange(3, dtype=np.uint64)
-    offsets = (_mix(hashes + 1)[:, None] >> np.array([0, 21, 42], np.uint64)) % segment_length
+    offsets = (scramble(hashes + 1)[:, None] >> np.array([0, 21, 42], np.uint64)) % segment_length
     return hashes.astype(np.uint8), (segments * segment_length + offsets).astype(np.intp)
 
 

@@ -5,10 +5,13 @@ By the triangle inequality, two fingerprints within ``max_distance`` of each oth
 this distance too. The inner side therefore also takes the ring just outside the radius, every close pair meets on
 one side, and all other comparisons across the boundary are pruned.
 
-Spark builds the top of the tree, a level at a time, until every shard fits a task. Tasks grow the rest.
+The top of the tree deals fingerprints out to shards. Spark splits further any shard that is still too large for a
+task, and tasks grow the rest.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.llm.batches import Group, limit_batches, map_groups
 from spotwatt.llm.components import connected_components, local_roots
+from spotwatt.llm.fuse_filter import scramble
 from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result
 
 SHINGLE_WORDS = 3
@@ -130,19 +134,41 @@ def close_pairs(
 def _shards(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     """Deal the fingerprints out to overlapping shards. A shard's id, a hash of its path, is its vantage point."""
     shard, distance = F.col("shard"), F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("shard")))
-    placed = store(fingerprints.withColumn("shard", F.xxhash64(F.lit("root"))), "shards")
+    inner = F.when(distance <= F.col("radius") + max_distance, F.xxhash64(shard, F.lit("inner")))
+    outer = F.when(distance > F.col("radius"), F.xxhash64(shard, F.lit("outer")))
+    sides = F.explode(F.array_compact(F.array(inner, outer))).alias("shard")
+    placed, settled = store(_top_levels(fingerprints, max_distance, shard_rows), "shards"), []
     while True:
         radii = store(_radii(placed.withColumn("distance", distance), max_distance, shard_rows), "radii")
         if radii.isEmpty():
-            return placed
-        sides = F.array(
-            F.when(F.isnull("radius"), shard),
-            F.when(distance <= F.col("radius") + max_distance, F.xxhash64(shard, F.lit("inner"))),
-            F.when(distance > F.col("radius"), F.xxhash64(shard, F.lit("outer"))),
-        )
-        split = placed.join(broadcast_if_small(radii), "shard", "left")
-        split = split.select("fingerprint", F.explode(sides).alias("shard"))
-        placed = store(split.where(shard.isNotNull()), "shards")
+            return reduce(DataFrame.unionByName, settled, placed)
+        radii = broadcast_if_small(radii)
+        settled.append(placed.join(radii, "shard", "left_anti"))
+        placed = store(placed.join(radii, "shard").select("fingerprint", sides), "shards")
+
+
+def _top_levels(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """Descend, in one pass, as many levels as evenly spread fingerprints would need.
+
+    Their distances to any point are binomial, so the radius that balances a split is known without counting.
+    """
+    radius = (63 - max_distance) // 2
+    share = sum(math.comb(64, distance) for distance in range(radius + 1, 65)) / 2**64
+    n_shards = max(fingerprints.count() / shard_rows, 1)
+    n_levels = math.ceil(math.log(n_shards, 1 / share)) if 2 * share**2 < 1 else 0
+
+    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["fingerprint"].to_numpy().view(np.uint64)
+            shards = scramble(np.ones_like(values))
+            for _ in range(n_levels):
+                distances = np.bitwise_count(values ^ shards)
+                inner, outer = distances <= radius + max_distance, distances > radius
+                values = np.append(values[inner], values[outer])
+                shards = scramble(np.append(shards[inner] + 1, shards[outer] + 2))
+            yield pa.record_batch({"fingerprint": values.view(np.int64), "shard": shards.view(np.int64)})
+
+    return fingerprints.mapInArrow(descend, "fingerprint BIGINT, shard BIGINT")
 
 
 def _radii(placed: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
