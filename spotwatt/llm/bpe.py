@@ -143,6 +143,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             whole = pc.binary_join(by_row, pa.scalar(b"", batch["spelled"].type)).to_pylist()
             texts = pa.array([text.decode(errors="replace") for text in whole])
             yield pa.record_batch([batch["row"].take(borders[:-1]), texts], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     decoded = stretches.select("row", "start", spelled.alias("spelled")).mapInArrow(gather, schema)
     return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -168,12 +169,14 @@ def _frequent_ids(spark: SparkSession, frequent: pa.Table, gap: int) -> Callable
 
     The ids come compressed, because they are about to be shuffled and Spark's own codec would barely shrink them.
     """
-    table = spark.sparkContext.broadcast(frequent)
+    with_gap = pa.concat_arrays([*frequent["ids"].chunks, pa.array([[gap]], frequent["ids"].type)])
+    table = spark.sparkContext.broadcast((frequent["word"].combine_chunks(), with_gap))
 
     def join_frequent(texts: pa.Array) -> pa.Array:
-        words, ids = (column.combine_chunks() for column in table.value.columns)
-        ids = pa.concat_arrays([ids, pa.array([[gap]], ids.type)])
+        words, ids = table.value
         positions = pc.index_in(texts.values, words).fill_null(len(words))
+        # Workers outlive their tasks, and each would keep the memory of that hash table.
+        pa.default_memory_pool().release_unused()
         compress, width = zstandard.ZstdCompressor().compress, np.min_scalar_type(gap)
         joined = (ids.take(text.values).values for text in pa.ListArray.from_arrays(texts.offsets, positions))
         return pa.array([compress(text.to_numpy().astype(width).tobytes()) for text in joined], pa.binary())
@@ -185,6 +188,7 @@ def _filled_ids(gap: int) -> Callable[[str, str], Column]:
     """A function that puts the ids of a text's rare words into its gaps, in turn."""
 
     def fill_gaps(with_gaps: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         decompress, filled = zstandard.ZstdDecompressor().decompress, []
         for packed, rare in zip(with_gaps, rare_ids):
             ids = np.frombuffer(decompress(packed.as_buffer()), np.min_scalar_type(gap)).astype("<i4")
