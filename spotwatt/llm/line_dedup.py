@@ -12,12 +12,14 @@ A line needs only one earlier match to go, so groups of near copies are never ex
 
 import math
 from fractions import Fraction
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import any_of
-from spotwatt.llm.staging import broadcast_if_small, join_null_safe, store, store_result, unused_name
+from spotwatt.llm.staging import broadcast_if_small, join_null_safe, session_settings, store, store_result, unused_name
 from spotwatt.operators.lookup import copied_per_salt, find_hot_keys, with_salt
 from spotwatt.settings import TASK_ROWS
 
@@ -30,12 +32,16 @@ _LEVELS_PER_DOUBLING = 2
 # From this many tokens a 64-bit signature fills up, and a line gets three more words of it.
 _WIDE_FROM = 64
 _WIDE = ("bits_1", "bits_2", "bits_3")
+# Each word of a full signature takes the tokens in one quarter of the 32-bit hashes.
+_QUARTER_BORDERS = [-(2**30), 0, 2**30]
 # Together these name a token set with 128 bits.
 _SET = ["set_hash", "bits"]
 _SUMMARY = [*_SET, *_WIDE, "size"]
 _TEXT = ["doc_id", "text_hash"]
 # Hashes gain nothing from Parquet's dictionaries, which are costly to build.
 _PLAIN = {"parquet.enable.dictionary": "false"}
+# A task meets far more distinct tokens than the fast tier of Spark's aggregation holds by default.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, rarity_bits: int = RARITY_BITS) -> DataFrame:
@@ -78,27 +84,28 @@ class _TokenOrder:
         self.n_bits = n_bits
         lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
         tokens = lines.select(F.explode(_tokens(F.col("line"))).alias("token"))
-        buckets = texts.sparkSession.range(2**n_bits).union(tokens.select(self._bucket(F.xxhash64("token"))))
+        buckets = texts.sparkSession.range(2**n_bits).union(tokens.select(self._bucket(F.col("token"))))
         level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING)
         packed = buckets.groupBy("id").agg((F.col("id") * 128 + level).alias("packed"))
         in_order = F.transform(F.sort_array(F.collect_list("packed")), lambda both: (both % 128).cast("byte"))
-        self.levels = store(packed.agg(in_order.alias("levels")), "rarity")
+        with session_settings(texts.sparkSession, _MANY_GROUPS):
+            self.levels = store(packed.agg(in_order.alias("levels")), "rarity")
 
     def with_keys(self, lines: DataFrame) -> DataFrame:
-        """Add the distinct ``keys`` of each ``line``, rarest first."""
+        """Add the distinct ``keys`` of each ``line``, rarest first; null for a blank line."""
 
-        def key(token_hash: Column) -> Column:
+        def key(token: Column) -> Column:
             # Keys that Spark knows not to be null are sorted as primitives.
-            level = F.coalesce(F.col("levels")[self._bucket(token_hash)].cast("long"), F.lit(0))
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(token_hash.bitwiseAND(2**_HASH_BITS - 1))
+            level = F.coalesce(F.col("levels")[self._bucket(token)].cast("long"), F.lit(0))
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
 
-        hashes = F.array_distinct(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)))
-        keys = F.sort_array(F.transform(hashes, key)).alias("keys")
+        # Spark interprets a lambda and all that feeds it, so repeats are dropped afterwards, in generated code.
+        keys = F.sort_array(F.array_distinct(F.transform(_tokens(F.col("line")), key))).alias("keys")
         # The table is named once, so the optimizer puts the subquery in its place and no row carries a copy of it.
         return lines.withColumn("levels", self.levels.scalar()).select(*lines.columns, keys)
 
-    def _bucket(self, token_hash: Column) -> Column:
-        return F.shiftrightunsigned(token_hash, 64 - self.n_bits)
+    def _bucket(self, token: Column) -> Column:
+        return F.shiftrightunsigned(F.hash(token), 32 - self.n_bits)
 
 
 def _later_matches(texts: DataFrame, threshold: Fraction, order: _TokenOrder) -> DataFrame:
@@ -125,29 +132,36 @@ def _later_matches(texts: DataFrame, threshold: Fraction, order: _TokenOrder) ->
 
 
 def _tokens(line: Column) -> Column:
-    # Splitting at one character is several times faster than at a class, and few lines hold any other white space.
-    has_other_space = any_of(line.contains(space) for space in "\t\v\f\r")
-    spaced = F.when(has_other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line)
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    """The lower-cased words of a line; null if it has none."""
+    # Splitting at one character is several times faster than at a class, and most lines hold only single spaces.
+    is_untidy = any_of(line.contains(space) for space in ("  ", *"\t\v\f\r"))
+    spaced = F.when(is_untidy, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    has_words = (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
+    return F.when(has_words, F.split(F.lower(F.trim(spaced)), " "))
 
 
 def _summarized(lines: DataFrame, threshold: Fraction, wide_from: int) -> DataFrame:
     """The lines that have ``keys``, with these replaced by their set's name, signature, size and ``prefix``."""
 
-    def signature(*words: int) -> Column:
-        # A key's last byte picks one of 256 bits. The first word of the signature folds all four together.
-        masks = ", ".join(f"shiftleft({int(byte // 64 in words)}L, {byte % 64})" for byte in range(256))
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ array({masks})[key & 255L])")
+    def signature(hashes: Column) -> Column:
+        # A shift reads only the last six bits of its distance.
+        return F.aggregate(hashes, zero, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", zero + 1, at)))
 
-    size = F.size("keys")
+    zero, size, hashes = F.lit(0).cast("long"), F.array_size("keys"), F.transform("keys", lambda key: F.hash(key))
+    # Sorted in among the borders, the hashes fall into four slices, so that each is visited for one word only.
+    in_order = F.sort_array(F.concat(hashes, F.lit(_QUARTER_BORDERS)))
+    cuts = [F.lit(0), *[F.array_position("in_order", border) for border in _QUARTER_BORDERS], F.size("in_order") + 1]
+    words = [signature(F.slice("in_order", start + 1, end - start - 1)) for start, end in pairwise(cuts)]
+    full = dict(zip(("bits_0", *_WIDE), words))
     summary = F.struct(
         F.xxhash64("keys").alias("set_hash"),
-        signature(0, 1, 2, 3).alias("bits"),
-        *[F.when(size >= wide_from, signature(word)).alias(name) for word, name in enumerate(_WIDE, 1)],
+        F.coalesce(reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, full)), signature(hashes)).alias("bits"),
+        *_WIDE,
         size.cast("long").alias("size"),
         F.slice("keys", 1, (size - _suffix_size(size, threshold)).cast("int")).alias("prefix"),
     )
-    return lines.select("place", "line", F.inline(F.when(size > 0, F.array(summary))))
+    signed = lines.withColumn("in_order", F.when(size >= wide_from, in_order)).withColumns(full)
+    return signed.select("place", "line", F.inline(F.when(size > 0, F.array(summary))))
 
 
 def _suffix_size(size: Column, threshold: Fraction) -> Column:

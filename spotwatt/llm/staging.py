@@ -28,7 +28,7 @@ _WHILE_WRITING = {
 def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return a scan of it."""
     spark = rows.sparkSession
-    with _settings(spark, _WHILE_WRITING):
+    with session_settings(spark, _WHILE_WRITING):
         rows.write.options(**(options or {})).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -80,7 +80,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings inside the block, and restore the earlier ones after it."""
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

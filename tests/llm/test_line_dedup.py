@@ -72,6 +72,21 @@ def test_no_row_carries_the_frequency_table(spark):
     assert "scalar-subquery" in plan and " AS levels" not in plan
 
 
+def test_tokens_ignore_any_amount_of_white_space(spark):
+    lines = ["a b", " A b ", "a   b", "\ta\v\fb\r", "", " ", " \t ", "\x01", "\x00 É"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line STRING")
+    tokens = dict(rows.select("line", line_dedup._tokens(rows.line)).collect())
+    assert tokens == {line: line.lower().split() or None for line in lines}
+
+
+def test_a_full_signature_folds_into_the_short_one(spark):
+    lines = [(size, " ".join(map(str, range(size)))) for size in (1, 2, 3, 63, 64, 700)]
+    rows = spark.createDataFrame(lines, "place INT, line STRING")
+    keyed = line_dedup._TokenOrder(rows.toDF("place", "text"), RARITY_BITS).with_keys(rows)
+    full, short = (line_dedup._summarized(keyed, Fraction(4, 5), wide_from) for wide_from in (0, 1000))
+    assert dict(full.select("size", "bits").collect()) == dict(short.select("size", "bits").collect())
+
+
 def test_empty_table_and_bad_threshold(spark):
     nothing = spark.createDataFrame([], DOCS)
     assert drop_repeated_lines(nothing, rarity_bits=RARITY_BITS).count() == 0
