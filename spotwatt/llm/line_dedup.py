@@ -29,6 +29,8 @@ RARITY_BITS = 21
 # A token's key is its frequency level above 56 bits of its hash, so sorting keys sorts by rarity.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
+# Narrower bands of size compare fewer pairs, but copy more entries into a second band.
+_BAND_RATIO = 1.6
 # From this many tokens a 64-bit signature fills up, and a line gets three more words of it.
 _WIDE_FROM = 64
 _WIDE = ("bits_1", "bits_2", "bits_3")
@@ -119,11 +121,13 @@ def _later_matches(texts: DataFrame, threshold: Fraction, order: _TokenOrder) ->
         return named.groupBy(*_SET).agg(F.min("place").alias("first"))
 
     # Equal sets collapse before anything is compared; only the first line of each can stay.
-    repeated = store(first_lines(lines.groupBy(*_SET).count().where(F.col("count") > 1)), "repeated")
-    copies = lines.join(broadcast_if_small(repeated), _SET).where(F.col("place") != F.col("first")).select("place")
+    repeated = first_lines(lines.groupBy(*_SET).count().where(F.col("count") > 1))
+    repeated = broadcast_if_small(store(repeated, "repeated"))
+    copies = lines.join(repeated, _SET).where(F.col("place") != F.col("first")).select("place")
 
     # Only the few lines that pass the filters with any other are fetched again, and get the full signature.
-    suspects = _lines_at(texts, first_lines(_sets_with_candidates(lines, threshold)).select("first").toDF("place"))
+    suspects = first_lines(_sets_with_candidates(lines, repeated, threshold))
+    suspects = _lines_at(texts, suspects.select("first").toDF("place"))
     suspects = store(_summarized(order.with_keys(suspects), threshold, wide_from=0), "suspects")
     by_leader = store(_verified(_pairs_with_leaders(suspects, threshold), suspects, threshold), "matched")
     undecided = suspects.join(broadcast_if_small(by_leader), "place", "left_anti")
@@ -182,9 +186,22 @@ def _hot_tokens(lines: DataFrame) -> DataFrame | None:
     return find_hot_keys(sets.select(F.explode("prefix").alias("token")), ["token"])
 
 
-def _join_on_token(mine: DataFrame, theirs: DataFrame, hot: DataFrame | None, condition: Column, how: str) -> DataFrame:
-    """Join entries ``a`` to entries ``b``, dealing those of ``b`` out to several tasks under a hot token."""
-    condition &= F.col("a.token") == F.col("b.token")
+def _in_bands(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each entry a ``slot``, made of its token and a band, for every band in which it can find a match.
+
+    A pair belongs to the band of its summed size. For either entry, the length filter bounds that sum from below and
+    the position filter from above, so most pairs that these would reject never meet.
+    """
+    both = threshold.numerator + threshold.denominator
+    least = F.call_function("div", F.col("size") * both, F.lit(threshold.denominator))
+    most = F.call_function("div", F.col("left") * both, F.lit(threshold.numerator))
+    bands = F.sequence(*[F.floor(F.log(size) / math.log(_BAND_RATIO)) for size in (least, most)])
+    banded = entries.withColumn("band", F.explode(bands))
+    return banded.withColumn("slot", F.col("token").bitwiseXOR(F.col("band"))).drop("band")
+
+
+def _join_entries(mine: DataFrame, theirs: DataFrame, hot: DataFrame | None, condition: Column, how: str) -> DataFrame:
+    """Join entries ``a`` to entries ``b`` of the same token, dealing those of ``b`` out to several tasks if hot."""
     if hot is not None:
         mine, theirs = copied_per_salt(mine, hot, ["token"]), with_salt(theirs, hot, ["token"], "set_hash")
         condition &= F.col("a._salt") == F.col("b._salt")
@@ -206,18 +223,22 @@ def _flipped_bits() -> tuple[Column, Column]:
 def _may_match(threshold: Fraction, most_shared: str) -> Column:
     """Whether entries ``a`` and ``b`` pass the bitmap filter, and the length (``size``) or position (``left``) one."""
     both_sizes, (folded, full) = F.col("a.size") + F.col("b.size"), _flipped_bits()
+    weight, slack = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
     return (
-        _reaches(both_sizes - folded, 2 * both_sizes, threshold)
+        (folded * weight <= both_sizes * slack)
         & _reaches(F.least(f"a.{most_shared}", f"b.{most_shared}"), both_sizes, threshold)
-        & _reaches(both_sizes - full, 2 * both_sizes, threshold)
+        & (full * weight <= both_sizes * slack)
     )
 
 
-def _sets_with_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _sets_with_candidates(lines: DataFrame, repeated: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that pass the filters with some other set. The semi-join stops at an entry's first candidate."""
-    entries = _entries(lines.select(*_SUMMARY, "prefix").distinct())
-    is_candidate = _may_match(threshold, "left") & (F.col("a.set_hash") != F.col("b.set_hash"))
-    return _join_on_token(entries, entries, _hot_tokens(lines), is_candidate, "left_semi").select(*_SET).distinct()
+    sets = lines.select(*_SUMMARY, "prefix")
+    sets = sets.join(repeated, _SET, "left_anti").union(sets.join(repeated, _SET, "left_semi").distinct())
+    entries = _in_bands(_entries(sets), threshold)
+    meet = (F.col("a.slot") == F.col("b.slot")) & _may_match(threshold, "left")
+    is_candidate = meet & (F.col("a.set_hash") != F.col("b.set_hash"))
+    return _join_entries(entries, entries, _hot_tokens(lines), is_candidate, "left_semi").select(*_SET).distinct()
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -240,9 +261,9 @@ def _pairs_with_leaders(suspects: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _pairs_with_all(undecided: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each undecided line with every earlier line that passes the filters."""
-    condition = _may_match(threshold, "size") & (F.col("b.place") < F.col("a.place"))
+    meet = (F.col("a.token") == F.col("b.token")) & _may_match(threshold, "size")
     mine, theirs = _entries(undecided, "place"), _entries(suspects, "place")
-    joined = _join_on_token(mine, theirs, _hot_tokens(suspects), condition, "inner")
+    joined = _join_entries(mine, theirs, _hot_tokens(suspects), meet & (F.col("b.place") < F.col("a.place")), "inner")
     # Up to the end of the prefix that ends first, the join has seen every shared token.
     unseen = _suffix_size(F.max(F.greatest("a.size", "b.size")), threshold)
     after_last_shared = F.min(F.least("a.left", "b.left")) - 1

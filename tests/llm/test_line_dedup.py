@@ -1,4 +1,6 @@
+import math
 import random
+from collections import defaultdict
 from fractions import Fraction
 
 import pytest
@@ -87,6 +89,18 @@ def test_a_full_signature_folds_into_the_short_one(spark):
     assert dict(full.select("size", "bits").collect()) == dict(short.select("size", "bits").collect())
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(4, 5), Fraction(1)])
+def test_entries_that_pass_the_position_filter_share_a_band(spark, threshold):
+    entries = [(size, left) for size in range(1, 50) for left in range(1, size + 1) if left >= threshold * size]
+    rows = spark.createDataFrame([(0, *entry) for entry in entries], "token BIGINT, size BIGINT, left BIGINT")
+    slots = defaultdict(set)
+    for row in line_dedup._in_bands(rows, threshold).collect():
+        slots[row.size, row.left].add(row.slot)
+    least_shared = [math.ceil(both * threshold / (1 + threshold)) for both in range(100)]
+    passing = [(a, b) for a in entries for b in entries if min(a[1], b[1]) >= least_shared[a[0] + b[0]]]
+    assert passing and all(slots[a] & slots[b] for a, b in passing)
+
+
 def test_empty_table_and_bad_threshold(spark):
     nothing = spark.createDataFrame([], DOCS)
     assert drop_repeated_lines(nothing, rarity_bits=RARITY_BITS).count() == 0
