@@ -7,8 +7,9 @@ Everything runs in the JVM.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,8 @@ class MiningParams:
 
     Its bad URLs must number at least ``min_count`` and ``min_support`` of all labelled URLs, and its confidence
     must exceed ``min_confidence`` by more than chance explains. A basket of n items holds 2^n combinations, so
-    candidates are mined from each URL's ``basket_tokens`` most telling tokens; they are then counted on all tokens.
+    FP-growth gets each URL's ``basket_tokens`` most telling tokens, and an exact search by levels covers the URLs
+    that have more. The rules are the same for any such number.
     """
 
     min_support: float = 0.001
@@ -75,19 +77,22 @@ def mine_rules(labelled: DataFrame, params: MiningParams = MiningParams()) -> Da
     def mine() -> DataFrame:
         examples = labelled.where(F.isnotnull("bad")).groupBy(F.sort_array(url_tokens("url")).alias("url_tokens"))
         examples = store(examples.agg(F.count_if("bad").alias("n_bad"), F.count("*").alias("n_all")), "examples")
-        totals = F.sum("n_bad").alias("n_bad"), F.sum("n_all").alias("n_all")
-        least = max(params.min_count, math.ceil(params.min_support * (examples.agg(*totals).first().n_all or 0)))
+        least = max(params.min_count, math.ceil(params.min_support * (examples.agg(*_totals()).first().n_all or 0)))
+        is_frequent = F.col("n_bad") >= least
+        is_confident = _lower_bound(F.col("n_bad"), F.col("n_all")) >= params.min_confidence
         postings = examples.withColumn("token", F.explode("url_tokens"))
-        frequent = postings.groupBy("token").agg(*totals).where(F.col("n_bad") >= least)
+        frequent = postings.groupBy("token").agg(*_totals()).where(is_frequent)
         frequent = frequent.select("token", F.col("n_bad") / F.col("n_all"), "n_all").toDF("token", "badness", "n_urls")
         frequent = broadcast_if_small(store(frequent, "tokens"))
 
         telling = F.sort_array(F.collect_list(F.struct("badness", "token")), asc=False)["token"]
+        by_rarity = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"].alias("by_rarity")
         baskets = postings.where(F.col("n_bad") > 0).join(frequent, "token").groupBy("url_tokens", "n_bad")
-        baskets = baskets.agg(F.slice(telling, 1, params.basket_tokens).alias("items"))
+        baskets = store(baskets.agg(F.slice(telling, 1, params.basket_tokens).alias("items"), by_rarity), "baskets")
+        overfull = baskets.where(F.size("by_rarity") > params.basket_tokens).select("by_rarity").toDF("url_tokens")
         # FP-growth takes no weights, so every bad row is given its basket again.
         bad_rows = labelled.where("bad").select(F.sort_array(url_tokens("url")).alias("url_tokens"))
-        baskets = bad_rows.join(broadcast_if_small(store(baskets, "baskets")), "url_tokens")
+        baskets = bad_rows.join(broadcast_if_small(baskets.select("url_tokens", "items")), "url_tokens")
         baskets = store(baskets.select("items"), "baskets")
         n_baskets = baskets.count()
         if n_baskets < least:
@@ -97,10 +102,11 @@ def mine_rules(labelled: DataFrame, params: MiningParams = MiningParams()) -> Da
         members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
         rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
         candidates = store(members.join(frequent, "token").groupBy("tokens").agg(rarest), "candidates")
-        counted = _matches(examples, candidates).groupBy("token", "tokens").agg(*totals)
-        confident = counted.where(_lower_bound(F.col("n_bad"), F.col("n_all")) >= params.min_confidence)
+        counted = _matches(examples, candidates).groupBy("token", "tokens").agg(*_totals()).where(is_confident)
+        confident = reduce(DataFrame.union, _search_levels(overfull, examples, is_frequent, is_confident), counted)
         confidence = (F.col("n_bad") / F.col("n_all")).alias("confidence")
-        rules = store(confident.select("token", "tokens", F.col("n_bad").alias("support"), confidence), "rules")
+        rules = confident.select("token", "tokens", F.col("n_bad").alias("support"), confidence)
+        rules = store(rules.distinct(), "rules")
         implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules)
         implied = implied.where(F.size("tokens") < F.size("url_tokens")).select(F.col("url_tokens").alias("tokens"))
         return rules.join(implied, "tokens", "left_anti").select(*rules.columns)
@@ -151,6 +157,30 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return probed.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
+def _search_levels(
+    baskets: DataFrame, examples: DataFrame, is_frequent: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """The rules within the baskets' ``url_tokens``, which come rarest first, found by adding a token at a time.
+
+    A combination stops growing once it is too rare, is a rule, or fits the same URLs as it did without its last token.
+    Any longer one would be too rare or implied by a shorter rule, so tokens that always come together cost only pairs.
+    """
+    singles = baskets.select(F.explode("url_tokens").alias("token"))
+    level = singles.select("token", F.array("token").alias("tokens"), F.lit(math.inf).alias("n_before"))
+    while not (level := store(level.distinct(), "candidates")).isEmpty():
+        counted = _matches(examples, level).groupBy(*level.columns).agg(*_totals())
+        counted = store(counted.where(is_frequent & (F.col("n_all") < F.col("n_before"))), "combinations")
+        yield counted.where(is_confident).select("token", F.sort_array("tokens").alias("tokens"), "n_bad", "n_all")
+        after_last = F.array_position("url_tokens", F.element_at("tokens", -1)).cast("int") + 1
+        later = F.explode(F.slice("url_tokens", after_last, F.size("url_tokens")))
+        grown = _matches(baskets, counted.where(~is_confident)).withColumn("next", later)
+        level = grown.select("token", F.array_append("tokens", F.col("next")), "n_all").toDF(*level.columns)
+
+
+def _totals() -> tuple[Column, Column]:
+    return F.sum("n_bad").alias("n_bad"), F.sum("n_all").alias("n_all")
+
+
 def _lower_bound(n_bad: Column, n_all: Column) -> Column:
     """Wilson's lower bound on the share of bad URLs."""
     spread = _Z * F.sqrt(n_bad * (1 - n_bad / n_all) + _Z**2 / 4)

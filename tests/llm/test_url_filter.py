@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 
 from spotwatt.llm.queries import URL_RULES
-from spotwatt.llm.url_filter import judge_urls, mine_rules, rules_table
+from spotwatt.llm.url_filter import MiningParams, judge_urls, mine_rules, rules_table
 from tests.llm.corpora import in_any_order
 
 LABELLED = "url STRING, bad BOOLEAN"
@@ -53,6 +53,18 @@ def test_a_repeated_url_of_many_tokens_does_not_blow_up_the_mining(spark):
     assert {len(rule.tokens) for rule in rules.collect()} == {1}
 
 
+@pytest.mark.parametrize("basket_tokens", [1, 10])
+def test_rules_beyond_the_basket_are_found(spark, basket_tokens):
+    # Made up for the test: "x", "y" and "z" are bad only together, and twelve words of each half of the bad URLs
+    # are more telling on their own without ever making a rule.
+    halves = ["/".join(f"{half}{no}" for no in range(12)) for half in "uv"]
+    rows = [(f"http://a.test/{half}/x/y/z", True) for half in halves] * 20
+    rows += [(f"http://a.test/{half}/{pair}", False) for half in halves for pair in ("x/y", "x/z", "y/z")] * 20
+    rows += [(f"http://a.test/{word}", False) for word in "xyz"] * 200
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED), MiningParams(basket_tokens=basket_tokens)).collect()
+    assert [(rule.tokens, rule.support, rule.confidence) for rule in rules] == [(["path:x", "path:y", "path:z"], 40, 1)]
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], LABELLED)
     rules = mine_rules(nothing)
