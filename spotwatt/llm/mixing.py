@@ -6,7 +6,7 @@ probability. All of it is plain DataFrame code, and the documents themselves are
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 # Weights by value, or an exponent for the values' present shares: 1 keeps them, 0 makes them equal.
 Target = Mapping[Any, float] | float
 
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_TEST = 5
 _NOTABLE_MISS = 0.02
 # Keeps the factor of a cell finite when targets contradict each other.
 _MAX_FACTOR = 1e6
@@ -65,21 +65,22 @@ def rake(
         cell = [F.col(name).alias(alias) for alias, name in dimensions.items()]
         cells = store(docs.groupBy(*cell).agg(F.sum(F.greatest(tokens, F.lit(0))).alias("cell_tokens")), "cells")
         n_cells, n_tokens = cells.agg(F.count("*"), F.sum("cell_tokens")).first()
-
-        def laid_out(table: DataFrame) -> DataFrame:
-            # So few cells are fitted in one task, where the windows need no shuffle.
-            return table.coalesce(1) if n_cells <= TASK_ROWS.of(spark) else table
-
-        budget = keep_share * (n_tokens or 0)
-        wanted = {f"{alias}_wanted": budget * _share(cells, alias, targets[name]) for alias, name in dimensions.items()}
-        fitted = laid_out(cells).withColumns(wanted | {"factor": F.lit(float(keep_share))})
-        for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-            for _ in range(_SWEEPS_PER_JOB):
-                fitted = fitted.withColumn("before", _probability())
-                for alias in dimensions:
-                    fitted = fitted.withColumn("factor", _scaled_to_marginal(alias))
-            fitted = laid_out(store(fitted, "cells"))
-            if fitted.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
+        # So few cells are fitted in one task, several sweeps to a job. The arithmetic is the same either way.
+        are_few = n_cells <= TASK_ROWS.of(spark)
+        with_totals = _totals_in_one_task if are_few else _totals_by_join
+
+        fitted, budget = cells.withColumn("factor", F.lit(float(keep_share))), keep_share * (n_tokens or 0)
+        for alias, name in dimensions.items():
+            fitted = with_totals(fitted, alias, supply=F.col("cell_tokens"))
+            fitted = fitted.withColumn(f"{alias}_wanted", budget * _share(cells, alias, targets[name])).drop("supply")
+        for sweep_no in range(1, max_sweeps + 1):
+            fitted = fitted.withColumn("before", _probability())
+            for alias in dimensions:
+                fitted = _scaled_to_marginal(fitted, alias, with_totals)
+            is_tested = sweep_no % _SWEEPS_PER_TEST == 0
+            if is_tested or not are_few:
+                fitted = store(fitted, "cells")
+            if is_tested and fitted.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
                 break
         _warn_of_missed_targets(fitted, dimensions)
         values = [F.col(alias).alias(name) for alias, name in dimensions.items()]
@@ -111,8 +112,20 @@ def _probability() -> Column:
     return F.least("factor", F.lit(1.0))
 
 
+def _totals_in_one_task(cells: DataFrame, dimension: str, **amounts: Column) -> DataFrame:
+    """Add to each of a few cells the sums of the amounts over all cells with its value of the dimension."""
+    value = Window.partitionBy(dimension)
+    return cells.coalesce(1).withColumns({name: F.sum(amount).over(value) for name, amount in amounts.items()})
+
+
+def _totals_by_join(cells: DataFrame, dimension: str, **amounts: Column) -> DataFrame:
+    """The same for any number of cells: sums are taken before the shuffle, so a hot value never meets in one task."""
+    totals = cells.groupBy(dimension).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    return join_null_safe(cells, broadcast_if_small(store(totals, "marginal")), [dimension], "inner")
+
+
 def _share(cells: DataFrame, dimension: str, target: Target) -> Column:
-    """For a cell, the share of the sample that its value of the dimension should have."""
+    """For a cell whose value of the dimension has ``supply`` tokens, the share of the sample due to that value."""
 
     def weight(supply: Column) -> Column:
         if not isinstance(target, Mapping):
@@ -126,17 +139,22 @@ def _share(cells: DataFrame, dimension: str, target: Target) -> Column:
 
     weights = cells.groupBy(dimension).agg(weight(F.sum("cell_tokens")).alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0]
-    return weight(F.sum("cell_tokens").over(Window.partitionBy(dimension))) / (total or 1.0)
-
-
-def _scaled_to_marginal(dimension: str) -> Column:
-    """A cell's factor after one step of raking. To raise a marginal, only cells that aren't used up can grow."""
-    value, factor, wanted = Window.partitionBy(dimension), F.col("factor"), F.col(f"{dimension}_wanted")
-    used_up = F.sum(F.when(factor >= 1, F.col("cell_tokens")).otherwise(0)).over(value)
-    growing = F.sum(F.when(factor < 1, F.col("cell_tokens") * factor).otherwise(0.0)).over(value)
+    return weight(F.col("supply")) / (total or 1.0)
+
+
+def _scaled_to_marginal(cells: DataFrame, dimension: str, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    """The cells after one step of raking. To raise a marginal, only cells that aren't used up can grow."""
+    factor, wanted, used_up, growing = map(F.col, ("factor", f"{dimension}_wanted", "used_up", "growing"))
+    summed = with_totals(
+        cells,
+        dimension,
+        used_up=F.when(factor >= 1, F.col("cell_tokens")).otherwise(0),
+        growing=F.when(factor < 1, F.col("cell_tokens") * factor).otherwise(0.0),
+    )
     step = F.when(wanted > used_up + growing, F.try_divide(wanted - used_up, growing))
     step = step.when(wanted > 0, F.try_divide(wanted, used_up + growing)).otherwise(0.0)
-    return F.least(factor * F.coalesce(step, F.lit(1.0)), F.lit(_MAX_FACTOR))
+    scaled = F.least(factor * F.coalesce(step, F.lit(1.0)), F.lit(_MAX_FACTOR))
+    return summed.withColumn("factor", scaled).drop("used_up", "growing")
 
 
 def _warn_of_missed_targets(fitted: DataFrame, dimensions: Mapping[str, str]) -> None:

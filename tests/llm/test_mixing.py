@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from spotwatt.llm import mixing
 from spotwatt.llm.mixing import lexical_topic, mix, rake, word_count
 
 PROFILES = "doc_id BIGINT, source STRING, lang STRING, topic INT, n_tokens BIGINT"
@@ -40,6 +41,17 @@ def test_the_sample_does_not_depend_on_the_layout(profiles, request):
     assert sample(profiles.repartition(5)) == before
 
 
+def test_many_cells_are_raked_alike_without_meeting_in_one_task(profiles, request, monkeypatch):
+    def probabilities():
+        cells = rake(profiles, {"source": TARGETS["source"], "n_tokens": 0.8}, 0.4, max_sweeps=2).collect()
+        return {(cell.source, cell.n_tokens): cell.probability for cell in cells}
+
+    in_one_task = probabilities()
+    request.getfixturevalue("as_if_large")
+    monkeypatch.delattr(mixing, "_totals_in_one_task")
+    assert probabilities() == pytest.approx(in_one_task, abs=2e-9)
+
+
 def test_a_value_that_is_too_small_for_its_target_is_kept_whole(spark, caplog):
     docs = spark.createDataFrame([(1, "tiny", "en", 0, 1), (2, "huge", "en", 0, 999)], PROFILES)
     cells = rake(docs, {"source": 0.0}, 0.5)
