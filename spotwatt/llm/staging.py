@@ -4,8 +4,11 @@ A stored table survives a lost executor and cuts the lineage. It also makes a jo
 execution splits a hot key over many tasks only if neither side comes straight from an aggregation.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,10 @@ _WHILE_WRITING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Per session and setting, a stack of the values that open blocks have replaced.
+_replaced: WeakKeyDictionary[SparkSession, defaultdict[str, list[str]]] = WeakKeyDictionary()
+_settings_lock = Lock()
+
 
 def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return a scan of it."""
@@ -81,12 +88,15 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings inside the block, and restore the earlier ones after it."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply the settings inside the block. Of blocks that overlap in several threads, the last to end undoes them."""
+    with _settings_lock:
+        replaced = _replaced.setdefault(spark, defaultdict(list))
+        for key, value in settings.items():
+            replaced[key].append(spark.conf.get(key))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _settings_lock:
+            for key in settings:
+                spark.conf.set(key, replaced[key].pop())
