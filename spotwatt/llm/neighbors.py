@@ -6,19 +6,21 @@ A list that is saturated with links, that is neighbours at or above the threshol
 
 A vector that saturates even the longest list lies in a crowd. Crowds are never written out as pairs: every
 comparison leaves a spanning forest of the links that it saw, and links within a crowd are counted exactly, in blocks.
-An audit against brute force measures the recall, and the search goes on from new seeds while it is too low.
+A bucket too large for a task is compared in pairs of blocks, so any two vectors that share a bucket meet.
+
+An audit against brute force measures the recall, and the search goes on from new seeds while it is too low. If the
+last seeding still falls short, all vectors are compared with each other in blocks, which is exact.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.llm.batches import Group, map_groups
@@ -38,7 +40,7 @@ class DescentParams:
 
     Lists start at ``list_size`` and double up to ``max_list_size``. Seeding buckets hold about ``bucket_rows``
     vectors, and no comparison takes many more than twice ``block_rows``. The audit compares ``audit_rows`` vectors,
-    drawn by hash, with all others.
+    drawn by hash, with all others. A recall below ``min_recall`` after ``max_seedings`` starts the exact comparison.
     """
 
     min_cosine: float = 0.9
@@ -67,6 +69,14 @@ class NeighborGraph:
     recall: float
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The neighbour lists so far, and edges that span every link seen, listed or not."""
+
+    lists: DataFrame
+    forest: DataFrame
+
+
 def near_duplicate_vectors(embeddings: DataFrame, params: DescentParams = DescentParams()) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id``, ``kept`` and ``audit_recall``.
 
@@ -103,23 +113,41 @@ def near_duplicate_vectors(embeddings: DataFrame, params: DescentParams = Descen
 def neighbor_graph(points: DataFrame, params: DescentParams = DescentParams()) -> NeighborGraph:
     """Search a stored table of distinct ``id``, finite non-zero ``vector`` and ``weight``."""
     n_points, vectors = points.count(), broadcast_if_small(points.select("id", "vector"))
-    lists, forests = None, []
+    progress = None
     for seeding_no in range(params.max_seedings):
-        groups = _buckets(points, n_points, params, seeding_no)
-        for step_no in range(1 + params.max_steps):
-            found = store(_compare(groups, params), "comparisons")
-            forests.append(found.where(F.isnull("cosine")).select("id", "neighbor"))
-            lists = store(_merged(lists, found.where(F.isnotnull("cosine")), params), "neighbors")
-            links = lists.where(F.col("cosine") >= params.min_cosine)
-            if step_no and links.where("is_new").isEmpty():
+        buckets, hot_buckets = _in_blocks(_buckets(points, n_points, params, seeding_no), params)
+        seeds = buckets.withColumns({"floor": F.lit(_ANY_NEIGHBOR), "is_new": F.lit(True)})
+        progress = _advanced(progress, _compare(_within_blocks(seeds), params), params)
+        if hot_buckets is not None:
+            across = _block_pairs(_with_floors(hot_buckets, progress.lists)).where(F.col("low") != F.col("high"))
+            progress = _advanced(progress, _compare(across, params), params)
+        for _ in range(params.max_steps):
+            groups = _neighborhoods(progress.lists, params).join(vectors, "id")
+            progress = _advanced(progress, _compare(groups, params), params)
+            # A better neighbour may lead to a link even if it is none itself.
+            if progress.lists.where("is_new").isEmpty():
                 break
-            groups = _neighborhoods(lists, params).join(vectors, "id")
-        nodes = store(_nodes(points, links, connected_components(reduce(DataFrame.union, forests)), params), "nodes")
-        recall = _audit(points, nodes, params)
-        if recall >= params.min_recall:
-            break
-        logger.warning("the audit found a recall of %.3f after %d seedings", recall, seeding_no + 1)
-    return NeighborGraph(links.select("id", "neighbor", "cosine"), nodes, recall)
+        graph = _audited_graph(points, progress, params)
+        if graph.recall >= params.min_recall:
+            return graph
+        logger.warning("the audit found a recall of %.3f after %d seedings", graph.recall, seeding_no + 1)
+    logger.warning("comparing all %d vectors with each other", n_points)
+    everything, _ = _in_blocks(points.select(F.size("vector").alias("group"), "id", "vector"), params)
+    found = _compare(_block_pairs(_with_floors(everything, progress.lists)), params)
+    return _audited_graph(points, _advanced(progress, found, params), params)
+
+
+def _advanced(progress: _Progress | None, found: DataFrame, params: DescentParams) -> _Progress:
+    """The progress after taking in what a comparison found."""
+    proposals, forest = found.where(F.isnotnull("cosine")), found.where(F.isnull("cosine")).select("id", "neighbor")
+    lists = store(_merged(progress.lists if progress else None, proposals, params), "neighbors")
+    return _Progress(lists, progress.forest.union(forest) if progress else forest)
+
+
+def _audited_graph(points: DataFrame, progress: _Progress, params: DescentParams) -> NeighborGraph:
+    links = progress.lists.where(F.col("cosine") >= params.min_cosine)
+    nodes = store(_nodes(points, links, connected_components(progress.forest), params), "nodes")
+    return NeighborGraph(links.select("id", "neighbor", "cosine"), nodes, _audit(points, nodes, params))
 
 
 def _buckets(points: DataFrame, n_points: int, params: DescentParams, seeding_no: int) -> DataFrame:
@@ -138,14 +166,39 @@ def _buckets(points: DataFrame, n_points: int, params: DescentParams, seeding_no
 
     codes = F.posexplode(F.arrow_udf(sides, "array<bigint>")("vector"))
     coded = points.select("id", "vector", codes.alias("table", "code"))
-    members = coded.select(F.xxhash64(F.size("vector"), "table", "code").alias("group"), "id", "vector")
-    hot_buckets = find_hot_keys(members, ["group"], params.block_rows)
-    if hot_buckets is None:
-        members = members.withColumn("_salt", F.lit(0))
-    else:
-        # Each table deals a crowd out differently, which keeps its parts connected.
-        members = with_salt(members.withColumn("draw", F.xxhash64("group", "id")), hot_buckets, ["group"], "draw")
-    return members.withColumns({"floor": F.lit(_ANY_NEIGHBOR), "is_new": F.lit(True)})
+    return coded.select(F.xxhash64(F.size("vector"), "table", "code").alias("group"), "id", "vector")
+
+
+def _in_blocks(members: DataFrame, params: DescentParams) -> tuple[DataFrame, DataFrame | None]:
+    """Every member with its ``block`` among its group's ``n_blocks``, and those in groups of several, if any."""
+    hot_groups = find_hot_keys(members, ["group"], params.block_rows)
+    if hot_groups is None:
+        return members.withColumns({"n_blocks": F.lit(1), "block": F.lit(0)}), None
+    sized = members.join(hot_groups, "group", "left").withColumn("n_blocks", F.coalesce("_n_salts", F.lit(1)))
+    dealt = sized.drop("_n_salts").withColumn("block", _block_among("n_blocks"))
+    return dealt, dealt.where(F.col("n_blocks") > 1)
+
+
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(n_blocks))
+
+
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """Pair each block with itself."""
+    return members.withColumns({"low": F.col("block"), "high": F.col("block")})
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Repeat each member for every pair of blocks, ``low`` and ``high``, that its own is one of."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def _with_floors(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """Mark all members as new, and let each propose only neighbours that its list would take."""
+    floors = broadcast_if_small(lists.where(F.col("rank") == 1).select("id", "floor"))
+    floor = F.coalesce("floor", F.lit(_ANY_NEIGHBOR))
+    return members.join(floors, "id", "left").withColumns({"floor": floor, "is_new": F.lit(True)})
 
 
 def _neighborhoods(lists: DataFrame, params: DescentParams) -> DataFrame:
@@ -159,31 +212,40 @@ def _neighborhoods(lists: DataFrame, params: DescentParams) -> DataFrame:
         listed = copied_per_salt(listed, hubs, ["group"]).drop("_n_salts")
         members = listed.unionByName(with_salt(listers, hubs, ["group"], "id"))
     members = members.groupBy("group", "_salt", "id").agg(F.max("is_new").alias("is_new"))
+    members = _within_blocks(members.withColumnRenamed("_salt", "block"))
     return members.join(broadcast_if_small(lists.where(F.col("rank") == 1).select("id", "floor")), "id")
 
 
 def _compare(groups: DataFrame, params: DescentParams) -> DataFrame:
-    """Within each group, every member's best new neighbours, and with a null cosine a forest of the links seen."""
-
-    def compare(group: Group) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, is_new = group["id"], group["is_new"]
-        cosines = _cosines(group["vector"], group["vector"])
-        np.fill_diagonal(cosines, -np.inf)
-        cosines[~(is_new[:, None] | is_new)] = -np.inf
-        is_link = cosines >= params.min_cosine
-        roots = local_roots(len(ids), *np.nonzero(is_link))
-        wanted = cosines > group["floor"][:, None]
-        if len(ids) > 2 * params.list_size:
+    """Store, for each pair of blocks, every member's best new neighbours, and with a null cosine a forest of links."""
+
+    def wanted(cosines: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+        is_wanted, is_link = cosines > floors[:, None], cosines >= params.min_cosine
+        if cosines.shape[1] > 2 * params.list_size and is_wanted.any():
             near = np.where(is_link, -np.inf, cosines)
             is_nearest = near >= np.partition(near, -params.list_size, axis=1)[:, -params.list_size, None]
-            wanted &= np.where(is_link, np.cumsum(is_link, axis=1) <= params.max_list_size, is_nearest)
-        members, neighbors = np.nonzero(wanted)
+            is_wanted &= np.where(is_link, np.cumsum(is_link, axis=1) <= params.max_list_size, is_nearest)
+        return np.nonzero(is_wanted)
+
+    def compare(group: Group) -> list[np.ndarray]:
+        ids, is_new, is_one_block = group["id"], group["is_new"], group["low"][0] == group["high"][0]
+        low, high = (np.flatnonzero(group["block"] == group[side]) for side in ("low", "high"))
+        low_vectors = group["vector"][low]
+        cosines = _cosines(low_vectors, low_vectors if is_one_block else group["vector"][high])
+        cosines[(low[:, None] == high) | ~(is_new[low, None] | is_new[high])] = -np.inf
+        left, right = np.nonzero(cosines >= params.min_cosine)
+        roots = local_roots(len(ids), low[left], high[right])
         tied = np.flatnonzero(ids[roots] != ids)
-        values = np.append(cosines[members, neighbors], np.full(len(tied), np.nan))
-        return ids[np.append(members, tied)], ids[np.append(neighbors, roots[tied])], values
+        found = [(ids[tied], ids[roots[tied]], np.full(len(tied), np.nan))]
+        directions = [(low, high, cosines)] if is_one_block else [(low, high, cosines), (high, low, cosines.T)]
+        for own, other, values in directions:
+            members, neighbors = wanted(values, group["floor"][own])
+            found.append((ids[own[members]], ids[other[neighbors]], values[members, neighbors]))
+        return [np.concatenate(parts) for parts in zip(*found)]
 
-    rows = groups.select("group", "_salt", "id", "vector", "floor", "is_new")
-    return map_groups(rows, ["group", "_salt"], "id", compare, "id BIGINT, neighbor BIGINT, cosine DOUBLE")
+    rows = groups.select("group", "low", "high", "block", "id", "vector", "floor", "is_new")
+    compared = map_groups(rows, ["group", "low", "high"], "id", compare, "id BIGINT, neighbor BIGINT, cosine DOUBLE")
+    return store(compared, "comparisons")
 
 
 def _merged(lists: DataFrame | None, proposals: DataFrame, params: DescentParams) -> DataFrame:
@@ -229,10 +291,8 @@ def _count_in_blocks(crowded: DataFrame, min_cosine: float) -> DataFrame:
         weights = group["weight"]
         return group["id"][np.append(low, high)], np.append(is_link @ weights[high], weights[low] @ is_link)
 
-    paired = crowded.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    pair = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    paired = paired.select("component_id", *pair, "block", "id", "vector", "weight")
+    paired = _block_pairs(crowded.withColumn("block", _block_among("n_blocks")))
+    paired = paired.select("component_id", "low", "high", "block", "id", "vector", "weight")
     counts = map_groups(paired, ["component_id", "low", "high"], "id", count, "id BIGINT, n BIGINT")
     return counts.groupBy("id").agg(F.sum("n").alias("n_exact"))
 

@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from spotwatt.llm import neighbors
 from spotwatt.llm.neighbors import DescentParams, near_duplicate_vectors, neighbor_graph
 from spotwatt.llm.staging import store
 from tests.llm.corpora import in_any_order, smallest_reachable
@@ -21,6 +23,16 @@ def true_links(vectors):
     return (units @ units.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+def wrong_rows(spark, vectors, params):
+    """How many vectors get another number of links or another component than by brute force, and the recall."""
+    links = true_links(vectors)
+    roots = smallest_reachable(range(len(vectors)), zip(*np.nonzero(links)))
+    embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
+    found = near_duplicate_vectors(embeddings, params).collect()
+    expected = {(no, links[no].sum(), roots[no], roots[no] == no) for no in range(len(vectors))}
+    return len(expected - {row[:4] for row in found}), found[0].audit_recall
+
+
 def test_crowds_and_copies_are_counted_in_full(spark, as_if_large):
     vectors = clustered([1] * 400 + [2] * 50 + [5, 20, 300], spread=0.04)
     vectors = np.vstack([vectors, np.repeat(vectors[:3], 40, axis=0)])
@@ -47,6 +59,23 @@ def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells(spark):
     assert search(max_steps=0) < 0.85 and search(max_steps=3) > 0.99
 
 
+def test_pairs_meet_in_buckets_of_many_blocks(spark):
+    vectors = clustered([2] * 150, spread=0.001)
+    params = DescentParams(block_rows=15, max_steps=0, audit_rows=0)
+    assert wrong_rows(spark, vectors, params) == (0, 1.0)
+
+
+def test_a_recall_that_stays_too_low_ends_in_an_exact_search(spark, monkeypatch):
+    buckets = neighbors._buckets
+
+    def apart(*args):
+        return buckets(*args).dropDuplicates(["id"]).withColumn("group", F.col("id"))
+
+    monkeypatch.setattr(neighbors, "_buckets", apart)
+    vectors = clustered([1] * 40 + [2] * 30 + [60], spread=0.04)
+    assert wrong_rows(spark, vectors, DescentParams(block_rows=40, max_seedings=1)) == (0, 1.0)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     lonely = [*unusable, [1.0, 0.0, 0.0], [-1.0, 0.0]]
