@@ -6,7 +6,9 @@ A list that is saturated with links, that is neighbours at or above the threshol
 
 A vector that saturates even the longest list lies in a crowd. Crowds are never written out as pairs: every
 comparison leaves a spanning forest of the links that it saw, and links within a crowd are counted exactly, in blocks.
-A bucket too large for a task is compared in pairs of blocks, so any two vectors that share a bucket meet.
+A bucket too large for a task is compared in pairs of blocks, so any two vectors that share a bucket meet. The descent
+can't find its way within a crowd, so a vector that lists a member of one, or shares such a bucket with a member, is
+compared with all of them.
 
 An audit against brute force measures the recall, and the search goes on from new seeds while it is too low. If the
 last seeding still falls short, all vectors are compared with each other in blocks, which is exact.
@@ -39,8 +41,9 @@ class DescentParams:
     """The threshold of a link and the effort spent on finding links.
 
     Lists start at ``list_size`` and double up to ``max_list_size``. Seeding buckets hold about ``bucket_rows``
-    vectors, and no comparison takes many more than twice ``block_rows``. The audit compares ``audit_rows`` vectors,
-    drawn by hash, with all others. A recall below ``min_recall`` after ``max_seedings`` starts the exact comparison.
+    vectors, and no comparison takes many more than twice ``block_rows``. The audit compares ``audit_rows`` vectors in
+    crowds and as many outside, drawn by hash, with all others. If either recall is below ``min_recall`` after
+    ``max_seedings``, the exact comparison starts.
     """
 
     min_cosine: float = 0.9
@@ -61,7 +64,8 @@ class NeighborGraph:
 
     ``links`` has ``id``, ``neighbor`` and ``cosine`` for every link found, in both directions, except that it lists
     only ``max_list_size`` for a vector in a crowd. ``nodes`` has each ``id`` with its full ``n_links``, counted by
-    weight, and its ``component_id``.
+    weight, its ``component_id``, and whether it is ``in_crowd``. ``recall`` is the lower of the audited recalls in
+    and outside crowds.
     """
 
     links: DataFrame
@@ -127,14 +131,15 @@ def neighbor_graph(points: DataFrame, params: DescentParams = DescentParams()) -
             # A better neighbour may lead to a link even if it is none itself.
             if progress.lists.where("is_new").isEmpty():
                 break
-        graph = _audited_graph(points, progress, params)
+        graph, progress = _audited_graph(points, progress, hot_buckets, params)
         if graph.recall >= params.min_recall:
             return graph
         logger.warning("the audit found a recall of %.3f after %d seedings", graph.recall, seeding_no + 1)
     logger.warning("comparing all %d vectors with each other", n_points)
     everything, _ = _in_blocks(points.select(F.size("vector").alias("group"), "id", "vector"), params)
     found = _compare(_block_pairs(_with_floors(everything, progress.lists)), params)
-    return _audited_graph(points, _advanced(progress, found, params), params)
+    graph, _ = _audited_graph(points, _advanced(progress, found, params), None, params)
+    return graph
 
 
 def _advanced(progress: _Progress | None, found: DataFrame, params: DescentParams) -> _Progress:
@@ -144,10 +149,25 @@ def _advanced(progress: _Progress | None, found: DataFrame, params: DescentParam
     return _Progress(lists, progress.forest.union(forest) if progress else forest)
 
 
-def _audited_graph(points: DataFrame, progress: _Progress, params: DescentParams) -> NeighborGraph:
+def _audited_graph(
+    points: DataFrame, progress: _Progress, hot_buckets: DataFrame | None, params: DescentParams
+) -> tuple[NeighborGraph, _Progress]:
+    """Join to each crowd the vectors around it that link with it, until no more do. Then count and audit."""
+    if hot_buckets is not None:
+        hot_buckets = store(hot_buckets.select("group", "id"), "hot-buckets")
+    while True:
+        progress = _Progress(progress.lists, connected_components(progress.forest))
+        placed, crowded = _placed(points, progress, params)
+        if crowded.isEmpty():
+            break
+        found = _compare(_crowds_with_outsiders(placed, crowded, progress.lists, hot_buckets, params), params)
+        # Every link found here joins two components, so the loop ends.
+        if found.where(F.isnull("cosine")).isEmpty():
+            break
+        progress = _advanced(progress, found, params)
     links = progress.lists.where(F.col("cosine") >= params.min_cosine)
-    nodes = store(_nodes(points, links, connected_components(progress.forest), params), "nodes")
-    return NeighborGraph(links.select("id", "neighbor", "cosine"), nodes, _audit(points, nodes, params))
+    nodes = store(_nodes(placed, crowded, links, params), "nodes")
+    return NeighborGraph(links.select("id", "neighbor", "cosine"), nodes, _audit(points, nodes, params)), progress
 
 
 def _buckets(points: DataFrame, n_points: int, params: DescentParams, seeding_no: int) -> DataFrame:
@@ -266,18 +286,45 @@ def _merged(lists: DataFrame | None, proposals: DataFrame, params: DescentParams
     return ranked.where(rank <= capacity).withColumn("floor", floor).drop("n_links")
 
 
-def _nodes(points: DataFrame, links: DataFrame, roots: DataFrame, params: DescentParams) -> DataFrame:
+def _placed(points: DataFrame, progress: _Progress, params: DescentParams) -> tuple[DataFrame, DataFrame]:
+    """All points with their component in a forest of stars, and with ``n_blocks`` those in components with a crowd."""
+    placed = _with_floors(points, progress.lists).withColumn("in_crowd", F.col("floor") == _NO_NEIGHBOR)
+    placed = placed.join(broadcast_if_small(progress.forest.toDF("id", "root")), "id", "left")
+    placed = placed.withColumn("component_id", F.coalesce("root", "id")).drop("root")
+    sizes = placed.groupBy("component_id")
+    sizes = sizes.agg(F.max("in_crowd").alias("crowded"), F.ceil(F.count("*") / params.block_rows).alias("n_blocks"))
+    crowds = broadcast_if_small(store(sizes.where("crowded").drop("crowded"), "crowds"))
+    return placed, store(placed.join(crowds, "component_id"), "crowded")
+
+
+def _crowds_with_outsiders(
+    placed: DataFrame, crowded: DataFrame, lists: DataFrame, hot_buckets: DataFrame | None, params: DescentParams
+) -> DataFrame:
+    """Pair all blocks of a crowd's component with the outsiders that list a member or share a hot bucket with one."""
+    insiders = crowded.withColumnRenamed("component_id", "group")
+    homes = insiders.select(F.col("id").alias("neighbor"), "group", "n_blocks")
+    near = lists.join(homes, "neighbor").select("group", "n_blocks", "id")
+    if hot_buckets is not None:
+        visited = hot_buckets.toDF("bucket", "neighbor").join(homes, "neighbor").drop("neighbor").distinct()
+        sharing = hot_buckets.toDF("bucket", "id").join(broadcast_if_small(store(visited, "crowd-buckets")), "bucket")
+        near = near.unionByName(sharing.drop("bucket"))
+    outsiders = store(near.distinct().join(placed, "id").where(F.col("component_id") != F.col("group")), "outsiders")
+    sizes = outsiders.groupBy("group").agg(F.ceil(F.count("*") / params.block_rows).alias("n_outer"))
+    sizes = broadcast_if_small(store(sizes, "outer-blocks"))
+    # The outsiders' blocks have negative numbers, which makes them the low side of each pair.
+    outsiders = outsiders.join(sizes, "group").withColumn("block", -1 - _block_among("n_outer"))
+    insiders = _within_blocks(insiders.join(sizes, "group").withColumn("block", _block_among("n_blocks")))
+    insiders = insiders.withColumn("low", F.explode(F.sequence(-F.col("n_outer"), F.lit(-1))))
+    return _block_pairs(outsiders).drop("component_id").unionByName(insiders)
+
+
+def _nodes(placed: DataFrame, crowded: DataFrame, links: DataFrame, params: DescentParams) -> DataFrame:
     """Every point's component and links: from the lists, or by exact count if the component holds a crowd."""
-    placed = points.join(broadcast_if_small(roots.toDF("id", "root")), "id", "left")
-    placed = placed.withColumn("component_id", F.coalesce("root", "id"))
-    crowds = links.where(F.col("rank") == 1).select("id", (F.col("floor") == _NO_NEIGHBOR).alias("crowded"))
-    sizes = placed.join(crowds, "id", "left").groupBy("component_id")
-    sizes = sizes.agg(F.max("crowded").alias("crowded"), F.ceil(F.count("*") / params.block_rows).alias("n_blocks"))
-    crowded = placed.join(broadcast_if_small(store(sizes.where("crowded"), "crowds")), "component_id")
-    weights = points.select(F.col("id").alias("neighbor"), "weight")
+    weights = placed.select(F.col("id").alias("neighbor"), "weight")
     listed = links.join(weights, "neighbor").groupBy("id").agg(F.sum("weight").alias("n_listed"))
     counted = placed.join(listed, "id", "left").join(_count_in_blocks(crowded, params.min_cosine), "id", "left")
-    return counted.select("id", F.coalesce("n_exact", "n_listed", F.lit(0)).alias("n_links"), "component_id")
+    n_links = F.coalesce("n_exact", "n_listed", F.lit(0))
+    return counted.select("id", n_links.alias("n_links"), "component_id", "in_crowd")
 
 
 def _count_in_blocks(crowded: DataFrame, min_cosine: float) -> DataFrame:
@@ -298,8 +345,13 @@ def _count_in_blocks(crowded: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _audit(points: DataFrame, nodes: DataFrame, params: DescentParams) -> float:
-    """The mean share of their true links that the sampled points were given; 1 if none of them has a link."""
-    sample = points.orderBy(F.xxhash64("id", F.lit(params.seed))).limit(params.audit_rows).toArrow()
+    """The mean share of their true links that sampled points were given, in or outside crowds, whichever is lower.
+
+    Each kind has its own sample, so that a large crowd can't hide the others' misses. 1 if no such point has a link.
+    """
+    kinds = (nodes.where(F.col("in_crowd") == in_crowd).select("id") for in_crowd in (True, False))
+    inside, outside = (kind.orderBy(F.xxhash64("id", F.lit(params.seed))).limit(params.audit_rows) for kind in kinds)
+    sample = points.join(F.broadcast(inside.union(outside)), "id").toArrow()
     ids = sample["id"].to_numpy()
     queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in _by_length(sample["vector"].combine_chunks())}
 
@@ -315,7 +367,8 @@ def _audit(points: DataFrame, nodes: DataFrame, params: DescentParams) -> float:
 
     truth = points.mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n_true"))
     recall = F.avg(F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0)))
-    return truth.join(nodes, "id").agg(F.coalesce(recall, F.lit(1.0))).first()[0]
+    by_kind = truth.join(nodes, "id").groupBy("in_crowd").agg(recall.alias("recall"))
+    return min((row.recall for row in by_kind.collect()), default=1.0)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spotwatt.llm import neighbors
@@ -76,6 +77,32 @@ def test_a_recall_that_stays_too_low_ends_in_an_exact_search(spark, monkeypatch)
     assert wrong_rows(spark, vectors, DescentParams(block_rows=40, max_seedings=1)) == (0, 1.0)
 
 
+@pytest.mark.parametrize("only_in_bucket", [False, True])
+def test_a_vector_linked_to_one_member_joins_the_crowd(spark, monkeypatch, only_in_bucket):
+    def without_partners(points, *_):
+        return points.selectExpr("CAST(id BETWEEN 70 AND 79 AS INT) AS `group`", "id", "vector").union(
+            points.where("id BETWEEN 60 AND 79").selectExpr("2", "id", "vector")
+        )
+
+    monkeypatch.setattr(neighbors, "_buckets", without_partners)
+    axes = np.eye(100)
+    crowd = math.cos(0.25) * axes[99] + math.sin(0.25) * axes[:80]
+    around = math.cos(0.65) * axes[99] + math.sin(0.65) * axes[70:80]
+    # These are no links, but near enough to keep the crowd off the lists of the vectors around it.
+    decoys = [math.cos(0.55) * around + math.sin(0.55) * axis for axis in axes[80:87] if only_in_bucket]
+    params = DescentParams(block_rows=60 if only_in_bucket else 1000, max_steps=0, audit_rows=0)
+    assert wrong_rows(spark, np.vstack([crowd, around, *decoys]), params) == (0, 1.0)
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    def only_the_crowd(points, *_):
+        return points.selectExpr("greatest(id, 299) AS `group`", "id", "vector")
+
+    monkeypatch.setattr(neighbors, "_buckets", only_the_crowd)
+    vectors = np.vstack([clustered([300], spread=0.01), -clustered([2, 2], spread=0.01)])
+    assert wrong_rows(spark, vectors, DescentParams(audit_rows=20, max_steps=0, max_seedings=1)) == (0, 1.0)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     lonely = [*unusable, [1.0, 0.0, 0.0], [-1.0, 0.0]]
