@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from spotwatt.market import FEATURES, KEY, present
 from spotwatt.models.fitting import BoostParams, labelled
 from spotwatt.operators.lookup import Summary
+from spotwatt.operators.quantiles import exact_quantiles
 from spotwatt.sources.files import write_table
 from spotwatt.sources.storage import scratch_folder
 
 # Labels are counted in these fractions, which leaves room for the sum over 2^35 rows of one zone.
 _UNIT = 2.0**-24
-# A feature's bins span its range in this many of the zone's rows, so that a rare spike can't stretch them.
-_RANGE_ROWS = 256
+# A feature's bins span all of the zone's rows. Those beyond "low" and "high" have wider bins of their own, so that
+# rare spikes are told apart and can't stretch the bins of the other values.
+_RANGE_LEVELS = {"least": 0.0, "low": 0.005, "high": 0.995, "most": 1.0}
 
 _NODE = ["zone", "node_no"]
+_GRID = ("start", "width", "below", "above")
 
 
 def boost_by_zone(rows: DataFrame, params: BoostParams) -> DataFrame:
@@ -56,18 +59,42 @@ def boost_by_zone(rows: DataFrame, params: BoostParams) -> DataFrame:
     return _as_nodes(grids.attach_to(found, ["zone"]), names, params)
 
 
+def _bin_counts(n_bins: int) -> tuple[int, int]:
+    """How many of the bins are inner ones, and how many each tail has."""
+    n_tail = max(1, n_bins // 8)
+    return max(2, n_bins - 2 * n_tail), n_tail
+
+
 def _grids(rows: DataFrame, names: list[str], n_bins: int) -> DataFrame:
-    """Per zone and feature, the centre of the first bin and the bins' width."""
-    rank = F.row_number().over(Window.partitionBy("zone").orderBy("draw"))
-    sample = rows.withColumn("rank", rank).where(F.col("rank") <= _RANGE_ROWS)
-    lows = [F.min(name).cast("double").alias(f"{name}_low") for name in names]
-    widths = [((F.max(name) - F.min(name)) / n_bins).alias(f"{name}_width") for name in names]
-    return sample.groupBy("zone").agg(*lows, *widths).replace(0.0, 1.0, [f"{name}_width" for name in names])
+    """Per zone and feature, the inner bins' ``start`` and ``width``, and the widths ``below`` and ``above`` them."""
+    n_inner, n_tail = _bin_counts(n_bins)
+    least, low, high, most = map(F.col, _RANGE_LEVELS)
+    width = F.coalesce(F.nullifzero(high - low), F.nullifzero(most - least), F.lit(1.0)) / (n_inner - 1)
+    start = low - width / 2
+    below, above = (F.greatest(reach / (n_tail - 0.5), width) for reach in (low - least, most - high))
+    parts = {"start": start, "width": width, "below": below, "above": above}
+    ranges = exact_quantiles(rows, names, _RANGE_LEVELS).withColumns(parts)
+    own = {f"{name}_{part}": F.when(F.col("measure") == name, F.col(part)) for name in names for part in parts}
+    return ranges.groupBy("zone").agg(*[F.max(value).alias(column) for column, value in own.items()])
 
 
 def _bin(name: str, n_bins: int) -> Column:
-    nearest = F.floor((F.col(name) - F.col(f"{name}_low")) / F.col(f"{name}_width") + 0.5)
-    return F.greatest(F.least(nearest, F.lit(n_bins)), F.lit(0)).cast("short")
+    """Inner bins count from 0, so the lower tail's are negative. A null lies beyond the last bin."""
+    n_inner, n_tail = _bin_counts(n_bins)
+    start, width, below, above = (F.col(f"{name}_{part}") for part in _GRID)
+    offset = F.col(name) - start
+    beyond = offset - n_inner * width
+    place = F.when(offset < 0, offset / below).when(beyond > 0, n_inner + beyond / above).otherwise(offset / width)
+    return F.coalesce(F.floor(place), F.lit(n_inner + n_tail)).cast("short")
+
+
+def _threshold(names: list[str], n_bins: int) -> Column:
+    """The upper edge of the bin ``cut`` of the feature ``input``."""
+    n_inner, _ = _bin_counts(n_bins)
+    start, width, below, above = (F.get(F.array(*[f"{name}_{part}" for name in names]), "input") for part in _GRID)
+    edge = F.col("cut") + 1
+    in_tail = F.when(edge < 0, edge * below).when(edge > n_inner, n_inner * width + (edge - n_inner) * above)
+    return start + in_tail.otherwise(edge * width)
 
 
 def _best_splits(placed: DataFrame, is_drawn: Column, inputs: list[int], params: BoostParams) -> DataFrame:
@@ -104,13 +131,12 @@ def _descent() -> list[Column]:
 def _as_nodes(levels: DataFrame, names: list[str], params: BoostParams) -> DataFrame:
     is_split, node_no = F.isnotnull("input"), F.col("node_no")
     scale = F.when(F.col("tree_no") == 0, 1.0).otherwise(params.learning_rate) * _UNIT
-    low, width = (F.get(F.array(*[f"{name}_{part}" for name in names]), "input") for part in ("low", "width"))
     inner = levels.select(
         "zone",
         "tree_no",
         "node_no",
         F.get(F.lit(names), "input").alias("feature"),
-        (low + (F.col("cut") + 0.5) * width).alias("threshold"),
+        _threshold(names, params.max_bins).alias("threshold"),
         F.when(is_split, 2 * node_no + 1).alias("left_node"),
         F.when(is_split, 2 * node_no + 2).alias("right_node"),
         "gain",
