@@ -32,7 +32,14 @@ _LEVELS = ("suffix", "domain", "host")
 _DECLARED_TRUST = 0.8
 
 _HOST = r"^[^/?#]*://(?:[^/?#]*@)?([^/?#:]*)"
-_NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
+# Only comments, scripts and styles run to the end of the page if left open. An open nav or footer loses just its tag,
+# and the search for its end stops at the next tag of that name, so a page full of them is still read in linear time.
+_NOT_PROSE = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
+    r"|<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2[^<>]*+>"
+    r"|<[^<>]*+>|&#?\w++;"
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
