@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding through tables.
 
-Spark splits the texts into words, each distinct word of the corpus is encoded once, and the ids are joined back by
+Tasks split the texts into words, each distinct word of the corpus is encoded once, and the ids are joined back by
 position. The most frequent words form a table of bounded size that is broadcast, so no hot word is ever shuffled;
 all other words are joined by shuffle. Decoding joins the ids to the vocabulary's pieces.
 """
@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,19 +23,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from spotwatt.llm.batches import limit_batches, whole_runs
+from spotwatt.llm.batches import limit_batches
 from spotwatt.llm.staging import join_null_safe, store, write_table
+from spotwatt.llm.words import split_words
 from spotwatt.sources.storage import scratch_folder, small_table, temporary_scratch
 
 # With the limit on a word's bytes, this bounds the broadcast table to about 100 MB.
 FREQUENT_WORDS = 500_000
 _FREQUENT_WORD_BYTES = 32
-# Decoding joins this many consecutive ids in one row, because a row costs Arrow far more than a lookup costs the join.
-_IDS_PER_ROW = 20
+# A task adds up the word counts of this many batches before it hands them to Spark.
+_BATCHES_PER_COUNT = 6
 
-# A word takes the white space before it, and ends at white space or where letters meet a sentence mark. No token
-# crosses such a border, so the tokenizer, which splits each word further, gives the same ids as on the whole text.
-_WORD = r"(?U)\s*(?:\p{L}+(?=[\s.,;:!?])|\S+)|\s+"
 _WORD_BORDER = r"[\s.,;:!?]"
 
 
@@ -87,7 +86,9 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    counts = docs.select(F.explode(_words("text")).alias("word")).groupBy("word").count()
+    limit_batches(docs.sparkSession)
+    counts = docs.select("text").dropna().mapInArrow(_count_words, "word STRING, count BIGINT")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
     return counts.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
 
 
@@ -105,14 +106,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUE
     with temporary_scratch(spark):
         words = store(word_table(texts, vocabulary), "words")
         is_frequent = _is_frequent(words, frequent_words)
-        frequent = words.where(is_frequent).select("word", "ids")
-        with_gaps = _frequent_ids(spark, frequent.toArrow(), vocabulary.unused_id)(_words("text")).alias("with_gaps")
-        placed = texts.select(*key, F.posexplode(_words("text")).alias("position", "word"))
-        rare = placed.join(F.broadcast(frequent), "word", "left_anti").join(words.where(~is_frequent), "word")
+        frequent = _FrequentWords(spark, words.where(is_frequent).select("word", "ids").toArrow(), vocabulary.unused_id)
+        # Words compress so well that Spark would broadcast far more of them than it can hold.
+        rare = frequent.lacking(texts).join(words.where(~is_frequent).hint("merge"), "word")
+        # The join scatters a text's words, so gathering them before the shuffle would only cost a sort.
+        rare = rare.select(*key, "position", "ids").repartition(*key)
         # A set, because a repeated row brings its words again. It is no larger than one text.
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare_by_text = write_table(rare.groupBy(*key).agg(in_order.alias("rare_ids")), rare_path)
-    rows = join_null_safe(texts.select(*key, with_gaps), rare_by_text.hint("merge"), key)
+    with_gaps = texts.select(*key, frequent.ids_with_gaps("text").alias("with_gaps"))
+    rows = join_null_safe(with_gaps, rare_by_text.hint("merge"), key)
     encoded = _filled_ids(vocabulary.unused_id)("with_gaps", "rare_ids").alias("encoded")
     return rows.select("doc_id", encoded).select("doc_id", "encoded.*")
 
@@ -120,37 +123,34 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUE
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells, special tokens included, in every row.
 
-    Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. A broadcast join leaves a row's
-    stretches of ids side by side, so their pieces are gathered in the same task, without a shuffle or a unique key.
+    Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. The table of pieces is broadcast
+    and meets each row's ids as a list, so they need no row of their own, no shuffle and no unique key.
     """
-    rows = encoded.drop("text").withColumn("text", F.lit(""))
-    rows = rows.select(F.struct("*").dropFields("ids").alias("row"), "ids")
-    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
-    ids = [F.get("ids", F.col("start") + no).alias(f"id_{no}") for no in range(_IDS_PER_ROW)]
-    # The other columns travel with the first stretch only.
-    first_only = F.when(F.col("start") == 0, F.col("row")).alias("row")
-    stretches = rows.withColumn("start", F.explode(starts)).select(first_only, "start", *ids)
-    pieces = F.broadcast(store(vocabulary.pieces(encoded.sparkSession).coalesce(1), "pieces"))
-    for no in range(_IDS_PER_ROW):
-        stretches = stretches.join(pieces.toDF(f"id_{no}", f"piece_{no}"), f"id_{no}", "left")
-    spelled = F.concat(*[F.coalesce(f"piece_{no}", F.lit(b"")) for no in range(_IDS_PER_ROW)])
-    schema = StructType().add("row", rows.schema["row"].dataType).add("text", "string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, borders in whole_runs(batches, _first_stretches):
-            by_row = pa.ListArray.from_arrays(borders.astype(np.int32), batch["spelled"])
-            whole = pc.binary_join(by_row, pa.scalar(b"", batch["spelled"].type)).to_pylist()
-            texts = pa.array([text.decode(errors="replace") for text in whole])
-            yield pa.record_batch([batch["row"].take(borders[:-1]), texts], schema=arrow_schema)
+    spark, unknown = encoded.sparkSession, vocabulary.unused_id
+    limit_batches(spark)
+    pieces = vocabulary.pieces(spark).toArrow()
+    by_id = pieces["piece"].take(pc.index_in(np.arange(unknown + 1, dtype=np.int32), pieces["id"].combine_chunks()))
+    table = spark.sparkContext.broadcast(by_id.fill_null(b"").combine_chunks())
+
+    def join_pieces(rows: pa.Array) -> pa.Array:
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        spelled = table.value.take(np.where((ids >= 0) & (ids < unknown), ids, np.int32(unknown)))
+        borders = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
+        whole = pc.binary_join(pa.ListArray.from_arrays(borders, spelled), pa.scalar(b"", spelled.type)).to_pylist()
         pa.default_memory_pool().release_unused()
+        return pa.array([text.decode(errors="replace") for text in whole], pa.string())
 
-    decoded = stretches.select("row", "start", spelled.alias("spelled")).mapInArrow(gather, schema)
-    return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return encoded.drop("text").withColumn("text", F.arrow_udf(join_pieces, "string")("ids")).drop("ids")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the words in a task's texts, so that Spark is not given a row for each occurrence."""
+    counted = (pc.value_counts(split_words(batch["text"]).values) for batch in batches)
+    while some := list(islice(counted, _BATCHES_PER_COUNT)):
+        by_word = pa.Table.from_struct_array(pa.chunked_array(some)).group_by("values", use_threads=False)
+        totals = by_word.aggregate([("counts", "sum")])
+        yield from pa.table({"word": totals["values"], "count": totals["counts_sum"]}).to_batches()
+        pa.default_memory_pool().release_unused()
 
 
 def _is_frequent(words: DataFrame, most: int) -> Column:
@@ -164,24 +164,49 @@ def _is_frequent(words: DataFrame, most: int) -> Column:
     return passes
 
 
-def _frequent_ids(spark: SparkSession, frequent: pa.Table, gap: int) -> Callable[[Column], Column]:
-    """A function that joins a text's words to the broadcast table, with the id ``gap`` for each word that it lacks.
+class _FrequentWords:
+    """The broadcast table of frequent words, in which the id ``gap`` stands for every other word."""
 
-    The ids come compressed, because they are about to be shuffled and Spark's own codec would barely shrink them.
-    """
-    with_gap = pa.concat_arrays([*frequent["ids"].chunks, pa.array([[gap]], frequent["ids"].type)])
-    table = spark.sparkContext.broadcast((frequent["word"].combine_chunks(), with_gap))
+    def __init__(self, spark: SparkSession, frequent: pa.Table, gap: int) -> None:
+        with_gap = pa.concat_arrays([*frequent["ids"].chunks, pa.array([[gap]], frequent["ids"].type)])
+        narrow = with_gap.cast(pa.list_(pa.from_numpy_dtype(np.min_scalar_type(gap))))
+        self._table = spark.sparkContext.broadcast((frequent["word"].combine_chunks().cast(pa.string()), narrow))
+
+    def lacking(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by the ``position`` and ``word`` of each of its words that the table lacks."""
+        kept = texts.drop("text").schema.fields
+        schema = StructType([*kept]).add("position", "integer").add("word", "string")
+        arrow_schema = to_arrow_schema(schema)
+
+        def find_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, entries = self._look_up(batch["text"])
+                rare, starts = np.flatnonzero(entries.is_null().to_numpy(False)), words.offsets.to_numpy()
+                owners = np.searchsorted(starts, rare, side="right") - 1
+                own = [batch[field.name].take(owners) for field in kept]
+                positions = pa.array(rare - starts[owners], pa.int32())
+                yield pa.record_batch([*own, positions, words.values.take(rare)], schema=arrow_schema)
+
+        return texts.mapInArrow(find_rare, schema)
 
-    def join_frequent(texts: pa.Array) -> pa.Array:
-        words, ids = table.value
-        positions = pc.index_in(texts.values, words).fill_null(len(words))
+    def ids_with_gaps(self, text: str) -> Column:
+        """The ids of the text's words, compressed: they are about to be shuffled, and Spark's codec gains little."""
+
+        def join_frequent(texts: pa.Array) -> pa.Array:
+            (words, entries), (_, ids) = self._look_up(texts), self._table.value
+            joined, compress = ids.take(entries.fill_null(len(ids) - 1)), zstandard.ZstdCompressor(level=1).compress
+            flat, borders = joined.values.to_numpy(), joined.offsets.to_numpy()[words.offsets.to_numpy()]
+            return pa.array([compress(flat[start:end].tobytes()) for start, end in pairwise(borders)], pa.binary())
+
+        return F.arrow_udf(join_frequent, "binary")(text)
+
+    def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        """The words of each text, and the table's entry for each word, or null."""
+        words = split_words(texts)
+        entries = pc.index_in(words.values, self._table.value[0])
         # Workers outlive their tasks, and each would keep the memory of that hash table.
         pa.default_memory_pool().release_unused()
-        compress, width = zstandard.ZstdCompressor().compress, np.min_scalar_type(gap)
-        joined = (ids.take(text.values).values for text in pa.ListArray.from_arrays(texts.offsets, positions))
-        return pa.array([compress(text.to_numpy().astype(width).tobytes()) for text in joined], pa.binary())
-
-    return F.arrow_udf(join_frequent, "binary")
+        return words, entries
 
 
 def _filled_ids(gap: int) -> Callable[[str, str], Column]:
@@ -204,10 +229,3 @@ def _filled_ids(gap: int) -> Callable[[str, str], Column]:
         return pa.StructArray.from_arrays([lists, tokens], ["ids", "tokens"])
 
     return F.arrow_udf(fill_gaps, "ids ARRAY<INT>, tokens BINARY")
-
-
-def _first_stretches(stretches: pa.RecordBatch) -> np.ndarray:
-    starts = stretches["start"].to_numpy()
-    if ((starts != 0) & (np.diff(starts, prepend=-1) != _IDS_PER_ROW)).any():
-        raise RuntimeError("the join did not keep a row's ids in order")
-    return np.flatnonzero(starts == 0)

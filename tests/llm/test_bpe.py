@@ -2,10 +2,12 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from spotwatt.llm.bpe import Vocabulary, decode, encode, word_table
+from spotwatt.llm.words import split_words
 from tests.llm.corpora import DOCS, in_any_order
 
 # Fragments around which splitting can go wrong, glued together at random for the test.
@@ -62,3 +64,15 @@ def test_a_tokenizer_of_another_kind_is_refused():
 
 def test_empty_table(spark, vocabulary):
     assert decode(encode(spark.createDataFrame([], DOCS), vocabulary), vocabulary).count() == 0
+
+
+def test_no_token_crosses_a_border_after_any_character(tokenizer):
+    texts = [f"{char}, {char}  {char}\n" for char in map(chr, [*range(0xD800), *range(0xE000, 0x10100)])]
+    split = split_words(pa.array(["cut off", "", *texts])[1:]).to_pylist()
+
+    def pieces(text):
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    assert split[0] == [] and split[1 + ord("я")] == ["я", ",", " я", "  я", "\n"]
+    for text, words in zip(texts, split[1:], strict=True):
+        assert [piece for word in words for piece in pieces(word)] == pieces(text)
