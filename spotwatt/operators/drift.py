@@ -1,40 +1,86 @@
 """How far each column's distribution has moved between a zone's training rows and its holdout."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.operators.splits import Span
 from spotwatt.settings import TASK_ROWS
+from spotwatt.sources.storage import materialize
 
 # Values that agree to this many decimals differ only by rounding noise.
 _DECIMALS = 6
 _STRETCHES_PER_TASK = 64
+# A row of the features takes about as much memory as this many rows that hold a single value.
+_VALUES_PER_ROW = 2
+# Slices are hashed to tasks, which evens out only if a task has several.
+_SLICES_PER_TASK = 4
+
+_ZONE = ["zone", "n_train", "n_holdout"]
+_DISTANCES = "zone STRING, feature STRING, n_train BIGINT, n_holdout BIGINT, distance DOUBLE"
 
 
 def distribution_shift(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per zone with both parts and ``feature``: the exact two-sample Kolmogorov-Smirnov ``distance``.
 
-    Equal values are counted before the shuffle. A long zone's values are then ranked in stretches of the number
-    line, and only each stretch's extremes are put together, so no task sorts a whole zone.
+    The rows are stored and counted first, and tasks grow in number with them, so a task's memory does not.
     """
     training, holdout = Span.everything().split()
-    series = ["zone", "feature", "n_train", "n_holdout"]
+    task_rows = TASK_ROWS.of(numbered.sparkSession)
     parts = training.length.alias("n_train"), holdout.length.alias("n_holdout"), training.condition.alias("trains")
-    values = [F.round(F.col(name).cast("double"), _DECIMALS).alias(name) for name in columns]
-    cells = numbered.where(training.length > 0).select("zone", *parts, *values)
-    cells = cells.unpivot(cells.columns[:4], list(columns), "feature", "value")
-    counts = cells.groupBy(*series, "value").agg(F.count_if("trains").alias("n_early"), F.count("*").alias("n"))
+    is_long = F.col("n_train") + F.col("n_holdout") > task_rows
+    rows = materialize(numbered.where(training.length > 0).select("zone", "row_no", *parts, *columns), "drift")
+    n_short, n_long = rows.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    rows = rows.withColumns({name: F.round(F.col(name).cast("double"), _DECIMALS) for name in columns})
+    found = _of_short_zones(rows.where(~is_long), columns, n_short, task_rows)
+    if n_long:
+        found = found.unionByName(_of_long_zones(rows.where(is_long), columns, n_long, task_rows))
+    # Rounding removes what the sums of fractions have picked up, so that the bounds 0 and 1 are met exactly.
+    return found.withColumn("distance", F.round("distance", 11))
+
+
+def _of_short_zones(rows: DataFrame, columns: Sequence[str], n_rows: int, task_rows: int) -> DataFrame:
+    """A zone that fits in a task has its columns sorted there, one at a time."""
+
+    def measure(zone: pa.Table) -> pa.Table:
+        trains, distances = zone["trains"].to_numpy(), []
+        for name in columns:
+            values = zone[name].fill_null(-np.inf).to_numpy()
+            parts = np.sort(values[trains]), np.sort(values[~trains])
+            early, late = (np.searchsorted(part, np.concatenate(parts), side="right") / len(part) for part in parts)
+            distances.append(np.abs(early - late).max())
+        found = zone.select(_ZONE).take([0] * len(columns)).add_column(1, "feature", pa.array(columns))
+        return found.append_column("distance", pa.array(distances))
+
+    n_tasks = max(math.ceil(n_rows / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, "zone").groupBy("zone").applyInArrow(measure, _DISTANCES)
 
-    n_tasks = F.floor((F.col("n_train") + F.col("n_holdout")) / TASK_ROWS.of(numbered.sparkSession))
-    stretch = F.floor(F.signum("value") * F.log1p(F.abs("value")) * n_tasks * _STRETCHES_PER_TASK)
+
+def _of_long_zones(rows: DataFrame, columns: Sequence[str], n_rows: int, task_rows: int) -> DataFrame:
+    """Equal values are counted in slices of a zone, and the counts are ranked in stretches of the number line.
+
+    Only each stretch's extremes are put together, so no task sorts a whole zone.
+    """
+    series = ["zone", "feature", "n_train", "n_holdout"]
+    n_tasks = math.ceil(n_rows * len(columns) / (max(task_rows, TASK_ROWS.default) * _VALUES_PER_ROW))
+    slices = rows.withColumn("slice_no", F.floor(F.col("row_no") * (n_tasks * _SLICES_PER_TASK) / n_rows))
+    values = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("value")) for name in columns])
+    cells = slices.repartition(n_tasks, "zone", "slice_no").select("slice_no", *_ZONE, "trains", F.inline(values))
+    counts = cells.groupBy("slice_no", *series, "value")
+    counts = counts.agg(F.count_if("trains").alias("n_early"), F.count("*").alias("n"))
+
+    tasks_of_zone = F.floor((F.col("n_train") + F.col("n_holdout")) / task_rows)
+    stretch = F.floor(F.signum("value") * F.log1p(F.abs("value")) * tasks_of_zone * _STRETCHES_PER_TASK)
+    counts = counts.withColumn("stretch", stretch).repartition(n_tasks, *series, "stretch")
     step = F.col("n_early") / F.col("n_train") - (F.col("n") - F.col("n_early")) / F.col("n_holdout")
     gap = F.sum(step).over(Window.partitionBy(*series, "stretch").orderBy("value"))
-    stretches = counts.withColumn("stretch", stretch).withColumn("gap", gap).groupBy(*series, "stretch")
+    stretches = counts.withColumn("gap", gap).groupBy(*series, "stretch")
     stretches = stretches.agg(F.min("gap").alias("low"), F.max("gap").alias("high"), F.sum(step).alias("net"))
 
     before = F.sum("net").over(Window.partitionBy(*series).orderBy("stretch")) - F.col("net")
     widest = stretches.withColumn("widest", F.greatest(F.abs(before + F.col("low")), F.abs(before + F.col("high"))))
-    # Rounding removes what the sums of fractions have picked up, so that the bounds 0 and 1 are met exactly.
-    return widest.groupBy(*series).agg(F.round(F.max("widest"), 11).alias("distance"))
+    return widest.groupBy(*series).agg(F.max("widest").alias("distance"))
