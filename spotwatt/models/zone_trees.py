@@ -1,8 +1,8 @@
-"""Boosted trees for all zones at once, as DataFrame aggregations.
+"""Boosted trees for all zones at once, a level at a time.
 
-MLlib fits one model per job, which for thousands of zones would be all overhead. Here one aggregation by zone, node,
-feature and bin gives the split statistics of a whole level of every zone's tree, and a join moves the rows down.
-No step gathers a zone in one task.
+MLlib fits one model per job, which for thousands of zones would be all overhead. Here the binned rows are stored in
+blocks. For each level, a join brings a zone's splits so far to its blocks, each block is summed by node, feature and
+bin, and a shuffle by zone adds up those sums, from which the splits are chosen. No step gathers a zone in one task.
 
 Rows are drawn by a hash of seed, zone and instant, and residuals are summed as whole numbers. A zone's trees
 therefore depend on its own rows only, and not on other zones, the partitioning or any memory setting.
@@ -10,17 +10,24 @@ therefore depend on its own rows only, and not on other zones, the partitioning
 
 import math
 import random
+from collections.abc import Iterable, Iterator
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spotwatt.market import FEATURES, KEY, present
+from spotwatt.models import zone_blocks
 from spotwatt.models.fitting import BoostParams, labelled
 from spotwatt.operators.lookup import Summary
 from spotwatt.operators.quantiles import exact_quantiles
+from spotwatt.settings import TASK_ROWS
 from spotwatt.sources.files import write_table
-from spotwatt.sources.storage import scratch_folder
+from spotwatt.sources.storage import scratch_folder, small_table
 
 # Labels are counted in these fractions, which leaves room for the sum over 2^35 rows of one zone.
 _UNIT = 2.0**-24
@@ -28,7 +35,13 @@ _UNIT = 2.0**-24
 # rare spikes are told apart and can't stretch the bins of the other values.
 _RANGE_LEVELS = {"least": 0.0, "low": 0.005, "high": 0.995, "most": 1.0}
 
-_NODE = ["zone", "node_no"]
+# A block of this many rows takes about 2 MB.
+_BLOCK_ROWS = 50_000
+# Walking a few finished trees again for each level costs less than storing new residuals after every tree.
+_TREES_PER_STORE = 5
+
+_SPLITS = "zone STRING, node_no INT, mean DOUBLE, gain DOUBLE, input INT, cut INT, left_mean DOUBLE, right_mean DOUBLE"
+_WALKED = ("tree_no", "node_no", "mean", "input", "cut", "left_mean", "right_mean")
 _GRID = ("start", "width", "below", "above")
 
 
@@ -37,26 +50,31 @@ def boost_by_zone(rows: DataFrame, params: BoostParams) -> DataFrame:
     spark, names = rows.sparkSession, present(rows.columns, FEATURES)
     rows = labelled(rows).withColumn("draw", F.xxhash64(F.lit(params.seed), *KEY))
     grids = Summary.of(_grids(rows, names, params.max_bins))
-    bins = F.array(*[_bin(name, params.max_bins) for name in names]).alias("bins")
-    residual = F.floor(F.col("label") / _UNIT).alias("residual")
-    rows = grids.attach_to(rows, ["zone"], salt_by="draw").select("zone", "draw", bins, residual)
+    blocks = _packed(grids.attach_to(rows, ["zone"], salt_by="draw"), names, params)
+
+    def with_splits(blocks: DataFrame, splits: DataFrame, n_nodes: int) -> DataFrame:
+        """Give each block its zone's ``splits``, of which there are at most that many."""
+        by_zone = splits.groupBy("zone").agg(F.collect_list(F.struct(*_WALKED)).alias("splits"))
+        summary = Summary(by_zone, grids.n_rows * n_nodes * len(_WALKED) // len(by_zone.columns))
+        return summary.attach_to(blocks, ["zone"], salt_by="residuals", keys=rows)
 
     generator, levels = random.Random(params.seed), scratch_folder(spark, "levels")
-    turns = cycle([scratch_folder(spark, "residuals") for _ in range(2)])
-    for tree_no in range(params.n_estimators):
-        inputs = generator.sample(range(len(names)), math.ceil(params.colsample_bytree * len(names)))
-        # The first tree sets a zone's price level, so it must see a row even of the shortest zone.
-        share = params.subsample if tree_no else 1.0
-        is_drawn = F.pmod(F.xxhash64("draw", F.lit(str(tree_no))), F.lit(2**20)) < share * 2**20
-        placed = write_table(rows, next(turns)).withColumns({"node_no": F.lit(0), "step": F.lit(0.0)})
-        for depth in range(params.max_depth):
-            splits = _best_splits(placed, is_drawn, inputs, params)
-            splits = Summary(write_table(splits, f"{levels}/tree_no={tree_no}/depth={depth}"), grids.n_rows * 2**depth)
-            placed = splits.attach_to(placed, _NODE, salt_by="draw").select(*rows.columns, *_descent())
-        rate = params.learning_rate if tree_no else 1.0
-        rows = placed.withColumn("residual", F.col("residual") - F.floor(rate * F.col("step"))).select(*rows.columns)
-    found = spark.read.schema(splits.table.schema).parquet(levels)
-    return _as_nodes(grids.attach_to(found, ["zone"]), names, params)
+    turns, schema = cycle([scratch_folder(spark, "blocks") for _ in range(2)]), f"{_SPLITS}, tree_no INT, depth INT"
+    for first in range(0, params.n_estimators, _TREES_PER_STORE):
+        trees = range(first, min(first + _TREES_PER_STORE, params.n_estimators))
+        stored, paths, n_nodes = write_table(blocks, next(turns)), [], 0
+        placed = with_splits(stored, small_table(spark, [], schema), n_nodes)
+        for tree_no in trees:
+            inputs = sorted(generator.sample(range(len(names)), math.ceil(params.colsample_bytree * len(names))))
+            paths.append(f"{levels}/tree_no={tree_no}")
+            for depth in range(params.max_depth):
+                sums = _level_sums(placed, range(first, tree_no), depth, inputs, params)
+                write_table(_best_splits(sums, depth, inputs, params), f"{paths[-1]}/depth={depth}")
+                n_nodes += 2**depth
+                recent = spark.read.schema(schema).option("basePath", levels).parquet(*paths)
+                placed = with_splits(stored, recent, n_nodes)
+        blocks = _less_trees(placed, trees, params)
+    return _as_nodes(grids.attach_to(spark.read.schema(schema).parquet(levels), ["zone"]), names, params)
 
 
 def _bin_counts(n_bins: int) -> tuple[int, int]:
@@ -89,43 +107,91 @@ def _bin(name: str, n_bins: int) -> Column:
 
 
 def _threshold(names: list[str], n_bins: int) -> Column:
-    """The upper edge of the bin ``cut`` of the feature ``input``."""
-    n_inner, _ = _bin_counts(n_bins)
+    """The upper edge of the bin ``cut``, counted from the lowest, of the feature ``input``."""
+    n_inner, n_tail = _bin_counts(n_bins)
     start, width, below, above = (F.get(F.array(*[f"{name}_{part}" for name in names]), "input") for part in _GRID)
-    edge = F.col("cut") + 1
+    edge = F.col("cut") - n_tail + 1
     in_tail = F.when(edge < 0, edge * below).when(edge > n_inner, n_inner * width + (edge - n_inner) * above)
     return start + in_tail.otherwise(edge * width)
 
 
-def _best_splits(placed: DataFrame, is_drawn: Column, inputs: list[int], params: BoostParams) -> DataFrame:
+def _n_slots(n_bins: int) -> int:
+    """The number of bins in a block, which counts them from the lowest and ends with the one for null."""
+    n_inner, n_tail = _bin_counts(n_bins)
+    return n_inner + 2 * n_tail + 1
+
+
+def _rates(trees: range, params: BoostParams) -> dict[int, float]:
+    return {tree_no: params.learning_rate if tree_no else 1.0 for tree_no in trees}
+
+
+def _packed(rows: DataFrame, names: list[str], params: BoostParams) -> DataFrame:
+    """The blocks of labelled rows that have their zone's grids. Rows are packed where they are, without a shuffle."""
+    n_slots, (_, n_tail) = _n_slots(params.max_bins), _bin_counts(params.max_bins)
+    most_rows = min(_BLOCK_ROWS, TASK_ROWS.of(rows.sparkSession))
+
+    def is_drawn(tree_no: Column) -> Column:
+        # The first tree sets a zone's price level, so it must see a row even of the shortest zone.
+        lot = F.pmod(F.xxhash64("draw", tree_no.cast("string")), F.lit(2**20))
+        return (tree_no == 0) | (lot < params.subsample * 2**20)
+
+    bins = F.array(*[(_bin(name, params.max_bins) + n_tail).cast("short") for name in names]).alias("bins")
+    binned = rows.select("zone", "draw", bins, F.floor(F.col("label") / _UNIT).alias("residual"))
+    drawn = F.transform(F.sequence(F.lit(0), F.lit(params.n_estimators - 1)), is_drawn)
+    in_order = binned.sortWithinPartitions("zone").withColumn("drawn", drawn).drop("draw")
+    return in_order.mapInArrow(lambda batches: zone_blocks.pack(batches, most_rows, n_slots), zone_blocks.BLOCK)
+
+
+def _less_trees(placed: DataFrame, trees: range, params: BoostParams) -> DataFrame:
+    """The blocks with the residuals that the finished trees leave."""
+    n_slots, rates, max_depth = _n_slots(params.max_bins), _rates(trees, params), params.max_depth
+
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zone, bins, drawn, residuals, _ in zone_blocks.unpack(batches, n_slots, rates, max_depth):
+            yield zone_blocks.as_row(zone, bins=bins, drawn=drawn, residuals=residuals)
+
+    return placed.mapInArrow(subtract, zone_blocks.BLOCK)
+
+
+def _level_sums(placed: DataFrame, finished: range, depth: int, inputs: list[int], params: BoostParams) -> DataFrame:
+    """One row per block, with its sums for a level of the tree that follows the finished ones."""
+    n_slots, rates, max_depth = _n_slots(params.max_bins), _rates(finished, params), params.max_depth
+    tree_no, shape = finished.stop, (len(inputs), 2**depth, n_slots)
+
+    def sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zone, bins, drawn, residuals, splits in zone_blocks.unpack(batches, n_slots, rates, max_depth):
+            nodes, _ = zone_blocks.descend(bins, splits, tree_no, depth)
+            sums = zone_blocks.cell_sums(bins[inputs], nodes - (2**depth - 1), drawn[tree_no], residuals, shape)
+            yield zone_blocks.as_row(zone, **sums)
+
+    return placed.mapInArrow(sum_blocks, zone_blocks.SUMS)
+
+
+def _best_splits(sums: DataFrame, depth: int, inputs: list[int], params: BoostParams) -> DataFrame:
     """Each open node's mean residual and, if it has a worthwhile split, the best: bins up to ``cut`` go left."""
-    cells = placed.where(F.col("node_no") >= 0).withColumn("input", F.explode(F.lit(inputs)))
-    cells = cells.groupBy(*_NODE, "input", F.get("bins", "input").alias("cut"))
-    cells = cells.agg(F.count_if(is_drawn).alias("n"), F.sum(is_drawn.cast("int") * F.col("residual")).alias("total"))
-    # These windows hold one row per bin.
-    left = Window.partitionBy(*_NODE, "input").orderBy("cut")
-    both = left.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_left, n_all, sum_left, sum_all = (F.sum(name).over(side) for name in ("n", "total") for side in (left, both))
-    sides = cells.repartition(*_NODE).select(
-        *cells.columns[:4],
-        n_left.alias("n_left"),
-        (n_all - n_left).alias("n_right"),
-        F.try_divide(sum_left, n_left).alias("left_mean"),
-        F.try_divide(sum_all - sum_left, n_all - n_left).alias("right_mean"),
-        F.coalesce(F.try_divide(sum_all, n_all), F.lit(0.0)).alias("mean"),
-    )
-    gain = F.pow((F.col("left_mean") - F.col("right_mean")) * _UNIT, 2) / (1 / F.col("n_left") + 1 / F.col("n_right"))
-    sides = sides.withColumn("gain", F.when(F.least("n_left", "n_right") >= max(params.min_child_weight, 1), gain))
-    best = F.max(F.when(F.col("gain") > params.gamma, F.struct("gain", "input", "cut", "left_mean", "right_mean")))
-    return sides.groupBy(*_NODE, "mean").agg(best.alias("best")).select(*_NODE, "mean", "best.*")
-
-
-def _descent() -> list[Column]:
-    """A row's next ``node_no``, -1 once it has reached a leaf, and the mean residual there as ``step``."""
-    goes_left, node_no = F.get("bins", "input") <= F.col("cut"), F.col("node_no")
-    child = F.when(goes_left, 2 * node_no + 1).when(~goes_left, 2 * node_no + 2).otherwise(-1)
-    child_mean = F.when(goes_left, F.col("left_mean")).otherwise(F.col("right_mean"))
-    return [child.alias("node_no"), F.coalesce(child_mean, "mean", "step").alias("step")]
+    shape = (len(inputs), 2**depth, _n_slots(params.max_bins))
+    least_rows, gamma = max(params.min_child_weight, 1), params.gamma
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_SPLITS))
+
+    def choose(of_zone: pa.Table) -> pa.Table:
+        is_filled, counts, totals = (cells.swapaxes(0, 1) for cells in zone_blocks.add_up(of_zone, shape))
+        n_left, sum_left = counts.cumsum(axis=2), totals.cumsum(axis=2)
+        n_right, sum_right = n_left[..., -1:] - n_left, sum_left[..., -1:] - sum_left
+        with np.errstate(divide="ignore", invalid="ignore"):
+            left, right = sum_left / n_left, sum_right / n_right
+            gains = np.square((left - right) * _UNIT) / (1 / n_left + 1 / n_right)
+        gains[~(is_filled & (np.minimum(n_left, n_right) >= least_rows) & (gains > gamma))] = -np.inf
+        zone, nodes = of_zone["zone"][0].as_py(), []
+        for node in np.flatnonzero(is_filled[:, 0].any(axis=1)):
+            nodes.append({"zone": zone, "node_no": 2**depth - 1 + node, "mean": np.nan_to_num(left[node, 0, -1])})
+            # Of equally good splits, the last input and the last bin win.
+            best = (node, *np.argwhere(gains[node] == gains[node].max())[-1])
+            if gains[best] > -np.inf:
+                nodes[-1] |= {"gain": gains[best], "input": inputs[best[1]], "cut": best[2]}
+                nodes[-1] |= {"left_mean": left[best], "right_mean": right[best]}
+        return pa.Table.from_pylist(nodes, arrow_schema)
+
+    return sums.groupBy("zone").applyInArrow(choose, _SPLITS)
 
 
 def _as_nodes(levels: DataFrame, names: list[str], params: BoostParams) -> DataFrame:
