@@ -13,10 +13,10 @@ Two choices make a single abusive word stand out in a long text:
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from spotwatt.sources.storage import temporary_scratch
 
 _STEM_LETTERS = 5
 _WORD_BYTES = 16
-_CACHED_TOKENS = 300_000
+_ASCII_WORD = bytes(bytes([byte]).isalnum() or byte == ord("_") for byte in range(256))
 # Zstandard stores a block raw unless it shrinks markedly. This tail makes every window shrink.
 _PADDING = bytes(48)
 
@@ -102,27 +102,41 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where(F.col("predicted") == 0).select("row.*")
 
 
-class _Speller(dict):
-    """Respells texts as term codes, remembering the codes of the tokens that it has met."""
-
-    def __missing__(self, token: str) -> bytes:
-        if len(self) >= _CACHED_TOKENS:
-            self.clear()
-        words = re.findall(r"\w+", token.casefold())
-        terms = [term for word in words for term in (word[:_STEM_LETTERS] + "-", word)]
-        codes = b"".join([xxhash.xxh64_digest(term.encode()) for term in terms])
-        if len(token) < 64:
-            self[token] = codes
-        return codes
-
-    def respell(self, text: pa.StringScalar) -> bytes:
-        return b"".join(map(self.__getitem__, (text.as_py() or "").split()))
+def _respelled(texts: pa.Array) -> Iterator[bytes]:
+    """Each text as the term codes of its words. A word is hashed once, however often the batch holds it."""
+    words, borders = _folded_words(texts)
+    words = words.dictionary_encode()
+    distinct, digest = words.dictionary.to_numpy(zero_copy_only=False).tolist(), xxhash.xxh64_digest
+    codes = b"".join([digest(f"{word[:_STEM_LETTERS]}-".encode()) + digest(word.encode()) for word in distinct])
+    codes, entries = np.frombuffer(codes, f"V{_WORD_BYTES}"), words.indices.to_numpy()
+    # Workers outlive their tasks, and each would keep the memory of that hash table.
+    pa.default_memory_pool().release_unused()
+    return (codes.take(entries[start:end]).tobytes() for start, end in pairwise(borders))
+
+
+def _folded_words(texts: pa.Array) -> tuple[pa.Array, list[int]]:
+    """All runs of letters, digits and underscores in the case-folded texts, and the borders between the texts' runs."""
+    folded = [f" {text.as_py() or ''} ".casefold().encode() for text in texts]
+    content, text_starts = b"".join(folded), np.cumsum([0, *map(len, folded)])
+    data, in_word = np.frombuffer(content, np.uint8), np.frombuffer(content.translate(_ASCII_WORD), bool).copy()
+    is_wide = data >= 0x80
+    points = np.frombuffer(data[is_wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    is_letter = np.bincount(points) > 0
+    is_letter[np.flatnonzero(is_letter)] = [chr(point).isalnum() for point in np.flatnonzero(is_letter)]
+    in_word[is_wide] = np.repeat(is_letter[points], np.uint8(2) + (points >= 0x800) + (points >= 0x10000))
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[in_word]))
+    return words, np.searchsorted(starts, text_starts).tolist()
 
 
 def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    speller = _Speller()
+    def distinct(codes: bytes) -> np.ndarray:
+        terms = np.sort(np.frombuffer(codes, "<i8"))
+        return np.append(terms[:1], terms[1:][terms[1:] != terms[:-1]])
+
     for texts in batches:
-        yield pa.array([np.unique(np.frombuffer(speller.respell(text), "<i8")) for text in texts], pa.list_(pa.int64()))
+        yield pa.array([distinct(codes) for codes in _respelled(texts)], pa.list_(pa.int64()))
 
 
 def _train_dictionaries(examples: DataFrame, params: ToxicityParams) -> tuple[bytes, bytes]:
@@ -188,14 +202,14 @@ def _peak_saving(toxic: bytes, ordinary: bytes, window_words: int) -> Callable[[
     width = window_words * _WORD_BYTES
 
     def peak_saving(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        speller, as_toxic, as_ordinary = _Speller(), _compressor(toxic), _compressor(ordinary)
+        as_toxic, as_ordinary = _compressor(toxic), _compressor(ordinary)
 
         def peak(codes: bytes) -> int:
             windows = (codes[start : start + width] + _PADDING for start in range(0, len(codes), width))
             return max((len(as_ordinary(window)) - len(as_toxic(window)) for window in windows), default=0)
 
         for texts in batches:
-            yield pa.array([peak(speller.respell(text)) for text in texts], pa.int32())
+            yield pa.array([peak(codes) for codes in _respelled(texts)], pa.int32())
 
     return F.arrow_udf(peak_saving, "int")
 

@@ -1,7 +1,11 @@
 import random
+import re
 
+import pyarrow as pa
 import pytest
+import xxhash
 
+from spotwatt.llm import toxicity
 from spotwatt.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import DOCS, invented_words, prose
 
@@ -55,3 +59,22 @@ def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity(nothing, spark.createDataFrame([], LABELS))
     assert score_toxicity(spark.createDataFrame([(1, abusive(5))], DOCS), model).first().predicted == 0
     assert score_toxicity(nothing, model).count() == 0
+
+
+def test_a_batch_is_respelled_word_by_word_whatever_its_characters():
+    chars = list(map(chr, [*range(0xD800), *range(0xE000, 0x20100)]))
+    texts = ["x".join(chars[start : start + 7]) for start in range(0, len(chars), 7)] + [None, "", " ?", "İß_1 ǅ"]
+    for text, codes in zip(texts, toxicity._respelled(pa.array(texts)), strict=True):
+        words = [word for token in (text or "").split() for word in re.findall(r"\w+", token.casefold())]
+        terms = [term for word in words for term in (word[:5] + "-", word)]
+        assert codes == b"".join(xxhash.xxh64_digest(term.encode()) for term in terms)
+    for wordless in ([], [None], ["", "…"]):
+        assert list(toxicity._respelled(pa.array(wordless, pa.string()))) == [b""] * len(wordless)
+
+
+def test_a_word_is_hashed_once_in_any_case_and_punctuation(monkeypatch):
+    hashed, digest = [], xxhash.xxh64_digest
+    monkeypatch.setattr(xxhash, "xxh64_digest", lambda term: hashed.append(term) or digest(term))
+    [terms] = toxicity._distinct_terms([pa.array(["Window window, WINDOW!", "(window)", None])])
+    assert sorted(hashed) == [b"windo-", b"window"]
+    assert terms.value_lengths().to_pylist() == [2, 2, 0]
