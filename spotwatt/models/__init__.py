@@ -1 +1 @@
-"""Tree models of the price: fitting with MLlib, tuning, storing, scoring and reports."""
+"""Tree models of the price: fitting, tuning, storing, scoring and reports."""
