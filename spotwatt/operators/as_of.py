@@ -4,6 +4,8 @@ A delivery is known from the first local day that starts after it was fetched. T
 and for every earlier row that it draws on. Rows keep their positions, and weather, an archive, is always known.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from spotwatt.functions.times import local_date
 from spotwatt.market import FEATURES, KEY, NEIGHBORS, PRICES, SUPPLY
 from spotwatt.operators import features
 from spotwatt.operators.assembly import Deliveries, assemble, first_deliveries, generation_by_kind
+from spotwatt.operators.dedup import instant_first
 from spotwatt.operators.features import DAY, LOOKBACK, PRICE_LAGS
 from spotwatt.operators.lookup import attach
 from spotwatt.operators.series import ZoneSeries
@@ -23,15 +26,18 @@ def with_known_features(feeds: Deliveries) -> DataFrame:
 
     A feature that needs a price not yet delivered is null. Load, solar and wind carry on from what was known.
     """
-    arrivals = assemble(Deliveries(feeds.prices.withColumn("price", _known_from())))
-    arrivals = arrivals.withColumnsRenamed({name: f"{name}_from" for name in PRICES})
-    market = materialize(assemble(feeds).join(arrivals, list(KEY)).withColumn("day", _day("ts")), "market")
+    # Each price takes its day of arrival through the joins, so the feeds are assembled once.
+    market = assemble(replace(feeds, prices=feeds.prices.withColumn("price", F.struct("price", _known_from()))))
+    arrivals = {f"{name}_from": F.col(name)["known_from"] for name in PRICES}
+    amounts = {name: F.col(name)["price"] for name in PRICES}
+    market = materialize(market.withColumns(arrivals | amounts | {"day": _day("ts")}), "market")
     series = features.with_features(features.with_target(ZoneSeries.of(market, lookback=LOOKBACK)))
     awaited = _days_of_arrival(series)
-    series = series.with_columns({f"{name}_from": day for name, day in awaited.items()})
+    series = series.with_columns({f"knows_{name}": day <= F.col("day") for name, day in awaited.items()})
+    series = series.select(*features.table_columns(series.columns), "day", *[f"knows_{name}" for name in awaited])
     rows = materialize(series.numbered().rows(), "features")
 
-    known = {name: F.when(F.col(f"{name}_from") <= F.col("day"), F.col(name)) for name in awaited}
+    known = {name: F.when(F.col(f"knows_{name}"), F.col(name)) for name in awaited}
     supply = _supply_as_known(rows.select(*KEY, "row_no", "day"), _supply_versions(feeds))
     known |= {name: F.col("supply")[name] for name in supply.schema["supply"].dataType.names}
     as_known = F.struct(*[known.get(name, F.col(name)).alias(name) for name in FEATURES]).alias("known")
@@ -61,10 +67,9 @@ def _days_of_arrival(series: ZoneSeries) -> dict[str, Column]:
 def _supply_versions(feeds: Deliveries) -> DataFrame:
     """Each instant's load, solar and wind as they stood from the day ``known_from``, as technologies came in."""
     load = first_deliveries(feeds.load).select(*KEY, _known_from(), "load_forecast")
-    parts = F.collect_list(F.struct("technology", "forecast_mw", _known_from().alias("since"))).alias("parts")
-    instants = first_deliveries(feeds.generation).groupBy(*KEY).agg(parts)
-    stages = instants.withColumn("known_from", F.explode(F.array_distinct("parts.since")))
-    arrived = stages.select(*KEY, "known_from", F.inline("parts")).where(F.col("since") <= F.col("known_from"))
+    parts = first_deliveries(feeds.generation).select(*KEY, "technology", "forecast_mw", _known_from().alias("since"))
+    stages = parts.withColumn("stages", F.collect_set("since").over(Window.partitionBy(*instant_first(KEY))))
+    arrived = stages.withColumn("known_from", F.explode("stages")).where(F.col("since") <= F.col("known_from"))
     generation = generation_by_kind(arrived, (*KEY, "known_from")).drop("n_solar", "n_wind")
     return load.unionByName(generation, allowMissingColumns=True)
 

@@ -5,6 +5,8 @@ from datetime import timedelta
 
 from spotwatt.market import FEATURES
 from spotwatt.models.store import publish_model
+from spotwatt.operators import as_of
+from spotwatt.plans.ingest import stamped_deliveries
 from spotwatt.queries.scoring import as_of_backtest
 from spotwatt.queries.scoring_sql import PRICES_WITHOUT_HINDSIGHT
 from spotwatt.sources.tables import table_path
@@ -35,3 +37,14 @@ def test_late_deliveries_count_as_never_made_and_punctual_ones_change_nothing(sp
     rows = found.to_pandas()
     agrees = (rows["as_of_price"] == rows["hindsight_price"]).groupby(rows["zone"]).mean()
     assert agrees["PUNCTUAL"] == 1 and agrees["LATE"] < 0.8 and rows["n_unknown"].max() > 0
+
+
+def test_the_feeds_are_assembled_once_and_only_features_are_stored(spark, tmp_path, monkeypatch):
+    for name, rows in feed_rows(made_up_market({"BE": 3})).items():
+        land(tmp_path, name, [row | {"fetched_at": START} for row in rows])
+    assembled, stored, assemble = [], {}, as_of.assemble
+    monkeypatch.setattr(as_of, "assemble", lambda feeds: assembled.append(feeds) or assemble(feeds))
+    monkeypatch.setattr(as_of, "materialize", lambda rows, label: stored.setdefault(label, rows))
+    as_of.with_known_features(stamped_deliveries(spark, str(tmp_path)))
+    assert len(assembled) == 1
+    assert not {"price", "price_from", "cap"} & set(stored["features"].columns)
