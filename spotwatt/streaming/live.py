@@ -64,14 +64,18 @@ class LiveForecaster(FeedStream):
             self.spark, lambda: self.merge_feeds(arrived, batch_no), lambda: self.weather.process(arrived, batch_no)
         )
         earlier, progress = self._progress(batch_no)
-        touched = materialize(touched_weeks(self._changed_instants(batch_no, earlier.union(progress))), "touched")
+        touched = None
+        # The first batch changes all there is, so its rows need not be matched against a list of their own days.
+        if batch_no > 0:
+            touched = materialize(touched_weeks(self._changed_instants(batch_no, earlier.union(progress))), "touched")
         market = self._market(touched, progress)
         self.weeks.update(market.where(~F.col("is_coming")), batch_no)
         if batch_no > 0:
             weeks = self.weeks.weeks_to_read(touched)
             market = attach(self._market(weeks, progress).select("*", week_of()), weeks, ["zone", "week"], "ts")
         is_due = F.col("is_coming") | (F.col("ts") >= F.col("stale_from")) if batch_no > 0 else F.lit(True)
-        due = materialize(self.forecasts.unseen(_judged(market).where(is_due)), "due")
+        scored = score(self.forecasts.unseen(_judged(market).where(is_due)), self.model)
+        due = materialize(scored.select(*KEY, "price", "status", "lacks", "predicted_price"), "due")
         facts = {
             "model_id": F.lit(self.model.model_id).cast("long"),
             "batch_no": F.lit(batch_no).cast("long"),
@@ -79,7 +83,7 @@ class LiveForecaster(FeedStream):
         }
         is_ready = F.col("status") == "forecast"
         self.blocked.put(due.where(~is_ready), batch_no)
-        self.forecasts.put(score(due.where(is_ready), self.model).withColumns(facts), batch_no)
+        self.forecasts.put(due.where(is_ready).withColumns(facts), batch_no)
 
     def result(self) -> DataFrame:
         issued = self.forecasts.read().withColumns({"status": F.lit("forecast"), "lacks": F.array()})
@@ -106,16 +110,20 @@ class LiveForecaster(FeedStream):
         ends = F.explode(F.array(shifted(PRICE_FEED.table, -GRACE_SECONDS), PRICE_FEED.table))
         return changed.union(progress.join(changed, "zone", "semi").select("zone", ends).dropna())
 
-    def _market(self, weeks: DataFrame, progress: DataFrame) -> DataFrame:
-        """The rows of the weeks and the coming ones after a zone's last price, with all that has arrived for them."""
-        days = materialize(days_of(weeks, days_after=1).distinct(), "days")
+    def _market(self, weeks: DataFrame | None, progress: DataFrame) -> DataFrame:
+        """The rows of the weeks, or of all, and the coming ones after a zone's last price, with what has arrived."""
+        own_scope = scope = their_scope = None
+        if weeks is not None:
+            days = materialize(days_of(weeks, days_after=1).distinct(), "days")
+            own_scope, scope = Scope.of(days_of(weeks)), Scope.of(days)
+            their_scope = Scope.of(days.withColumn("zone", F.explode(F.lit(list(NEIGHBORS)))))
         prices = self.readings[PRICE_FEED]
-        own = assembly.own_prices(prices.read(Scope.of(days_of(weeks)))).withColumn("is_coming", F.lit(False))
-        market, scope = own.unionByName(_coming(own, progress), allowMissingColumns=True), Scope.of(days)
+        own = assembly.own_prices(prices.read(own_scope)).withColumn("is_coming", F.lit(False))
+        market = own.unionByName(_coming(own, progress), allowMissingColumns=True)
         market = assembly.add_load(market, self.readings[LOAD_FEED].read(scope))
         market = assembly.add_generation(market, self.readings[GENERATION_FEED].read(scope))
         market = assembly.add_weather(market, self.weather.readings.read(scope))
-        theirs = prices.read(Scope.of(days.withColumn("zone", F.explode(F.lit(list(NEIGHBORS))))))
+        theirs = prices.read(their_scope)
         return materialize(attach(assembly.add_neighbor_prices(market, theirs), progress, ["zone"], "ts"), "market")
 
 

@@ -12,6 +12,7 @@ from spotwatt.models.store import publish_model
 from spotwatt.operators.features import feature_series
 from spotwatt.queries import streams_sql
 from spotwatt.sources.feeds import PRICE_FEED
+from spotwatt.sources.keyed_table import Scope
 from spotwatt.streaming.errors import DailyErrors
 from spotwatt.streaming.feeds import FirstPrices
 from spotwatt.streaming.live import LiveForecaster
@@ -136,3 +137,13 @@ def test_every_live_instant_is_forecast_once_or_listed_with_what_it_lacks(spark,
         assert issued["predicted_price"] == pytest.approx(math.exp(walk(model, row)) - 51)
         assert (issued["batch_no"], issued["ahead_of_price"]) == (row["ts"] in blocked, row["ts"] >= hour(676))
     assert {states[2][hour(number)]["status"] for number in range(700, 724)} == {"waiting"}
+
+
+def test_a_backlog_is_forecast_without_being_matched_against_its_own_days(spark, tmp_path, monkeypatch):
+    for name, rows in feed_rows(made_up_market({"BE": 200})).items():
+        land(tmp_path, name, rows)
+    publish_model(spark, random_model(FEATURES), f"{tmp_path}/models")
+    monkeypatch.delattr(Scope, "filter")
+    found = LiveForecaster(spark, f"{tmp_path}/job", f"{tmp_path}/models").catch_up(str(tmp_path)).toArrow().to_pylist()
+    assert sorted(row["ts"] for row in found) == list(map(hour, range(224)))
+    assert sorted(row["ts"] for row in found if row["predicted_price"] is not None) == list(map(hour, range(168, 200)))
