@@ -106,3 +106,12 @@ def test_empty_table_and_bad_threshold(spark):
     assert drop_repeated_lines(nothing, rarity_bits=RARITY_BITS).count() == 0
     with pytest.raises(ValueError, match="min_jaccard"):
         drop_repeated_lines(nothing, 0)
+
+
+def test_signatures_are_cut_apart_from_the_interpreted_lambdas(spark, capsys):
+    keyed = spark.createDataFrame([(1, "a", [0, 64, 65, 128, 255, 511])], "place INT, line STRING, keys ARRAY<BIGINT>")
+    summarized = line_dedup._summarized(keyed, Fraction(4, 5), wide_from=0)
+    summarized.explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "array_position" in step]
+    assert steps and not any("lambda" in step for step in steps)
+    assert tuple(summarized.select("bits", "bits_1", "bits_2", "bits_3").first()) == (3, 3, 1, 0)
