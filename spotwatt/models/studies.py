@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.concurrency import concurrently
+from spotwatt.functions.prices import to_log_scale
 from spotwatt.functions.times import in_local_years, local_year
 from spotwatt.market import FEATURE_GROUPS, KEY
-from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, training_set
+from spotwatt.models.fitting import BoostParams, fit_boosted, fits_at_once, in_waves, training_set
 from spotwatt.models.reports import mean_baselines, measure
 from spotwatt.models.scoring import score
 from spotwatt.operators.splits import Span
@@ -23,11 +25,14 @@ _ABLATION_SCHEMA = "left_out STRING, n_features INT, n_holdout BIGINT, baseline_
 def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
     """Predict each local year but the first with a model, and a mean, learned from the earlier years only."""
     by_year = features.groupBy(local_year("ts").alias("year"))
-    years = sorted(by_year.agg(F.count("*").alias("n_rows"), F.sum("target").alias("total")).collect())
+    n_labelled = F.count(to_log_scale("target")).alias("n_labelled")
+    years = sorted(by_year.agg(F.count("*").alias("n_rows"), F.sum("target").alias("total"), n_labelled).collect())
+    spark, sizes = features.sparkSession, list(accumulate(year.n_labelled for year in years[:-1]))
 
-    def predict_year(current: Row) -> DataFrame:
-        earlier = [past for past in years if past.year < current.year]
-        with training_set(features.where(in_local_years("ts", [past.year for past in earlier]))) as data:
+    def predict_year(position: int, rows_at_once: int) -> DataFrame:
+        *earlier, current = years[: position + 2]
+        known = features.where(in_local_years("ts", [past.year for past in earlier]))
+        with training_set(known, sizes[position], rows_at_once) as data:
             model = fit_boosted(data, params)
         n_train = sum(past.n_rows for past in earlier)
         return score(features.where(in_local_years("ts", [current.year])), model).select(
@@ -39,8 +44,7 @@ def walk_forward(features: DataFrame, params: BoostParams) -> DataFrame:
             "predicted_price",
         )
 
-    spark, n_rows = features.sparkSession, sum(year.n_rows for year in years)
-    predicted = concurrently(spark, predict_year, years[1:], at_most=fits_at_once(spark, n_rows))
+    predicted = in_waves(spark, predict_year, [[n_rows] for n_rows in sizes])
     return reduce(DataFrame.unionByName, predicted, small_table(spark, [], _WALK_FORWARD_SCHEMA))
 
 
