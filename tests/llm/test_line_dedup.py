@@ -1,12 +1,15 @@
 import math
 import random
 from collections import defaultdict
+from contextlib import closing
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from spotwatt.llm import line_dedup
 from spotwatt.llm.line_dedup import drop_repeated_lines
+from spotwatt.llm.staging import store
 from tests.llm.corpora import DOCS, in_any_order, invented_words, prose, without_repeated_lines
 
 RARITY_BITS = 10
@@ -115,3 +118,27 @@ def test_signatures_are_cut_apart_from_the_interpreted_lambdas(spark, capsys):
     steps = [step for step in capsys.readouterr().out.splitlines() if "array_position" in step]
     assert steps and not any("lambda" in step for step in steps)
     assert tuple(summarized.select("bits", "bits_1", "bits_2", "bits_3").first()) == (3, 3, 1, 0)
+
+
+def test_a_line_without_a_match_is_cut_into_tokens_once_and_nothing_stays_cached(spark, monkeypatch):
+    n_cut, cached_before = spark.sparkContext.accumulator(0), set(spark._jsc.getPersistentRDDs())
+
+    def counted_tokens(line):
+        n_cut.add(1)
+        return line.split()
+
+    monkeypatch.setattr(line_dedup, "_tokens", F.udf(counted_tokens, "ARRAY<STRING>"))
+    texts = {no: f"a{no} b{no}\nc{no}" for no in range(10)}
+    assert cleaned(spark, texts, 0.8) == texts
+    assert n_cut.value == 20
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_leaders_settle_a_crowd_of_long_lines_whose_rarest_tokens_are_their_own(spark):
+    shared = " ".join(f"w{no}" for no in range(100))
+    lines = [(no, " ".join([shared, *[f"own{no}x{at}" for at in range(1 + no % 7)]])) for no in range(60)]
+    rows = spark.createDataFrame(lines, "place INT, line STRING")
+    with closing(line_dedup._TokenOrder(rows.toDF("place", "text"), 16)) as order:
+        suspects = line_dedup._summarized(order.with_keys(rows), Fraction(4, 5), wide_from=0)
+    paired = line_dedup._pairs_with_leaders(store(suspects, "suspects"), Fraction(4, 5))
+    assert sorted(row.place for row in paired.collect()) == list(range(1, 60))
